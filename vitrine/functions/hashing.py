@@ -31,7 +31,7 @@ def canonical_value(c: str, dtype: T.DataType) -> Column:
     """Text of one value: decimals with exactly two places, integers in base 10, null marker."""
     x = F.col(c)
     if isinstance(dtype, T.DecimalType):
-        text = F.format_string("%.2f", x.cast("decimal(38,2)"))
+        text = x.cast("decimal(38,2)").cast("string")
     elif isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         text = x.cast("string")
     else:

@@ -53,6 +53,34 @@ def running_sum_before(df: DataFrame, value: str, tiebreak: Sequence[Column],
             .drop("_bucket", "_offset"))
 
 
+def kth_smallest(df: DataFrame, value: str, k: int, buckets: int = 256):
+    """Exact k-th smallest ``value`` (1-based) without gathering the column in one task.
+
+    Quantile edges split the values into buckets; bucket counts (a table of at most ``buckets``
+    rows) locate the bucket holding rank k; only that bucket is ranked. Returns None when k is out
+    of range."""
+    if k < 1:
+        return None
+    v = F.col(value).cast("double")
+    qs = df.agg(F.percentile_approx(v, [i / buckets for i in range(1, buckets)], 10_000)).first()[0]
+    edges = sorted({float(x) for x in (qs or [])})
+    bucket = (F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e < v))
+              if edges else F.lit(0))
+    b = df.select(F.col(value), bucket.alias("_b"))
+    counts = sorted((r["_b"], r["n"]) for r in b.groupBy("_b").agg(
+        F.count(F.lit(1)).alias("n")).collect())
+    before = 0
+    for bid, n in counts:
+        if before + n >= k:
+            inner = (b.filter(F.col("_b") == bid)
+                     .withColumn("_rn", F.row_number().over(
+                         Window.partitionBy("_b").orderBy(F.col(value).asc())))
+                     .filter(F.col("_rn") == k - before).select(value).first())
+            return inner[0] if inner else None
+        before += n
+    return None
+
+
 def pareto_class(prev_share: str | Column) -> Column:
     p = F.col(prev_share) if isinstance(prev_share, str) else prev_share
     expr = F.when(p < PARETO_BOUNDS[0][0], F.lit(PARETO_BOUNDS[0][1]))
