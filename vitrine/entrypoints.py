@@ -459,3 +459,28 @@ def approx_daily_customers(spark: SparkSession, root: str) -> DataFrame:
 def customer_value_summary(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans import monitoring as M
     return M.customer_value_summary(_t(spark, root))
+
+
+# ----------------------------------------------------------------------------- patch and intraday
+
+def fact_column_patch(spark: SparkSession, root: str) -> DataFrame:
+    """Channel-3 daily orders patched with the shop statistics' visitors and buyers."""
+    from pyspark.sql import functions as F
+    from vitrine.operators.publish import patch
+    t = _t(spark, root)
+    stored = B.channel3_order_daily(t).select(
+        "date", "brand", "gmv", "orders", F.lit(None).cast("int").alias("visitors"),
+        F.lit(None).cast("int").alias("unique_buyers"))
+    source = B.shop_stats_net_gmv(t).select(
+        F.col("stat_date").alias("date"), "brand", "visitors",
+        F.col("buyers").alias("unique_buyers"))
+    return patch(stored, source, ["date", "brand"], ["visitors", "unique_buyers"],
+                 keep_stored=["unique_buyers"])
+
+
+def intraday_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Pace of the last closed day from the hourly channel-1 rows (batch form of the stream)."""
+    from vitrine.streaming import jobs as S
+    t = _t(spark, root)
+    hourly = S.hourly_from_orders(S.current_video_orders(t.shop_orders, t.active_shops.select("brand")))
+    return S.intraday_pace(hourly)

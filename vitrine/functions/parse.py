@@ -35,7 +35,7 @@ def clean_text(c: str | Column) -> Column:
 
 
 def _group_int(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+    return F.regexp_extract(text, pattern, idx).try_cast("int")
 
 
 def money_br(c: str | Column, out: str = "decimal(14,2)") -> tuple[Column, Column]:

@@ -261,7 +261,7 @@ def ads_report_period(t: Tables) -> DataFrame:
     pat = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) *- *([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
     def g(i: int) -> Column:
-        return F.regexp_extract(value, pat, i).cast("int")
+        return F.regexp_extract(value, pat, i).try_cast("int")
 
     d0 = P.date_from_parts(g(3), g(2), g(1))
     d1 = P.date_from_parts(g(6), g(5), g(4))
@@ -320,9 +320,9 @@ def export_file_audit(t: Tables) -> DataFrame:
                          F.dense_rank().over(Window.partitionBy("source_type").orderBy("headers"))))
     dates = F.regexp_extract("file_name", r"([0-9]{8})[_-]([0-9]{8})", 0)
     p0 = F.when(dates != "", F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})[_-]([0-9]{8})",
-                                                            1), F.lit("yyyyMMdd")))
+                                                            1), "yyyyMMdd"))
     p1 = F.when(dates != "", F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})[_-]([0-9]{8})",
-                                                            2), F.lit("yyyyMMdd")))
+                                                            2), "yyyyMMdd"))
     base = (f.select("file_id", "brand", "source_type", "headers", dup.alias("dup_count"),
                      p0.alias("period_start"), p1.alias("period_end"))
             .withColumn("period_start", F.when(F.col("period_end").isNotNull(), F.col("period_start")))

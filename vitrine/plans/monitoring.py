@@ -77,7 +77,7 @@ def gmv_cell_reconciliation(t: Tables, fact: DataFrame | None = None) -> DataFra
         F.col("abs_error").cast("decimal(24,2)"), "missing")
 
 
-def month_lag(source: DataFrame, served: DataFrame, t: Tables | None = None) -> DataFrame:
+def month_lag(source: DataFrame, served: DataFrame) -> DataFrame:
     """Source months against served months per brand: missing, extra, stale or ok."""
     def per_month(df: DataFrame, rows: str, last: str) -> DataFrame:
         return df.groupBy("brand", F.trunc("ref_date", "month").alias("month")).agg(
@@ -86,15 +86,9 @@ def month_lag(source: DataFrame, served: DataFrame, t: Tables | None = None) ->
     s = per_month(source, "source_rows", "_s_last")
     v = per_month(served, "served_rows", "_v_last")
     j = s.join(v, ["brand", "month"], "full_outer")
-    stale_rows = (source.join(v.select("brand", "month", "_v_last"),
-                              (source.brand == v.brand)
-                              & (F.trunc(source.ref_date, "month") == v.month), "inner")
-                  .filter(source.loaded_at > v._v_last)
-                  .select(source.brand, v.month).distinct().withColumn("_stale", F.lit(True)))
-    j = j.join(stale_rows, ["brand", "month"], "left")
     status = (F.when(F.col("served_rows").isNull(), F.lit("missing"))
               .when(F.col("source_rows").isNull(), F.lit("extra"))
-              .when(F.coalesce(F.col("_stale"), F.lit(False)), F.lit("stale"))
+              .when(F.col("_s_last") > F.col("_v_last"), F.lit("stale"))
               .otherwise(F.lit("ok")))
     return j.select("brand", "month", F.coalesce("source_rows", F.lit(0)).cast("long")
                     .alias("source_rows"),

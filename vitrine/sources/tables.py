@@ -116,10 +116,18 @@ class Tables:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
+    def derive(self, **tables: DataFrame) -> Tables:
+        """A view of the same root where some tables are replaced by given DataFrames (for example
+        the manifest as it stood before a date)."""
+        other = Tables(self.spark, self.root)
+        other._cache.update(self._cache)
+        other._cache.update(tables)
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return self.read(name)
-        raise AttributeError(name)
+        if name.startswith("_") or name not in SCHEMAS:
+            raise AttributeError(name)
+        return self.read(name)
 
     @cached_property
     def active_shops(self) -> DataFrame:
