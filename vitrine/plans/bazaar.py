@@ -163,11 +163,12 @@ def product_month_fact_from(typed_lines: DataFrame) -> DataFrame:
         F.when(F.size("_vars") > 0, F.concat_ws("; ", F.array_distinct(
             F.transform("_vars", lambda v: v["variation_name"])))).alias("variation_name"),
         "gmv", "units_sold", "completed_orders", "canceled_orders",
-        F.when(total > 0, F.round(F.col("canceled_orders") * 100.0 / total, 4))
-        .alias("cancel_rate_pct"),
+        # Exact decimal quotients rounded half-up, then shown as double.
+        F.when(total > 0, F.round(F.col("canceled_orders").cast("decimal(20,0)") * 100 / total, 4))
+        .cast("double").alias("cancel_rate_pct"),
         "unique_buyers",
-        F.when(F.col("units_sold") != 0,
-               F.round(F.col("gmv").cast("double") / F.col("units_sold"), 2)).alias("avg_price"))
+        F.when(F.col("units_sold") != 0, F.round(F.col("gmv") / F.col("units_sold"), 2))
+        .cast("double").alias("avg_price"))
 
 
 def product_month_fact(t: Tables) -> DataFrame:
