@@ -484,3 +484,31 @@ def intraday_pace(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     hourly = S.hourly_from_orders(S.current_video_orders(t.shop_orders, t.active_shops.select("brand")))
     return S.intraday_pace(hourly)
+
+
+# ----------------------------------------------------------------------------- executive
+
+def _insights(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import executive as EX
+    t = _t(spark, root)
+    return EX.insights(t, K.fact_with_brand(t))
+
+
+def insight_pulse(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import executive as EX
+    return EX.insight_pulse(_insights(spark, root))
+
+
+def attention_queues(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import executive as EX
+    return EX.attention_queues(_t(spark, root), _insights(spark, root))
+
+
+def signal_explanations(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import executive as EX
+    return EX.signal_explanations(_f(spark, root))
+
+
+def volume_health(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import executive as EX
+    return EX.volume_health(_t(spark, root))

@@ -54,9 +54,14 @@ def channel3_order_daily_from(orders: DataFrame) -> DataFrame:
         "canceled_orders", "returned_orders", "total_fees")
 
 
+def orders_of(t: Tables) -> DataFrame:
+    """Winning-file channel-3 orders of the typed lines (a session snapshot)."""
+    return t.snapshot("bazaar_orders", lambda: bazaar_orders(X.typed_order_lines(t)))
+
+
 def channel3_order_daily(t: Tables) -> DataFrame:
     """Daily commercial metrics per brand from winning-file orders (days with a live order)."""
-    return channel3_order_daily_from(bazaar_orders(X.typed_order_lines(t)))
+    return channel3_order_daily_from(orders_of(t))
 
 
 def shop_stats_net_gmv(t: Tables) -> DataFrame:
@@ -173,7 +178,8 @@ def product_month_fact_from(typed_lines: DataFrame) -> DataFrame:
 
 def product_month_fact(t: Tables) -> DataFrame:
     """Monthly product fact: completed and canceled lines per product, variants collapsed."""
-    return product_month_fact_from(X.typed_order_lines(t, keep_personal=True))
+    return t.snapshot("product_month_fact",
+                      lambda: product_month_fact_from(X.typed_order_lines(t, keep_personal=True)))
 
 
 # ----------------------------------------------------------------------------- snapshot audits

@@ -116,7 +116,8 @@ def daily_fact_rows(t: Tables, all_brands: bool = False, all_versions: bool = Fa
 
 
 def daily_fact(t: Tables) -> DataFrame:
-    return daily_fact_rows(t)
+    """The daily fact (a session snapshot: every KPI query reads it)."""
+    return t.snapshot("daily_fact", lambda: daily_fact_rows(t))
 
 
 # ----------------------------------------------------------------------------- checks and load

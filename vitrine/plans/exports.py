@@ -165,9 +165,13 @@ def order_lines_split(t: Tables, keep_personal: bool = False) -> tuple[DataFrame
 
 
 def typed_order_lines(t: Tables, keep_personal: bool = False) -> DataFrame:
-    accepted, _ = order_lines_split(t, keep_personal=keep_personal)
-    cols = list(TYPED_ORDER_COLUMNS) + (["buyer_username"] if keep_personal else [])
-    return accepted.select(*cols)
+    """Accepted typed order lines (a session snapshot: many jobs start from them). Personal
+    columns are only kept for jobs that need them (distinct buyers of the product fact)."""
+    def build() -> DataFrame:
+        accepted, _ = order_lines_split(t, keep_personal=True)
+        return accepted.select(*TYPED_ORDER_COLUMNS, "buyer_username")
+    lines = t.snapshot("typed_order_lines", build)
+    return lines if keep_personal else lines.drop("buyer_username")
 
 
 def raw_rule_counts(t: Tables) -> DataFrame:

@@ -17,7 +17,6 @@ from vitrine.functions.hashing import table_fingerprint as fingerprint_of
 from vitrine.functions.lookups import VIDEO_ELIGIBLE, canonical_status as canonical
 from vitrine.operators.diff import except_both, parity
 from vitrine.plans import bazaar as B
-from vitrine.plans import exports as X
 from vitrine.plans import feeds as FD
 from vitrine.plans.period import Period
 from vitrine.sources.tables import Tables
@@ -248,7 +247,7 @@ def canonical_status(t: Tables) -> DataFrame:
     feed = FD.latest_order_versions(t.shop_orders.filter(F.col("marketplace_id").isin(1, 2)),
                                     ("marketplace_id", "order_id")).select(
         "marketplace_id", F.col("order_status").alias("raw_status"))
-    bazaar = B.bazaar_orders(X.typed_order_lines(t)).select(
+    bazaar = B.orders_of(t).select(
         F.lit(3).alias("marketplace_id"), F.col("status").alias("raw_status"))
     u = feed.unionByName(bazaar)
     return u.groupBy("marketplace_id", "raw_status").agg(
@@ -263,8 +262,8 @@ def hour_histogram(t: Tables) -> DataFrame:
         t.shop_orders.filter(F.col("marketplace_id").isin(1, 2)), ("marketplace_id", "brand",
                                                                    "order_id")), t)
     a = feed.select("marketplace_id", F.hour("created_at").alias("hour"))
-    b = B.bazaar_orders(X.typed_order_lines(t)).select(F.lit(3).alias("marketplace_id"),
-                                                      F.hour("created_at").alias("hour"))
+    b = B.orders_of(t).select(F.lit(3).alias("marketplace_id"),
+                              F.hour("created_at").alias("hour"))
     counts = a.unionByName(b).groupBy("marketplace_id", "hour").agg(F.count(F.lit(1)).alias("n"))
     grid = (counts.select("marketplace_id").distinct()
             .select("marketplace_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))

@@ -18,7 +18,6 @@ from vitrine.functions.lookups import REGION_CODES, UNKNOWN_STATE, state_code
 from vitrine.operators.dedup import latest_per_key
 from vitrine.operators.publish import VersionedTable, append_rows
 from vitrine.plans import bazaar as B
-from vitrine.plans import exports as X
 from vitrine.plans import feeds as FD
 from vitrine.plans.period import MARCH_2026, Period
 from vitrine.sources.tables import Tables
@@ -33,8 +32,8 @@ REGIONAL_COLUMNS: tuple[tuple[str, str], ...] = (
 LEVEL_OK, LEVEL_PARTIAL = 80.0, 50.0
 
 
-def regional_fact_channel3_from(typed_lines: DataFrame, t: Tables) -> DataFrame:
-    o = FD.in_scope(B.bazaar_orders(typed_lines), t)
+def regional_fact_channel3_from(orders: DataFrame, t: Tables) -> DataFrame:
+    o = FD.in_scope(orders, t)
     live = ~F.col("canceled")
     uf = state_code("state")
     g = o.withColumn("uf", uf).groupBy("date", "loja_id", "uf").agg(
@@ -53,7 +52,7 @@ def regional_fact_channel3_from(typed_lines: DataFrame, t: Tables) -> DataFrame:
 
 
 def regional_fact_channel3(t: Tables) -> DataFrame:
-    return regional_fact_channel3_from(X.typed_order_lines(t), t)
+    return regional_fact_channel3_from(B.orders_of(t), t)
 
 
 def classic_orders(t: Tables, statuses: tuple[str, ...] | None = ("paid", "cancelled"),
@@ -128,7 +127,10 @@ def regional_rows_from(ch3: DataFrame, ch2: DataFrame) -> DataFrame:
 
 
 def regional_daily_rows(t: Tables) -> DataFrame:
-    return regional_rows_from(regional_fact_channel3(t), regional_fact_channel2(t))
+    """Both channels' regional rows (a session snapshot: the regional queries read it)."""
+    return t.snapshot("regional_daily",
+                      lambda: regional_rows_from(regional_fact_channel3(t),
+                                                 regional_fact_channel2(t)))
 
 
 # ----------------------------------------------------------------------------- load
@@ -158,7 +160,7 @@ def regional_staging_checks(rows: DataFrame) -> DataFrame:
 def regional_source_reconciliation(t: Tables, rows: DataFrame, tolerance: float = 0.01
                                    ) -> DataFrame:
     """GMV per channel of the regional rows against the source orders, within ``tolerance``."""
-    src3 = FD.in_scope(B.bazaar_orders(X.typed_order_lines(t)), t).filter(~F.col("canceled")).agg(
+    src3 = FD.in_scope(B.orders_of(t), t).filter(~F.col("canceled")).agg(
         F.coalesce(F.sum("amount"), F.lit(0)).alias("source_gmv")).withColumn("marketplace_id",
                                                                               F.lit(3))
     src2 = classic_orders(t).filter(F.col("order_status") == "paid").agg(

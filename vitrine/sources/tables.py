@@ -7,11 +7,30 @@ Each table lives at ``{root}/{name}.parquet`` (a file or a folder of part files)
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Derived tables materialised in this process: (application id, root, name) → checkpointed frame.
+_SNAPSHOTS: dict[tuple[str, str, str], DataFrame] = {}
+
+
+def clear_snapshots() -> None:
+    """Forget the derived tables materialised so far (the next use rebuilds them)."""
+    _SNAPSHOTS.clear()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point the SparkContext at the shared checkpoint folder the session names."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set")
+        sc.setCheckpointDir(configured)
+
 SCHEMAS: dict[str, str] = {
     "shops": (
         "loja_id INT, empresa_id INT, brand_key STRING, shop_name STRING, active BOOLEAN, "
@@ -110,6 +129,7 @@ class Tables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
+        self._derived = False
 
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
@@ -122,8 +142,21 @@ class Tables:
         other = Tables(self.spark, self.root)
         other._cache.update(self._cache)
         other._cache.update(tables)
+        other._derived = True
         return other
 
+    def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A derived table built once per session and checkpointed to the shared checkpoint
+        folder; later uses read the checkpoint instead of recomputing (and re-planning) its whole
+        lineage. Views made by ``derive`` never share snapshots with the plain tables."""
+        if self._derived:
+            return build()
+        key = (self.spark.sparkContext.applicationId, self.root, name)
+        if key not in _SNAPSHOTS:
+            ensure_checkpoint_dir(self.spark)
+            _SNAPSHOTS[key] = build().checkpoint(eager=True)
+        return _SNAPSHOTS[key]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
