@@ -107,3 +107,31 @@ def content_daily_14d(t: Tables, p: Period = LAST_14) -> DataFrame:
 def closed_day(today: dt.date) -> dt.date:
     """The last closed day: the day before ``today`` in business time."""
     return today - dt.timedelta(days=1)
+
+
+# DuckDB statements of content queries (same tables as views); tests compare them with the queries.
+CHANNEL_FUNNEL_SQL = """
+with g as (
+  select sum(impressions) as impressions, sum(page_views) as page_views,
+         sum(items_sold) as items_sold
+  from product_daily
+  where brand = 'aurel' and ref_date between date '2026-03-01' and date '2026-03-31'
+)
+select impressions, page_views, items_sold,
+  case when impressions <> 0 then 100.0 * page_views / impressions end as ctr_pct,
+  case when page_views <> 0 then 100.0 * items_sold / page_views end as cvr_pct
+from g
+"""
+
+LIVE_SESSIONS_30D_SQL = """
+with g as (
+  select brand, sum(live_sessions) as sessions, sum(live_minutes) as minutes, sum(gmv) as gmv,
+         sum(orders) as orders, count(distinct creator_handle) as creators
+  from creator_daily
+  where content_type = 'live' and ref_date between date '2026-06-01' and date '2026-06-30'
+  group by brand
+)
+select brand, sessions, minutes, gmv, orders, creators,
+  case when sessions <> 0 then gmv / sessions end as gmv_per_session
+from g where sessions > 0
+"""

@@ -433,3 +433,45 @@ def batch_window(t: Tables, brand: str = "aurel", uploaded_from: str = "2026-03-
 
 def utc_day_start(d: dt.date) -> str:
     return f"{d.isoformat()}T00:00:00Z"
+
+
+# DuckDB statement of the raw rule counts (order_export_lines as a view); a test compares it with
+# raw_rule_counts, which checks the typing rules against an independent implementation.
+RAW_RULE_COUNTS_SQL = r"""
+with l as (
+  select
+    case when trim(order_id) in ('', '-') then null else trim(order_id) end as oid,
+    case when trim(order_status) in ('', '-') then null else trim(order_status) end as st,
+    case when trim(order_created) in ('', '-') then null else trim(order_created) end as cr,
+    case when trim(quantity) in ('', '-') then null else trim(quantity) end as q,
+    case when trim(product_subtotal) in ('', '-') then null else trim(product_subtotal) end as sub,
+    case when trim(product_name) in ('', '-') then null else trim(product_name) end as pn,
+    [order_amount, buyer_paid_shipping, estimated_shipping, reverse_shipping,
+     commission_fee_net, service_fee_net] as money
+  from order_export_lines
+), r as (
+  select
+    oid is null as order_id_missing,
+    st is null as status_missing,
+    (cr is null or not regexp_matches(cr, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+       or try_strptime(cr, '%Y-%m-%d %H:%M') is null) as created_invalid,
+    (q is null or not regexp_matches(q, '^[0-9]+$') or try_cast(q as integer) is null)
+      as quantity_invalid,
+    (sub is null or not regexp_matches(sub, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))
+      as subtotal_invalid,
+    len(list_filter(money, lambda m: trim(m) not in ('', '-')
+        and not regexp_matches(trim(m), '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))) > 0
+      as money_invalid,
+    pn is null as product_missing
+  from l
+)
+select 'order_id_missing' as rule, count(*) filter (where order_id_missing) as broken_rows from r
+union all select 'status_missing', count(*) filter (where status_missing) from r
+union all select 'created_invalid', count(*) filter (where created_invalid) from r
+union all select 'quantity_invalid', count(*) filter (where quantity_invalid) from r
+union all select 'subtotal_invalid', count(*) filter (where subtotal_invalid) from r
+union all select 'money_invalid', count(*) filter (where money_invalid) from r
+union all select 'product_missing', count(*) filter (where product_missing) from r
+union all select 'any', count(*) filter (where order_id_missing or status_missing or created_invalid
+  or quantity_invalid or subtotal_invalid or money_invalid or product_missing) from r
+"""

@@ -119,3 +119,38 @@ def status_transitions(t: Tables) -> DataFrame:
                      & ~F.col("from_status").eqNullSafe(F.col("to_status")))
             .groupBy("marketplace_id", "from_status", "to_status")
             .agg(F.count(F.lit(1)).cast("long").alias("orders")))
+
+
+# DuckDB statement of the channel-1 daily GMV (same tables as views); a test compares it with
+# video_daily_gmv. The ticket is rounded half-up on exact cents (DuckDB divides decimals as doubles).
+VIDEO_DAILY_GMV_SQL = """
+with o as (
+  select * from shop_orders
+  where marketplace_id = 1 and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), g as (
+  select cast(created_at as date) as date, brand,
+    coalesce(sum(sub_total) filter (where order_status in ('COMPLETED','DELIVERED','IN_TRANSIT')), 0)
+      as gmv,
+    count(*) filter (where order_status in ('COMPLETED','DELIVERED','IN_TRANSIT')) as orders_eligible,
+    count(*) filter (where order_status is null
+                     or order_status not in ('COMPLETED','DELIVERED','IN_TRANSIT','CANCELLED'))
+      as unexpected,
+    count(*) filter (where order_status in ('COMPLETED','DELIVERED','IN_TRANSIT')
+                     and sub_total is null) as eligible_null_subtotal
+  from o group by all
+), b as (
+  select ref_date, brand, orders from brand_daily
+  where marketplace_id = 1 and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+)
+select g.date, g.brand, g.gmv, g.orders_eligible, g.unexpected, g.eligible_null_subtotal,
+  coalesce(b.orders, g.orders_eligible) as orders,
+  case when coalesce(b.orders, g.orders_eligible) <> 0
+       then ((cast(round(g.gmv * 100) as hugeint) * 2 + coalesce(b.orders, g.orders_eligible))
+             // (2 * coalesce(b.orders, g.orders_eligible))) / 100.0 end as avg_ticket
+from g left join b on b.ref_date = g.date and b.brand = g.brand
+"""

@@ -531,3 +531,58 @@ def ads_alerts(t: Tables, end: dt.date = dt.date(2026, 6, 30), days: int = 7,
     return g.select("brand", "marketplace_id", F.explode(alerts).alias("alert"),
                     F.col("spend").cast("decimal(28,2)"), F.col("revenue").cast("decimal(28,2)"),
                     roas.alias("roas"))
+
+
+# DuckDB statement of the finance view (same tables as views); a test compares it with finance_view.
+FINANCE_VIEW_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-03-01' and date '2026-03-31' and marketplace_id in (1, 2)
+    and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), g as (
+  select marketplace_id, brand, sum(gmv) as gmv, sum(total_settlement) as settlement,
+         sum(total_fees) as fees, sum(ad_spend) as sp, sum(ad_revenue) as rv,
+         sum(ad_clicks) as clk, sum(ad_impressions) as imp, sum(shipping_cost) as ship
+  from b group by all
+  union all
+  select marketplace_id, 'TOTAL', sum(gmv), sum(total_settlement), sum(total_fees), sum(ad_spend),
+         sum(ad_revenue), sum(ad_clicks), sum(ad_impressions), sum(shipping_cost)
+  from b group by marketplace_id
+)
+select marketplace_id, brand, gmv, settlement,
+  case when gmv <> 0 then 100.0 * abs(fees) / gmv end as fee_pct,
+  case when rv <> 0 then 100.0 * sp / rv end as acos_pct,
+  case when clk <> 0 then sp / clk end as cpc,
+  case when imp <> 0 then 100.0 * clk / imp end as ctr_pct,
+  case when gmv <> 0 then 100.0 * ship / gmv end as shipping_pct,
+  case when gmv <> 0 then 100.0 * (coalesce(abs(fees), 0) + coalesce(sp, 0) + coalesce(ship, 0))
+       / gmv end as total_cost_pct
+from g
+"""
+
+# DuckDB statement of the channel-1 content mix; a test compares it with content_mix.
+CONTENT_MIX_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-03-01' and date '2026-03-31' and marketplace_id = 1
+    and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), g as (
+  select brand, coalesce(sum(gmv_video), 0) as v, coalesce(sum(gmv_live), 0) as l,
+         coalesce(sum(gmv_card), 0) as c, sum(gmv) as gmv
+  from b group by brand
+)
+select brand,
+  case when v + l + c <> 0 then 100.0 * v / (v + l + c) end as video_share,
+  case when v + l + c <> 0 then 100.0 * l / (v + l + c) end as live_share,
+  case when v + l + c <> 0 then 100.0 * c / (v + l + c) end as card_share,
+  case when v + l + c = 0 then null when v >= l and v >= c then 'video'
+       when l >= c then 'live' else 'card' end as dominant,
+  case when gmv <> 0 then 100.0 * (gmv - (v + l + c)) / gmv end as divergence_pct
+from g
+"""

@@ -320,3 +320,30 @@ def customer_value_summary(t: Tables) -> DataFrame:
                     pct("repeat_customers", "customers").alias("repeat_rate_pct"),
                     (F.col("orders") / F.col("customers")).alias("orders_per_customer"),
                     (F.col("gmv").cast("double") / F.col("customers")).alias("lifetime_value"))
+
+
+# DuckDB statement of the table integrity report (tables as views); a test compares it with
+# table_integrity.
+TABLE_INTEGRITY_SQL = """
+with specs as (
+  select 'brand_daily' as table_name, ref_date, [cast(ref_date as varchar),
+         cast(marketplace_id as varchar), brand] as k from brand_daily
+  union all
+  select 'product_daily', ref_date, [cast(ref_date as varchar), cast(product_id as varchar)]
+  from product_daily
+  union all
+  select 'creator_daily', ref_date, [cast(ref_date as varchar), brand, creator_handle, content_type]
+  from creator_daily
+), dups as (
+  select table_name, count(*) as duplicate_keys, sum(n) as duplicate_rows
+  from (select table_name, k, count(*) as n from specs group by all having count(*) > 1)
+  group by table_name
+)
+select s.table_name, count(*) as rows, coalesce(max(d.duplicate_keys), 0) as duplicate_keys,
+  coalesce(max(d.duplicate_rows), 0) as duplicate_rows,
+  count(*) filter (where ref_date is null) as null_dates,
+  count(*) filter (where ref_date >= date '2026-07-01') as future_dates,
+  min(ref_date) as min_date, max(ref_date) as max_date
+from specs s left join dups d on d.table_name = s.table_name
+group by s.table_name
+"""

@@ -338,3 +338,43 @@ def product_csv_export(t: Tables, out_dir: str, p: Period = MARCH_2026) -> DataF
     (product_export_rows(t, p).coalesce(1).write.option("header", True).option("encoding", "UTF-8")
      .csv(path))
     return t.spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(path)
+
+
+# DuckDB statements of listing queries (same tables as views); tests compare them with the queries.
+STATUS_SIGNALS_SQL = """
+select product_status, count(*) as listings, sum(gross_revenue) as gmv, sum(ad_spend) as ad_spend,
+  avg(ad_roas) filter (where ad_roas > 0) as mean_positive_roas,
+  count(*) filter (where ad_spend > 0) as with_ads
+from listing_snapshot
+where brand in (select brand_key from shops where active)
+group by product_status
+"""
+
+CURVE_CLASS_SHARE_SQL = """
+with g as (
+  select brand, curve_class, count(*) as listings, sum(gross_revenue) as gmv
+  from listing_snapshot where brand in (select brand_key from shops where active)
+  group by all
+)
+select brand, curve_class, listings, gmv,
+  case when sum(gmv) over (partition by brand) <> 0
+       then 100.0 * gmv / sum(gmv) over (partition by brand) end as share_pct
+from g
+"""
+
+TOP_LISTS_SQL = """
+with l as (select * from listing_snapshot where brand in (select brand_key from shops where active)),
+m as (
+  select 'urgent' as list, *, ad_spend as amount from l where ad_spend > 0 and units_sold = 0
+  union all
+  select 'scale', *, gross_revenue from l where ad_spend > 0 and units_sold > 0 and ad_roas >= 8
+  union all
+  select 'organic', *, gross_revenue from l
+  where units_sold > 0 and (ad_spend is null or ad_spend = 0)
+), r as (
+  select *, row_number() over (partition by list order by amount desc, item_id) as rank,
+         count(*) over (partition by list) as list_total from m
+)
+select list, rank, item_id, brand, gross_revenue, ad_spend, ad_roas, list_total from r
+where rank <= case list when 'urgent' then 30 else 20 end
+"""
