@@ -150,9 +150,11 @@ def regional_staging_checks(rows: DataFrame) -> DataFrame:
         F.explode(F.array(
             F.struct(F.lit("not_empty").alias("check"),
                      F.when(F.col("rows") == 0, 1).otherwise(0).cast("long").alias("failed")),
-            F.struct(F.lit("null_key").alias("check"), F.col("null_key").cast("long")),
+            F.struct(F.lit("null_key").alias("check"),
+                     F.col("null_key").cast("long").alias("failed")),
             F.struct(F.lit("resolved_le_eligible").alias("check"),
-                     F.col("resolved_gt_eligible").cast("long")))).alias("c")).select("c.*")
+                     F.col("resolved_gt_eligible").cast("long").alias("failed")))).alias("c")
+    ).select("c.*")
     return checks.unionByName(dup.select(F.lit("duplicate_key").alias("check"),
                                          F.col("duplicate_key").cast("long").alias("failed")))
 
