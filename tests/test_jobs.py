@@ -180,3 +180,12 @@ def test_dedup_stream_keeps_first_upload(spark, tables):
 def test_period_defaults_are_march():
     assert Period.month(2026, 3).comparison().start == dt.date(2026, 2, 1)
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_typed_lines_written_incrementally(spark, tables):
+    root = _scratch(spark, "typed")
+    first = X.write_typed_lines_job(tables, root)
+    second = X.write_typed_lines_job(tables, root)
+    assert first["typed"] == X.typed_order_lines(tables).count()
+    assert second["typed"] == 0
+    assert "buyer_username" not in spark.read.parquet(f"{root}/typed_order_lines").columns

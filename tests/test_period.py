@@ -38,3 +38,16 @@ def test_channel_parsing():
     assert parse_channels(None) == (1, 2, 3)
     with pytest.raises(ValueError):
         parse_channels("4")
+
+
+def test_closed_window_and_calendar(spark):
+    from vitrine.plans.period import calendar_dimension, closed_window
+    w = closed_window(dt.date(2026, 7, 1), 7)
+    assert (w.start, w.end) == (dt.date(2026, 6, 24), dt.date(2026, 6, 30))
+    late = closed_window(dt.date(2026, 7, 1), 7, source_max=dt.date(2026, 6, 25))
+    assert late.end == dt.date(2026, 6, 25)
+    cal = {r.date: r for r in calendar_dimension(spark, "2026-12-28", "2027-01-04").collect()}
+    assert len(cal) == 8
+    assert cal[dt.date(2027, 1, 1)].iso_year == 2026 and cal[dt.date(2027, 1, 1)].iso_week == 53
+    assert cal[dt.date(2027, 1, 4)].week_start == dt.date(2027, 1, 4)
+    assert cal[dt.date(2027, 1, 2)].is_weekend and not cal[dt.date(2027, 1, 4)].is_weekend

@@ -512,3 +512,12 @@ def signal_explanations(spark: SparkSession, root: str) -> DataFrame:
 def volume_health(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans import executive as EX
     return EX.volume_health(_t(spark, root))
+
+
+def brand_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import monitoring as M
+    return M.brand_daily_profile(_t(spark, root))
+
+
+def gmv_per_mille(spark: SparkSession, root: str) -> DataFrame:
+    return K.gmv_per_mille(_t(spark, root))

@@ -34,13 +34,25 @@ def clean_text(c: str | Column) -> Column:
     return F.when(~t.isin("", "-"), t)
 
 
+class Clean:
+    """Marks a column that already holds cleaned text, so rules skip cleaning it again. Jobs
+    clean each field once in its own projection, then apply several rules to the result."""
+
+    def __init__(self, name: str):
+        self.name = name
+
+
+def _text(c) -> Column:
+    return F.col(c.name) if isinstance(c, Clean) else clean_text(c)
+
+
 def _group_int(text: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(text, pattern, idx).try_cast("int")
 
 
 def money_br(c: str | Column, out: str = "decimal(14,2)") -> tuple[Column, Column]:
     """Brazilian money text ('1.234,56'); US form, NaN and junk are invalid."""
-    t = clean_text(c)
+    t = _text(c)
     ok = t.rlike(RE_MONEY_BR)
     value = F.when(ok, F.replace(F.replace(t, F.lit("."), F.lit("")), F.lit(","), F.lit(".")).try_cast(out))
     invalid = t.isNotNull() & (~ok | value.isNull())
@@ -49,7 +61,7 @@ def money_br(c: str | Column, out: str = "decimal(14,2)") -> tuple[Column, Colum
 
 def count_br(c: str | Column, out: str = "int") -> tuple[Column, Column]:
     """Whole count, digits only or with '.' thousands groups ('1.234')."""
-    t = clean_text(c)
+    t = _text(c)
     ok = t.rlike(RE_COUNT_BR)
     value = F.when(ok, F.replace(t, F.lit("."), F.lit("")).try_cast(out))
     invalid = t.isNotNull() & (~ok | value.isNull())
@@ -58,7 +70,7 @@ def count_br(c: str | Column, out: str = "int") -> tuple[Column, Column]:
 
 def whole_number(c: str | Column, out: str = "int") -> tuple[Column, Column]:
     """Non-negative whole number written with digits only; '1.5', '-1', '2,0' are invalid."""
-    t = clean_text(c)
+    t = _text(c)
     ok = t.rlike(RE_WHOLE)
     value = F.when(ok, t.try_cast(out))
     invalid = t.isNotNull() & (~ok | value.isNull())
@@ -67,28 +79,26 @@ def whole_number(c: str | Column, out: str = "int") -> tuple[Column, Column]:
 
 def percent(c: str | Column, out: str = "decimal(8,2)") -> tuple[Column, Column]:
     """Percent with ',' or '.' decimals and an optional '%' sign ('3,25%' -> 3.25)."""
-    t = clean_text(c)
+    t = _text(c)
     ok = t.rlike(RE_PERCENT)
     value = F.when(ok, F.replace(F.replace(t, F.lit("%"), F.lit("")), F.lit(","), F.lit(".")).try_cast(out))
     invalid = t.isNotNull() & (~ok | value.isNull())
     return value, F.coalesce(invalid, F.lit(False))
 
 
-def ts_iso_minute(c: str | Column) -> tuple[Column, Column]:
-    """'YYYY-MM-DD HH:MM' naive timestamp with a calendar check."""
-    t = clean_text(c)
+def ts_iso_minute(c) -> tuple[Column, Column]:
+    """'YYYY-MM-DD HH:MM' naive timestamp with a calendar check (the strict parser returns null for
+    impossible dates and times; the session clock is UTC, so the wall-clock value is kept)."""
+    t = _text(c)
     ok = t.rlike(RE_TS_ISO_MINUTE)
-    p = RE_TS_ISO_MINUTE
-    value = F.when(ok, F.try_make_timestamp_ntz(
-        _group_int(t, p, 1), _group_int(t, p, 2), _group_int(t, p, 3),
-        _group_int(t, p, 4), _group_int(t, p, 5), F.lit(0)))
+    value = F.when(ok, F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm")).cast("timestamp_ntz"))
     invalid = t.isNotNull() & value.isNull()
     return value, F.coalesce(invalid, F.lit(False))
 
 
 def ts_br_seconds(c: str | Column) -> tuple[Column, Column]:
     """'DD/MM/YYYY HH:MM:SS' naive timestamp with a calendar check."""
-    t = clean_text(c)
+    t = _text(c)
     p = RE_TS_BR_SECONDS
     ok = t.rlike(p)
     value = F.when(ok, F.try_make_timestamp_ntz(
@@ -105,7 +115,7 @@ def date_from_parts(y: Column, m: Column, d: Column) -> Column:
 
 def date_br(c: str | Column) -> tuple[Column, Column]:
     """'DD/MM/YYYY' date with a calendar check."""
-    t = clean_text(c)
+    t = _text(c)
     p = RE_DATE_BR
     ok = t.rlike(p)
     value = F.when(ok, date_from_parts(_group_int(t, p, 3), _group_int(t, p, 2),
@@ -116,7 +126,7 @@ def date_br(c: str | Column) -> tuple[Column, Column]:
 
 def hour_br(c: str | Column) -> tuple[Column, Column, Column]:
     """'DD/MM/YYYY HH:00' → (date, hour, invalid); a minute other than 00 or hour > 23 is invalid."""
-    t = clean_text(c)
+    t = _text(c)
     p = RE_HOUR_BR
     ok = t.rlike(p)
     d = date_from_parts(_group_int(t, p, 3), _group_int(t, p, 2), _group_int(t, p, 1))
@@ -129,7 +139,7 @@ def hour_br(c: str | Column) -> tuple[Column, Column, Column]:
 
 def range_br(c: str | Column) -> tuple[Column, Column, Column]:
     """'DD/MM/YYYY-DD/MM/YYYY' → (start, end, invalid); impossible dates or start > end invalid."""
-    t = clean_text(c)
+    t = _text(c)
     p = RE_RANGE_BR
     ok = t.rlike(p)
     d0 = date_from_parts(_group_int(t, p, 3), _group_int(t, p, 2), _group_int(t, p, 1))
@@ -141,7 +151,7 @@ def range_br(c: str | Column) -> tuple[Column, Column, Column]:
 
 def label_kind(c: str | Column) -> Column:
     """Row type of a shop-statistics period label by its form (not its validity)."""
-    t = clean_text(c)
+    t = _text(c)
     return (F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
                    F.lit("period_total"))
             .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.lit("daily"))

@@ -107,19 +107,33 @@ def land_exports_job(t: Tables, landing_root: str) -> dict[str, int]:
 # ----------------------------------------------------------------------------- typing: orders
 
 
+ORDER_TEXT_FIELDS = ("order_id", "order_status", "return_status", "order_created", "quantity",
+                     "product_subtotal", *ORDER_MONEY_OPTIONAL, "sku_ref", "product_name",
+                     "variation_name", "delivery_state")
+
+
 def order_lines_checked(t: Tables, include_repeats: bool = False,
                         keep_personal: bool = False) -> DataFrame:
-    """Every raw order line with typed values and the list of rules it breaks (``rules``)."""
+    """Every raw order line with typed values and the list of rules it breaks (``rules``).
+
+    Each text field is cleaned once in a first projection; the rules then read the cleaned
+    columns, so no field is trimmed and compared again inside every rule that uses it."""
     lines = t.order_export_lines
     if not include_repeats:
         lines = lines.join(new_file_ids(t), "file_id", "left_semi")
-    created, created_bad = P.ts_iso_minute("order_created")
-    qty, qty_bad = P.whole_number("quantity")
-    subtotal, subtotal_bad = P.money_br("product_subtotal")
-    money = {c: P.money_br(c) for c in ORDER_MONEY_OPTIONAL}
-    order_id = P.clean_text("order_id")
-    status = P.clean_text("order_status")
-    product = P.clean_text("product_name")
+    personal = ["buyer_username"] if keep_personal else []
+    cleaned = lines.select("file_id", "source_row_number", "brand",
+                           *[P.clean_text(c).alias(f"_{c}") for c in (*ORDER_TEXT_FIELDS,
+                                                                       *personal)])
+
+    def c(name: str) -> P.Clean:
+        return P.Clean(f"_{name}")
+
+    created, _ = P.ts_iso_minute(c("order_created"))
+    qty, _ = P.whole_number(c("quantity"))
+    subtotal, _ = P.money_br(c("product_subtotal"))
+    money = {m: P.money_br(c(m)) for m in ORDER_MONEY_OPTIONAL}
+    order_id, status, product = F.col("_order_id"), F.col("_order_status"), F.col("_product_name")
     rules = F.array_compact(F.array(
         F.when(order_id.isNull(), F.lit("order_id_missing")),
         F.when(status.isNull(), F.lit("status_missing")),
@@ -132,18 +146,18 @@ def order_lines_checked(t: Tables, include_repeats: bool = False,
     cols: list[Column] = [
         F.col("file_id"), F.col("source_row_number"), F.col("brand"),
         order_id.alias("order_id"), status.alias("order_status"),
-        P.clean_text("return_status").alias("return_status"),
+        F.col("_return_status").alias("return_status"),
         created.alias("order_created_at"), qty.alias("quantity"),
         subtotal.alias("product_subtotal"),
-        *[v.alias(c) for c, (v, _) in money.items()],
-        P.clean_text("sku_ref").alias("sku_ref"), product.alias("product_name"),
-        P.clean_text("variation_name").alias("variation_name"),
-        P.clean_text("delivery_state").alias("delivery_state"),
+        *[v.alias(m) for m, (v, _) in money.items()],
+        F.col("_sku_ref").alias("sku_ref"), product.alias("product_name"),
+        F.col("_variation_name").alias("variation_name"),
+        F.col("_delivery_state").alias("delivery_state"),
     ]
     if keep_personal:
-        cols.append(P.clean_text("buyer_username").alias("buyer_username"))
+        cols.append(F.col("_buyer_username").alias("buyer_username"))
     cols.append(rules.alias("rules"))
-    return lines.select(*cols)
+    return cleaned.select(*cols)
 
 
 def order_lines_split(t: Tables, keep_personal: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -328,9 +342,7 @@ def export_file_audit(t: Tables) -> DataFrame:
     p1 = F.when(dates != "", F.try_to_date(F.regexp_extract("file_name", r"([0-9]{8})[_-]([0-9]{8})",
                                                             2), "yyyyMMdd"))
     base = (f.select("file_id", "brand", "source_type", "headers", dup.alias("dup_count"),
-                     p0.alias("period_start"), p1.alias("period_end"))
-            .withColumn("period_start", F.when(F.col("period_end").isNotNull(), F.col("period_start")))
-            .withColumn("period_end", F.when(F.col("period_start").isNotNull(), F.col("period_end"))))
+                     p0.alias("period_start"), p1.alias("period_end")))
     with_forms = base.join(forms, ["source_type", "headers"])
     with_overlaps = count_overlaps(with_forms, ["brand", "source_type"], "file_id",
                                    "period_start", "period_end")
@@ -475,3 +487,50 @@ union all select 'product_missing', count(*) filter (where product_missing) from
 union all select 'any', count(*) filter (where order_id_missing or status_missing or created_invalid
   or quantity_invalid or subtotal_invalid or money_invalid or product_missing) from r
 """
+
+
+# ----------------------------------------------------------------------------- typed snapshot writes
+
+
+class PostLoadCheckFailed(RuntimeError):
+    pass
+
+
+def write_typed_lines_job(t: Tables, target_root: str) -> dict[str, int]:
+    """Append the typed order lines and quarantine of files not typed yet (incremental on new files),
+    then check that every accepted line of those files has exactly one typed row, equal to it.
+
+    Personal columns (buyer username, city) never reach the typed table."""
+    from vitrine.operators.publish import path_exists
+    spark = t.spark
+    typed_path, quarantine_path = f"{target_root}/typed_order_lines", f"{target_root}/quarantine"
+    accepted, quarantine = order_lines_split(t)
+    if path_exists(spark, typed_path):
+        done = spark.read.parquet(typed_path).select("file_id").distinct()
+        if path_exists(spark, quarantine_path):
+            done = done.unionByName(spark.read.parquet(quarantine_path).select("file_id")).distinct()
+        accepted = accepted.join(done, "file_id", "left_anti")
+        quarantine = quarantine.join(done, "file_id", "left_anti")
+    new_rows = accepted.select(*TYPED_ORDER_COLUMNS).cache()
+    new_files = new_rows.select("file_id").distinct()
+    n_new = new_rows.count()
+    quarantine.write.mode("append").parquet(quarantine_path)
+    new_rows.write.mode("append").parquet(typed_path)
+    stored = spark.read.parquet(typed_path).join(new_files, "file_id", "left_semi")
+    keyed = stored.groupBy("file_id", "source_row_number").agg(F.count(F.lit(1)).alias("n"))
+    repeated = keyed.filter(F.col("n") != 1).count()
+    missing = new_rows.subtract(stored.select(*TYPED_ORDER_COLUMNS)).count()
+    new_rows.unpersist()
+    if repeated or missing:
+        raise PostLoadCheckFailed(f"{repeated} keys typed more than once, {missing} lines missing")
+    return {"typed": n_new}
+
+
+def write_typed_table(df: DataFrame, quarantine: DataFrame, target: str) -> None:
+    """Write one typed table (shop statistics or ads) and its quarantine as new folders."""
+    df.write.mode("errorifexists").parquet(f"{target}/rows")
+    quarantine.write.mode("errorifexists").parquet(f"{target}/quarantine")
+
+
+def ads_quarantine(t: Tables) -> DataFrame:
+    return ads_checked(t).filter(F.col("_invalid")).select("file_id", "source_row_number", "brand")

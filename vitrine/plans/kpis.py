@@ -586,3 +586,14 @@ select brand,
   case when gmv <> 0 then 100.0 * (gmv - (v + l + c)) / gmv end as divergence_pct
 from g
 """
+
+
+def gmv_per_mille(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+    """Channel-1 GMV per thousand page views and fee share of GMV per brand, from the latest daily
+    loads (ratios of sums)."""
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,))
+    g = b.groupBy("brand").agg(F.sum("gmv").alias("gmv"), F.sum("page_views").alias("views"),
+                               F.sum("total_fees").alias("fees"))
+    return g.select("brand", F.col("gmv").cast("decimal(28,2)"), F.col("views").cast("long"),
+                    (ratio("gmv", "views") * F.lit(1000.0)).alias("gmv_per_mille"),
+                    pct(F.abs(F.col("fees")), "gmv").alias("fee_pct"))

@@ -347,3 +347,19 @@ select s.table_name, count(*) as rows, coalesce(max(d.duplicate_keys), 0) as dup
 from specs s left join dups d on d.table_name = s.table_name
 group by s.table_name
 """
+
+
+def brand_daily_profile(t: Tables) -> DataFrame:
+    """Quality profile of the daily source per channel and brand (latest loads): days with rows,
+    date range, missing days inside the range, null GMV, null orders and zero-visitor days."""
+    b = FD.latest_daily_loads(t, active_only=False)
+    g = b.groupBy("marketplace_id", "brand").agg(
+        F.count(F.lit(1)).cast("long").alias("days"), F.min("ref_date").alias("first_date"),
+        F.max("ref_date").alias("last_date"),
+        count_if(F.col("gmv").isNull()).cast("long").alias("null_gmv"),
+        count_if(F.col("orders").isNull()).cast("long").alias("null_orders"),
+        count_if(F.col("visitors") == 0).cast("long").alias("zero_visitor_days"))
+    span = F.datediff("last_date", "first_date") + 1
+    return g.select("marketplace_id", "brand", "days", "first_date", "last_date",
+                    (span - F.col("days")).cast("long").alias("missing_days"), "null_gmv",
+                    "null_orders", "zero_visitor_days")

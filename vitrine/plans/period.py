@@ -79,3 +79,29 @@ def parse_channels(text: str | None) -> tuple[int, ...]:
 
 MARCH_2026 = Period.month(2026, 3)
 FEBRUARY_2026 = Period.month(2026, 2)
+
+
+def closed_window(today: dt.date, days: int, source_max: dt.date | None = None) -> Period:
+    """The last ``days`` closed days: ending the day before ``today`` (business time), or at the
+    source's newest date when that is earlier (a late source never shows an open day)."""
+    end = today - dt.timedelta(days=1)
+    if source_max is not None and source_max < end:
+        end = source_max
+    return Period(end - dt.timedelta(days=days - 1), end)
+
+
+def calendar_dimension(spark, start: str | dt.date, end: str | dt.date):
+    """Calendar rows from ``start`` to ``end``: ISO week and year, quarter, month bounds, weekend.
+
+    Generated by Spark from a date sequence (one row per day)."""
+    from pyspark.sql import functions as F
+    d0, d1 = _d(start), _d(end)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(d0), F.lit(d1))).alias("date"))
+    return days.select(
+        "date", F.year("date").alias("year"), F.quarter("date").alias("quarter"),
+        F.month("date").alias("month"), F.dayofmonth("date").alias("day"),
+        F.weekofyear("date").alias("iso_week"),
+        F.year(F.date_sub(F.next_day(F.col("date"), "Mon"), 4)).alias("iso_year"),
+        F.trunc("date", "month").alias("month_start"), F.last_day("date").alias("month_end"),
+        F.to_date(F.date_trunc("week", F.col("date").cast("timestamp"))).alias("week_start"),
+        F.dayofweek("date").isin(1, 7).alias("is_weekend"))

@@ -7,6 +7,7 @@ Each table lives at ``{root}/{name}.parquet`` (a file or a folder of part files)
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from functools import cached_property
 
@@ -22,14 +23,13 @@ def clear_snapshots() -> None:
     _SNAPSHOTS.clear()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point the SparkContext at the shared checkpoint folder the session names."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("spark.checkpoint.dir is not set")
-        sc.setCheckpointDir(configured)
+def snapshot_folder(spark: SparkSession) -> str:
+    """Folder for this application's derived tables, inside the shared checkpoint folder that the
+    session names in ``spark.checkpoint.dir``."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        raise RuntimeError("spark.checkpoint.dir is not set")
+    return f"{str(configured).rstrip('/')}/snapshots/{spark.sparkContext.applicationId}"
 
 SCHEMAS: dict[str, str] = {
     "shops": (
@@ -122,6 +122,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def spread_if_unsplit(spark: SparkSession, df: DataFrame, path: str,
+                      min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Spread a sizeable table that scans into fewer splits than the cluster has cores.
+
+    A big table stored as a few unsplittable files (one row group each) is read by a few tasks, and
+    the per-row typing after the scan would run on those tasks alone. Such a scan is spread with a
+    round-robin repartition to the default parallelism. Tables made of many files (the normal case
+    at scale) already scan into enough splits and are left as they are, as are small tables."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or fs.getContentSummary(hpath).getLength() < min_bytes:
+        return df
+    parallelism = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 class Tables:
     """Lazy, memoised access to the source tables under one root folder."""
 
@@ -133,7 +155,8 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name)
+            self._cache[name] = spread_if_unsplit(
+                self.spark, read_table(self.spark, self.root, name), table_path(self.root, name))
         return self._cache[name]
 
     def derive(self, **tables: DataFrame) -> Tables:
@@ -146,15 +169,19 @@ class Tables:
         return other
 
     def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """A derived table built once per session and checkpointed to the shared checkpoint
-        folder; later uses read the checkpoint instead of recomputing (and re-planning) its whole
-        lineage. Views made by ``derive`` never share snapshots with the plain tables."""
+        """A derived table built once per session and written as Parquet to the shared checkpoint
+        folder; later uses read it back (with column pruning and filter pushdown) instead of
+        recomputing and re-planning its whole lineage, and a lost executor recomputes nothing
+        upstream of it. Views made by ``derive`` never share snapshots with the plain tables."""
         if self._derived:
             return build()
         key = (self.spark.sparkContext.applicationId, self.root, name)
         if key not in _SNAPSHOTS:
-            ensure_checkpoint_dir(self.spark)
-            _SNAPSHOTS[key] = build().checkpoint(eager=True)
+            folder = snapshot_folder(self.spark)
+            path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+            df = build()
+            df.write.mode("errorifexists").parquet(path)
+            _SNAPSHOTS[key] = self.spark.read.schema(df.schema).parquet(path)
         return _SNAPSHOTS[key]
 
     def __getattr__(self, name: str) -> DataFrame:
