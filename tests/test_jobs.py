@@ -189,3 +189,14 @@ def test_typed_lines_written_incrementally(spark, tables):
     assert first["typed"] == X.typed_order_lines(tables).count()
     assert second["typed"] == 0
     assert "buyer_username" not in spark.read.parquet(f"{root}/typed_order_lines").columns
+
+
+def test_product_publish_replaces_recent_months_only(spark, tables):
+    table = VersionedTable(spark, _scratch(spark, "products"))
+    today = dt.date(2026, 7, 1)
+    P.publish_product_months(tables, table, today)
+    first = table.read()
+    assert first.filter(F.col("ref_month") < F.lit("2026-06-01")).count() == 0
+    P.publish_product_months(tables, table, today)
+    assert sorted(map(tuple, table.read().collect()), key=str) == \
+        sorted(map(tuple, first.collect()), key=str)

@@ -521,3 +521,8 @@ def brand_daily_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def gmv_per_mille(spark: SparkSession, root: str) -> DataFrame:
     return K.gmv_per_mille(_t(spark, root))
+
+
+def status_drift(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import monitoring as M
+    return M.status_drift(_t(spark, root))

@@ -55,6 +55,7 @@ def _feed_rows(t: Tables, all_brands: bool, all_versions: bool) -> DataFrame:
     else:
         bd = FD.latest_daily_loads(t, active_only=not all_brands,
                                    marketplaces=(1, 2)).drop("loja_id")
+    loads = bd
     bd = bd.select(F.col("ref_date").alias("date"), "marketplace_id", "brand", "gmv", "orders",
                    F.col("items_sold").alias("units_sold"),
                    F.col("buyers").alias("unique_buyers"), "visitors", "conversion_rate",
@@ -62,7 +63,8 @@ def _feed_rows(t: Tables, all_brands: bool, all_versions: bool) -> DataFrame:
                    "gmv_live", "gmv_card", "total_fees", "total_settlement",
                    F.col("shipping_cost").alias("seller_shipping_cost"),
                    F.lit(True).alias("_bd"))
-    video = FD.video_daily_gmv(t, active_only=not all_brands).select(
+    latest = None if all_versions else loads.filter(F.col("marketplace_id") == 1)
+    video = FD.video_daily_gmv(t, active_only=not all_brands, loads=latest).select(
         "date", "brand", F.lit(1).alias("marketplace_id"), F.col("gmv").alias("_v_gmv"),
         F.col("orders").alias("_v_orders"), F.col("avg_ticket").alias("_v_ticket"),
         F.lit(True).alias("_v"))
@@ -75,22 +77,28 @@ def _feed_rows(t: Tables, all_brands: bool, all_versions: bool) -> DataFrame:
 
 
 def _bazaar_rows(t: Tables) -> DataFrame:
-    """Channel-3 rows keyed by (date, brand): orders ⟗ shop statistics ⟗ spread ads."""
-    orders = B.channel3_order_daily(t)
+    """Channel-3 rows keyed by (date, brand): orders, shop statistics and spread ads combined.
+
+    Each source has at most one row per (date, brand), so the three are stacked and folded with one
+    grouped aggregation (one shuffle) instead of two full outer joins."""
+    orders = B.channel3_order_daily(t).select(
+        "date", "brand", "gmv", "orders", "units_sold", "avg_ticket", "canceled_orders",
+        "returned_orders", "total_fees")
     stats = B.shop_stats_net_gmv(t).select(F.col("stat_date").alias("date"), "brand",
-                                           F.col("visitors").alias("_s_visitors"),
-                                           F.col("buyers").alias("_s_buyers"))
+                                           F.col("visitors").cast("long").alias("visitors"),
+                                           F.col("buyers").cast("long").alias("unique_buyers"))
     ads = B.ads_daily_spread(t).select("date", "brand",
-                                       F.round("ad_spend", 2).alias("_a_spend"),
-                                       F.round("ad_revenue", 2).alias("_a_revenue"))
-    j = (orders.join(stats, ["date", "brand"], "full_outer")
-         .join(ads, ["date", "brand"], "full_outer"))
-    return j.select(
+                                       F.round("ad_spend", 2).cast("decimal(14,2)").alias("ad_spend"),
+                                       F.round("ad_revenue", 2).cast("decimal(14,2)")
+                                       .alias("ad_revenue"))
+    stacked = orders.unionByName(stats, allowMissingColumns=True).unionByName(
+        ads, allowMissingColumns=True)
+    measures = [c for c in stacked.columns if c not in ("date", "brand")]
+    folded = stacked.groupBy("date", "brand").agg(*[F.max(c).alias(c) for c in measures])
+    return folded.select(
         "date", F.lit(3).alias("marketplace_id"), "brand", "gmv", "orders", "units_sold",
-        "avg_ticket", F.col("_s_buyers").alias("unique_buyers"),
-        F.col("_s_visitors").alias("visitors"), F.lit(None).cast("double").alias("conversion_rate"),
-        "canceled_orders", "returned_orders", F.col("_a_spend").alias("ad_spend"),
-        F.col("_a_revenue").alias("ad_revenue"),
+        "avg_ticket", "unique_buyers", "visitors", F.lit(None).cast("double").alias("conversion_rate"),
+        "canceled_orders", "returned_orders", "ad_spend", "ad_revenue",
         *[F.lit(None).cast("decimal(18,2)").alias(c) for c in ("gmv_video", "gmv_live", "gmv_card")],
         "total_fees", F.lit(None).cast("decimal(18,2)").alias("total_settlement"),
         F.lit(None).cast("decimal(14,2)").alias("seller_shipping_cost"))

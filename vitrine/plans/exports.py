@@ -166,11 +166,15 @@ def order_lines_split(t: Tables, keep_personal: bool = False) -> tuple[DataFrame
     A line is accepted when its (file_id, source_row_number) occurs once and it breaks no rule;
     the quarantine keeps the line's key, brand, created time (when valid) and its rules."""
     checked = order_lines_checked(t, keep_personal=keep_personal)
-    w = Window.partitionBy("file_id", "source_row_number")
-    checked = checked.withColumn(
-        "rules", F.when(F.count(F.lit(1)).over(w) > 1,
+    # Repeated (file, row) keys from a narrow count; joined back, the wide rows only move when the
+    # repeated keys are too many to broadcast (adaptive execution measures that at run time).
+    repeated = (checked.groupBy("file_id", "source_row_number").count()
+                .filter(F.col("count") > 1).select("file_id", "source_row_number",
+                                                   F.lit(True).alias("_repeated")))
+    checked = checked.join(repeated, ["file_id", "source_row_number"], "left").withColumn(
+        "rules", F.when(F.col("_repeated").isNotNull(),
                         F.array_append(F.col("rules"), F.lit("duplicate_row_key")))
-        .otherwise(F.col("rules")))
+        .otherwise(F.col("rules"))).drop("_repeated")
     ok = F.size("rules") == 0
     accepted = checked.filter(ok).drop("rules")
     quarantine = checked.filter(~ok).select("file_id", "source_row_number", "brand",

@@ -76,9 +76,10 @@ def first_order_versions(orders: DataFrame, keys: tuple[str, ...] = ("order_id",
 
 
 def video_daily_gmv(t: Tables, d0: str | dt.date | None = None, d1: str | dt.date | None = None,
-                    active_only: bool = True) -> DataFrame:
+                    active_only: bool = True, loads: DataFrame | None = None) -> DataFrame:
     """Daily channel-1 GMV per brand from the order feed's current versions, with status counters;
-    the order count falls back to the latest daily load when that has one."""
+    the order count falls back to the latest daily load when that has one. ``loads`` may pass the
+    latest channel-1 loads when the caller already has them."""
     o = t.shop_orders.filter(F.col("marketplace_id") == 1)
     d0, d1 = _d(d0), _d(d1)
     day = F.to_date("created_at")
@@ -98,8 +99,10 @@ def video_daily_gmv(t: Tables, d0: str | dt.date | None = None, d1: str | dt.dat
         count_if(status.isNull() | ~status.isin(*VIDEO_KNOWN)).cast("long").alias("unexpected"),
         count_if(eligible & F.col("sub_total").isNull()).cast("long")
         .alias("eligible_null_subtotal"))
-    loads = latest_daily_loads(t, d0, d1, active_only=active_only, marketplaces=(1,)).select(
-        F.col("ref_date").alias("date"), "brand", F.col("orders").alias("_bd_orders"))
+    if loads is None:
+        loads = latest_daily_loads(t, d0, d1, active_only=active_only, marketplaces=(1,))
+    loads = loads.select(F.col("ref_date").alias("date"), "brand",
+                         F.col("orders").alias("_bd_orders"))
     j = g.join(loads, ["date", "brand"], "left")
     orders = F.coalesce(F.col("_bd_orders"), F.col("orders_eligible")).cast("long")
     return j.select("date", "brand", "gmv", "orders_eligible", "unexpected",

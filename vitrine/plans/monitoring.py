@@ -17,6 +17,7 @@ from vitrine.functions.hashing import table_fingerprint as fingerprint_of
 from vitrine.functions.lookups import VIDEO_ELIGIBLE, canonical_status as canonical
 from vitrine.operators.diff import except_both, parity
 from vitrine.plans import bazaar as B
+from vitrine.plans import exports as X
 from vitrine.plans import feeds as FD
 from vitrine.plans.period import Period
 from vitrine.sources.tables import Tables
@@ -363,3 +364,23 @@ def brand_daily_profile(t: Tables) -> DataFrame:
     return g.select("marketplace_id", "brand", "days", "first_date", "last_date",
                     (span - F.col("days")).cast("long").alias("missing_days"), "null_gmv",
                     "null_orders", "zero_visitor_days")
+
+
+def status_drift(t: Tables) -> DataFrame:
+    """Raw versus typed order status on shared (file, row) keys, per brand: lines whose typed status
+    differs from the trimmed raw text, and raw lines of typed files that have no typed row."""
+    raw = t.order_export_lines.select("file_id", "source_row_number", "brand",
+                                      F.trim("order_status").alias("raw_status"))
+    typed = X.typed_order_lines(t).select("file_id", "source_row_number",
+                                          F.col("order_status").alias("typed_status"))
+    typed_files = typed.select("file_id").distinct()
+    shared = raw.join(typed, ["file_id", "source_row_number"])
+    drift = shared.filter(~F.col("raw_status").eqNullSafe(F.col("typed_status"))).groupBy(
+        "brand").agg(F.count(F.lit(1)).alias("drifted"))
+    untyped = (raw.join(typed_files, "file_id", "left_semi")
+               .join(typed, ["file_id", "source_row_number"], "left_anti")
+               .groupBy("brand").agg(F.count(F.lit(1)).alias("untyped")))
+    shared_n = shared.groupBy("brand").agg(F.count(F.lit(1)).alias("shared"))
+    j = shared_n.join(drift, "brand", "full_outer").join(untyped, "brand", "full_outer")
+    return j.select("brand", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                               for c in ("shared", "drifted", "untyped")])

@@ -378,3 +378,29 @@ m as (
 select list, rank, item_id, brand, gross_revenue, ad_spend, ad_roas, list_total from r
 where rank <= case list when 'urgent' then 30 else 20 end
 """
+
+
+class ProductInvariantViolation(RuntimeError):
+    pass
+
+
+def recent_months(df: DataFrame, today: dt.date, month_col: str = "ref_month") -> DataFrame:
+    """Rows of the current and the previous calendar month of ``today`` (partition-pruned scan
+    when the table is partitioned by month)."""
+    first = F.trunc(F.add_months(F.lit(today), -1), "month")
+    return df.filter(F.col(month_col) >= first)
+
+
+def publish_product_months(t: Tables, table, today: dt.date) -> str:
+    """Publish the monthly product fact: check its invariants, then replace only the current and
+    previous month in the served table (older months stay as published)."""
+    from vitrine.operators.publish import replace_window
+    fresh = recent_months(B.product_month_fact(t), today)
+    bad = product_invariants_of(fresh).filter(F.col("violations") > 0).collect()
+    if bad:
+        raise ProductInvariantViolation(f"invariants broken: {[r['check'] for r in bad]}")
+    first = (today.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    current = table.read()
+    merged = fresh if current is None else replace_window(
+        current, fresh, "ref_month", first, dt.date(9999, 12, 1), origin_col=None)
+    return table.publish(merged, partition_by=("ref_month",))

@@ -202,7 +202,7 @@ def dedup_batch(seen: VersionedTable, kept: VersionedTable, files: DataFrame, ho
     number = batch_id + 1
     if kept.has_version(number) and seen.has_version(number):
         return
-    rows = batch.join(F.broadcast(files), "file_id").select(
+    rows = batch.join(files, "file_id").select(
         *LINE_KEY, "uploaded_at", "file_id", "order_id")
     first = _first_upload(rows)
     previous = seen.read()
