@@ -388,7 +388,8 @@ def recent_months(df: DataFrame, today: dt.date, month_col: str = "ref_month") -
     """Rows of the current and the previous calendar month of ``today`` (partition-pruned scan
     when the table is partitioned by month)."""
     first = F.trunc(F.add_months(F.lit(today), -1), "month")
-    return df.filter(F.col(month_col) >= first)
+    return df.filter((F.col(month_col) >= first)
+                     & (F.col(month_col) <= F.trunc(F.lit(today), "month")))
 
 
 def publish_product_months(t: Tables, table, today: dt.date) -> str:
@@ -402,5 +403,5 @@ def publish_product_months(t: Tables, table, today: dt.date) -> str:
     first = (today.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     current = table.read()
     merged = fresh if current is None else replace_window(
-        current, fresh, "ref_month", first, dt.date(9999, 12, 1), origin_col=None)
+        current, fresh, "ref_month", first, today.replace(day=1), origin_col=None)
     return table.publish(merged, partition_by=("ref_month",))
