@@ -23,12 +23,12 @@ def clear_snapshots() -> None:
     _SNAPSHOTS.clear()
 
 
-def snapshot_folder(spark: SparkSession) -> str:
+def snapshot_folder(spark: SparkSession) -> str | None:
     """Folder for this application's derived tables, inside the shared checkpoint folder that the
-    session names in ``spark.checkpoint.dir``."""
+    session names in ``spark.checkpoint.dir``; None when the session names none."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        return None
     return f"{str(configured).rstrip('/')}/snapshots/{spark.sparkContext.applicationId}"
 
 SCHEMAS: dict[str, str] = {
@@ -173,11 +173,12 @@ class Tables:
         folder; later uses read it back (with column pruning and filter pushdown) instead of
         recomputing and re-planning its whole lineage, and a lost executor recomputes nothing
         upstream of it. Views made by ``derive`` never share snapshots with the plain tables."""
-        if self._derived:
+        folder = snapshot_folder(self.spark)
+        if self._derived or folder is None:
+            # Without a shared folder nothing is materialised: the plan simply runs in full.
             return build()
         key = (self.spark.sparkContext.applicationId, self.root, name)
         if key not in _SNAPSHOTS:
-            folder = snapshot_folder(self.spark)
             path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
             df = build()
             df.write.mode("errorifexists").parquet(path)
