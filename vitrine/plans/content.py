@@ -28,7 +28,8 @@ def _between(c: str, p: Period):
 
 def brand_detail_month(t: Tables, brand: str = "aurel", p: Period = MARCH_2026) -> DataFrame:
     """One row of channel-1 brand detail for a month from daily loads and creator rows."""
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,)).filter(F.col("brand") == brand)
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,),
+                              columns=("page_views", "visitors")).filter(F.col("brand") == brand)
     with_visits = F.col("visitors") > 0
     daily = b.agg(
         F.sum("gmv").alias("gmv"), F.sum("orders").alias("orders"),
@@ -99,7 +100,8 @@ def live_sessions_30d(t: Tables, p: Period = LAST_30) -> DataFrame:
 
 
 def content_daily_14d(t: Tables, p: Period = LAST_14) -> DataFrame:
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,))
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,),
+                              columns=("gmv_video", "gmv_live", "gmv_card"))
     return b.select("brand", F.col("ref_date").alias("date"), "gmv", "orders", "gmv_video",
                     "gmv_live", "gmv_card")
 

@@ -40,6 +40,10 @@ CHECK_SEVERITY = {
     "duplicate_key": "critical",
 }
 MAX_WINDOW_DAYS = 366
+# Daily-load columns the fact copies (besides key, load time, gmv and orders).
+FEED_COLUMNS = ("items_sold", "buyers", "visitors", "conversion_rate", "canceled_orders",
+                "returned_orders", "ad_spend", "ad_revenue", "gmv_video", "gmv_live", "gmv_card",
+                "total_fees", "total_settlement", "shipping_cost")
 
 
 def _typed(col: str, dtype: str):
@@ -53,8 +57,8 @@ def _feed_rows(t: Tables, all_brands: bool, all_versions: bool) -> DataFrame:
         if not all_brands:
             bd = bd.join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi")
     else:
-        bd = FD.latest_daily_loads(t, active_only=not all_brands,
-                                   marketplaces=(1, 2)).drop("loja_id")
+        bd = FD.latest_daily_loads(t, active_only=not all_brands, marketplaces=(1, 2),
+                                   columns=FEED_COLUMNS).drop("loja_id")
     loads = bd
     bd = bd.select(F.col("ref_date").alias("date"), "marketplace_id", "brand", "gmv", "orders",
                    F.col("items_sold").alias("units_sold"),

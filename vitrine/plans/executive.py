@@ -89,7 +89,7 @@ def attention_queues(t: Tables, ins: DataFrame, p: Period = MARCH_2026) -> DataF
                                             "subject")
     queued = ins.select("queue", F.row_number().over(w).cast("int").alias("position"), "rule",
                         "subject", F.col("severity").alias("state"))
-    loads = FD.latest_daily_loads(t, p.start, p.end)
+    loads = FD.latest_daily_loads(t, p.start, p.end, columns=())
     per_channel = loads.groupBy("marketplace_id").agg(F.count("gmv").alias("n"))
     channels = t.spark.createDataFrame([(1,), (2,), (3,)], "marketplace_id INT")
     bazaar = K.fact_with_brand(t).filter(K.in_period(p) & (F.col("marketplace_id") == 3)).agg(
@@ -137,7 +137,8 @@ def signal_explanations(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
 
 def volume_health(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """Operational volume metrics per channel with a reason whenever a metric is unavailable."""
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2))
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2), columns=(
+        "delivered_orders", "canceled_orders", "returned_orders", "avg_delivery_hours", "visitors"))
     metrics = {
         "orders": F.sum("orders"), "gmv": F.sum("gmv"), "delivered_orders": F.sum("delivered_orders"),
         "canceled_orders": F.sum("canceled_orders"), "returned_orders": F.sum("returned_orders"),

@@ -34,13 +34,24 @@ def in_scope(df: DataFrame, t: Tables, brand_col: str = "brand") -> DataFrame:
     return df.join(F.broadcast(shops), brand_col)
 
 
+DAILY_KEY = ("ref_date", "marketplace_id", "brand")
+DAILY_PICK = ("loaded_at", "gmv", "orders")
+
+
 def latest_daily_loads(t: Tables, d0: str | dt.date | None = None, d1: str | dt.date | None = None,
                        as_of: str | None = None, active_only: bool = True,
-                       marketplaces: tuple[int, ...] | None = None) -> DataFrame:
-    """Latest load per (ref_date, marketplace_id, brand) with every source column, plus loja_id.
-
-    ``as_of`` is a UTC instant ('2026-04-01T00:00:00Z'): only loads strictly before it count."""
+                       marketplaces: tuple[int, ...] | None = None,
+                       columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Latest load per (ref_date, marketplace_id, brand), plus loja_id.
+
+    ``columns`` names the measures a caller needs besides the key, load time, gmv and orders; only
+    those are read (the whole row travels inside the latest-version pick, so narrowing it first is
+    what lets Parquet skip the other columns). ``as_of`` is a UTC instant
+    ('2026-04-01T00:00:00Z'): only loads strictly before it count."""
     bd = t.brand_daily
+    if columns is not None:
+        keep = list(dict.fromkeys((*DAILY_KEY, *DAILY_PICK, *columns)))
+        bd = bd.select(*keep)
     d0, d1 = _d(d0), _d(d1)
     if d0 is not None:
         bd = bd.filter(F.col("ref_date") >= F.lit(d0))
@@ -52,8 +63,7 @@ def latest_daily_loads(t: Tables, d0: str | dt.date | None = None, d1: str | dt.
         bd = bd.filter(F.col("marketplace_id").isin(*marketplaces))
     if active_only:
         bd = bd.join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi")
-    latest = latest_per_key(bd, ["ref_date", "marketplace_id", "brand"],
-                            [F.col("loaded_at"), F.col("gmv"), F.col("orders")])
+    latest = latest_per_key(bd, list(DAILY_KEY), [F.col(c) for c in DAILY_PICK])
     shops = t.active_shops.select("brand", "loja_id")
     return latest.join(F.broadcast(shops), "brand", "inner" if active_only else "left")
 
@@ -61,7 +71,7 @@ def latest_daily_loads(t: Tables, d0: str | dt.date | None = None, d1: str | dt.
 def served_daily_rows(t: Tables, d0: str | dt.date, d1: str | dt.date,
                       as_of: str | None = None) -> DataFrame:
     """The served daily rows: date, loja_id, marketplace_id, gmv, orders, visitors, ad_spend."""
-    b = latest_daily_loads(t, d0, d1, as_of)
+    b = latest_daily_loads(t, d0, d1, as_of, columns=("visitors", "ad_spend"))
     return b.select(F.col("ref_date").alias("date"), "loja_id", "marketplace_id", "gmv", "orders",
                     F.nullif(F.col("visitors"), F.lit(0)).alias("visitors"), "ad_spend")
 
@@ -100,7 +110,8 @@ def video_daily_gmv(t: Tables, d0: str | dt.date | None = None, d1: str | dt.dat
         count_if(eligible & F.col("sub_total").isNull()).cast("long")
         .alias("eligible_null_subtotal"))
     if loads is None:
-        loads = latest_daily_loads(t, d0, d1, active_only=active_only, marketplaces=(1,))
+        loads = latest_daily_loads(t, d0, d1, active_only=active_only, marketplaces=(1,),
+                                   columns=())
     loads = loads.select(F.col("ref_date").alias("date"), "brand",
                          F.col("orders").alias("_bd_orders"))
     j = g.join(loads, ["date", "brand"], "left")

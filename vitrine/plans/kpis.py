@@ -442,14 +442,18 @@ def health_status(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
 
 def finance_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """Finance per channel and brand (plus TOTAL) from the latest daily loads of channels 1–2."""
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2))
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2), columns=(
+        "total_settlement", "total_fees", "ad_spend", "ad_revenue", "ad_clicks", "ad_impressions",
+        "shipping_cost"))
     aggs = [F.sum("gmv").alias("gmv"), F.sum("total_settlement").alias("settlement"),
             F.sum("total_fees").alias("fees"), F.sum("ad_spend").alias("sp"),
             F.sum("ad_revenue").alias("rv"), F.sum("ad_clicks").alias("clk"),
-            F.sum("ad_impressions").alias("imp"), F.sum("shipping_cost").alias("ship")]
-    per_brand = b.groupBy("marketplace_id", "brand").agg(*aggs)
-    total = b.groupBy("marketplace_id").agg(*aggs).withColumn("brand", F.lit(TOTAL))
-    u = per_brand.unionByName(total)
+            F.sum("ad_impressions").alias("imp"), F.sum("shipping_cost").alias("ship"),
+            F.grouping("brand").alias("_total")]
+    # Brand rows and each channel's TOTAL row in one pass over the loads.
+    g = b.groupingSets([["marketplace_id", "brand"], ["marketplace_id"]],
+                       "marketplace_id", "brand").agg(*aggs)
+    u = g.withColumn("brand", F.when(F.col("_total") == 1, F.lit(TOTAL)).otherwise(F.col("brand")))
     fees = F.abs(F.col("fees"))
     cost = (F.coalesce(fees, F.lit(0)) + F.coalesce(F.col("sp"), F.lit(0))
             + F.coalesce(F.col("ship"), F.lit(0)))
@@ -464,7 +468,9 @@ def finance_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
 def quality_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """Operational quality per channel with order-weighted means and GMV change."""
     c = p.comparison()
-    b = FD.latest_daily_loads(t, c.start, p.end, marketplaces=(1, 2))
+    b = FD.latest_daily_loads(t, c.start, p.end, marketplaces=(1, 2), columns=(
+        "avg_delivery_hours", "problem_rate", "canceled_orders", "returned_orders",
+        "delivered_orders"))
     cur, prev = in_period(p, "ref_date"), in_period(c, "ref_date")
 
     def clean(x: str) -> Column:
@@ -490,7 +496,8 @@ def quality_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
 
 def content_mix(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """Channel-1 content mix per brand: shares, dominant origin, gap to commercial GMV."""
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,))
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,),
+                              columns=("gmv_video", "gmv_live", "gmv_card"))
     g = b.groupBy("brand").agg(
         F.coalesce(F.sum("gmv_video"), F.lit(0)).alias("v"),
         F.coalesce(F.sum("gmv_live"), F.lit(0)).alias("l"),
@@ -505,7 +512,8 @@ def content_mix(t: Tables, p: Period = MARCH_2026) -> DataFrame:
 
 
 def brand_shares(t: Tables, p: Period = MARCH_2026) -> DataFrame:
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2))
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2),
+                              columns=("new_buyers", "buyers", "ad_spend"))
     both = F.col("new_buyers").isNotNull() & F.col("buyers").isNotNull()
     g = b.groupBy("marketplace_id", "brand").agg(
         F.sum("gmv").alias("gmv"), F.sum(F.when(both, F.col("new_buyers"))).alias("nb"),
@@ -519,7 +527,8 @@ def brand_shares(t: Tables, p: Period = MARCH_2026) -> DataFrame:
 def ads_alerts(t: Tables, end: dt.date = dt.date(2026, 6, 30), days: int = 7,
                min_spend: float = 500.0, min_roas: float = 3.0) -> DataFrame:
     """Ads alerts over the last closed days: spend without sales, low ROAS on real spend."""
-    b = FD.latest_daily_loads(t, end - dt.timedelta(days=days - 1), end)
+    b = FD.latest_daily_loads(t, end - dt.timedelta(days=days - 1), end,
+                              columns=("ad_spend", "ad_revenue"))
     g = b.groupBy("brand", "marketplace_id").agg(
         F.sum("ad_spend").alias("spend"), F.sum("ad_revenue").alias("revenue"),
         F.sum("gmv").alias("gmv"))
@@ -591,7 +600,8 @@ from g
 def gmv_per_mille(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """Channel-1 GMV per thousand page views and fee share of GMV per brand, from the latest daily
     loads (ratios of sums)."""
-    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,))
+    b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,),
+                              columns=("page_views", "total_fees"))
     g = b.groupBy("brand").agg(F.sum("gmv").alias("gmv"), F.sum("page_views").alias("views"),
                                F.sum("total_fees").alias("fees"))
     return g.select("brand", F.col("gmv").cast("decimal(28,2)"), F.col("views").cast("long"),

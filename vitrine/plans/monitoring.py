@@ -46,7 +46,7 @@ def gmv_cell_reconciliation(t: Tables, fact: DataFrame | None = None) -> DataFra
     with per-channel and grand-total rows (rollup)."""
     from vitrine.plans.kpis import fact_with_brand
     month = F.date_format(F.col("d"), "yyyy-MM")
-    loads = FD.latest_daily_loads(t, active_only=False, marketplaces=(1, 2)).select(
+    loads = FD.latest_daily_loads(t, active_only=False, marketplaces=(1, 2), columns=()).select(
         "marketplace_id", "brand", F.col("ref_date").alias("d"), "gmv")
     c3 = B.channel3_order_daily(t).select(F.lit(3).alias("marketplace_id"), "brand",
                                           F.col("date").alias("d"), "gmv")
@@ -353,7 +353,7 @@ group by s.table_name
 def brand_daily_profile(t: Tables) -> DataFrame:
     """Quality profile of the daily source per channel and brand (latest loads): days with rows,
     date range, missing days inside the range, null GMV, null orders and zero-visitor days."""
-    b = FD.latest_daily_loads(t, active_only=False)
+    b = FD.latest_daily_loads(t, active_only=False, columns=("visitors",))
     g = b.groupBy("marketplace_id", "brand").agg(
         F.count(F.lit(1)).cast("long").alias("days"), F.min("ref_date").alias("first_date"),
         F.max("ref_date").alias("last_date"),
