@@ -95,7 +95,7 @@ def test_running_sum_matches_plain_window(spark):
             for i in range(600)]
     df = spark.createDataFrame(rows, "p STRING, v DECIMAL(12,2)")
     got = {r.p: r.sum_before for r in running_sum_before(
-        df, "v", [F.col("p").asc()], rows_per_bucket=40).collect()}
+        df, "v", [F.col("p").asc()], rows_per_partition=40).collect()}
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
     acc, want = Decimal(0), {}
     for p, v in ordered:
@@ -104,6 +104,18 @@ def test_running_sum_matches_plain_window(spark):
     assert got == want
 
 
+def test_running_sum_splits_a_hot_tied_value(spark):
+    rows = [(f"p{i:04d}", Decimal(7) if i % 3 == 0 else Decimal(i % 50 + 1)) for i in range(900)]
+    df = spark.createDataFrame(rows, "p STRING, v DECIMAL(12,2)")
+    out = running_sum_before(df, "v", [F.col("p").asc()], rows_per_partition=50)
+    got = {r.p: (r.sum_before, r.total) for r in out.collect()}
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    acc, total = Decimal(0), sum(v for _, v in rows)
+    for p, v in ordered:
+        assert got[p] == (acc, total)
+        acc += v
+
+
 def test_pareto_classes_and_sums(spark):
     rows = [("a", 50), ("b", 30), ("c", 15), ("d", 5), ("e", 0)]
     df = spark.createDataFrame(rows, "p STRING, v INT")
@@ -121,6 +133,10 @@ def test_nearest_rank_and_kth(spark):
     srt = sorted(float(i % 97) for i in range(2000))
     for k in (1, 1000, 1001, 2000):
         assert kth_smallest(many, "v", k, buckets=16) == srt[k - 1]
+    hot = spark.createDataFrame([(5.0 if i % 3 else float(i),) for i in range(3000)], "v DOUBLE")
+    hot_sorted = sorted(5.0 if i % 3 else float(i) for i in range(3000))
+    for k in (1, 1500, 2999):
+        assert kth_smallest(hot, "v", k, buckets=8) == hot_sorted[k - 1]
 
 
 def test_count_overlaps_matches_pairs(spark):

@@ -1,11 +1,11 @@
 """Ranking operators: running share (Pareto classes), nearest-rank percentiles, top-k.
 
 Running share over a whole table is the one place where a plain window would run on a single
-partition (a window with no partition key). ``running_sum_before`` splits the ordering by *value*
-instead: rows are bucketed by quantile edges of the value (equal values always share a bucket),
-bucket totals are prefix-summed on a table of at most ``max_buckets`` rows, and the running sum inside
-each bucket is a window partitioned by bucket. The result does not depend on the physical layout.
-Known limit: rows tied on one value stay in one bucket.
+partition (a window with no partition key). ``running_sum_before`` range-partitions the rows on the
+full ordering key instead (value, then the tie-break columns), so every slice is a contiguous piece
+of the order and even a value shared by a third of the rows is split across slices. Slice totals
+are prefix-summed on a table with one row per slice; the running sum inside a slice is a window
+partitioned by slice. The result does not depend on how the input was laid out.
 """
 
 from __future__ import annotations
@@ -19,46 +19,41 @@ PARETO_BOUNDS = ((50.0, "A"), (80.0, "B"), (95.0, "C"))  # class by share before
 
 
 def running_sum_before(df: DataFrame, value: str, tiebreak: Sequence[Column],
-                       rows_per_bucket: int = 200_000, max_buckets: int = 1024) -> DataFrame:
+                       rows_per_partition: int = 500_000, max_partitions: int = 4096) -> DataFrame:
     """Add ``sum_before`` (sum of ``value`` over all rows ordered before this one by ``value``
-    desc, then ``tiebreak``) and ``total`` (sum over all rows). ``value`` must not be null."""
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   F.percentile_approx(F.col(value).cast("double"),
-                                       [i / max_buckets for i in range(1, max_buckets)],
-                                       10_000).alias("q")).first()
-    n = int(stats["n"] or 0)
-    wanted = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    qs = list(stats["q"] or [])
-    step = max(1, len(qs) // wanted) if qs else 1
-    edges = sorted({float(x) for x in qs[step - 1::step]}) if wanted > 1 else []
-    v = F.col(value).cast("double")
-    if edges:
-        # Bucket 0 holds the largest values; equal values always land in the same bucket.
-        bucket = F.size(F.filter(F.array(*[F.lit(e) for e in edges]), lambda e: e > v))
-    else:
-        bucket = F.lit(0)
-    b = df.withColumn("_bucket", bucket)
-    totals = b.groupBy("_bucket").agg(F.sum(value).alias("_btotal"))
-    prefix_w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    desc, then ``tiebreak``) and ``total`` (sum over all rows). ``value`` must not be null and
+    ``tiebreak`` must make the order total.
+
+    The rows are range-partitioned on the whole ordering key (Spark samples it), so each partition
+    holds one contiguous slice of the order — ties on the value are split too, because the
+    tie-break columns are part of the key. Partition totals (one row per partition) are
+    prefix-summed and joined back; the running sum inside a slice is a window over that slice."""
+    n = df.count()
+    parts = max(1, min(max_partitions, -(-n // rows_per_partition)))
+    order = [F.col(value).desc(), *tiebreak]
+    ranged = df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+    totals = ranged.groupBy("_slice").agg(F.sum(value).alias("_stotal"))
+    prefix_w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        "_bucket",
-        F.coalesce(F.sum("_btotal").over(prefix_w), F.lit(0)).alias("_offset"),
-        F.sum("_btotal").over(Window.partitionBy(F.lit(1))).alias("total"))
-    inner_w = (Window.partitionBy("_bucket").orderBy(F.col(value).desc(), *tiebreak)
+        "_slice",
+        F.coalesce(F.sum("_stotal").over(prefix_w), F.lit(0)).alias("_offset"),
+        F.sum("_stotal").over(Window.partitionBy(F.lit(1))).alias("total"))
+    inner_w = (Window.partitionBy("_slice").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    # offsets has one row per bucket (at most max_buckets rows): a bounded broadcast.
-    return (b.join(F.broadcast(offsets), "_bucket")
+    # offsets has one row per slice (at most max_partitions rows): a bounded broadcast.
+    return (ranged.join(F.broadcast(offsets), "_slice")
             .withColumn("sum_before",
                         F.col("_offset") + F.coalesce(F.sum(value).over(inner_w), F.lit(0)))
-            .drop("_bucket", "_offset"))
+            .drop("_slice", "_offset"))
 
 
-def kth_smallest(df: DataFrame, value: str, k: int, buckets: int = 256):
+def kth_smallest(df: DataFrame, value: str, k: int, buckets: int = 1024):
     """Exact k-th smallest ``value`` (1-based) without gathering the column in one task.
 
     Quantile edges split the values into buckets; bucket counts (a table of at most ``buckets``
-    rows) locate the bucket holding rank k; only that bucket is ranked. Returns None when k is out
-    of range."""
+    rows) locate the bucket holding rank k. Inside that bucket the distinct values are counted (a
+    partial aggregate, so a value shared by many rows is one row) and their running count finds the
+    k-th. Returns None when k is out of range."""
     if k < 1:
         return None
     v = F.col(value).cast("double")
@@ -72,11 +67,12 @@ def kth_smallest(df: DataFrame, value: str, k: int, buckets: int = 256):
     before = 0
     for bid, n in counts:
         if before + n >= k:
-            inner = (b.filter(F.col("_b") == bid)
-                     .withColumn("_rn", F.row_number().over(
-                         Window.partitionBy("_b").orderBy(F.col(value).asc())))
-                     .filter(F.col("_rn") == k - before).select(value).first())
-            return inner[0] if inner else None
+            distinct = b.filter(F.col("_b") == bid).groupBy(value).agg(F.count(F.lit(1)).alias("c"))
+            cum = F.sum("c").over(Window.orderBy(F.col(value).asc())
+                                  .rowsBetween(Window.unboundedPreceding, 0))
+            hit = (distinct.withColumn("_cum", cum).filter(F.col("_cum") >= k - before)
+                   .orderBy(F.col(value).asc()).select(value).first())
+            return hit[0] if hit else None
         before += n
     return None
 
