@@ -200,3 +200,12 @@ def test_product_publish_replaces_recent_months_only(spark, tables):
     P.publish_product_months(tables, table, today)
     assert sorted(map(tuple, table.read().collect()), key=str) == \
         sorted(map(tuple, first.collect()), key=str)
+
+
+def test_typed_exports_written_with_quarantine(spark, tables):
+    root = _scratch(spark, "typed_exports")
+    paths = X.write_typed_exports_job(tables, root)
+    stats = spark.read.parquet(paths["typed_shop_stats"]).count()
+    bad = spark.read.parquet(paths["typed_shop_stats_quarantine"]).count()
+    raw = tables.shop_stats_rows.join(X.new_file_ids(tables), "file_id", "left_semi").count()
+    assert stats + bad == raw

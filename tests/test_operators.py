@@ -6,7 +6,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.dedup import (earliest_ts_nulls_last, latest_per_key, smallest,
@@ -167,4 +166,3 @@ def test_top_k_global_and_grouped(spark):
     assert sorted((r.g, r.rank) for r in grouped.collect()) == [("a", 1), ("a", 2), ("b", 1)]
     glob = top_k(df, [], [F.col("v").desc(), F.col("g")], 3)
     assert [(r.rank, r.v) for r in glob.orderBy("rank").collect()] == [(1, 3), (2, 3), (3, 2)]
-    assert Window is not None

@@ -50,10 +50,3 @@ def winning_file_lines(lines: DataFrame, keys: Sequence[str] = ("brand", "order_
     w = Window.partitionBy(*keys)
     return (lines.withColumn("_win", F.max(file_col).over(w))
             .filter(F.col(file_col) == F.col("_win")).drop("_win"))
-
-
-def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   rank_col: str = "_rn") -> DataFrame:
-    """Rows ranked 1 by ``order`` within ``keys`` (window form, for small groups)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) == 1).drop(rank_col)

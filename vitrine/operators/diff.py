@@ -12,10 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_join_cond(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
-    return reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
-
-
 def key_diff(a: DataFrame, b: DataFrame, keys: Sequence[str], cols: Sequence[str],
              a_name: str = "a", b_name: str = "b") -> DataFrame:
     """Full outer join of two keyed tables with a status per key.

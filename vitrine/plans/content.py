@@ -106,11 +106,6 @@ def content_daily_14d(t: Tables, p: Period = LAST_14) -> DataFrame:
                     "gmv_live", "gmv_card")
 
 
-def closed_day(today: dt.date) -> dt.date:
-    """The last closed day: the day before ``today`` in business time."""
-    return today - dt.timedelta(days=1)
-
-
 # DuckDB statements of content queries (same tables as views); tests compare them with the queries.
 CHANNEL_FUNNEL_SQL = """
 with g as (

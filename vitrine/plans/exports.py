@@ -447,10 +447,6 @@ def batch_window(t: Tables, brand: str = "aurel", uploaded_from: str = "2026-03-
                     "d0", "d1", days.alias("days"), status.alias("status"))
 
 
-def utc_day_start(d: dt.date) -> str:
-    return f"{d.isoformat()}T00:00:00Z"
-
-
 # DuckDB statement of the raw rule counts (order_export_lines as a view); a test compares it with
 # raw_rule_counts, which checks the typing rules against an independent implementation.
 RAW_RULE_COUNTS_SQL = r"""
@@ -530,11 +526,18 @@ def write_typed_lines_job(t: Tables, target_root: str) -> dict[str, int]:
     return {"typed": n_new}
 
 
-def write_typed_table(df: DataFrame, quarantine: DataFrame, target: str) -> None:
-    """Write one typed table (shop statistics or ads) and its quarantine as new folders."""
-    df.write.mode("errorifexists").parquet(f"{target}/rows")
-    quarantine.write.mode("errorifexists").parquet(f"{target}/quarantine")
-
-
 def ads_quarantine(t: Tables) -> DataFrame:
     return ads_checked(t).filter(F.col("_invalid")).select("file_id", "source_row_number", "brand")
+
+
+def write_typed_exports_job(t: Tables, target_root: str) -> dict[str, str]:
+    """Write the typed shop statistics and ads rows, each with its quarantine, as new versions."""
+    from vitrine.operators.publish import VersionedTable
+    spark = t.spark
+    written = {}
+    for name, rows, bad in (("typed_shop_stats", typed_shop_stats(t), shop_stats_quarantine(t)),
+                            ("typed_ads_rows", typed_ads_rows(t), ads_quarantine(t))):
+        written[name] = VersionedTable(spark, f"{target_root}/{name}").publish(rows)
+        written[f"{name}_quarantine"] = VersionedTable(
+            spark, f"{target_root}/{name}_quarantine").publish(bad)
+    return written

@@ -29,7 +29,6 @@ BRAND_DAILY_MEASURES = (
     "conversion_rate", "canceled_orders", "returned_orders", "refunded_orders", "problem_rate",
     "delivered_orders", "avg_delivery_hours", "gmv_video", "gmv_live", "gmv_card", "ad_spend",
     "ad_revenue", "ad_impressions", "ad_clicks", "total_settlement", "shipping_cost")
-SIGNED_MEASURES = ("total_fees",)
 
 
 def _long(df: DataFrame, keys: list[str], names: list[str], value: str) -> DataFrame:

@@ -195,7 +195,3 @@ class Tables:
         """Active shops: the in-scope brands and their shop ids (a small, fixed dimension)."""
         return (self.read("shops").filter(F.col("active"))
                 .select(F.col("brand_key").alias("brand"), "loja_id", "empresa_id"))
-
-    @cached_property
-    def all_shops(self) -> DataFrame:
-        return self.read("shops").select(F.col("brand_key").alias("brand"), "loja_id", "active")
