@@ -241,3 +241,70 @@ def arrival_order_check(t: Tables) -> DataFrame:
         "brand", "files", "inversions",
         F.coalesce("multi_file_orders", F.lit(0)).cast("long").alias("multi_file_orders"),
         F.coalesce("maxid_not_latest", F.lit(0)).cast("long").alias("maxid_not_latest"))
+
+
+# DuckDB statement of the channel-3 daily metrics from the raw export rows (tables as views): repeat
+# files, typing rules, repeated (file, row) keys, winning file and order collapse, written
+# independently of the Spark code; a test compares it with channel3_order_daily.
+CHANNEL3_ORDER_DAILY_SQL = r"""
+with files as (
+  select file_id,
+         row_number() over (partition by file_sha256, sheet_name
+                            order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), t as (
+  select l.file_id, l.source_row_number, l.brand,
+    case when trim(order_id) in ('', '-') then null else trim(order_id) end as oid,
+    case when trim(order_status) in ('', '-') then null else trim(order_status) end as st,
+    case when trim(return_status) in ('', '-') then null else trim(return_status) end as rs,
+    case when trim(order_created) in ('', '-') then null else trim(order_created) end as cr,
+    case when trim(quantity) in ('', '-') then null else trim(quantity) end as q,
+    case when trim(product_name) in ('', '-') then null else trim(product_name) end as pn,
+    [case when trim(product_subtotal) in ('', '-') then null else trim(product_subtotal) end,
+     case when trim(order_amount) in ('', '-') then null else trim(order_amount) end,
+     case when trim(buyer_paid_shipping) in ('', '-') then null else trim(buyer_paid_shipping) end,
+     case when trim(estimated_shipping) in ('', '-') then null else trim(estimated_shipping) end,
+     case when trim(reverse_shipping) in ('', '-') then null else trim(reverse_shipping) end,
+     case when trim(commission_fee_net) in ('', '-') then null else trim(commission_fee_net) end,
+     case when trim(service_fee_net) in ('', '-') then null else trim(service_fee_net) end] as m
+  from order_export_lines l join files f on f.file_id = l.file_id and f.is_new
+), v as (
+  select *,
+    list_transform(m, lambda x: case when regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+      then cast(replace(replace(x, '.', ''), ',', '.') as decimal(14,2)) end) as mv,
+    case when regexp_matches(cr, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+         then try_strptime(cr, '%Y-%m-%d %H:%M') end as created,
+    case when regexp_matches(q, '^[0-9]+$') then try_cast(q as integer) end as qty,
+    count(*) over (partition by file_id, source_row_number) as key_rows
+  from t
+), ok as (
+  select file_id, brand, oid, st, rs, created, qty, mv[2] as amount,
+         coalesce(mv[6], 0) + coalesce(mv[7], 0) as fees
+  from v
+  where oid is not null and st is not null and created is not null and qty is not null
+    and pn is not null and mv[1] is not null and key_rows = 1
+    and len(list_filter(list_zip(m, mv), lambda p: p[1] is not null and p[2] is null)) = 0
+), w as (
+  select *, max(file_id) over (partition by brand, oid) as win from ok
+), o as (
+  select brand, oid, cast(max(created) as date) as date, max(amount) as amount, max(st) as st,
+         bool_or(rs is not null) as returned, sum(qty) as units, sum(fees) as fees,
+         lower(max(st)) like '%cancel%' as canceled
+  from w where file_id = win group by brand, oid
+), d as (
+  select date, brand,
+    sum(amount) filter (where not canceled) as gmv,
+    count(*) filter (where not canceled) as orders,
+    sum(units) filter (where not canceled) as units_sold,
+    count(*) filter (where canceled) as canceled_orders,
+    count(*) filter (where returned) as returned_orders,
+    sum(fees) filter (where not canceled) as total_fees
+  from o group by date, brand
+)
+select date, brand, gmv, orders, units_sold,
+  case when gmv is not null
+       then ((cast(round(gmv * 100) as hugeint) * 2 + orders) // (2 * orders)) / 100.0 end
+    as avg_ticket,
+  canceled_orders, returned_orders, total_fees
+from d where orders > 0
+"""

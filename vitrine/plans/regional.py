@@ -406,3 +406,44 @@ def coverage_versions(t: Tables, v1: DataFrame, v2: DataFrame) -> DataFrame:
         count_if(r2 & ~r1).cast("long").alias("recoverable"),
         F.sum(F.when(r2 & ~r1, F.col("total_amount"))).cast("decimal(24,2)")
         .alias("recoverable_gmv"))
+
+
+# DuckDB statement of the channel-2 regional fact (tables as views); a test compares it with
+# regional_fact_channel2.
+REGIONAL_FACT_CHANNEL2_SQL = """
+with o as (
+  select * from shop_orders where marketplace_id = 2
+  qualify row_number() over (partition by brand, order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), o2 as (
+  select o.*, s.loja_id from o join shops s on s.brand_key = o.brand and s.active
+  where o.order_status in ('paid', 'cancelled')
+), sh as (
+  select * from shipments
+  qualify row_number() over (partition by brand, shipment_id
+                             order by last_updated desc nulls last,
+                                      receiver_state desc nulls last) = 1
+), co as (
+  select * from shipment_costs
+  qualify row_number() over (partition by brand, shipment_id
+                             order by loaded_at desc nulls last, sender_cost desc nulls last) = 1
+), j as (
+  select o2.*, co.sender_cost,
+    case when o2.shipping_id is not null and sh.shipment_id is not null
+              and sh.receiver_state is not null
+         then regexp_replace(upper(sh.receiver_state), '^BR-', '') else 'XX' end as uf
+  from o2
+  left join sh on sh.brand = o2.brand and sh.shipment_id = o2.shipping_id
+  left join co on co.brand = o2.brand and co.shipment_id = o2.shipping_id
+)
+select cast(created_at as date) as date, 2 as marketplace_id, loja_id, uf,
+  coalesce(sum(total_amount) filter (where order_status = 'paid'), 0) as gmv,
+  count(*) filter (where order_status = 'paid') as orders,
+  count(*) filter (where order_status = 'cancelled') as canceled_orders,
+  sum(sender_cost) filter (where order_status = 'paid') as shipping_cost,
+  count(*) filter (where order_status = 'paid' and uf <> 'XX') as uf_resolved,
+  count(*) filter (where order_status = 'paid') as uf_eligible,
+  count(*) filter (where order_status = 'paid' and sender_cost is not null) as cost_resolved,
+  count(*) filter (where order_status = 'paid') as cost_eligible
+from j group by all
+"""
