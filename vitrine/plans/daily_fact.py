@@ -217,3 +217,163 @@ def load_daily_fact(t: Tables, fact: VersionedTable, audit_root: str, d0: dt.dat
                   "finished_at TIMESTAMP, rows BIGINT, min_date DATE, max_date DATE, error STRING")
         append_rows(spark.createDataFrame([record], schema), f"{audit_root}/runs")
     return record
+
+
+# DuckDB statement of the daily fact from the source tables (tables as views), written
+# independently of the Spark code; a test compares it with daily_fact. It reuses the channel-3 daily
+# statement for the order side.
+DAILY_FACT_SQL_TEMPLATE = r"""
+with files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), shops_active as (
+  select brand_key as brand, loja_id from shops where active
+), c3 as ({channel3_daily}),
+s0 as (
+  select r.file_id, r.source_row_number, r.brand,
+    case when trim(period_label) in ('', '-') then null else trim(period_label) end as lbl,
+    [sales, sales_before_discounts, sales_per_order, cancelled_sales, refunded_sales] as money,
+    [orders, product_clicks, visitors, cancelled_orders, refunded_orders, buyers, new_buyers,
+     existing_buyers] as counts,
+    [conversion_rate, repeat_rate] as pcts
+  from shop_stats_rows r join files f on f.file_id = r.file_id and f.is_new
+), s1 as (
+  select *,
+    list_transform(money, lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as mt,
+    list_transform(counts, lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as ct,
+    list_transform(pcts, lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as pt
+  from s0
+), s2 as (
+  select file_id, source_row_number, brand, lbl,
+    regexp_matches(lbl, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') as is_day,
+    try_strptime(lbl, '%d/%m/%Y') as day,
+    case when mt[1] is not null and regexp_matches(mt[1], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+         then cast(replace(replace(mt[1], '.', ''), ',', '.') as decimal(14,2)) end as sales,
+    case when mt[4] is not null and regexp_matches(mt[4], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+         then cast(replace(replace(mt[4], '.', ''), ',', '.') as decimal(14,2)) end as cancelled,
+    case when mt[5] is not null and regexp_matches(mt[5], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+         then cast(replace(replace(mt[5], '.', ''), ',', '.') as decimal(14,2)) end as refunded,
+    case when regexp_matches(ct[3], '^[0-9]+(\.[0-9]{3})*$')
+         then cast(replace(ct[3], '.', '') as integer) end as visitors,
+    case when regexp_matches(ct[6], '^[0-9]+(\.[0-9]{3})*$')
+         then cast(replace(ct[6], '.', '') as integer) end as buyers,
+    len(list_filter(mt, lambda x: x is not null
+        and not regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))) = 0
+    and len(list_filter(ct, lambda x: x is not null
+        and not regexp_matches(x, '^[0-9]+(\.[0-9]{3})*$'))) = 0
+    and len(list_filter(pt, lambda x: x is not null
+        and not regexp_matches(x, '^-?[0-9]+([.,][0-9]+)?%?$'))) = 0 as numbers_ok
+  from s1
+), stats as (
+  select brand, cast(day as date) as date, visitors, buyers from s2
+  where is_day and day is not null and numbers_ok
+  qualify row_number() over (partition by brand, cast(day as date)
+                             order by file_id desc, source_row_number desc) = 1
+), periods as (
+  select file_id, brand,
+    list_filter(meta_lines, lambda x: trim(split_part(x, ',', 1)) = 'Período')[1] as line
+  from export_files where source_type = 'ads'
+), periods2 as (
+  select file_id, brand,
+    regexp_extract(trim(substr(line, strpos(line, ',') + 1)),
+      '^([0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}) *- *([0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}})$', ['a', 'b']) as g
+  from periods where line is not null
+), periods3 as (
+  select file_id, cast(try_strptime(g.a, '%d/%m/%Y') as date) as p0,
+         cast(try_strptime(g.b, '%d/%m/%Y') as date) as p1
+  from periods2
+), ok_periods as (
+  select * from periods3 where p0 is not null and p1 is not null and p0 <= p1
+), a0 as (
+  select a.file_id, a.brand, p.p0, p.p1,
+    case when trim(impressions) in ('', '-') then null else trim(impressions) end as imp,
+    case when trim(clicks) in ('', '-') then null else trim(clicks) end as clk,
+    case when trim(conversions) in ('', '-') then null else trim(conversions) end as conv,
+    case when trim(items_sold) in ('', '-') then null else trim(items_sold) end as items,
+    case when trim(gmv) in ('', '-') then null else trim(gmv) end as g,
+    case when trim(expense) in ('', '-') then null else trim(expense) end as e,
+    case when trim(started_at) in ('', '-') then null else trim(started_at) end as st,
+    case when trim(ended_at) in ('', '-') then null else trim(ended_at) end as en,
+    case when trim(ad_name) in ('', '-') then null else trim(ad_name) end as nm,
+    case when trim(ad_status) in ('', '-') then null else trim(ad_status) end as ss, ad_seq
+  from ads_rows a join files f on f.file_id = a.file_id and f.is_new
+  join ok_periods p on p.file_id = a.file_id
+), a1 as (
+  select file_id, brand, p0, p1,
+    cast(imp as bigint) as imp, cast(clk as bigint) as clk,
+    case when g is not null then cast(replace(replace(g, '.', ''), ',', '.') as decimal(14,2)) end as g,
+    case when e is not null then cast(replace(replace(e, '.', ''), ',', '.') as decimal(14,2)) end as e
+  from a0
+  where regexp_matches(imp, '^[0-9]+$') and regexp_matches(clk, '^[0-9]+$')
+    and (conv is null or regexp_matches(conv, '^[0-9]+$'))
+    and (items is null or regexp_matches(items, '^[0-9]+$'))
+    and (g is null or regexp_matches(g, '^-?[0-9]+(\.[0-9]{{3}})*(,[0-9]{{1,2}})?$'))
+    and (e is null or regexp_matches(e, '^-?[0-9]+(\.[0-9]{{3}})*(,[0-9]{{1,2}})?$'))
+    and regexp_matches(st, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+    and try_strptime(st, '%d/%m/%Y %H:%M:%S') is not null
+    and (en is null or (regexp_matches(en, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                        and try_strptime(en, '%d/%m/%Y %H:%M:%S') is not null))
+    and nm is not null and ss is not null and ad_seq is not null
+), per_file as (
+  select file_id, brand, p0, p1, sum(coalesce(e, 0)) as e, sum(coalesce(g, 0)) as g,
+         date_diff('day', p0, p1) + 1 as days
+  from a1 group by all
+), ads as (
+  select brand, cast(d as date) as date,
+    round(sum(cast(e / days as decimal(18,6))), 2) as ad_spend,
+    round(sum(cast(g / days as decimal(18,6))), 2) as ad_revenue
+  from per_file, generate_series(p0, p1, interval 1 day) as s(d)
+  group by all
+), ch3 as (
+  select coalesce(c3.date, st.date, ads.date) as date,
+         coalesce(c3.brand, st.brand, ads.brand) as brand,
+         c3.gmv, c3.orders, c3.units_sold, c3.avg_ticket, st.buyers as unique_buyers,
+         st.visitors, c3.canceled_orders, c3.returned_orders, ads.ad_spend, ads.ad_revenue,
+         c3.total_fees
+  from c3 full join stats st on st.date = c3.date and st.brand = c3.brand
+  full join ads on ads.date = coalesce(c3.date, st.date) and ads.brand = coalesce(c3.brand, st.brand)
+), loads as (
+  select * from brand_daily
+  where marketplace_id in (1, 2) and brand in (select brand from shops_active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), video as ({video_daily}),
+ch12 as (
+  select coalesce(l.ref_date, v.date) as date, coalesce(l.marketplace_id, 1) as marketplace_id,
+    coalesce(l.brand, v.brand) as brand,
+    case when v.date is not null then v.gmv else l.gmv end as gmv,
+    case when v.date is not null then v.orders else l.orders end as orders,
+    l.items_sold as units_sold, v.avg_ticket as avg_ticket, l.buyers as unique_buyers,
+    l.visitors, l.conversion_rate, l.canceled_orders, l.returned_orders, l.ad_spend, l.ad_revenue,
+    l.gmv_video, l.gmv_live, l.gmv_card, l.total_fees, l.total_settlement,
+    l.shipping_cost as seller_shipping_cost
+  from loads l full join video v
+    on v.date = l.ref_date and v.brand = l.brand and l.marketplace_id = 1
+)
+select f.date, s.loja_id, f.marketplace_id, f.gmv, f.orders, f.units_sold, f.avg_ticket,
+  f.unique_buyers, nullif(f.visitors, 0) as visitors,
+  case when f.conversion_rate = 0 or isnan(f.conversion_rate) then null
+       else f.conversion_rate end as conversion_rate,
+  f.canceled_orders, f.returned_orders, f.ad_spend, f.ad_revenue,
+  case when f.ad_spend > 0 then cast(f.ad_revenue as double) / cast(f.ad_spend as double) end as roas,
+  f.gmv_video, f.gmv_live, f.gmv_card, f.total_fees, f.total_settlement, f.seller_shipping_cost
+from (
+  select date, marketplace_id, brand, gmv, orders, units_sold, avg_ticket, unique_buyers, visitors,
+         conversion_rate, canceled_orders, returned_orders, ad_spend, ad_revenue, gmv_video,
+         gmv_live, gmv_card, total_fees, total_settlement, seller_shipping_cost from ch12
+  union all
+  select date, 3, brand, gmv, orders, units_sold, avg_ticket, unique_buyers, visitors, null,
+         canceled_orders, returned_orders, ad_spend, ad_revenue, null, null, null, total_fees,
+         null, null from ch3
+) f join shops_active s on s.brand = f.brand
+"""
+
+
+def daily_fact_sql() -> str:
+    """The DuckDB statement of the daily fact, with its channel-3 and channel-1 parts filled in."""
+    from vitrine.plans.bazaar import CHANNEL3_ORDER_DAILY_SQL
+    from vitrine.plans.feeds import VIDEO_DAILY_GMV_SQL
+    return DAILY_FACT_SQL_TEMPLATE.replace("{channel3_daily}", CHANNEL3_ORDER_DAILY_SQL).replace(
+        "{video_daily}", VIDEO_DAILY_GMV_SQL).replace("{{", "{").replace("}}", "}")
