@@ -377,3 +377,13 @@ def daily_fact_sql() -> str:
     from vitrine.plans.feeds import VIDEO_DAILY_GMV_SQL
     return DAILY_FACT_SQL_TEMPLATE.replace("{channel3_daily}", CHANNEL3_ORDER_DAILY_SQL).replace(
         "{video_daily}", VIDEO_DAILY_GMV_SQL).replace("{{", "{").replace("}}", "}")
+
+
+def over_fact_sql(statement: str) -> str:
+    """A statement that reads a ``daily_fact`` view, made self-contained over the source tables
+    by defining the fact as a common table expression."""
+    body = statement.strip()
+    fact = f"daily_fact as ({daily_fact_sql()})"
+    if body[:4].lower() == "with":
+        return f"with {fact},{body[4:]}"
+    return f"with {fact}\n{body}"

@@ -607,3 +607,79 @@ def gmv_per_mille(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     return g.select("brand", F.col("gmv").cast("decimal(28,2)"), F.col("views").cast("long"),
                     (ratio("gmv", "views") * F.lit(1000.0)).alias("gmv_per_mille"),
                     pct(F.abs(F.col("fees")), "gmv").alias("fee_pct"))
+
+
+# DuckDB statements of KPI queries over the daily fact (the fact statement is placed as a view
+# named daily_fact, brands from shops); tests compare them with the queries.
+CHANNEL_KPIS_SQL = """
+select marketplace_id,
+  nullif(sum(gmv), 0) as gmv, nullif(sum(orders), 0) as orders,
+  nullif(sum(units_sold), 0) as units_sold, nullif(sum(unique_buyers), 0) as unique_buyers,
+  nullif(sum(canceled_orders), 0) as canceled_orders, nullif(sum(ad_spend), 0) as ad_spend,
+  nullif(sum(ad_revenue), 0) as ad_revenue
+from daily_fact where date between date '2026-03-01' and date '2026-03-31'
+group by marketplace_id
+"""
+
+OVERVIEW_SQL = """
+with a as (
+  select
+    sum(gmv) filter (where date between date '2026-03-01' and date '2026-03-31') as g,
+    sum(orders) filter (where date between date '2026-03-01' and date '2026-03-31') as o,
+    sum(canceled_orders) filter (where date between date '2026-03-01' and date '2026-03-31') as k,
+    sum(unique_buyers) filter (where date between date '2026-03-01' and date '2026-03-31') as b,
+    sum(ad_spend) filter (where date between date '2026-03-01' and date '2026-03-31') as sp,
+    sum(ad_revenue) filter (where date between date '2026-03-01' and date '2026-03-31') as rv,
+    sum(gmv) filter (where date between date '2026-02-01' and date '2026-02-28') as gp,
+    sum(orders) filter (where date between date '2026-02-01' and date '2026-02-28') as op
+  from daily_fact
+)
+select nullif(g, 0) as gmv, nullif(o, 0) as orders,
+  case when nullif(o, 0) is not null then cast(g as double) / o end as avg_ticket,
+  case when sp <> 0 then cast(rv as double) / cast(sp as double) end as roas,
+  case when o + k <> 0 then 100.0 * k / (o + k) end as cancel_rate_pct,
+  nullif(b, 0) as unique_buyers, nullif(gp, 0) as gmv_prev,
+  case when gp <> 0 then 100.0 * (cast(nullif(g, 0) as double) - gp) / gp end as gmv_change_pct,
+  nullif(op, 0) as orders_prev,
+  case when op <> 0 then 100.0 * (cast(nullif(o, 0) as double) - op) / op end as orders_change_pct
+from a
+"""
+
+BRAND_TABLE_SQL = """
+with f as (select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)),
+g as (
+  select brand,
+    sum(gmv) filter (where marketplace_id = 1 and date between '2026-03-01' and '2026-03-31') as c1,
+    sum(gmv) filter (where marketplace_id = 2 and date between '2026-03-01' and '2026-03-31') as c2,
+    sum(gmv) filter (where marketplace_id = 3 and date between '2026-03-01' and '2026-03-31') as c3,
+    sum(gmv) filter (where date between '2026-02-01' and '2026-02-28') as prev,
+    sum(abs(total_fees)) filter (where date between '2026-03-01' and '2026-03-31') as fees,
+    sum(ad_revenue) filter (where date between '2026-03-01' and '2026-03-31') as rv,
+    sum(ad_spend) filter (where date between '2026-03-01' and '2026-03-31') as sp
+  from f where date between '2026-02-01' and '2026-03-31' group by brand
+), h as (
+  select *, nullif(coalesce(c1, 0) + coalesce(c2, 0) + coalesce(c3, 0), 0) as total,
+         nullif(coalesce(prev, 0), 0) as p from g
+)
+select brand, c1 as gmv_ch1, c2 as gmv_ch2, c3 as gmv_ch3, total as gmv_total, p as gmv_prev,
+  case when p <> 0 then 100.0 * (cast(total as double) - p) / p end as change_pct,
+  case when total <> 0 then 100.0 * fees / total end as fee_pct,
+  case when sp <> 0 then cast(rv as double) / cast(sp as double) end as roas
+from h where total is not null or p is not null
+"""
+
+MONTHLY_BRAND_GMV_SQL = """
+select date_trunc('month', d.date) as month, s.brand_key as brand, sum(d.gmv) as gmv
+from daily_fact d join shops s using (loja_id)
+where date_trunc('month', d.date) between date '2026-01-01' and date '2026-06-01'
+group by all
+"""
+
+GMV_TREND_SQL = """
+select case when date between date '2026-04-01' and date '2026-06-30' then 'current'
+            else 'comparison' end as series,
+  date as bucket, 'day' as granularity, sum(gmv) as gmv, sum(orders) as orders
+from daily_fact
+where date between date '2025-12-31' and date '2026-06-30'
+group by all
+"""
