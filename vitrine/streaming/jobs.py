@@ -32,12 +32,10 @@ from vitrine.sources.tables import SCHEMAS
 
 ORDER_KEY = ["order_id"]
 DAILY_KEY = ["ref_date", "marketplace_id", "brand"]
-SERVED_DAILY_COLUMNS = ["date", "loja_id", "marketplace_id", "gmv", "orders", "visitors",
-                        "ad_spend"]
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True, max_files: int | None = None):
+         available_now: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
