@@ -8,6 +8,7 @@ version it wrote. The decision functions are pure DataFrame functions, so they a
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -81,8 +82,9 @@ def refresh_window_job(table: VersionedTable, recomputed: DataFrame, keys: Seque
         return {"changed": 0, "written": None}
     cols = stored.columns
     untouched = stored.filter(~F.coalesce(target, F.lit(False)))
-    backup = f"{backup_root.rstrip('/')}/{table.current_path().rsplit('/', 1)[-1]}"
-    stored.filter(target).write.mode("overwrite").parquet(backup)
+    backup = (f"{backup_root.rstrip('/')}/{table.current_path().rsplit('/', 1)[-1]}"
+              f"-{uuid.uuid4().hex[:8]}")
+    stored.filter(target).write.mode("errorifexists").parquet(backup)
     before = tuple(table_fingerprint(untouched, cols, measures).first())
     path = table.publish(untouched.unionByName(recomputed.filter(target).select(*cols)))
     written = table.spark.read.parquet(path).select(*cols)
