@@ -151,7 +151,7 @@ def publish_snapshot_job(table: VersionedTable, new: DataFrame, audit_root: str,
     current = table.read()
     if current is None:
         current = new.limit(0)
-    guard = snapshot_guard(current, new, min_ratio).first().asDict()
+    guard = snapshot_guard(current, new, min_ratio, money=money[0]).first().asDict()
     if not guard["published"]:
         return {**guard, "path": None}
     path = table.publish(new)
