@@ -308,3 +308,80 @@ select date, brand, gmv, orders, units_sold,
   canceled_orders, returned_orders, total_fees
 from d where orders > 0
 """
+
+
+# DuckDB statement of the monthly product fact from the raw export rows (tables as views),
+# written independently of the Spark code; a test compares it with product_month_fact.
+PRODUCT_MONTH_FACT_SQL = r"""
+with files as (
+  select file_id,
+         row_number() over (partition by file_sha256, sheet_name
+                            order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), t as (
+  select l.file_id, l.source_row_number, l.brand,
+    case when trim(order_id) in ('', '-') then null else trim(order_id) end as oid,
+    case when trim(order_status) in ('', '-') then null else trim(order_status) end as st,
+    case when trim(order_created) in ('', '-') then null else trim(order_created) end as cr,
+    case when trim(quantity) in ('', '-') then null else trim(quantity) end as q,
+    case when trim(product_name) in ('', '-') then null else trim(product_name) end as pn,
+    case when trim(sku_ref) in ('', '-') then null else trim(sku_ref) end as sku,
+    case when trim(variation_name) in ('', '-') then null else trim(variation_name) end as var,
+    case when trim(buyer_username) in ('', '-') then null else trim(buyer_username) end as buyer,
+    [case when trim(product_subtotal) in ('', '-') then null else trim(product_subtotal) end,
+     case when trim(order_amount) in ('', '-') then null else trim(order_amount) end,
+     case when trim(buyer_paid_shipping) in ('', '-') then null else trim(buyer_paid_shipping) end,
+     case when trim(estimated_shipping) in ('', '-') then null else trim(estimated_shipping) end,
+     case when trim(reverse_shipping) in ('', '-') then null else trim(reverse_shipping) end,
+     case when trim(commission_fee_net) in ('', '-') then null else trim(commission_fee_net) end,
+     case when trim(service_fee_net) in ('', '-') then null else trim(service_fee_net) end] as m
+  from order_export_lines l join files f on f.file_id = l.file_id and f.is_new
+), v as (
+  select *,
+    list_transform(m, lambda x: case when regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+      then cast(replace(replace(x, '.', ''), ',', '.') as decimal(14,2)) end) as mv,
+    case when regexp_matches(cr, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+         then try_strptime(cr, '%Y-%m-%d %H:%M') end as created,
+    case when regexp_matches(q, '^[0-9]+$') then try_cast(q as integer) end as qty,
+    count(*) over (partition by file_id, source_row_number) as key_rows
+  from t
+), ok as (
+  select file_id, source_row_number, brand, oid, st, created, qty, mv[1] as subtotal, pn, sku,
+         var, buyer
+  from v
+  where oid is not null and st is not null and created is not null and qty is not null
+    and pn is not null and mv[1] is not null and key_rows = 1
+    and len(list_filter(list_zip(m, mv), lambda p: p[1] is not null and p[2] is null)) = 0
+), w as (
+  select *, max(file_id) over (partition by brand, oid) as win from ok
+), lines as (
+  select *, date_trunc('month', created) as ref_month, coalesce(sku, '') as sku_ref_key,
+         st = 'Concluído' as done
+  from w where file_id = win and st in ('Concluído', 'Cancelado')
+), sub as (
+  select ref_month, brand, sku_ref_key, pn as product_name, sku, var,
+    sum(subtotal) filter (where done) as gmv, sum(qty) filter (where done) as units,
+    count(*) filter (where done) as completed, count(*) filter (where not done) as canceled,
+    count(distinct buyer) filter (where done) as buyers,
+    min(file_id * 1000000 + source_row_number) as first_pos
+  from lines group by all
+), k as (
+  select ref_month, brand, sku_ref_key, product_name,
+    arg_min(sku, first_pos) filter (where sku is not null) as sku_ref,
+    string_agg(var, '; ' order by first_pos) filter (where var is not null) as variation_name,
+    coalesce(sum(gmv), 0) as gmv, coalesce(sum(units), 0) as units_sold,
+    sum(completed) as completed_orders, sum(canceled) as canceled_orders,
+    sum(buyers) as unique_buyers
+  from sub group by all
+)
+select cast(ref_month as date) as ref_month, brand, sku_ref_key, product_name, sku_ref,
+  variation_name, gmv, units_sold, completed_orders, canceled_orders,
+  case when completed_orders + canceled_orders > 0
+       then round(cast(canceled_orders as decimal(20, 0)) * 100
+                  / (completed_orders + canceled_orders), 4) end as cancel_rate_pct,
+  unique_buyers,
+  case when units_sold <> 0
+       then ((cast(round(gmv * 100) as hugeint) * 2 + units_sold) // (2 * units_sold)) / 100.0
+       end as avg_price
+from k
+"""
