@@ -405,3 +405,36 @@ def publish_product_months(t: Tables, table, today: dt.date) -> str:
     merged = fresh if current is None else replace_window(
         current, fresh, "ref_month", first, today.replace(day=1), origin_col=None)
     return table.publish(merged, partition_by=("ref_month",))
+
+
+# DuckDB statement of the Pareto classes over a product_month_fact view; a test compares it with
+# pareto_classes (here the running share is a plain window over all products).
+PARETO_CLASSES_SQL = """
+with p as (
+  select brand, sku_ref_key, product_name, sum(gmv) as gmv from product_month_fact
+  where ref_month between date '2026-01-01' and date '2026-06-01'
+  group by all having sum(gmv) > 0
+), r as (
+  select *,
+    coalesce(sum(gmv) over (order by gmv desc, brand, sku_ref_key, product_name
+                            rows between unbounded preceding and 1 preceding), 0) as before,
+    sum(gmv) over () as total
+  from p
+), s as (
+  select *, 100.0 * cast(before as double) / cast(total as double) as prev_share from r
+)
+select brand, sku_ref_key, product_name, gmv, prev_share,
+  case when prev_share < 50 then 'A' when prev_share < 80 then 'B'
+       when prev_share < 95 then 'C' else 'D' end as class
+from s
+"""
+
+
+def over_product_fact_sql(statement: str) -> str:
+    """A statement over a ``product_month_fact`` view made self-contained over the source tables."""
+    from vitrine.plans.bazaar import PRODUCT_MONTH_FACT_SQL
+    body = statement.strip()
+    fact = f"product_month_fact as ({PRODUCT_MONTH_FACT_SQL})"
+    if body[:4].lower() == "with":
+        return f"with {fact},{body[4:]}"
+    return f"with {fact}\n{body}"
