@@ -683,3 +683,91 @@ from daily_fact
 where date between date '2025-12-31' and date '2026-06-30'
 group by all
 """
+
+KPI_DRILLDOWN_SQL = """
+with f as (select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)),
+c as (
+  select marketplace_id, brand, sum(gmv) as gmv, sum(orders) as orders,
+         sum(ad_revenue) as rv, sum(ad_spend) as sp
+  from f where date between date '2026-03-01' and date '2026-03-31' group by all
+)
+select marketplace_id, brand, gmv, orders,
+  case when sum(gmv) over () <> 0 then 100.0 * cast(gmv as double) / sum(gmv) over () end
+    as share_pct,
+  case when orders <> 0 then cast(gmv as double) / orders end as avg_ticket,
+  case when sp <> 0 then cast(rv as double) / cast(sp as double) end as roas
+from c
+"""
+
+BRAND_MATRIX_SQL = """
+with f as (select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)),
+c as (
+  select brand, marketplace_id,
+    coalesce(sum(gmv) filter (where date between '2026-03-01' and '2026-03-31'), 0) as gmv,
+    coalesce(sum(gmv) filter (where date between '2026-02-01' and '2026-02-28'), 0) as gmv_prev
+  from f where date between '2026-02-01' and '2026-03-31'
+  group by all having count(gmv) > 0
+)
+select brand, marketplace_id, gmv, gmv_prev,
+  case when sum(gmv) over (partition by marketplace_id) <> 0
+       then 100.0 * cast(gmv as double) / sum(gmv) over (partition by marketplace_id) end
+    as share_pct,
+  case when gmv_prev <> 0 then 100.0 * (cast(gmv as double) - gmv_prev) / gmv_prev end
+    as change_pct,
+  case when max(gmv) over (partition by marketplace_id) <> 0
+       then cast(gmv as double) / max(gmv) over (partition by marketplace_id) end as intensity
+from c
+"""
+
+ORDERS_VIEW_SQL = """
+with f as (
+  select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)
+  where d.marketplace_id in (1, 2) and d.date between '2026-03-01' and '2026-03-31'
+), g as (
+  select 'channel' as grouping, marketplace_id, null::date as date, null::varchar as brand,
+         sum(orders) as orders, sum(canceled_orders) as canceled_orders, sum(gmv) as gmv
+  from f group by marketplace_id
+  union all
+  select 'day', marketplace_id, date, null, sum(orders), sum(canceled_orders), sum(gmv)
+  from f group by marketplace_id, date
+  union all
+  select 'brand', marketplace_id, null, brand, sum(orders), sum(canceled_orders), sum(gmv)
+  from f group by marketplace_id, brand
+)
+select grouping, marketplace_id, date, brand, orders, canceled_orders, gmv,
+  case when orders <> 0 then cast(gmv as double) / orders end as avg_ticket,
+  case when marketplace_id = 1 and coalesce(canceled_orders, 0) = 0 then null
+       when orders + canceled_orders <> 0
+       then 100.0 * canceled_orders / (orders + canceled_orders) end as cancel_rate_pct
+from g
+"""
+
+BRAND_VELOCITY_7D_SQL = """
+with f as (select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)),
+g as (
+  select brand,
+    sum(gmv) filter (where date between '2026-06-24' and '2026-06-30') as gmv_7d,
+    sum(orders) filter (where date between '2026-06-24' and '2026-06-30') as orders_7d,
+    sum(gmv) filter (where date between '2026-06-17' and '2026-06-23') as prev
+  from f where date between '2026-06-17' and '2026-06-30' group by brand
+)
+select brand, gmv_7d, orders_7d, cast(gmv_7d as double) / 7 as gmv_per_day,
+  case when prev <> 0 then 100.0 * (cast(gmv_7d as double) - prev) / prev end as change_pct
+from g
+"""
+
+CANCEL_RISKS_SQL = """
+with f as (select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)),
+r as (
+  select brand, marketplace_id,
+    case when sum(orders) + sum(canceled_orders) <> 0
+         then 100.0 * sum(canceled_orders) / (sum(orders) + sum(canceled_orders)) end as rate
+  from f where date between '2026-03-01' and '2026-03-31' group by all
+), m as (
+  select marketplace_id, count(*) as n, median(rate) as median from r
+  where rate is not null group by marketplace_id
+)
+select r.brand, r.marketplace_id, r.rate, m.median, r.rate / m.median as ratio
+from r join m using (marketplace_id)
+where m.n >= 2 and m.median > 0 and r.rate >= 1.5 * m.median
+"""
