@@ -209,3 +209,14 @@ def test_typed_exports_written_with_quarantine(spark, tables):
     bad = spark.read.parquet(paths["typed_shop_stats_quarantine"]).count()
     raw = tables.shop_stats_rows.join(X.new_file_ids(tables), "file_id", "left_semi").count()
     assert stats + bad == raw
+
+
+def test_regional_load_writes_all_or_nothing(spark, tables):
+    base = _scratch(spark, "regional_load")
+    target = VersionedTable(spark, f"{base}/regional")
+    record = R.load_regional(tables, target, f"{base}/audit")
+    written = target.read()
+    assert record["error"] is None and record["rows"] == written.count()
+    assert written.count() == R.regional_daily_rows(tables).count()
+    assert R.regional_source_reconciliation(tables, written).filter(~F.col("ok")).count() == 0
+    assert spark.read.parquet(f"{base}/audit/runs").count() == 1
