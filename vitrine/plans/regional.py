@@ -447,3 +447,127 @@ select cast(created_at as date) as date, 2 as marketplace_id, loja_id, uf,
   count(*) filter (where order_status = 'paid') as cost_eligible
 from j group by all
 """
+
+
+# DuckDB statement of the channel-3 regional fact from the raw export rows (tables as views); its
+# state table is generated from the same lookup. A test compares it with regional_fact_channel3.
+REGIONAL_FACT_CHANNEL3_SQL_TEMPLATE = r"""
+with states(name, code) as (values {states}),
+files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), t as (
+  select l.file_id, l.source_row_number, l.brand,
+    case when trim(order_id) in ('', '-') then null else trim(order_id) end as oid,
+    case when trim(order_status) in ('', '-') then null else trim(order_status) end as st,
+    case when trim(return_status) in ('', '-') then null else trim(return_status) end as rs,
+    case when trim(order_created) in ('', '-') then null else trim(order_created) end as cr,
+    case when trim(quantity) in ('', '-') then null else trim(quantity) end as q,
+    case when trim(product_name) in ('', '-') then null else trim(product_name) end as pn,
+    case when trim(delivery_state) in ('', '-') then null else trim(delivery_state) end as state,
+    [case when trim(product_subtotal) in ('', '-') then null else trim(product_subtotal) end,
+     case when trim(order_amount) in ('', '-') then null else trim(order_amount) end,
+     case when trim(buyer_paid_shipping) in ('', '-') then null else trim(buyer_paid_shipping) end,
+     case when trim(estimated_shipping) in ('', '-') then null else trim(estimated_shipping) end,
+     case when trim(reverse_shipping) in ('', '-') then null else trim(reverse_shipping) end,
+     case when trim(commission_fee_net) in ('', '-') then null else trim(commission_fee_net) end,
+     case when trim(service_fee_net) in ('', '-') then null else trim(service_fee_net) end] as m
+  from order_export_lines l join files f on f.file_id = l.file_id and f.is_new
+), v as (
+  select *,
+    list_transform(m, lambda x: case when regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+      then cast(replace(replace(x, '.', ''), ',', '.') as decimal(14,2)) end) as mv,
+    case when regexp_matches(cr, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+         then try_strptime(cr, '%Y-%m-%d %H:%M') end as created,
+    case when regexp_matches(q, '^[0-9]+$') then try_cast(q as integer) end as qty,
+    count(*) over (partition by file_id, source_row_number) as key_rows
+  from t
+), ok as (
+  select file_id, brand, oid, st, rs, created, qty, state, mv[2] as amount, mv[3] as bps,
+         mv[4] as est, mv[5] as rev
+  from v
+  where oid is not null and st is not null and created is not null and qty is not null
+    and pn is not null and mv[1] is not null and key_rows = 1
+    and len(list_filter(list_zip(m, mv), lambda p: p[1] is not null and p[2] is null)) = 0
+), w as (
+  select *, max(file_id) over (partition by brand, oid) as win from ok
+), o as (
+  select brand, oid, cast(max(created) as date) as date, max(amount) as amount,
+         lower(max(st)) like '%cancel%' as canceled, bool_or(rs is not null) as returned,
+         sum(qty) as units, max(state) as state, max(bps) as bps, max(est) as est, max(rev) as rev
+  from w where file_id = win group by brand, oid
+), s as (
+  select o.*, sh.loja_id, coalesce(states.code, 'XX') as uf
+  from o join shops sh on sh.brand_key = o.brand and sh.active
+  left join states on states.name = o.state
+)
+select date, 3 as marketplace_id, loja_id, uf,
+  coalesce(sum(amount) filter (where not canceled), 0) as gmv,
+  count(*) filter (where not canceled) as orders,
+  coalesce(sum(units) filter (where not canceled), 0) as units_sold,
+  count(*) filter (where canceled) as canceled_orders,
+  count(*) filter (where returned) as returned_orders,
+  sum(bps) as buyer_paid_shipping, sum(est) as estimated_shipping, sum(rev) as reverse_shipping,
+  count(*) filter (where uf <> 'XX') as uf_resolved, count(*) as uf_eligible
+from s group by all
+"""
+
+
+def regional_fact_channel3_sql() -> str:
+    from vitrine.functions.lookups import STATE_CODES
+    values = ", ".join("('{}', '{}')".format(name.replace("'", "''"), code)
+                       for name, code in STATE_CODES.items())
+    return REGIONAL_FACT_CHANNEL3_SQL_TEMPLATE.replace("{states}", values)
+
+
+# DuckDB statements of regional queries over a regional_daily_load view.
+REGION_SUMMARY_SQL = """
+with r as (select * from regional_daily_load
+           where date between date '2026-03-01' and date '2026-03-31' and marketplace_id in (2, 3)),
+g as (
+  select coalesce(sum(gmv), 0) as gmv, coalesce(sum(orders), 0) as orders,
+    coalesce(sum(units_sold), 0) as units_sold,
+    count(distinct uf) filter (where uf <> 'XX' and orders > 0) as states_with_sales,
+    case when sum(uf_eligible) <> 0
+         then round(100.0 * sum(uf_resolved) / sum(uf_eligible), 2) end as uf_fill_pct,
+    case when sum(cost_eligible) <> 0
+         then round(100.0 * sum(cost_resolved) / sum(cost_eligible), 2) end as cost_coverage_pct
+  from r
+)
+select *, case when uf_fill_pct is null then 'not_applicable' when uf_fill_pct >= 80 then 'ok'
+               when uf_fill_pct >= 50 then 'partial' else 'low' end as level,
+  coalesce(uf_fill_pct < 80, false) as warning
+from g
+"""
+
+REGION_BY_STATE_SQL = """
+with r as (select uf, sum(gmv) as gmv, sum(orders) as orders from regional_daily_load
+           where date between date '2026-03-01' and date '2026-03-31' and marketplace_id in (2, 3)
+           group by uf)
+select uf, gmv, orders,
+  case when sum(gmv) over () <> 0 then 100.0 * cast(gmv as double) / sum(gmv) over () end
+    as share_pct,
+  case when uf <> 'XX' and max(gmv) filter (where uf <> 'XX') over () <> 0
+       then cast(gmv as double) / max(gmv) filter (where uf <> 'XX') over () end as intensity,
+  case when uf <> 'XX' then row_number() over (partition by uf = 'XX' order by gmv desc, uf) end
+    as rank
+from r
+"""
+
+
+def over_regional_sql(statement: str) -> str:
+    """A statement over a ``regional_daily_load`` view, made self-contained over the source tables
+    (channel 3 from its statement, channel 2 from its statement, stacked as the load does)."""
+    body = statement.strip()
+    rows = (f"regional_daily_load as ("
+            f"select date, marketplace_id, loja_id, uf, gmv, orders, units_sold, canceled_orders, "
+            f"returned_orders, null::decimal(24,2) as shipping_cost, uf_resolved, uf_eligible, "
+            f"null::bigint as cost_resolved, null::bigint as cost_eligible "
+            f"from ({regional_fact_channel3_sql()}) union all "
+            f"select date, marketplace_id, loja_id, uf, gmv, orders, 0, canceled_orders, 0, "
+            f"shipping_cost, uf_resolved, uf_eligible, cost_resolved, cost_eligible "
+            f"from ({REGIONAL_FACT_CHANNEL2_SQL}))")
+    if body[:4].lower() == "with":
+        return f"with {rows},{body[4:]}"
+    return f"with {rows}\n{body}"
