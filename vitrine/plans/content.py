@@ -132,3 +132,8 @@ select brand, sessions, minutes, gmv, orders, creators,
   case when sessions <> 0 then gmv / sessions end as gmv_per_session
 from g where sessions > 0
 """
+
+AVAILABLE_MONTHS_SQL = """
+select distinct cast(date_trunc('month', ref_date) as date) as month from creator_daily
+where brand = 'aurel'
+"""

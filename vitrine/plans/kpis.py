@@ -771,3 +771,60 @@ select r.brand, r.marketplace_id, r.rate, m.median, r.rate / m.median as ratio
 from r join m using (marketplace_id)
 where m.n >= 2 and m.median > 0 and r.rate >= 1.5 * m.median
 """
+
+QUALITY_VIEW_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-02-01' and date '2026-03-31' and marketplace_id in (1, 2)
+    and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), c as (select *, ref_date >= date '2026-03-01' as cur from b),
+g as (
+  select marketplace_id,
+    sum(case when isnan(avg_delivery_hours) then null else avg_delivery_hours end * orders)
+      filter (where cur) as adh,
+    sum(case when isnan(problem_rate) then null else problem_rate end * orders)
+      filter (where cur) as pr,
+    sum(orders) filter (where cur) as o, sum(canceled_orders) filter (where cur) as k,
+    sum(returned_orders) filter (where cur) as r,
+    sum(orders - delivered_orders) filter (where cur and orders is not null
+                                           and delivered_orders is not null) as nd,
+    sum(orders) filter (where cur and orders is not null and delivered_orders is not null) as ndo,
+    sum(gmv) filter (where cur) as g, sum(gmv) filter (where not cur) as gp
+  from c group by marketplace_id
+)
+select marketplace_id,
+  case when o <> 0 then coalesce(adh, 0) / o end as avg_delivery_hours,
+  case when o <> 0 then coalesce(pr, 0) / o end as problem_rate,
+  case when o + k <> 0 then 100.0 * k / (o + k) end as cancel_rate_pct,
+  case when o <> 0 then 100.0 * r / o end as return_rate_pct,
+  case when ndo <> 0 then 100.0 * nd / ndo end as not_delivered_pct,
+  case when gp <> 0 then 100.0 * (cast(g as double) - gp) / gp end as gmv_change_pct
+from g where o is not null or g is not null or gp is not null
+"""
+
+BRAND_SHARES_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-03-01' and date '2026-03-31' and marketplace_id in (1, 2)
+    and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), g as (
+  select marketplace_id, brand, sum(gmv) as gmv,
+    sum(new_buyers) filter (where new_buyers is not null and buyers is not null) as nb,
+    sum(buyers) filter (where new_buyers is not null and buyers is not null) as bb,
+    sum(ad_spend) as sp
+  from b group by all
+)
+select marketplace_id, brand, gmv,
+  case when sum(gmv) over (partition by marketplace_id) <> 0
+       then 100.0 * cast(gmv as double) / sum(gmv) over (partition by marketplace_id) end
+    as share_pct,
+  case when bb <> 0 then 100.0 * nb / bb end as new_buyer_pct,
+  case when gmv <> 0 then 100.0 * cast(sp as double) / cast(gmv as double) end as ads_pct
+from g
+"""

@@ -438,3 +438,62 @@ def over_product_fact_sql(statement: str) -> str:
     if body[:4].lower() == "with":
         return f"with {fact},{body[4:]}"
     return f"with {fact}\n{body}"
+
+PRODUCT_LIST_DAILY_SQL = """
+with r as (select distinct * from product_daily
+           where ref_date between date '2026-03-01' and date '2026-03-31'),
+n as (
+  select product_id, brand, trim(product_name) as product_name from r
+  qualify row_number() over (partition by product_id
+                             order by ref_date desc, loaded_at desc, trim(product_name) desc) = 1
+), g as (
+  select product_id, sum(gmv) as gmv, sum(orders) as orders, sum(items_sold) as items_sold,
+    sum(gmv_video) as gmv_video, sum(gmv_live) as gmv_live, sum(gmv_product_card) as gmv_product_card,
+    sum(rating_avg * total_ratings) filter (where rating_avg is not null and total_ratings is not null)
+      as rw,
+    sum(total_ratings) filter (where rating_avg is not null and total_ratings is not null) as rn,
+    sum(problem_rate * orders) filter (where problem_rate is not null) as pw,
+    sum(orders) filter (where problem_rate is not null) as po
+  from r group by product_id
+)
+select g.product_id, n.brand, n.product_name, gmv, orders, items_sold, gmv_video, gmv_live,
+  gmv_product_card, case when rn <> 0 then rw / rn end as rating,
+  case when po <> 0 then pw / po end as problem_rate
+from g join n using (product_id)
+"""
+
+TOP_PRODUCTS_30D_SQL = """
+with r as (select distinct * from product_daily
+           where ref_date between date '2026-06-01' and date '2026-06-30'),
+n as (
+  select product_id, trim(product_name) as product_name from r
+  qualify row_number() over (partition by product_id
+                             order by ref_date desc, loaded_at desc, trim(product_name) desc) = 1
+), g as (select product_id, sum(gmv) as gmv, sum(orders) as orders from r group by product_id),
+t as (select *, sum(gmv) over () as total,
+             row_number() over (order by gmv desc, product_id) as rank from g)
+select rank, t.product_id, n.product_name, gmv, orders,
+  case when total <> 0 then 100.0 * cast(gmv as double) / cast(total as double) end as share_pct
+from t left join n using (product_id) where rank <= 25
+"""
+
+OPPORTUNITY_MAP_SQL = """
+with u as (
+  select *, coalesce(gross_revenue, 0) as gmv from listing_snapshot
+  where brand in (select brand_key from shops where active) and product_status is not null
+), ref as (
+  select quantile_disc(gmv, 0.5) as reference, count(*) as basis from u where gmv > 0
+), c as (
+  select u.*, ref.reference, ref.basis,
+    case when ad_spend is null or ad_spend <= 0 then 'no_ads'
+         when ad_roas is null then 'roas_unknown'
+         when ref.reference is null then 'unclassified'
+         when ad_roas >= 8 and gmv >= ref.reference then 'scale'
+         when ad_roas >= 8 then 'test'
+         when gmv >= ref.reference then 'monitor' else 'reduce' end as class
+  from u, ref
+)
+select class, count(*) as listings, sum(gmv) as gmv, coalesce(sum(ad_spend), 0) as ad_spend,
+  max(reference) as reference, max(basis) as basis
+from c group by class
+"""
