@@ -669,7 +669,7 @@ from h where total is not null or p is not null
 """
 
 MONTHLY_BRAND_GMV_SQL = """
-select date_trunc('month', d.date) as month, s.brand_key as brand, sum(d.gmv) as gmv
+select cast(date_trunc('month', d.date) as date) as month, s.brand_key as brand, sum(d.gmv) as gmv
 from daily_fact d join shops s using (loja_id)
 where date_trunc('month', d.date) between date '2026-01-01' and date '2026-06-01'
 group by all

@@ -35,13 +35,15 @@ DAILY_KEY = ["ref_date", "marketplace_id", "brand"]
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True):
+         every: str | None = None):
+    """Start the stream. By default it processes everything available and stops (``availableNow``,
+    for scheduled runs); with ``every`` ('1 minute') it keeps running and the query is returned."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
+    if every is None:
+        query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
-    return query
+        return query
+    return writer.trigger(processingTime=every).start()
 
 
 def read_feed(spark: SparkSession, source_dir: str, table: str,
@@ -106,12 +108,14 @@ def intraday_batch(spark: SparkSession, state: VersionedTable, hourly: Versioned
 
 
 def run_intraday(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
-                 brands: DataFrame, max_files_per_trigger: int | None = None) -> VersionedTable:
+                 brands: DataFrame, max_files_per_trigger: int | None = None,
+                 every: str | None = None) -> VersionedTable:
     """Follow the order feed under ``source_dir``; returns the hourly result table."""
     state = VersionedTable(spark, f"{out_root}/intraday_orders")
     hourly = VersionedTable(spark, f"{out_root}/intraday_hourly")
     stream = read_feed(spark, source_dir, "shop_orders", max_files_per_trigger)
-    _run(stream, lambda df, bid: intraday_batch(spark, state, hourly, brands, df, bid), checkpoint)
+    _run(stream, lambda df, bid: intraday_batch(spark, state, hourly, brands, df, bid), checkpoint,
+         every)
     return hourly
 
 
@@ -176,10 +180,11 @@ def late_rows_batch(served: VersionedTable, shops: DataFrame, d0: dt.date, d1: d
 
 def run_late_rows(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
                   shops: DataFrame, d0: dt.date, d1: dt.date,
-                  max_files_per_trigger: int | None = None) -> VersionedTable:
+                  max_files_per_trigger: int | None = None,
+                  every: str | None = None) -> VersionedTable:
     served = VersionedTable(spark, f"{out_root}/served_daily")
     stream = read_feed(spark, source_dir, "brand_daily", max_files_per_trigger)
-    _run(stream, lambda df, bid: late_rows_batch(served, shops, d0, d1, df, bid), checkpoint)
+    _run(stream, lambda df, bid: late_rows_batch(served, shops, d0, d1, df, bid), checkpoint, every)
     return served
 
 
@@ -232,13 +237,15 @@ def _first_upload(rows: DataFrame) -> DataFrame:
 
 def run_dedup_lines(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
                     files: DataFrame, horizon_days: int = 60,
-                    max_files_per_trigger: int | None = None) -> VersionedTable:
+                    max_files_per_trigger: int | None = None,
+                    every: str | None = None) -> VersionedTable:
     """Follow the raw order-line feed; each batch keeps rows whose key was not seen in the horizon.
     ``files`` is the manifest (file_id, file_sha256, sheet_name, uploaded_at)."""
     seen = VersionedTable(spark, f"{out_root}/seen_line_keys")
     kept = VersionedTable(spark, f"{out_root}/first_lines")
     stream = read_feed(spark, source_dir, "order_export_lines", max_files_per_trigger)
-    _run(stream, lambda df, bid: dedup_batch(seen, kept, files, horizon_days, df, bid), checkpoint)
+    _run(stream, lambda df, bid: dedup_batch(seen, kept, files, horizon_days, df, bid), checkpoint,
+         every)
     return kept
 
 
