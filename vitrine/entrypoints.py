@@ -526,3 +526,8 @@ def gmv_per_mille(spark: SparkSession, root: str) -> DataFrame:
 def status_drift(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans import monitoring as M
     return M.status_drift(_t(spark, root))
+
+
+def clock_skew_hint(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import monitoring as M
+    return M.clock_skew_hint(_t(spark, root))

@@ -383,3 +383,26 @@ def status_drift(t: Tables) -> DataFrame:
     j = shared_n.join(drift, "brand", "full_outer").join(untyped, "brand", "full_outer")
     return j.select("brand", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                for c in ("shared", "drifted", "untyped")])
+
+
+BUSINESS_TIME_ZONE = "America/Sao_Paulo"
+
+
+def clock_skew_hint(t: Tables, now: str = "2026-07-01T12:00:00Z") -> DataFrame:
+    """Which clock a feed's naive timestamps follow: per channel, the newest ``updated_at`` of the
+    order feed against "now" on the UTC clock and on the business clock; the smaller gap wins.
+    Only meaningful for feeds that are being loaded continuously."""
+    now_ts = utc_ts(now)
+    utc_wall = F.to_utc_timestamp(now_ts, "UTC").cast("timestamp_ntz")
+    local_wall = F.from_utc_timestamp(now_ts, BUSINESS_TIME_ZONE).cast("timestamp_ntz")
+    g = t.shop_orders.groupBy("marketplace_id").agg(F.max("updated_at").alias("max_timestamp"))
+
+    def gap(wall):
+        return F.abs(F.unix_micros(wall.cast("timestamp"))
+                     - F.unix_micros(F.col("max_timestamp").cast("timestamp"))) / F.lit(1e6)
+
+    return g.select("marketplace_id", "max_timestamp",
+                    gap(utc_wall).alias("gap_to_utc_seconds"),
+                    gap(local_wall).alias("gap_to_business_seconds")).withColumn(
+        "most_likely", F.when(F.col("gap_to_business_seconds") < F.col("gap_to_utc_seconds"),
+                              F.lit("business")).otherwise(F.lit("utc")))
