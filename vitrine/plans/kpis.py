@@ -828,3 +828,29 @@ select marketplace_id, brand, gmv,
   case when gmv <> 0 then 100.0 * cast(sp as double) / cast(gmv as double) end as ads_pct
 from g
 """
+
+CHANNEL_VIEW_SQL = """
+with f as (
+  select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)
+  where d.date between date '2026-03-01' and date '2026-03-31'
+), b as (
+  select marketplace_id, brand, sum(gmv) as gmv, sum(visitors) as visitors,
+    sum(unique_buyers) as unique_buyers, sum(gmv_video) as v, sum(gmv_live) as l,
+    sum(gmv_card) as c,
+    case when sum(visitors) <> 0 then 100.0 * sum(unique_buyers) / sum(visitors) end as conv
+  from f group by all
+), t as (
+  select marketplace_id, 'TOTAL' as brand, sum(gmv) as gmv, sum(visitors) as visitors,
+    sum(unique_buyers) as unique_buyers, sum(v) as v, sum(l) as l, sum(c) as c,
+    case when marketplace_id = 1 then avg(conv)
+         when sum(visitors) <> 0 then 100.0 * sum(unique_buyers) / sum(visitors) end as conv
+  from b group by marketplace_id
+), u as (select * from b union all select * from t),
+w as (select *, coalesce(v, 0) + coalesce(l, 0) + coalesce(c, 0) as base from u)
+select marketplace_id, brand, gmv, visitors, unique_buyers, conv as conversion_pct,
+  case when marketplace_id = 1 and base <> 0 then 100.0 * coalesce(v, 0) / base end as video_share,
+  case when marketplace_id = 1 and base <> 0 then 100.0 * coalesce(l, 0) / base end as live_share,
+  case when marketplace_id = 1 and base <> 0 then 100.0 * coalesce(c, 0) / base end as card_share,
+  case when marketplace_id = 1 then gmv - base end as content_gap
+from w
+"""

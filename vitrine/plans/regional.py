@@ -571,3 +571,26 @@ def over_regional_sql(statement: str) -> str:
     if body[:4].lower() == "with":
         return f"with {rows},{body[4:]}"
     return f"with {rows}\n{body}"
+
+REGION_TREND_SQL = """
+select date, sum(gmv) as gmv, sum(orders) as orders,
+  case when sum(uf_eligible) <> 0
+       then round(100.0 * sum(uf_resolved) / sum(uf_eligible), 2) end as uf_fill_pct
+from regional_daily_load
+where date between date '2026-01-01' and date '2026-06-30' and marketplace_id in (2, 3)
+group by date
+"""
+
+REGION_BY_BRAND_CHANNEL_SQL = """
+with g as (
+  select s.brand_key as brand, r.marketplace_id, sum(r.gmv) as gmv, sum(r.orders) as orders,
+    case when sum(uf_eligible) <> 0
+         then round(100.0 * sum(uf_resolved) / sum(uf_eligible), 2) end as uf_fill_pct
+  from regional_daily_load r join shops s using (loja_id)
+  where r.date between date '2026-03-01' and date '2026-03-31'
+  group by all
+)
+select *, case when uf_fill_pct is null then 'not_applicable' when uf_fill_pct >= 80 then 'ok'
+               when uf_fill_pct >= 50 then 'partial' else 'low' end as level
+from g
+"""
