@@ -854,3 +854,51 @@ select marketplace_id, brand, gmv, visitors, unique_buyers, conv as conversion_p
   case when marketplace_id = 1 then gmv - base end as content_gap
 from w
 """
+
+CHANNEL_COST_ROWS_SQL = """
+with f as (
+  select d.*, s.brand_key as brand from daily_fact d join shops s using (loja_id)
+  where d.date between date '2026-03-01' and date '2026-03-31'
+), g as (
+  select brand, marketplace_id, sum(gmv) as gmv, sum(ad_spend) as sp, sum(ad_revenue) as rv,
+         sum(total_fees) as fees, sum(seller_shipping_cost) as ship
+  from f group by all
+), r as (
+  select brand, marketplace_id, gmv,
+    marketplace_id in (2, 3) and sp is not null as ads_available,
+    fees is not null as cost_available,
+    marketplace_id in (2, 3) and ship is not null as shipping_available,
+    case when marketplace_id in (2, 3) and sp is not null and gmv <> 0
+         then 100.0 * cast(sp as double) / cast(gmv as double) end as ads_gmv_pct,
+    case when marketplace_id in (2, 3) and sp is not null and sp <> 0
+         then cast(rv as double) / cast(sp as double) end as roas,
+    case when fees is not null and gmv <> 0
+         then 100.0 * abs(cast(fees as double)) / cast(gmv as double) end as cost_pct,
+    case when marketplace_id in (2, 3) and ship is not null and gmv <> 0
+         then 100.0 * cast(ship as double) / cast(gmv as double) end as shipping_pct
+  from g
+), stats as (
+  select marketplace_id,
+    case when count(gmv) >= 2 then median(gmv) end as m_gmv,
+    case when count(ads_gmv_pct) >= 2 then median(ads_gmv_pct) end as m_ads,
+    case when count(roas) >= 2 then median(roas) end as m_roas,
+    case when count(cost_pct) >= 2 then median(cost_pct) end as m_cost,
+    case when count(shipping_pct) >= 2 then median(shipping_pct) end as m_ship,
+    case when count(gmv) >= 2 then list_sort(list(gmv))[
+      cast(round_even(0.75 * (count(gmv) - 1), 0) as integer) + 1] end as p_gmv,
+    case when count(ads_gmv_pct) >= 2 then list_sort(list(ads_gmv_pct))[
+      cast(round_even(0.75 * (count(ads_gmv_pct) - 1), 0) as integer) + 1] end as p_ads,
+    case when count(roas) >= 2 then list_sort(list(roas))[
+      cast(round_even(0.75 * (count(roas) - 1), 0) as integer) + 1] end as p_roas,
+    case when count(cost_pct) >= 2 then list_sort(list(cost_pct))[
+      cast(round_even(0.75 * (count(cost_pct) - 1), 0) as integer) + 1] end as p_cost,
+    case when count(shipping_pct) >= 2 then list_sort(list(shipping_pct))[
+      cast(round_even(0.75 * (count(shipping_pct) - 1), 0) as integer) + 1] end as p_ship
+  from r group by marketplace_id
+)
+select * from r
+union all
+select 'MEDIAN', marketplace_id, m_gmv, null, null, null, m_ads, m_roas, m_cost, m_ship from stats
+union all
+select 'P75', marketplace_id, p_gmv, null, null, null, p_ads, p_roas, p_cost, p_ship from stats
+"""
