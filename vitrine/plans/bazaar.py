@@ -385,3 +385,78 @@ select cast(ref_month as date) as ref_month, brand, sku_ref_key, product_name, s
        end as avg_price
 from k
 """
+
+
+# DuckDB common table expressions for typed, winning-file channel-3 orders (used by the statements
+# below): accepted lines of non-repeat files, then one row per (brand, order) of its winning file.
+TYPED_ORDERS_CTES = r"""
+files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), t as (
+  select l.file_id, l.source_row_number, l.brand,
+    case when trim(order_id) in ('', '-') then null else trim(order_id) end as oid,
+    case when trim(order_status) in ('', '-') then null else trim(order_status) end as st,
+    case when trim(order_created) in ('', '-') then null else trim(order_created) end as cr,
+    case when trim(quantity) in ('', '-') then null else trim(quantity) end as q,
+    case when trim(product_name) in ('', '-') then null else trim(product_name) end as pn,
+    [case when trim(product_subtotal) in ('', '-') then null else trim(product_subtotal) end,
+     case when trim(order_amount) in ('', '-') then null else trim(order_amount) end,
+     case when trim(buyer_paid_shipping) in ('', '-') then null else trim(buyer_paid_shipping) end,
+     case when trim(estimated_shipping) in ('', '-') then null else trim(estimated_shipping) end,
+     case when trim(reverse_shipping) in ('', '-') then null else trim(reverse_shipping) end,
+     case when trim(commission_fee_net) in ('', '-') then null else trim(commission_fee_net) end,
+     case when trim(service_fee_net) in ('', '-') then null else trim(service_fee_net) end] as m
+  from order_export_lines l join files f on f.file_id = l.file_id and f.is_new
+), v as (
+  select *,
+    list_transform(m, lambda x: case when regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+      then cast(replace(replace(x, '.', ''), ',', '.') as decimal(14,2)) end) as mv,
+    case when regexp_matches(cr, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+         then try_strptime(cr, '%Y-%m-%d %H:%M') end as created,
+    case when regexp_matches(q, '^[0-9]+$') then try_cast(q as integer) end as qty,
+    count(*) over (partition by file_id, source_row_number) as key_rows
+  from t
+), typed as (
+  select file_id, brand, oid, st, created, qty, mv[1] as subtotal from v
+  where oid is not null and st is not null and created is not null and qty is not null
+    and pn is not null and mv[1] is not null and key_rows = 1
+    and len(list_filter(list_zip(m, mv), lambda p: p[1] is not null and p[2] is null)) = 0
+), winning as (
+  select * from (select *, max(file_id) over (partition by brand, oid) as win from typed)
+  where file_id = win
+), orders3 as (
+  select brand, oid, max(created) as created, max(st) as st from winning group by brand, oid
+)"""
+
+CANONICAL_STATUS_SQL = """
+with """ + TYPED_ORDERS_CTES + """,
+feed as (
+  select marketplace_id, order_status as raw_status from shop_orders
+  where marketplace_id in (1, 2)
+  qualify row_number() over (partition by marketplace_id, order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), m(marketplace_id, raw, canonical) as (values {statuses}),
+u as (select * from feed union all select 3, st from orders3)
+select u.marketplace_id, u.raw_status, coalesce(m.canonical, 'unknown') as canonical,
+       count(*) as orders
+from u left join m on m.marketplace_id = u.marketplace_id and m.raw = trim(u.raw_status)
+group by all
+"""
+
+DEDUP_EFFECT_SQL = """
+with """ + TYPED_ORDERS_CTES + """
+select brand, 'before' as stage, count(*) as lines, count(distinct oid) as orders,
+       sum(subtotal) as subtotal, sum(qty) as units from typed group by brand
+union all
+select brand, 'after', count(*), count(distinct oid), sum(subtotal), sum(qty)
+from winning group by brand
+"""
+
+
+def canonical_status_sql() -> str:
+    from vitrine.functions.lookups import CANONICAL_STATUS
+    values = ", ".join("({}, '{}', '{}')".format(mp, raw.replace("'", "''"), canon)
+                       for mp, m in CANONICAL_STATUS.items() for raw, canon in m.items())
+    return CANONICAL_STATUS_SQL.replace("{statuses}", values)
