@@ -541,3 +541,58 @@ def write_typed_exports_job(t: Tables, target_root: str) -> dict[str, str]:
         written[f"{name}_quarantine"] = VersionedTable(
             spark, f"{target_root}/{name}_quarantine").publish(bad)
     return written
+
+
+# DuckDB statements of file audits (tables as views). The export-file audit counts overlapping
+# periods pairwise — a brute-force statement of what the sweep in count_overlaps computes.
+EXPORT_FILE_AUDIT_SQL = r"""
+with f as (
+  select *, count(*) over (partition by file_sha256) as dup_count,
+    regexp_extract(file_name, '([0-9]{8})[_-]([0-9]{8})', 1) as s0,
+    regexp_extract(file_name, '([0-9]{8})[_-]([0-9]{8})', 2) as s1
+  from export_files
+), forms as (
+  select source_type, headers,
+         dense_rank() over (partition by source_type order by headers) as header_variant
+  from (select distinct source_type, headers from export_files)
+), p as (
+  select f.*, forms.header_variant,
+    case when s0 <> '' then cast(try_strptime(s0, '%Y%m%d') as date) end as period_start,
+    case when s1 <> '' then cast(try_strptime(s1, '%Y%m%d') as date) end as period_end
+  from f join forms on forms.source_type = f.source_type and forms.headers = f.headers
+)
+select a.file_id, a.dup_count, a.header_variant, a.period_start, a.period_end,
+  case when a.period_start is null or a.period_end is null then null
+       else (select count(*) from p b
+             where b.brand = a.brand and b.source_type = a.source_type and b.file_id <> a.file_id
+               and b.period_start is not null and b.period_end is not null
+               and b.period_start <= a.period_end and b.period_end >= a.period_start) end
+    as overlaps
+from p a
+"""
+
+LAND_EXPORT_FILES_SQL = """
+with m as (
+  select *, row_number() over (partition by file_sha256, sheet_name
+                               order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), rows as (
+  select file_id, 'orders' as kind, count(*) as n from order_export_lines group by file_id
+  union all select file_id, 'shop_stats', count(*) from shop_stats_rows group by file_id
+  union all select file_id, 'ads', count(*) from ads_rows group by file_id
+)
+select m.file_id, m.brand, m.source_type, m.is_new,
+  case when m.is_new then coalesce(r.n, 0) else 0 end as landed_rows,
+  m.source_row_count as declared_rows
+from m left join rows r on r.file_id = m.file_id and r.kind = m.source_type
+"""
+
+PII_HEADER_CATALOG_SQL = """
+with h as (select distinct file_id, trim(unnest(headers)) as header from export_files)
+select header,
+  case when header = 'Usuario comprador' then 'direct'
+       when header in ('Cidade de entrega', 'Estado de entrega') then 'indirect'
+       else 'none' end as class,
+  count(*) as files
+from h group by header
+"""
