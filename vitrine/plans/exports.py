@@ -596,3 +596,74 @@ select header,
   count(*) as files
 from h group by header
 """
+
+ADS_REPORT_PERIOD_SQL = r"""
+with p as (
+  select file_id, brand,
+    list_filter(meta_lines, lambda x: trim(split_part(x, ',', 1)) = 'Período')[1] as line
+  from export_files where source_type = 'ads'
+), v as (
+  select *, trim(substr(line, strpos(line, ',') + 1)) as val from p
+), d as (
+  select *, regexp_matches(val, '^[0-9]{2}/[0-9]{2}/[0-9]{4} *- *[0-9]{2}/[0-9]{2}/[0-9]{4}$') as fits,
+    cast(try_strptime(regexp_extract(val, '^([0-9]{2}/[0-9]{2}/[0-9]{4})', 1), '%d/%m/%Y') as date)
+      as d0,
+    cast(try_strptime(regexp_extract(val, '([0-9]{2}/[0-9]{2}/[0-9]{4})$', 1), '%d/%m/%Y') as date)
+      as d1
+  from v
+), s as (
+  select *, case when line is null then 'missing' when not fits then 'bad_format'
+                 when d0 is null or d1 is null then 'bad_date' when d0 > d1 then 'reversed'
+                 else 'ok' end as status
+  from d
+)
+select file_id, brand, case when status = 'ok' then d0 end as period_start,
+  case when status = 'ok' then d1 end as period_end,
+  case when status = 'ok' then cast(date_diff('day', d0, d1) + 1 as integer) end as days, status
+from s
+"""
+
+MANIFEST_RECONCILIATION_SQL = """
+with rows as (
+  select file_id, 'orders' as kind, count(*) as n from order_export_lines group by file_id
+  union all select file_id, 'shop_stats', count(*) from shop_stats_rows group by file_id
+  union all select file_id, 'ads', count(*) from ads_rows group by file_id
+), ids as (select file_id from export_files union select file_id from rows),
+j as (
+  select i.file_id, m.source_type, m.source_row_count as declared,
+    (select sum(n) from rows r where r.file_id = i.file_id and r.kind = m.source_type) as own,
+    (select sum(n) from rows r where r.file_id = i.file_id and r.kind <> m.source_type) as other,
+    (select sum(n) from rows r where r.file_id = i.file_id) as total
+  from ids i left join export_files m on m.file_id = i.file_id
+)
+select file_id, declared,
+  case when source_type is null then coalesce(total, 0) else coalesce(own, 0) end as landed,
+  case when source_type is null then 0 else coalesce(other, 0) end as wrong_type,
+  case when source_type is null then 'orphan' when total is null then 'childless'
+       when coalesce(other, 0) > 0 then 'wrong_type'
+       when coalesce(own, 0) <> declared then 'count_mismatch' else 'ok' end as status
+from j
+"""
+
+RAW_STRUCTURAL_CHECKS_SQL = """
+with d as (
+  select 'orders' as source_type, file_id, source_row_number from order_export_lines
+  union all select 'shop_stats', file_id, source_row_number from shop_stats_rows
+  union all select 'ads', file_id, source_row_number from ads_rows
+), dups as (
+  select source_type, file_id, 'duplicate_row_key' as "check", count(*) as count from (
+    select source_type, file_id, source_row_number from d group by all having count(*) > 1)
+  group by all
+), forms as (
+  select source_type, headers, count(*) as n from export_files group by all
+), ref as (
+  select source_type, headers as ref from forms
+  qualify row_number() over (partition by source_type order by n desc, headers) = 1
+), drift as (
+  select f.source_type, f.file_id, 'schema_drift' as "check",
+    cast(len(list_filter(range(1, greatest(len(f.headers), len(r.ref)) + 1),
+         lambda i: f.headers[i] is distinct from r.ref[i])) as bigint) as count
+  from export_files f join ref r on r.source_type = f.source_type
+)
+select * from dups union all select * from drift where count > 0
+"""
