@@ -137,3 +137,33 @@ AVAILABLE_MONTHS_SQL = """
 select distinct cast(date_trunc('month', ref_date) as date) as month from creator_daily
 where brand = 'aurel'
 """
+
+TOP_CREATORS_SQL = """
+with c as (select *, coalesce(gmv, 0) as g from creator_daily),
+m as (
+  select brand, cast(date_trunc('month', ref_date) as date) as month, creator_handle,
+         sum(g) as gmv, sum(orders) as orders
+  from c group by all having sum(g) <> 0
+), mr as (
+  select 'month' as list, brand, month, creator_handle, gmv, orders,
+         row_number() over (partition by brand, month order by gmv desc, creator_handle) as rank
+  from m
+), r as (
+  select creator_handle, sum(g) as gmv, sum(orders) as orders from c
+  where ref_date between date '2026-06-24' and date '2026-06-30'
+  group by all having sum(g) <> 0
+), rr as (
+  select 'last7', null::varchar, null::date, creator_handle, gmv, orders,
+         row_number() over (order by gmv desc, creator_handle) as rank from r
+)
+select * from mr where rank <= 5 union all select * from rr where rank <= 30
+"""
+
+CONTENT_DAILY_14D_SQL = """
+select brand, ref_date as date, gmv, orders, gmv_video, gmv_live, gmv_card from brand_daily
+where marketplace_id = 1 and ref_date between date '2026-06-17' and date '2026-06-30'
+  and brand in (select brand_key from shops where active)
+qualify row_number() over (partition by ref_date, marketplace_id, brand
+                           order by loaded_at desc nulls last, gmv desc nulls last,
+                                    orders desc nulls last) = 1
+"""

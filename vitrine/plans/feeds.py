@@ -168,3 +168,19 @@ select g.date, g.brand, g.gmv, g.orders_eligible, g.unexpected, g.eligible_null_
              // (2 * coalesce(b.orders, g.orders_eligible))) / 100.0 end as avg_ticket
 from g left join b on b.ref_date = g.date and b.brand = g.brand
 """
+
+STATUS_TRANSITIONS_SQL = """
+with f as (
+  select marketplace_id, order_id, order_status as from_status from shop_orders
+  qualify row_number() over (partition by marketplace_id, order_id
+                             order by updated_at asc nulls last, row_id asc) = 1
+), l as (
+  select marketplace_id, order_id, order_status as to_status from shop_orders
+  qualify row_number() over (partition by marketplace_id, order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), n as (select marketplace_id, order_id, count(*) as versions from shop_orders group by all)
+select f.marketplace_id, from_status, to_status, count(*) as orders
+from f join l using (marketplace_id, order_id) join n using (marketplace_id, order_id)
+where versions >= 2 and from_status is distinct from to_status
+group by all
+"""

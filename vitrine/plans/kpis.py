@@ -902,3 +902,25 @@ select 'MEDIAN', marketplace_id, m_gmv, null, null, null, m_ads, m_roas, m_cost,
 union all
 select 'P75', marketplace_id, p_gmv, null, null, null, p_ads, p_roas, p_cost, p_ship from stats
 """
+
+ADS_ALERTS_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-06-24' and date '2026-06-30'
+    and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), g as (
+  select brand, marketplace_id, sum(ad_spend) as spend, sum(ad_revenue) as revenue
+  from b group by all
+), a as (
+  select *, case when spend <> 0 then cast(revenue as double) / cast(spend as double) end as roas
+  from g
+)
+select brand, marketplace_id, 'spend_no_sales' as alert, spend, revenue, roas from a
+where spend > 0 and (revenue is null or revenue = 0)
+union all
+select brand, marketplace_id, 'low_roas', spend, revenue, roas from a
+where spend > 500 and roas < 3
+"""

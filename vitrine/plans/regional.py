@@ -594,3 +594,49 @@ select *, case when uf_fill_pct is null then 'not_applicable' when uf_fill_pct >
                when uf_fill_pct >= 50 then 'partial' else 'low' end as level
 from g
 """
+
+JOIN_FANOUT_AUDIT_SQL = """
+with o as (
+  select * from shop_orders where marketplace_id = 2
+  qualify row_number() over (partition by brand, order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), p as (select * from o where order_status = 'paid'),
+k as (
+  select 'shipments' as lookup, brand, shipment_id, count(*) as n from shipments group by all
+  union all
+  select 'shipment_costs', brand, shipment_id, count(*) from shipment_costs group by all
+), lk as (select distinct lookup from k)
+select lk.lookup,
+  (select count(*) from k where k.lookup = lk.lookup and n > 1) as dup_keys,
+  (select coalesce(sum(n), 0) from k where k.lookup = lk.lookup and n > 1) as dup_rows,
+  (select count(*) from p join k on k.lookup = lk.lookup and k.brand = p.brand
+     and k.shipment_id = p.shipping_id where k.n > 1) as ambiguous_orders,
+  (select sum(total_amount) from p) as gmv_before,
+  (select sum(p.total_amount * coalesce(k.n, 1)) from p left join k
+     on k.lookup = lk.lookup and k.brand = p.brand and k.shipment_id = p.shipping_id) as gmv_after
+from lk
+"""
+
+ORPHAN_CHILDREN_SQL = """
+with parents as (
+  select distinct brand, shipping_id as shipment_id from shop_orders
+  where marketplace_id = 2 and shipping_id is not null
+), kids as (
+  select brand, shipment_id from shipments union all select brand, shipment_id from shipment_costs
+)
+select 'shipment_orphan' as "check",
+  (select count(*) from shipments s
+   where s.shipment_id not in (select shipment_id from parents)) as count
+union all select 'cost_orphan',
+  (select count(*) from shipment_costs s
+   where s.shipment_id not in (select shipment_id from parents))
+union all select 'brand_mismatch',
+  (select count(*) from kids k
+   where k.shipment_id in (select shipment_id from parents)
+     and not exists (select 1 from parents p where p.brand = k.brand
+                     and p.shipment_id = k.shipment_id))
+union all select 'childless_parent',
+  (select count(*) from parents p
+   where not exists (select 1 from kids k where k.brand = p.brand
+                     and k.shipment_id = p.shipment_id))
+"""
