@@ -167,3 +167,29 @@ qualify row_number() over (partition by ref_date, marketplace_id, brand
                            order by loaded_at desc nulls last, gmv desc nulls last,
                                     orders desc nulls last) = 1
 """
+
+BRAND_DETAIL_MONTH_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-03-01' and date '2026-03-31' and marketplace_id = 1
+    and brand = 'aurel' and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), d as (
+  select sum(gmv) as gmv, sum(orders) as orders, sum(page_views) as pv,
+    sum(orders) filter (where visitors > 0) as vo, sum(visitors) filter (where visitors > 0) as vv
+  from b
+), c as (
+  select count(distinct creator_handle) as creators, sum(gmv) as cg,
+    sum(live_sessions) as live_sessions, sum(gmv) filter (where content_type = 'live') as lg
+  from creator_daily
+  where brand = 'aurel' and ref_date between date '2026-03-01' and date '2026-03-31'
+)
+select gmv, orders, case when vv <> 0 then 100.0 * vo / vv end as conversion_pct,
+  case when pv <> 0 then cast(gmv as double) / pv end as gmv_per_view, creators,
+  case when creators <> 0 then cast(cg as double) / creators end as gmv_per_creator,
+  live_sessions, case when cg <> 0 then 100.0 * cast(lg as double) / cast(cg as double) end
+    as live_gmv_share
+from d, c
+"""

@@ -924,3 +924,19 @@ union all
 select brand, marketplace_id, 'low_roas', spend, revenue, roas from a
 where spend > 500 and roas < 3
 """
+
+GMV_PER_MILLE_SQL = """
+with b as (
+  select * from brand_daily
+  where ref_date between date '2026-03-01' and date '2026-03-31' and marketplace_id = 1
+    and brand in (select brand_key from shops where active)
+  qualify row_number() over (partition by ref_date, marketplace_id, brand
+                             order by loaded_at desc nulls last, gmv desc nulls last,
+                                      orders desc nulls last) = 1
+), g as (select brand, sum(gmv) as gmv, sum(page_views) as views, sum(total_fees) as fees
+         from b group by brand)
+select brand, gmv, views,
+  case when views <> 0 then cast(gmv as double) / views * 1000 end as gmv_per_mille,
+  case when gmv <> 0 then 100.0 * abs(cast(fees as double)) / cast(gmv as double) end as fee_pct
+from g
+"""

@@ -406,3 +406,19 @@ def clock_skew_hint(t: Tables, now: str = "2026-07-01T12:00:00Z") -> DataFrame:
                     gap(local_wall).alias("gap_to_business_seconds")).withColumn(
         "most_likely", F.when(F.col("gap_to_business_seconds") < F.col("gap_to_utc_seconds"),
                               F.lit("business")).otherwise(F.lit("utc")))
+
+CUSTOMER_VALUE_SUMMARY_SQL = """
+with o as (
+  select * from shop_orders where marketplace_id = 2
+  qualify row_number() over (partition by brand, order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), p as (
+  select * from o where order_status = 'paid' and buyer_id is not null
+    and brand in (select brand_key from shops where active)
+), b as (select brand, buyer_id, count(*) as n, sum(total_amount) as v from p group by all)
+select brand, count(*) as customers, sum(n) as orders, sum(v) as gmv,
+  count(*) filter (where n >= 2) as repeat_customers,
+  100.0 * count(*) filter (where n >= 2) / count(*) as repeat_rate_pct,
+  sum(n) / count(*) as orders_per_customer, cast(sum(v) as double) / count(*) as lifetime_value
+from b group by brand
+"""

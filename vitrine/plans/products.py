@@ -497,3 +497,21 @@ select class, count(*) as listings, sum(gmv) as gmv, coalesce(sum(ad_spend), 0)
   max(reference) as reference, max(basis) as basis
 from c group by class
 """
+
+PRIORITY_CARDS_SQL = """
+with l as (select * from listing_snapshot where brand in (select brand_key from shops where active)),
+m as (
+  select 'urgent' as list, item_id, ad_spend as amount from l where ad_spend > 0 and units_sold = 0
+  union all
+  select 'scale', item_id, gross_revenue from l
+  where ad_spend > 0 and units_sold > 0 and ad_roas >= 8
+  union all
+  select 'organic', item_id, gross_revenue from l
+  where units_sold > 0 and (ad_spend is null or ad_spend = 0)
+), r as (
+  select *, row_number() over (partition by list order by amount desc, item_id) as rank,
+    count(*) over (partition by list) as listings, sum(amount) over (partition by list) as total
+  from m
+)
+select list, rank, item_id, amount as contribution, listings, total as amount from r where rank <= 5
+"""

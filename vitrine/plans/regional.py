@@ -640,3 +640,24 @@ union all select 'childless_parent',
    where not exists (select 1 from kids k where k.brand = p.brand
                      and k.shipment_id = p.shipment_id))
 """
+
+SHIPPING_COVERAGE_CLASS_SQL = """
+with o as (
+  select * from shop_orders where marketplace_id = 2
+  qualify row_number() over (partition by brand, order_id
+                             order by updated_at desc nulls last, row_id desc) = 1
+), p as (select * from o where order_status = 'paid'),
+sh as (select brand, shipment_id, count(*) as n, count(receiver_state) as n_state
+       from shipments group by all),
+co as (select brand, shipment_id, count(sender_cost) as n_cost from shipment_costs group by all),
+c as (
+  select p.brand, cast(date_trunc('month', p.created_at) as date) as month, p.total_amount,
+    case when p.shipping_id is null then 'no_shipping_id'
+         when sh.n is null then 'no_shipment'
+         when sh.n_state = 0 then 'no_state'
+         when coalesce(co.n_cost, 0) = 0 then 'no_cost' else 'full' end as class
+  from p left join sh on sh.brand = p.brand and sh.shipment_id = p.shipping_id
+  left join co on co.brand = p.brand and co.shipment_id = p.shipping_id
+)
+select brand, month, class, count(*) as orders, sum(total_amount) as gmv from c group by all
+"""
