@@ -422,3 +422,42 @@ select brand, count(*) as customers, sum(n) as orders, sum(v) as gmv,
   sum(n) / count(*) as orders_per_customer, cast(sum(v) as double) / count(*) as lifetime_value
 from b group by brand
 """
+
+SOURCE_CHECKS_SQL = """
+with b as (
+  select *, brand in (select brand_key from shops where active) as active from brand_daily
+  where marketplace_id in (1, 2)
+), f as (
+  select marketplace_id,
+    count(*) filter (where gmv is null or orders is null) as required_null,
+    count(*) filter (where isnan(conversion_rate) or isnan(problem_rate)
+                     or isnan(avg_delivery_hours)) as nan,
+    count(*) filter (where gmv < 0 or orders < 0 or items_sold < 0 or buyers < 0 or new_buyers < 0
+      or visitors < 0 or page_views < 0 or conversion_rate < 0 or canceled_orders < 0
+      or returned_orders < 0 or refunded_orders < 0 or problem_rate < 0 or delivered_orders < 0
+      or avg_delivery_hours < 0 or gmv_video < 0 or gmv_live < 0 or gmv_card < 0 or ad_spend < 0
+      or ad_revenue < 0 or ad_impressions < 0 or ad_clicks < 0 or total_settlement < 0
+      or shipping_cost < 0) as negative,
+    count(*) filter (where not active) as foreign_brand,
+    count(*) filter (where ref_date not between date '2026-01-01' and date '2026-06-30')
+      as out_of_window
+  from b group by marketplace_id
+), e as (
+  select s.brand_key as brand, cast(d as date) as ref_date, mp.marketplace_id
+  from shops s, generate_series(date '2026-01-01', date '2026-06-30', interval 1 day) g(d),
+       (values (1), (2)) mp(marketplace_id)
+  where s.active
+), miss as (
+  select marketplace_id, count(*) as missing_day from e
+  where not exists (select 1 from brand_daily b where b.brand = e.brand
+                    and b.ref_date = e.ref_date and b.marketplace_id = e.marketplace_id)
+  group by marketplace_id
+), ch as (select * from (values (1), (2)) c(marketplace_id))
+select ch.marketplace_id, k.name as "check",
+  coalesce(case k.name when 'required_null' then f.required_null when 'nan' then f.nan
+    when 'negative' then f.negative when 'foreign_brand' then f.foreign_brand
+    when 'out_of_window' then f.out_of_window else miss.missing_day end, 0) as count
+from ch left join f using (marketplace_id) left join miss using (marketplace_id),
+  (values ('required_null'), ('nan'), ('negative'), ('foreign_brand'), ('out_of_window'),
+          ('missing_day')) k(name)
+"""

@@ -515,3 +515,45 @@ m as (
 )
 select list, rank, item_id, amount as contribution, listings, total as amount from r where rank <= 5
 """
+
+OPPORTUNITY_TOP_SQL = """
+with u as (
+  select *, coalesce(gross_revenue, 0) as gmv from listing_snapshot
+  where brand in (select brand_key from shops where active) and product_status is not null
+), ref as (select quantile_disc(gmv, 0.5) as reference from u where gmv > 0),
+c as (
+  select u.*,
+    case when ad_spend is null or ad_spend <= 0 then 'no_ads'
+         when ad_roas is null then 'roas_unknown'
+         when ref.reference is null then 'unclassified'
+         when ad_roas >= 8 and gmv >= ref.reference then 'scale'
+         when ad_roas >= 8 then 'test'
+         when gmv >= ref.reference then 'monitor' else 'reduce' end as class
+  from u, ref
+), r as (
+  select *, row_number() over (partition by class
+                               order by ad_spend desc, gmv desc, brand, item_id) as rank
+  from c where class in ('scale', 'test', 'monitor', 'reduce')
+)
+select class, rank, item_id, brand, title, gmv, ad_spend, ad_roas from r where rank <= 10
+"""
+
+PRODUCT_LIST_SNAPSHOT_SQL = """
+with l as (select * from listing_snapshot where brand in (select brand_key from shops where active)),
+p as (
+  select item_id,
+    100.0 * cast(coalesce(sum(gross_revenue) over (order by gross_revenue desc, item_id
+                 rows between unbounded preceding and 1 preceding), 0) as double)
+      / cast(sum(gross_revenue) over () as double) as prev_share
+  from l where gross_revenue > 0
+), c as (
+  select l.*, case when p.prev_share < 50 then 'A' when p.prev_share < 80 then 'B'
+                   when p.prev_share < 95 then 'C' when p.prev_share is not null then 'D' end
+    as class
+  from l left join p using (item_id)
+), r as (
+  select *, row_number() over (order by gross_revenue desc nulls last, item_id) as position from c
+)
+select position, item_id, brand, title, gross_revenue, units_sold, ad_spend, ad_roas, class
+from r where position <= 100
+"""
