@@ -940,3 +940,45 @@ select brand, gmv, views,
   case when gmv <> 0 then 100.0 * abs(cast(fees as double)) / cast(gmv as double) end as fee_pct
 from g
 """
+
+BRAND_CONCENTRATION_SQL = """
+with m as (""" + BRAND_MATRIX_SQL + """),
+p as (select *, row_number() over (partition by marketplace_id order by gmv desc, brand) as r
+      from m where gmv > 0),
+g as (select marketplace_id, count(*) as n, sum(gmv) as t, max(gmv) as top1,
+             sum(gmv) filter (where r <= 3) as top3 from p group by marketplace_id),
+ch as (select distinct marketplace_id from m)
+select ch.marketplace_id, coalesce(n, 0) as positive_brands,
+  case when coalesce(n, 0) >= 1 and t <> 0 then 100.0 * cast(top1 as double) / cast(t as double) end
+    as top1_share_pct,
+  case when coalesce(n, 0) >= 3 and t <> 0 then 100.0 * cast(top3 as double) / cast(t as double) end
+    as top3_share_pct
+from ch left join g using (marketplace_id)
+"""
+
+BRAND_MOVEMENTS_SQL = """
+with m as (""" + BRAND_MATRIX_SQL + """),
+e as (select *, gmv - gmv_prev as delta,
+             case when gmv - gmv_prev > 0 then 'gain' when gmv - gmv_prev < 0 then 'drop' end
+               as direction
+      from m where gmv_prev >= 1000),
+r as (select *, row_number() over (partition by direction
+                                   order by abs(delta) desc, brand, marketplace_id) as rank
+      from e where direction is not null),
+x as (select count(*) filter (where gmv_prev < 1000) as excluded from m)
+select direction, rank, brand, marketplace_id, delta, change_pct, excluded from r, x where rank <= 5
+"""
+
+GROWTH_CHANGES_SQL = """
+with b as (""" + BRAND_TABLE_SQL + """),
+e as (select * from b where gmv_prev >= 10000 and change_pct is not null),
+r as (
+  select 'growth' as direction, row_number() over (order by change_pct desc, brand) as rank, *
+  from e where change_pct > 0
+  union all
+  select 'fall', row_number() over (order by change_pct asc, brand), * from e where change_pct < 0
+)
+select direction, rank, brand, change_pct, gmv_total,
+  case when direction = 'fall' and change_pct <= -30 then 'high' else 'normal' end as severity
+from r where rank <= 3
+"""
