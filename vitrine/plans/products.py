@@ -557,3 +557,72 @@ p as (
 select position, item_id, brand, title, gross_revenue, units_sold, ad_spend, ad_roas, class
 from r where position <= 100
 """
+
+PRODUCT_LIST_MONTH_SQL = """
+with m as (select * from product_month_fact where ref_month = date '2026-03-01'),
+p as (
+  select brand, sku_ref_key, product_name,
+    100.0 * cast(coalesce(sum(gmv) over (order by gmv desc, brand, sku_ref_key, product_name
+                 rows between unbounded preceding and 1 preceding), 0) as double)
+      / cast(sum(gmv) over () as double) as prev_share
+  from m where gmv > 0
+), c as (
+  select m.*, case when p.prev_share < 50 then 'A' when p.prev_share < 80 then 'B'
+                   when p.prev_share < 95 then 'C' when p.prev_share is not null then 'D' end
+    as class
+  from m left join p using (brand, sku_ref_key, product_name)
+), r as (
+  select *, row_number() over (order by gmv desc nulls last, brand, sku_ref_key, product_name)
+    as position from c
+)
+select position, brand, sku_ref_key, product_name, gmv, units_sold, cancel_rate_pct, class
+from r where position <= 50
+"""
+
+PRODUCT_INVARIANTS_SQL = """
+with f as (select * from product_month_fact),
+d as (select coalesce(sum(n), 0) as v from (
+  select count(*) as n from f group by ref_month, brand, sku_ref_key, product_name
+  having count(*) > 1))
+select 'duplicate_key' as "check", v as violations from d
+union all select 'null_key', count(*) filter (where ref_month is null or brand is null
+  or sku_ref_key is null or product_name is null) from f
+union all select 'negative', count(*) filter (where gmv < 0 or units_sold < 0
+  or completed_orders < 0 or canceled_orders < 0) from f
+union all select 'cancel_only_incoherent', count(*) filter (where completed_orders = 0
+  and (gmv <> 0 or units_sold <> 0 or unique_buyers <> 0)) from f
+union all select 'rate_mismatch', count(*) filter (where
+  (completed_orders + canceled_orders > 0 and cancel_rate_pct is null)
+  or abs(cancel_rate_pct - 100.0 * canceled_orders
+         / nullif(completed_orders + canceled_orders, 0)) > 0.01) from f
+union all select 'future_month', count(*) filter (where ref_month > date '2026-06-01') from f
+"""
+
+PLAUSIBILITY_RATIO_SQL = """
+with p as (select brand, ref_month as month, sum(gmv) as product_gmv from product_month_fact
+           group by all),
+d as (select s.brand_key as brand, cast(date_trunc('month', f.date) as date) as month,
+             sum(f.gmv) as daily_gmv
+      from daily_fact f join shops s using (loja_id) where f.marketplace_id = 3 group by all),
+j as (select coalesce(p.brand, d.brand) as brand, coalesce(p.month, d.month) as month,
+             product_gmv, daily_gmv,
+             case when daily_gmv <> 0 then cast(product_gmv as double) / cast(daily_gmv as double)
+                  end as ratio
+      from p full join d on d.brand = p.brand and d.month = p.month)
+select brand, month, product_gmv, daily_gmv, ratio,
+  case when month > date '2026-06-01' then 'future' when ratio is null then 'no_daily'
+       when ratio between 0.40 and 1.10 then 'ok' else 'implausible' end as status
+from j
+"""
+
+
+def over_both_facts_sql(statement: str) -> str:
+    """A statement over ``product_month_fact`` and ``daily_fact`` views, made self-contained."""
+    from vitrine.plans.bazaar import PRODUCT_MONTH_FACT_SQL
+    from vitrine.plans.daily_fact import daily_fact_sql
+    body = statement.strip()
+    facts = (f"product_month_fact as ({PRODUCT_MONTH_FACT_SQL}), "
+             f"daily_fact as ({daily_fact_sql()})")
+    if body[:4].lower() == "with":
+        return f"with {facts},{body[4:]}"
+    return f"with {facts}\n{body}"
