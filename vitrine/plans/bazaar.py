@@ -475,3 +475,28 @@ select g.marketplace_id, cast(g.hour as integer) as hour, coalesce(c.n, 0) as or
   coalesce(c.n, 0) / sum(coalesce(c.n, 0)) over (partition by g.marketplace_id) as share
 from grid g left join c on c.marketplace_id = g.marketplace_id and c.hour = g.hour
 """
+
+ARRIVAL_ORDER_CHECK_SQL = """
+with f as (select file_id, brand, uploaded_at from export_files where source_type = 'orders'),
+inv as (
+  select brand, count(*) as files,
+    count(*) filter (where file_id < prev) as inversions
+  from (select *, lag(file_id) over (partition by brand order by uploaded_at, file_id) as prev
+        from f)
+  group by brand
+), of as (
+  select distinct l.brand, l.order_id, l.file_id, f.uploaded_at
+  from order_export_lines l join f on f.file_id = l.file_id
+), po as (
+  select brand, order_id, count(*) as n, max(file_id) as max_id,
+         arg_max(file_id, (uploaded_at, file_id)) as latest_id
+  from of group by all
+), multi as (
+  select brand, count(*) as multi_file_orders,
+         count(*) filter (where max_id <> latest_id) as maxid_not_latest
+  from po where n >= 2 group by brand
+)
+select inv.brand, files, inversions, coalesce(multi_file_orders, 0) as multi_file_orders,
+       coalesce(maxid_not_latest, 0) as maxid_not_latest
+from inv left join multi using (brand)
+"""

@@ -667,3 +667,25 @@ with d as (
 )
 select * from dups union all select * from drift where count > 0
 """
+
+BATCH_WINDOW_SQL = r"""
+with files as (
+  select file_id from export_files
+  where source_type = 'orders' and brand = 'aurel'
+    and uploaded_at >= timestamptz '2026-03-01 00:00:00+00'
+    and uploaded_at < timestamptz '2026-04-01 00:00:00+00'
+), l as (
+  select case when regexp_matches(trim(order_created), '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+              then cast(try_strptime(trim(order_created), '%Y-%m-%d %H:%M') as date) end as d
+  from order_export_lines where file_id in (select file_id from files)
+), a as (
+  select (select count(*) from files) as files, count(*) as lines,
+         count(*) filter (where d is null) as null_dates, min(d) as d0, max(d) as d1 from l
+)
+select 'aurel' as brand, files, lines, null_dates, d0, d1,
+  cast(date_diff('day', d0, d1) + 1 as integer) as days,
+  case when files = 0 then 'no_files' when lines = 0 then 'empty'
+       when null_dates > 0 then 'null_dates' when date_diff('day', d0, d1) + 1 > 180 then 'too_wide'
+       else 'ok' end as status
+from a
+"""
