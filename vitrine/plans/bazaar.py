@@ -500,3 +500,91 @@ select inv.brand, files, inversions, coalesce(multi_file_orders, 0) as multi_fil
        coalesce(maxid_not_latest, 0) as maxid_not_latest
 from inv left join multi using (brand)
 """
+
+# DuckDB common table expressions for typed shop statistics: label forms, calendar checks and
+# number formats, over rows of non-repeat files.
+TYPED_STATS_CTES = r"""
+files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), s0 as (
+  select r.file_id, r.source_row_number, r.brand,
+    case when trim(period_label) in ('', '-') then null else trim(period_label) end as lbl,
+    list_transform([sales, sales_before_discounts, sales_per_order, cancelled_sales,
+                    refunded_sales],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as mt,
+    list_transform([orders, product_clicks, visitors, cancelled_orders, refunded_orders, buyers,
+                    new_buyers, existing_buyers],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as ct,
+    list_transform([conversion_rate, repeat_rate],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as pt
+  from shop_stats_rows r join files f on f.file_id = r.file_id and f.is_new
+), s1 as (
+  select *,
+    case when regexp_matches(lbl, '^[0-9]{2}/[0-9]{2}/[0-9]{4}-[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+           then 'period_total'
+         when regexp_matches(lbl, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$') then 'daily'
+         when regexp_matches(lbl, '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$') then 'hourly'
+    end as kind,
+    cast(try_strptime(left(lbl, 10), '%d/%m/%Y') as date) as d,
+    try_cast(substr(lbl, 12, 2) as integer) as hh, try_cast(substr(lbl, 15, 2) as integer) as mi,
+    cast(try_strptime(substr(lbl, 12, 10), '%d/%m/%Y') as date) as d_end,
+    list_transform(mt, lambda x: case when regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+      then cast(replace(replace(x, '.', ''), ',', '.') as decimal(14,2)) end) as mv,
+    list_transform(ct, lambda x: case when regexp_matches(x, '^[0-9]+(\.[0-9]{3})*$')
+      then cast(replace(x, '.', '') as integer) end) as cv
+  from s0
+), stats_typed as (
+  select file_id, source_row_number, brand, kind as row_type,
+    case when kind in ('daily', 'hourly') then d end as stat_date,
+    case when kind = 'hourly' then hh end as stat_hour,
+    mv[1] as sales, mv[4] as cancelled_sales, mv[5] as refunded_sales,
+    cv[1] as orders, cv[3] as visitors, cv[6] as buyers
+  from s1
+  where kind is not null and d is not null
+    and (kind <> 'hourly' or (hh <= 23 and mi = 0))
+    and (kind <> 'period_total' or (d_end is not null and d <= d_end))
+    and len(list_filter(list_zip(mt, mv), lambda p: p[1] is not null and p[2] is null)) = 0
+    and len(list_filter(list_zip(ct, cv), lambda p: p[1] is not null and p[2] is null)) = 0
+    and len(list_filter(pt, lambda x: x is not null
+        and not regexp_matches(x, '^-?[0-9]+([.,][0-9]+)?%?$'))) = 0
+)"""
+
+SHOP_STATS_NET_GMV_SQL = """
+with """ + TYPED_STATS_CTES + """,
+w as (
+  select * from stats_typed where row_type = 'daily'
+  qualify row_number() over (partition by brand, stat_date
+                             order by file_id desc, source_row_number desc) = 1
+)
+select brand, stat_date,
+  case when sales is not null then sales - coalesce(cancelled_sales, 0)
+       - coalesce(refunded_sales, 0) end as net_gmv,
+  sales - coalesce(cancelled_sales, 0) - coalesce(refunded_sales, 0) < 0 as negative,
+  visitors, buyers
+from w
+"""
+
+HOURLY_TO_DAY_SQL = """
+with """ + TYPED_STATS_CTES + """,
+h as (
+  select file_id, stat_date, first(brand) as brand, count(distinct stat_hour) as hours,
+    count(*) as n, sum(coalesce(sales, 0)) as hs, sum(coalesce(cancelled_sales, 0)) as hc,
+    sum(coalesce(refunded_sales, 0)) as hr, sum(coalesce(orders, 0)) as ho,
+    sum(coalesce(visitors, 0)) as hv, sum(sales) as sales_sum, sum(orders) as orders_sum
+  from stats_typed where row_type = 'hourly' group by file_id, stat_date
+), d as (
+  select * from stats_typed where row_type = 'daily'
+  qualify row_number() over (partition by file_id, stat_date
+                             order by source_row_number desc) = 1
+)
+select h.file_id, h.brand, h.stat_date, cast(h.hours as integer) as hours,
+  h.hours = 24 and h.n = 24 as complete,
+  h.hours = 24 and h.n = 24 and d.file_id is not null
+    and hs = coalesce(d.sales, 0) and hc = coalesce(d.cancelled_sales, 0)
+    and hr = coalesce(d.refunded_sales, 0) and ho = coalesce(d.orders, 0)
+    and hv = coalesce(d.visitors, 0) as reconciled,
+  sales_sum, orders_sum, d.buyers
+from h left join d on d.file_id = h.file_id and d.stat_date = h.stat_date
+"""
