@@ -689,3 +689,39 @@ select 'aurel' as brand, files, lines, null_dates, d0, d1,
        else 'ok' end as status
 from a
 """
+
+TYPED_ORDER_LINES_SQL = r"""
+with files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), t as (
+  select l.file_id, l.source_row_number, l.brand,
+    list_transform([order_id, order_status, return_status, order_created, quantity, product_name,
+                    sku_ref, variation_name, delivery_state],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as tx,
+    list_transform([product_subtotal, order_amount, buyer_paid_shipping, estimated_shipping,
+                    reverse_shipping, commission_fee_net, service_fee_net],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as m
+  from order_export_lines l join files f on f.file_id = l.file_id and f.is_new
+), v as (
+  select *,
+    list_transform(m, lambda x: case when regexp_matches(x, '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$')
+      then cast(replace(replace(x, '.', ''), ',', '.') as decimal(14,2)) end) as mv,
+    case when regexp_matches(tx[4], '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$')
+         then try_strptime(tx[4], '%Y-%m-%d %H:%M') end as created,
+    case when regexp_matches(tx[5], '^[0-9]+$') then try_cast(tx[5] as integer) end as qty,
+    count(*) over (partition by file_id, source_row_number) as key_rows
+  from t
+)
+select file_id, source_row_number, brand, tx[1] as order_id, tx[2] as order_status,
+  tx[3] as return_status, created as order_created_at, qty as quantity,
+  mv[1] as product_subtotal, mv[2] as order_amount, mv[3] as buyer_paid_shipping,
+  mv[4] as estimated_shipping, mv[5] as reverse_shipping, mv[6] as commission_fee_net,
+  mv[7] as service_fee_net, tx[7] as sku_ref, tx[6] as product_name, tx[8] as variation_name,
+  tx[9] as delivery_state
+from v
+where tx[1] is not null and tx[2] is not null and created is not null and qty is not null
+  and tx[6] is not null and mv[1] is not null and key_rows = 1
+  and len(list_filter(list_zip(m, mv), lambda p: p[1] is not null and p[2] is null)) = 0
+"""
