@@ -588,3 +588,63 @@ select h.file_id, h.brand, h.stat_date, cast(h.hours as integer) as hours,
   sales_sum, orders_sum, d.buyers
 from h left join d on d.file_id = h.file_id and d.stat_date = h.stat_date
 """
+
+ADS_DAILY_SPREAD_SQL = r"""
+with files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), periods as (
+  select file_id,
+    trim(substr(line, strpos(line, ',') + 1)) as val
+  from (select file_id,
+          list_filter(meta_lines, lambda x: trim(split_part(x, ',', 1)) = 'Período')[1] as line
+        from export_files where source_type = 'ads') where line is not null
+), ok_periods as (
+  select file_id,
+    cast(try_strptime(regexp_extract(val, '^([0-9]{2}/[0-9]{2}/[0-9]{4})', 1), '%d/%m/%Y') as date)
+      as p0,
+    cast(try_strptime(regexp_extract(val, '([0-9]{2}/[0-9]{2}/[0-9]{4})$', 1), '%d/%m/%Y') as date)
+      as p1
+  from periods
+  where regexp_matches(val, '^[0-9]{2}/[0-9]{2}/[0-9]{4} *- *[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+), a as (
+  select a.file_id, a.brand, p.p0, p.p1,
+    list_transform([impressions, clicks, conversions, items_sold, gmv, expense, started_at,
+                    ended_at, ad_name, ad_status],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as x, ad_seq
+  from ads_rows a join files f on f.file_id = a.file_id and f.is_new
+  join ok_periods p on p.file_id = a.file_id
+  where p.p0 is not null and p.p1 is not null and p.p0 <= p.p1
+), ok as (
+  select file_id, brand, p0, p1, cast(x[1] as bigint) as imp, cast(x[2] as bigint) as clk,
+    case when x[5] is not null then cast(replace(replace(x[5], '.', ''), ',', '.') as decimal(14,2))
+         end as g,
+    case when x[6] is not null then cast(replace(replace(x[6], '.', ''), ',', '.') as decimal(14,2))
+         end as e
+  from a
+  where regexp_matches(x[1], '^[0-9]+$') and regexp_matches(x[2], '^[0-9]+$')
+    and (x[3] is null or regexp_matches(x[3], '^[0-9]+$'))
+    and (x[4] is null or regexp_matches(x[4], '^[0-9]+$'))
+    and (x[5] is null or regexp_matches(x[5], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))
+    and (x[6] is null or regexp_matches(x[6], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))
+    and regexp_matches(x[7], '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    and try_strptime(x[7], '%d/%m/%Y %H:%M:%S') is not null
+    and (x[8] is null or (regexp_matches(x[8], '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                          and try_strptime(x[8], '%d/%m/%Y %H:%M:%S') is not null))
+    and x[9] is not null and x[10] is not null and ad_seq is not null
+), pf as (
+  select file_id, brand, p0, p1, sum(coalesce(e, 0)) as e, sum(coalesce(g, 0)) as g,
+    sum(coalesce(imp, 0)) as imp, sum(coalesce(clk, 0)) as clk, date_diff('day', p0, p1) + 1 as days
+  from ok group by all
+), d as (
+  select brand, cast(s.d as date) as date,
+    sum(cast(e / days as decimal(18,6))) as ad_spend, sum(cast(g / days as decimal(18,6))) as ad_revenue,
+    sum(cast(imp as double) / days) as impressions, sum(cast(clk as double) / days) as clicks
+  from pf, generate_series(p0, p1, interval 1 day) as s(d) group by all
+)
+select brand, date, ad_spend, ad_revenue, impressions, clicks,
+  case when ad_spend <> 0 then cast(ad_revenue as double) / cast(ad_spend as double) end as roas,
+  case when impressions <> 0 then clicks / impressions end as ctr
+from d
+"""
