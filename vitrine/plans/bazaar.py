@@ -539,8 +539,11 @@ files as (
   select file_id, source_row_number, brand, kind as row_type,
     case when kind in ('daily', 'hourly') then d end as stat_date,
     case when kind = 'hourly' then hh end as stat_hour,
+    case when kind = 'period_total' then d end as period_start,
+    case when kind = 'period_total' then d_end end as period_end,
     mv[1] as sales, mv[4] as cancelled_sales, mv[5] as refunded_sales,
-    cv[1] as orders, cv[3] as visitors, cv[6] as buyers
+    cv[1] as orders, cv[3] as visitors, cv[6] as buyers, cv[7] as new_buyers,
+    cast(replace(replace(pt[1], '%', ''), ',', '.') as decimal(8,2)) as conversion_rate_pct
   from s1
   where kind is not null and d is not null
     and (kind <> 'hourly' or (hh <= 23 and mi = 0))
@@ -648,3 +651,11 @@ select brand, date, ad_spend, ad_revenue, impressions, clicks,
   case when impressions <> 0 then clicks / impressions end as ctr
 from d
 """
+
+TYPED_SHOP_STATS_SQL = """
+with """ + TYPED_STATS_CTES + """
+select file_id, source_row_number, brand, row_type, stat_date, stat_hour, period_start,
+  period_end, sales, cancelled_sales, refunded_sales, orders, visitors, buyers, new_buyers,
+  conversion_rate_pct
+from stats_typed
+"""
