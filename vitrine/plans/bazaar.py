@@ -612,7 +612,7 @@ with files as (
   from periods
   where regexp_matches(val, '^[0-9]{2}/[0-9]{2}/[0-9]{4} *- *[0-9]{2}/[0-9]{2}/[0-9]{4}$')
 ), a as (
-  select a.file_id, a.brand, p.p0, p.p1,
+  select a.file_id, a.source_row_number, a.brand, p.p0, p.p1,
     list_transform([impressions, clicks, conversions, items_sold, gmv, expense, started_at,
                     ended_at, ad_name, ad_status],
       lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as x, ad_seq
@@ -659,3 +659,56 @@ select file_id, source_row_number, brand, row_type, stat_date, stat_hour, period
   conversion_rate_pct
 from stats_typed
 """
+
+TYPED_ADS_ROWS_SQL = r"""
+with files as (
+  select file_id, row_number() over (partition by file_sha256, sheet_name
+                                     order by uploaded_at, file_id) = 1 as is_new
+  from export_files
+), periods as (
+  select file_id,
+    trim(substr(line, strpos(line, ',') + 1)) as val
+  from (select file_id,
+          list_filter(meta_lines, lambda x: trim(split_part(x, ',', 1)) = 'Período')[1] as line
+        from export_files where source_type = 'ads') where line is not null
+), ok_periods as (
+  select file_id,
+    cast(try_strptime(regexp_extract(val, '^([0-9]{2}/[0-9]{2}/[0-9]{4})', 1), '%d/%m/%Y') as date)
+      as p0,
+    cast(try_strptime(regexp_extract(val, '([0-9]{2}/[0-9]{2}/[0-9]{4})$', 1), '%d/%m/%Y') as date)
+      as p1
+  from periods
+  where regexp_matches(val, '^[0-9]{2}/[0-9]{2}/[0-9]{4} *- *[0-9]{2}/[0-9]{2}/[0-9]{4}$')
+), a as (
+  select a.file_id, a.source_row_number, a.brand, p.p0, p.p1,
+    list_transform([impressions, clicks, conversions, items_sold, gmv, expense, started_at,
+                    ended_at, ad_name, ad_status],
+      lambda x: case when trim(x) in ('', '-') then null else trim(x) end) as x, ad_seq
+  from ads_rows a join files f on f.file_id = a.file_id and f.is_new
+  join ok_periods p on p.file_id = a.file_id
+  where p.p0 is not null and p.p1 is not null and p.p0 <= p.p1
+), ok as (
+  select file_id, source_row_number, brand, p0 as report_period_start, p1 as report_period_end,
+    ad_seq, x[9] as ad_name, x[10] as ad_status,
+    try_strptime(x[7], '%d/%m/%Y %H:%M:%S') as started_at,
+    case when x[8] is not null then try_strptime(x[8], '%d/%m/%Y %H:%M:%S') end as ended_at,
+    cast(x[1] as bigint) as impressions, cast(x[2] as bigint) as clicks,
+    cast(x[3] as integer) as conversions, cast(x[4] as integer) as items_sold,
+    case when x[5] is not null then cast(replace(replace(x[5], '.', ''), ',', '.') as decimal(14,2))
+         end as gmv,
+    case when x[6] is not null then cast(replace(replace(x[6], '.', ''), ',', '.') as decimal(14,2))
+         end as expense
+  from a
+  where regexp_matches(x[1], '^[0-9]+$') and regexp_matches(x[2], '^[0-9]+$')
+    and (x[3] is null or regexp_matches(x[3], '^[0-9]+$'))
+    and (x[4] is null or regexp_matches(x[4], '^[0-9]+$'))
+    and (x[5] is null or regexp_matches(x[5], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))
+    and (x[6] is null or regexp_matches(x[6], '^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$'))
+    and regexp_matches(x[7], '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+    and try_strptime(x[7], '%d/%m/%Y %H:%M:%S') is not null
+    and (x[8] is null or (regexp_matches(x[8], '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                          and try_strptime(x[8], '%d/%m/%Y %H:%M:%S') is not null))
+    and x[9] is not null and x[10] is not null and ad_seq is not null
+)
+select * from ok
+"""
