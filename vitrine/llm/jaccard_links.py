@@ -41,6 +41,9 @@ from vitrine.llm.words import (blocks, distinct_sorted, mix, shingles, signed, w
 THRESHOLD = 75  # percent
 BAND_RATIO = 1.6
 SKETCHED_SHINGLES = 1024
+WORDS_PER_DIFFERENCE = 1.8  # more words can be left, and more are stored
+FEW = 8  # members of a word whose pairs are simply listed
+TILE_ROWS = 1024
 _TAG_BITS = 10  # of a word's code: size band and refinement
 
 
@@ -67,7 +70,7 @@ def _set_words(codes: np.ndarray, threshold: int) -> list[tuple[int, int, np.nda
             kept = codes[mix(codes + np.uint64(band)) < np.uint64(int(share * 2**64))]
             differing = differing * share + 7 * (differing * share) ** 0.5
         differing, dealt = int(differing), mix(kept ^ np.uint64(0x5851F42D4C957F2D))
-        width = int(1.4 * differing) + 8
+        width = int(WORDS_PER_DIFFERENCE * differing) + 8
         for refinement in range(16):
             place = (dealt % np.uint64(width)).astype(np.int64)
             order = np.argsort(place, kind="stable")
@@ -237,6 +240,47 @@ def _leaving_common(shared: DataFrame, sets: DataFrame) -> DataFrame:
     return left.select("word", "set_id")
 
 
+def _folded(parities: list[bytes]) -> np.ndarray:
+    """Parity sketches as rows of equal length: the longer ones' halves XORed to the shortest."""
+    length = min(map(len, parities))
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint8).reshape(-1, length), axis=0)
+                     for p in parities]).view(np.uint64)
+
+
+def _close_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) of one word's members in different components whose parity sketches are close
+    enough. Members are dealt into tiles, and each pair of tiles is compared within one task, so
+    that only close pairs become rows."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, component, size, side = (table.column(c).to_numpy() for c in
+                                      ("set_id", "component", "n_shingles", "side"))
+        bits = _folded(table.column("parity").to_pylist())
+        same = not side.any()
+        others = np.flatnonzero(side == (0 if same else 1))
+        a, b = [], []
+        for i in np.flatnonzero(side == 0).tolist() if len(others) else []:
+            differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            close = (differing * (100 + threshold) <= (size[others] + size[i]) * (100 - threshold)) \
+                & (component[others] != component[i])
+            b.append(ids[others[close]])
+            a.append(np.full(len(b[-1]), ids[i]))
+        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    one = (sets.filter("set_id is not null").select("set_id", "n_shingles", "parity")
+           .dropDuplicates(["set_id"]))
+    tiles = F.ceil(F.col("members") / TILE_ROWS).cast("int")
+    return (crowds.join(one, "set_id").withColumn("tiles", tiles)
+            .withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .withColumn("first", F.least("tile", "other"))
+            .withColumn("second", F.greatest("tile", "other"))
+            .withColumn("side", (F.col("tile") > F.col("other")).cast("int"))
+            .select("word", "first", "second", "side", "set_id", "component", "n_shingles", "parity")
+            .groupBy("word", "first", "second").applyInArrow(compare, "a long, b long"))
+
+
 def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """(set_id, component) of every set alike with another one, directly or through others."""
     shared = stored(_shared_words(_word_rows(docs, threshold)), "shared-words")
@@ -255,10 +299,15 @@ def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) ->
         .withColumn("first", F.min("set_id").over(of_word))
         .withColumn("low", F.min("component").over(of_word))
         .withColumn("high", F.max("component").over(of_word))
-        .filter("low != high and set_id != first").select("word", "set_id", "component"), "apart")
-    rest = (apart.join(apart.toDF("word", "b", "other"), "word")
-            .filter("set_id < b and component != other")
-            .select(F.col("set_id").alias("a"), "b").distinct())
+        .withColumn("members", F.count("set_id").over(of_word))
+        .filter("low != high and set_id != first")
+        .select("word", "set_id", "component", "members"), "apart")
+    few = apart.filter(F.col("members") <= FEW)
+    rest = (few.join(few.select("word", F.col("set_id").alias("b"), F.col("component").alias("other")),
+                     "word")
+            .filter("set_id < b and component != other").select(F.col("set_id").alias("a"), "b")
+            .union(_close_in_crowds(apart.filter(F.col("members") > FEW), sets, threshold))
+            .distinct())
     links = links.union(_links(docs, sets, rest, threshold))
     return components(links).toDF("set_id", "component")
 
