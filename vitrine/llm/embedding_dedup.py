@@ -77,7 +77,8 @@ def _tile_pair(threshold: float):
             links = tile_links(vectors[a], vectors[b], threshold)
             if same:
                 np.fill_diagonal(links, False)
-            rows, columns = _leaders(links)
+            # Within one tile rows and columns are the same vectors: each is connected with itself.
+            rows, columns = _leaders(links | np.eye(len(a), dtype=bool) if same else links)
             out.append((node[a], links @ copies[b].astype(np.float64), node[a][rows]))
             if not same:
                 columns = np.minimum(columns, len(a) - 1)
