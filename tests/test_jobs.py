@@ -9,6 +9,7 @@ import uuid
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.publish import VersionedTable
@@ -109,6 +110,41 @@ def test_landing_is_idempotent(spark, tables):
     assert landed.count() == first["order_export_lines"]
 
 
+def _stops_at(monkeypatch, nth):
+    """Make the nth Parquet write of a job fail before it writes."""
+    from pyspark.sql import DataFrameWriter
+    real, calls = DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):
+        calls.append(path)
+        if len(calls) == nth:
+            raise InterruptedError(path)
+        return real(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+@pytest.mark.parametrize("nth", [1, 2, 3, 4])
+def test_landing_stopped_before_a_write_and_run_again(spark, tables, monkeypatch, nth):
+    root = _scratch(spark, f"landing-stopped-{nth}")
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        _stops_at(m, nth)
+        X.land_exports_job(tables, root)
+    counts = X.land_exports_job(tables, root)
+    assert X.landed_rows(spark, root, "order_export_lines").count() == counts["order_export_lines"]
+
+
+@pytest.mark.parametrize("nth", [1, 2, 3])
+def test_typing_stopped_before_a_write_and_run_again(spark, tables, monkeypatch, nth):
+    root = _scratch(spark, f"typing-stopped-{nth}")
+    with monkeypatch.context() as m, pytest.raises(InterruptedError):
+        _stops_at(m, nth)
+        X.write_typed_lines_job(tables, root)
+    X.write_typed_lines_job(tables, root)
+    want = X.order_lines_split(tables)[0].select(*X.TYPED_ORDER_COLUMNS)
+    got = X.stored_typed_lines(spark, root).select(*X.TYPED_ORDER_COLUMNS)
+    assert got.count() == want.count() and want.exceptAll(got).count() == 0
+
+
 def test_daily_load_twice_gives_same_table(spark, tables):
     base = _scratch(spark, "fact")
     fact = VersionedTable(spark, f"{base}/fact")

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.dedup import (earliest_ts_nulls_last, latest_per_key, smallest,
@@ -115,6 +116,20 @@ def test_running_sum_splits_a_hot_tied_value(spark):
         acc += v
 
 
+def test_running_sum_over_many_slices_with_another_column(spark):
+    """Sums and totals come from one and the same cut into slices."""
+    n = 400_000
+    df = spark.range(n).select("id", (F.pmod(F.xxhash64("id"), F.lit(1000)) + 1).alias("v"),
+                               F.repeat(F.lit("x"), 20).alias("name"))
+    out = running_sum_before(df, "v", [F.col("id")], rows_per_partition=n // 20)
+    last = out.orderBy("v", F.desc("id")).first()
+    total = df.agg(F.sum("v")).first()[0]
+    assert last.total == total and last.sum_before == total - last.v
+    exact = out.withColumn("next", F.lead("sum_before").over(
+        Window.orderBy(F.desc("v"), "id"))).filter("next != sum_before + v")
+    assert out.count() == n and exact.count() == 0
+
+
 def test_pareto_classes_and_sums(spark):
     rows = [("a", 50), ("b", 30), ("c", 15), ("d", 5), ("e", 0)]
     df = spark.createDataFrame(rows, "p STRING, v INT")

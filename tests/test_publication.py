@@ -7,15 +7,21 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.operators.publish import VersionedTable
 from vitrine.plans import publication as PB
+from vitrine.sources.tables import Tables
 
 D = dt.date
 SCHEMA = "date DATE, marketplace_id INT, loja_id INT, uf STRING, gmv DECIMAL(24,2), orders BIGINT"
 
 
+def _scratch(spark, name):
+    return f"{spark.conf.get('spark.checkpoint.dir')}/tests/{name}-{uuid.uuid4().hex[:8]}"
+
+
 def _table(spark, name):
     return VersionedTable(spark, f"{spark.conf.get('spark.checkpoint.dir')}/tests/{name}-"
                                  f"{uuid.uuid4().hex[:8]}")
@@ -99,3 +105,26 @@ def test_append_only_newer_days(spark):
     out = PB.append_new_days(loaded, _rows(spark, STORED))
     appended = sorted(r.date for r in out.filter("appended").collect())
     assert appended == [D(2026, 3, 2), D(2026, 3, 2), D(2026, 4, 1)]
+
+
+def test_readers_keep_the_old_version_when_verification_fails(spark):
+    table = VersionedTable(spark, _scratch(spark, "unverified"))
+    old = table.publish(_rows(spark, STORED))
+
+    def refuse(written):
+        assert written.count() == len(STORED)
+        raise RuntimeError("refused")
+
+    with pytest.raises(RuntimeError, match="refused"):
+        table.publish(_rows(spark, STORED), verify=refuse)
+    assert table.current_path() == old
+    assert table.publish(_rows(spark, STORED), verify=lambda written: None) == table.current_path()
+
+
+def test_a_file_that_arrives_between_two_reads_is_seen(spark):
+    root = _scratch(spark, "arrivals")
+    row = spark.createDataFrame([("A", 1)], "brand STRING, marketplace_id INT")
+    tables = Tables(spark, root)
+    for n in (1, 2):
+        row.write.mode("append").parquet(f"{root}/goals.parquet")
+        assert tables.snapshot("brands", lambda: tables.goals.select("brand")).count() == n

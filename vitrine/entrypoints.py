@@ -531,3 +531,9 @@ def status_drift(spark: SparkSession, root: str) -> DataFrame:
 def clock_skew_hint(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans import monitoring as M
     return M.clock_skew_hint(_t(spark, root))
+
+
+def goal_attainment(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import executive as EX
+    t = _t(spark, root)
+    return EX.goal_attainment(_f(spark, root), EX.current_goals(t.goals))

@@ -10,28 +10,37 @@ partitioned by slice. The result does not depend on how the input was laid out.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpoint_root
+
 PARETO_BOUNDS = ((50.0, "A"), (80.0, "B"), (95.0, "C"))  # class by share before the row, strict <
 
 
 def running_sum_before(df: DataFrame, value: str, tiebreak: Sequence[Column],
-                       rows_per_partition: int = 500_000, max_partitions: int = 4096) -> DataFrame:
+                       rows_per_partition: int = 500_000) -> DataFrame:
     """Add ``sum_before`` (sum of ``value`` over all rows ordered before this one by ``value``
     desc, then ``tiebreak``) and ``total`` (sum over all rows). ``value`` must not be null and
     ``tiebreak`` must make the order total.
 
     The rows are range-partitioned on the whole ordering key (Spark samples it), so each partition
-    holds one contiguous slice of the order — ties on the value are split too, because the
-    tie-break columns are part of the key. Partition totals (one row per partition) are
-    prefix-summed and joined back; the running sum inside a slice is a window over that slice."""
-    n = df.count()
-    parts = max(1, min(max_partitions, -(-n // rows_per_partition)))
+    holds one contiguous slice of the order; ties on the value are split too, because the tie-break
+    columns are part of the key. Another run of that partitioning may cut elsewhere, so the rows
+    are written with their slice to the shared checkpoint folder, and the slice totals as well as
+    the running sums read that copy."""
+    parts = max(1, -(-df.count() // rows_per_partition))
     order = [F.col(value).desc(), *tiebreak]
-    ranged = df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+    if parts == 1:
+        ranged = df.withColumn("_slice", F.lit(0))
+    else:
+        path = f"{checkpoint_root(df.sparkSession)}/slices-{uuid.uuid4().hex}"
+        (df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+         .write.parquet(path))
+        ranged = df.sparkSession.read.parquet(path)
     totals = ranged.groupBy("_slice").agg(F.sum(value).alias("_stotal"))
     prefix_w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -40,8 +49,7 @@ def running_sum_before(df: DataFrame, value: str, tiebreak: Sequence[Column],
         F.sum("_stotal").over(Window.partitionBy(F.lit(1))).alias("total"))
     inner_w = (Window.partitionBy("_slice").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, -1))
-    # offsets has one row per slice (at most max_partitions rows): a bounded broadcast.
-    return (ranged.join(F.broadcast(offsets), "_slice")
+    return (ranged.join(offsets, "_slice")
             .withColumn("sum_before",
                         F.col("_offset") + F.coalesce(F.sum(value).over(inner_w), F.lit(0)))
             .drop("_slice", "_offset"))

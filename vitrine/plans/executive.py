@@ -122,9 +122,7 @@ def signal_explanations(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
            .when(metric == "shipping_pct", F.col("shipping_pct_p75"))
            .otherwise(F.col("ads_gmv_pct_med")))
     sig_name = F.col("signal")
-    confirmed = (F.when(sig_name == "no_data", F.lit(True))
-                 .when(sig_name == "underused_ads", value.isNull() | (value < ref))
-                 .otherwise(value >= ref))
+    confirmed = F.when(sig_name == "no_data", F.lit(True)).otherwise(value >= ref)
     confirmed = F.coalesce(confirmed & (ref.isNotNull() | (sig_name == "no_data")), F.lit(False))
     text = F.format_string("%s %s: %s %.2f vs reference %.2f", F.col("brand"),
                            F.col("signal"), metric, value, ref)
@@ -163,21 +161,32 @@ def volume_health(t: Tables, p: Period = MARCH_2026) -> DataFrame:
                        reason.alias("reason"))
 
 
+def current_goals(goals: DataFrame, metric: str = "gmv") -> DataFrame:
+    """(brand, ref_month, marketplace_id, goal) of one metric: the newest version of each goal, the
+    higher goal_id where two are equally new. Withdrawn goals (null) are left out."""
+    newest = F.max_by("target_value", F.struct("updated_at", "goal_id")).alias("goal")
+    return (goals.filter(F.col("metric_name") == metric)
+            .groupBy("brand", "ref_month", "marketplace_id").agg(newest).filter("goal is not null"))
+
+
 def goal_attainment(f: DataFrame, goals: DataFrame, month: dt.date = dt.date(2026, 6, 1),
                     as_of: dt.date = dt.date(2026, 6, 30),
                     channels: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """GMV goal attainment per brand and in total for one month over the chosen channels, with a
-    run-rate projection to month end. ``goals``: (brand, ref_month, goal_gmv); brands without a goal
-    drop out, and the total is over brands that have one."""
+    run-rate projection to month end. ``goals`` are as in ``current_goals``; goals and GMV count for
+    the same channels, those of a brand that have a goal. Brands without a goal drop out."""
     import calendar
     days_in = calendar.monthrange(month.year, month.month)[1]
     end = min(as_of, month.replace(day=days_in))
     elapsed = (end - month).days + 1
-    rows = f.filter(F.col("date").between(F.lit(month), F.lit(end))
-                    & F.col("marketplace_id").isin(*channels))
-    g = rows.groupBy("brand").agg(F.sum("gmv").alias("gmv"))
-    goal = goals.filter(F.col("ref_month") == F.lit(month)).select("brand", "goal_gmv")
-    per_brand = g.join(goal, "brand")
+    chosen = F.col("marketplace_id").isin(*channels)
+    key = ["brand", "marketplace_id"]
+    sold = (f.filter(F.col("date").between(F.lit(month), F.lit(end)) & chosen)
+            .groupBy(*key).agg(F.sum("gmv").alias("gmv")))
+    goal = goals.filter((F.col("ref_month") == F.lit(month)) & chosen).select(*key, "goal")
+    per_brand = (goal.join(sold, key, "left").groupBy("brand")
+                 .agg(F.coalesce(F.sum("gmv"), F.lit(0)).alias("gmv"),
+                      F.sum("goal").alias("goal_gmv")))
     total = per_brand.agg(F.sum("gmv").alias("gmv"), F.sum("goal_gmv").alias("goal_gmv")) \
         .withColumn("brand", F.lit(K.TOTAL))
     u = per_brand.unionByName(total)

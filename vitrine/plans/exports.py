@@ -12,8 +12,9 @@ breaks any rule goes to quarantine with the names of the rules it breaks.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import parse as P
@@ -75,8 +76,9 @@ def land_exports_job(t: Tables, landing_root: str) -> dict[str, int]:
     """Land new uploads idempotently into ``landing_root``.
 
     Appends manifest rows and raw rows (with a row hash) of uploads whose (hash, sheet) is not yet in
-    the landed manifest; a re-run after a stop lands nothing twice because the anti join runs against
-    what was committed. Returns the number of manifest and raw rows appended."""
+    the landed manifest. Each run writes its rows to a folder of its own, and the manifest, written
+    last, names the run: rows of a run that stopped half-way belong to no landed file, and
+    ``landed_rows`` leaves them out. Returns the number of manifest and raw rows appended."""
     from vitrine.functions.hashing import row_sha256
     from vitrine.operators.publish import path_exists
 
@@ -89,6 +91,7 @@ def land_exports_job(t: Tables, landing_root: str) -> dict[str, int]:
                 & first.sheet_name.eqNullSafe(landed.sheet_name))
         first = first.join(landed, cond, "left_anti")
     first = first.cache()
+    run = uuid.uuid4().hex
     counts = {"manifest": first.count()}
     for kind, table in ROW_TABLE_OF_TYPE.items():
         rows = t.read(table)
@@ -97,13 +100,26 @@ def land_exports_job(t: Tables, landing_root: str) -> dict[str, int]:
         hashed = new_rows.withColumn(
             "row_sha256", row_sha256(new_rows, exclude=("file_id", "source_row_number")))
         counts[table] = hashed.count()
-        hashed.write.mode("append").parquet(f"{landing_root}/{table}")
+        hashed.write.parquet(f"{landing_root}/{table}/run={run}")
     # The manifest goes last: a file counts as landed only once its rows are in.
-    first.write.mode("append").parquet(manifest_path)
+    first.withColumn("run", F.lit(run)).write.mode("append").parquet(manifest_path)
     first.unpersist()
     return counts
 
 
+def landed_rows(spark: SparkSession, landing_root: str, table: str) -> DataFrame:
+    """The landed rows of one raw table: those of the runs that the manifest names."""
+    runs = spark.read.parquet(f"{landing_root}/manifest").select("run").distinct()
+    return _with_run(spark, f"{landing_root}/{table}").join(runs, "run", "left_semi").drop("run")
+
+
+def _with_run(spark: SparkSession, path: str) -> DataFrame:
+    """A table of run folders, with the run as text (an all-digit name would read as a number)."""
+    rows = spark.read.parquet(path)
+    run = F.regexp_extract(F.col("_metadata.file_path"), "/run=([0-9a-f]+)/", 1)
+    return rows.select(*[c for c in rows.columns if c != "run"], run.alias("run"))
+
+
 # ----------------------------------------------------------------------------- typing: orders
 
 
@@ -183,13 +199,13 @@ def order_lines_split(t: Tables, keep_personal: bool = False) -> tuple[DataFrame
 
 
 def typed_order_lines(t: Tables, keep_personal: bool = False) -> DataFrame:
-    """Accepted typed order lines (a session snapshot: many jobs start from them). Personal
-    columns are only kept for jobs that need them (distinct buyers of the product fact)."""
-    def build() -> DataFrame:
-        accepted, _ = order_lines_split(t, keep_personal=True)
-        return accepted.select(*TYPED_ORDER_COLUMNS, "buyer_username")
-    lines = t.snapshot("typed_order_lines", build)
-    return lines if keep_personal else lines.drop("buyer_username")
+    """Accepted typed order lines (a session snapshot: many jobs start from them). With
+    ``keep_personal`` they carry the buyer, for counting distinct ones, and are never stored."""
+    if keep_personal:
+        return order_lines_split(t, keep_personal=True)[0].select(*TYPED_ORDER_COLUMNS,
+                                                                  "buyer_username")
+    return t.snapshot("typed_order_lines",
+                      lambda: order_lines_split(t)[0].select(*TYPED_ORDER_COLUMNS))
 
 
 def raw_rule_counts(t: Tables) -> DataFrame:
@@ -279,7 +295,7 @@ def ads_report_period(t: Tables) -> DataFrame:
     f = t.export_files.filter(F.col("source_type") == "ads")
     line = F.try_element_at(F.filter("meta_lines",
                                  lambda x: F.trim(F.substring_index(x, ",", 1)) == "Período"), F.lit(1))
-    value = F.trim(F.substring(line, F.instr(line, ",") + 1, 1_000_000))
+    value = F.trim(F.substr(line, F.instr(line, ",") + 1))
     pat = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) *- *([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
     def g(i: int) -> Column:
@@ -497,33 +513,48 @@ class PostLoadCheckFailed(RuntimeError):
 
 
 def write_typed_lines_job(t: Tables, target_root: str) -> dict[str, int]:
-    """Append the typed order lines and quarantine of files not typed yet (incremental on new files),
-    then check that every accepted line of those files has exactly one typed row, equal to it.
+    """Append the typed order lines and quarantine of files not typed yet (incremental on new files).
 
-    Personal columns (buyer username, city) never reach the typed table."""
+    Each run writes to folders of its own. Before it is entered in ``typed_runs`` with its files,
+    every accepted line of all files must have exactly one typed row, equal to it. A run that stops
+    earlier leaves no file marked as done, and the next one types the files again. Personal columns
+    (buyer username, city) never reach the typed table."""
     from vitrine.operators.publish import path_exists
     spark = t.spark
     typed_path, quarantine_path = f"{target_root}/typed_order_lines", f"{target_root}/quarantine"
+    done_path, run = f"{target_root}/typed_runs", uuid.uuid4().hex
     accepted, quarantine = order_lines_split(t)
-    if path_exists(spark, typed_path):
-        done = spark.read.parquet(typed_path).select("file_id").distinct()
-        if path_exists(spark, quarantine_path):
-            done = done.unionByName(spark.read.parquet(quarantine_path).select("file_id")).distinct()
-        accepted = accepted.join(done, "file_id", "left_anti")
-        quarantine = quarantine.join(done, "file_id", "left_anti")
-    new_rows = accepted.select(*TYPED_ORDER_COLUMNS).cache()
-    new_files = new_rows.select("file_id").distinct()
-    n_new = new_rows.count()
-    quarantine.write.mode("append").parquet(quarantine_path)
-    new_rows.write.mode("append").parquet(typed_path)
-    stored = spark.read.parquet(typed_path).join(new_files, "file_id", "left_semi")
-    keyed = stored.groupBy("file_id", "source_row_number").agg(F.count(F.lit(1)).alias("n"))
-    repeated = keyed.filter(F.col("n") != 1).count()
-    missing = new_rows.subtract(stored.select(*TYPED_ORDER_COLUMNS)).count()
-    new_rows.unpersist()
+    accepted = accepted.select(*TYPED_ORDER_COLUMNS)
+    new, refused, runs = accepted, quarantine, [run]
+    if path_exists(spark, done_path):
+        done = spark.read.parquet(done_path)
+        new = accepted.join(done, "file_id", "left_anti")
+        refused = quarantine.join(done, "file_id", "left_anti")
+        runs += [r.run for r in done.select("run").distinct().collect()]  # one for each run
+    new.write.parquet(f"{typed_path}/run={run}")
+    refused.write.parquet(f"{quarantine_path}/run={run}")
+
+    stored = _with_run(spark, typed_path).filter(F.col("run").isin(*runs)).drop("run")
+    key = ["file_id", "source_row_number"]
+    repeated = (stored.groupBy(*key).count().withColumnRenamed("count", "n")
+                .join(accepted.groupBy(*key).count(), key, "full")
+                .filter(~F.col("n").eqNullSafe(F.col("count"))).count())
+    missing = accepted.subtract(stored.select(*TYPED_ORDER_COLUMNS)).count()
     if repeated or missing:
-        raise PostLoadCheckFailed(f"{repeated} keys typed more than once, {missing} lines missing")
-    return {"typed": n_new}
+        raise PostLoadCheckFailed(f"{repeated} keys not typed as often as accepted, "
+                                  f"{missing} lines missing")
+    written = spark.read.parquet(f"{typed_path}/run={run}")
+    files = written.select("file_id").union(
+        spark.read.parquet(f"{quarantine_path}/run={run}").select("file_id")).distinct()
+    files.withColumn("run", F.lit(run)).write.mode("append").parquet(done_path)
+    return {"typed": written.count()}
+
+
+def stored_typed_lines(spark: SparkSession, target_root: str) -> DataFrame:
+    """The typed order lines of all completed runs."""
+    runs = spark.read.parquet(f"{target_root}/typed_runs").select("run").distinct()
+    return (_with_run(spark, f"{target_root}/typed_order_lines").join(runs, "run", "left_semi")
+            .drop("run"))
 
 
 def ads_quarantine(t: Tables) -> DataFrame:

@@ -18,6 +18,7 @@ from vitrine.functions.exprs import count_if
 from vitrine.functions.hashing import table_fingerprint
 from vitrine.operators.diff import key_diff, parity
 from vitrine.operators.publish import VersionedTable, append_rows, replace_window
+from vitrine.plans.monitoring import BLOCKING_SOURCE_CHECKS
 
 
 # ----------------------------------------------------------------------------- incremental append
@@ -86,12 +87,14 @@ def refresh_window_job(table: VersionedTable, recomputed: DataFrame, keys: Seque
               f"-{uuid.uuid4().hex[:8]}")
     stored.filter(target).write.mode("errorifexists").parquet(backup)
     before = tuple(table_fingerprint(untouched, cols, measures).first())
-    path = table.publish(untouched.unionByName(recomputed.filter(target).select(*cols)))
-    written = table.spark.read.parquet(path).select(*cols)
-    after = tuple(table_fingerprint(written.filter(~F.coalesce(target, F.lit(False))), cols,
-                                    measures).first())
-    if before != after:
-        raise RefreshVerificationError("rows outside the refreshed window changed")
+
+    def verify(written: DataFrame) -> None:
+        rest = written.select(*cols).filter(~F.coalesce(target, F.lit(False)))
+        if before != tuple(table_fingerprint(rest, cols, measures).first()):
+            raise RefreshVerificationError("rows outside the refreshed window changed")
+
+    path = table.publish(untouched.unionByName(recomputed.filter(target).select(*cols)),
+                         verify=verify)
     return {"changed": changed, "written": path, "backup": backup}
 
 
@@ -179,11 +182,12 @@ def sync_if_changed_job(source: DataFrame, target: VersionedTable) -> dict:
         unequal = sync_parity(source, current).filter(~F.col("equal")).count()
         if unequal == 0:
             return {"synced": False, "path": None}
-    path = target.publish(source)
-    recheck = sync_parity(source, target.spark.read.parquet(path)).filter(~F.col("equal")).count()
-    if recheck:
-        raise RuntimeError("parity does not hold after sync")
-    return {"synced": True, "path": path}
+
+    def verify(written: DataFrame) -> None:
+        if sync_parity(source, written).filter(~F.col("equal")).count():
+            raise RuntimeError("parity does not hold after sync")
+
+    return {"synced": True, "path": target.publish(source, verify=verify)}
 
 
 # ----------------------------------------------------------------------------- copy drift
@@ -202,16 +206,28 @@ def copy_drift(now: DataFrame, saved: DataFrame, keys: Sequence[str], group: Seq
         F.coalesce(F.sum(f"{money}_saved"), F.lit(0)).cast("decimal(24,2)").alias(f"{money}_saved"))
 
 
+class SourceCheckFailure(RuntimeError):
+    pass
+
+
 def window_replace_job(table: VersionedTable, recomputed: DataFrame, d0: dt.date, d1: dt.date,
-                       money: Sequence[str], date_col: str = "date") -> str:
-    """Replace [d0, d1] of a served table and verify the inserted rows' count and sums."""
-    current = table.read()
-    merged = replace_window(current, recomputed, date_col, d0, d1, origin_col=None)
-    path = table.publish(merged)
+                       money: Sequence[str], date_col: str = "date",
+                       checks: DataFrame | None = None) -> str:
+    """Replace [d0, d1] of a served table. ``checks`` are the window's source checks: nothing is
+    written while a blocking one counts rows. Readers see the new version only after the count and
+    sums of its window equal the recomputed ones."""
+    if checks is not None:
+        blocking = checks.filter(F.col("check").isin(*BLOCKING_SOURCE_CHECKS) & (F.col("count") > 0))
+        if found := [f"{r['check']}: {r['count']}" for r in blocking.collect()]:
+            raise SourceCheckFailure("; ".join(found))
     inside = F.col(date_col).between(F.lit(d0), F.lit(d1))
-    want = recomputed.filter(inside).agg(F.count(F.lit(1)), *[F.sum(m) for m in money]).first()
-    got = table.spark.read.parquet(path).filter(inside).agg(
-        F.count(F.lit(1)), *[F.sum(m) for m in money]).first()
-    if tuple(want) != tuple(got):
-        raise RuntimeError(f"window verification failed: {tuple(got)} != {tuple(want)}")
-    return path
+
+    def measured(rows: DataFrame) -> tuple:
+        return tuple(rows.filter(inside).agg(F.count(F.lit(1)), *[F.sum(m) for m in money]).first())
+
+    def verify(written: DataFrame) -> None:
+        if measured(written) != measured(recomputed):
+            raise RuntimeError("the written window differs from the recomputed one")
+
+    return table.publish(replace_window(table.read(), recomputed, date_col, d0, d1, origin_col=None),
+                         verify=verify)

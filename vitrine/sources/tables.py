@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Derived tables materialised in this process: (application id, root, name) → checkpointed frame.
-_SNAPSHOTS: dict[tuple[str, str, str], DataFrame] = {}
+# Derived tables materialised in this process, by application, root, version of the source files and
+# name: files that arrive later make new ones.
+_SNAPSHOTS: dict[tuple[str, str, str, str], DataFrame] = {}
 
 
 def clear_snapshots() -> None:
@@ -103,6 +103,10 @@ SCHEMAS: dict[str, str] = {
         "ad_revenue DECIMAL(14,2), ad_roas DOUBLE, product_status STRING, curve_class STRING, "
         "snapshot_at TIMESTAMP"
     ),
+    "goals": (
+        "goal_id BIGINT, ref_month DATE, brand STRING, marketplace_id INT, metric_name STRING, "
+        "target_value DECIMAL(18,2), source STRING, updated_at TIMESTAMP"
+    ),
 }
 
 # Raw row table that holds the rows of each export file type.
@@ -122,26 +126,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def spread_if_unsplit(spark: SparkSession, df: DataFrame, path: str,
-                      min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a sizeable table that scans into fewer splits than the cluster has cores.
-
-    A big table stored as a few unsplittable files (one row group each) is read by a few tasks, and
-    the per-row typing after the scan would run on those tasks alone. Such a scan is spread with a
-    round-robin repartition to the default parallelism. Tables made of many files (the normal case
-    at scale) already scan into enough splits and are left as they are, as are small tables."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or fs.getContentSummary(hpath).getLength() < min_bytes:
-        return df
-    parallelism = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+def source_version(spark: SparkSession, root: str) -> str:
+    """What a root folder's files look like now: number, size and newest change. It differs after
+    files arrive or are replaced."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return "absent"
+    size = fs.getContentSummary(path)
+    newest = max((s.getModificationTime() for s in fs.listStatus(path)), default=0)
+    return f"{size.getFileCount()}-{size.getLength()}-{newest}"
 
 
 class Tables:
@@ -150,22 +144,22 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[str, DataFrame] = {}
-        self._derived = False
+        self._cache: dict[tuple[str, str], DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = spread_if_unsplit(
-                self.spark, read_table(self.spark, self.root, name), table_path(self.root, name))
-        return self._cache[name]
+        if name in self._given:
+            return self._given[name]
+        key = (name, source_version(self.spark, self.root))
+        if key not in self._cache:  # a frame keeps the file list it was made with
+            self._cache[key] = read_table(self.spark, self.root, name)
+        return self._cache[key]
 
     def derive(self, **tables: DataFrame) -> Tables:
         """A view of the same root where some tables are replaced by given DataFrames (for example
         the manifest as it stood before a date)."""
         other = Tables(self.spark, self.root)
-        other._cache.update(self._cache)
-        other._cache.update(tables)
-        other._derived = True
+        other._given = {**self._given, **tables}
         return other
 
     def snapshot(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -174,10 +168,11 @@ class Tables:
         recomputing and re-planning its whole lineage, and a lost executor recomputes nothing
         upstream of it. Views made by ``derive`` never share snapshots with the plain tables."""
         folder = snapshot_folder(self.spark)
-        if self._derived or folder is None:
+        if self._given or folder is None:
             # Without a shared folder nothing is materialised: the plan simply runs in full.
             return build()
-        key = (self.spark.sparkContext.applicationId, self.root, name)
+        key = (self.spark.sparkContext.applicationId, self.root,
+               source_version(self.spark, self.root), name)
         if key not in _SNAPSHOTS:
             path = f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
             df = build()
@@ -190,7 +185,7 @@ class Tables:
             raise AttributeError(name)
         return self.read(name)
 
-    @cached_property
+    @property
     def active_shops(self) -> DataFrame:
         """Active shops: the in-scope brands and their shop ids (a small, fixed dimension)."""
         return (self.read("shops").filter(F.col("active"))
