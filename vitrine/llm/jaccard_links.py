@@ -20,7 +20,7 @@ words finds them.
 Candidates are first compared on one-bit-per-shingle parity sketches, whose Hamming distance is a
 lower bound of the symmetric difference too, and the rest on their whole sets. Documents with equal
 sets are one node throughout. Within a group that agrees on a word, all are first compared with one
-member; later comparisons are made only between different components.
+member, then each with its closest ones, and last all that are still in different components.
 """
 
 from __future__ import annotations
@@ -247,26 +247,39 @@ def _folded(parities: list[bytes]) -> np.ndarray:
                      for p in parities]).view(np.uint64)
 
 
-def _close_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+def _close_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: int,
+                     nearest: bool) -> DataFrame:
     """Pairs (a, b) of one word's members in different components whose parity sketches are close
-    enough. Members are dealt into tiles, and each pair of tiles is compared within one task, so
-    that only close pairs become rows."""
+    enough; with ``nearest`` only each member's closest one of every tile. Members are dealt into
+    tiles, and each pair of tiles is compared within one task, so that only close pairs become rows."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, component, size, side = (table.column(c).to_numpy() for c in
                                       ("set_id", "component", "n_shingles", "side"))
         bits = _folded(table.column("parity").to_pylist())
-        same = not side.any()
-        others = np.flatnonzero(side == (0 if same else 1))
+        others = np.flatnonzero(side == (1 if side.any() else 0))
+        least = np.full(len(others), np.inf)  # share of differing bits with the closest so far
+        closest = np.zeros(len(others), np.int64)
         a, b = [], []
-        for i in np.flatnonzero(side == 0).tolist() if len(others) else []:
+        for i in np.flatnonzero(side == 0).tolist():
             differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            close = (differing * (100 + threshold) <= (size[others] + size[i]) * (100 - threshold)) \
-                & (component[others] != component[i])
+            both = size[others] + size[i]
+            close = np.flatnonzero((differing * (100 + threshold) <= both * (100 - threshold))
+                                   & (component[others] != component[i]))
+            if nearest and len(close):
+                share = differing[close] / both[close]
+                better = close[share < least[close]]
+                least[better], closest[better] = differing[better] / both[better], ids[i]
+                close = close[[share.argmin()]]
             b.append(ids[others[close]])
-            a.append(np.full(len(b[-1]), ids[i]))
+            a.append(np.full(len(close), ids[i]))
+        if nearest:
+            found = np.isfinite(least)
+            a.append(closest[found])
+            b.append(ids[others[found]])
         a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     one = (sets.filter("set_id is not null").select("set_id", "n_shingles", "parity")
            .dropDuplicates(["set_id"]))
@@ -281,19 +294,12 @@ def _close_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: int) -> Data
             .groupBy("word", "first", "second").applyInArrow(compare, "a long, b long"))
 
 
-def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """(set_id, component) of every set alike with another one, directly or through others."""
-    shared = stored(_shared_words(_word_rows(docs, threshold)), "shared-words")
-    shared = stored(_leaving_common(shared, sets), "shared-words")
-    first = shared.groupBy("word").agg(F.min("set_id").alias("a"))
-    stars = (shared.join(first, "word").filter("set_id != a")
-             .select("a", F.col("set_id").alias("b")).distinct())
-    links = _links(docs, sets, stars, threshold)
-    groups = stored(components(links).toDF("set_id", "component"), "groups")
-
-    # Members of one word that are in different components and that no star has compared.
+def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """(word, set_id, component, members) of words whose members are not all in one component yet,
+    without the member that the others have been compared with."""
     of_word = Window.partitionBy("word")
-    apart = stored(
+    groups = stored(components(links).toDF("set_id", "component"), "groups")
+    return stored(
         shared.join(groups, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
         .withColumn("first", F.min("set_id").over(of_word))
@@ -302,13 +308,31 @@ def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) ->
         .withColumn("members", F.count("set_id").over(of_word))
         .filter("low != high and set_id != first")
         .select("word", "set_id", "component", "members"), "apart")
+
+
+def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
+    """(set_id, component) of every set alike with another one, directly or through others."""
+    shared = stored(_shared_words(_word_rows(docs, threshold)), "shared-words")
+    shared = stored(_leaving_common(shared, sets), "shared-words")
+    first = shared.groupBy("word").agg(F.min("set_id").alias("a"))
+    stars = (shared.join(first, "word").filter("set_id != a")
+             .select("a", F.col("set_id").alias("b")).distinct())
+    links = _links(docs, sets, stars, threshold)
+
+    # The closest ones first: they join most of a crowd with as many pairs as it has members.
+    apart = _apart(shared, links)
     few = apart.filter(F.col("members") <= FEW)
-    rest = (few.join(few.select("word", F.col("set_id").alias("b"), F.col("component").alias("other")),
-                     "word")
-            .filter("set_id < b and component != other").select(F.col("set_id").alias("a"), "b")
-            .union(_close_in_crowds(apart.filter(F.col("members") > FEW), sets, threshold))
-            .distinct())
-    links = links.union(_links(docs, sets, rest, threshold))
+    pairs = (few.join(few.select("word", F.col("set_id").alias("b"), F.col("component").alias("other")),
+                      "word")
+             .filter("set_id < b and component != other").select(F.col("set_id").alias("a"), "b"))
+    crowds = apart.filter(F.col("members") > FEW)
+    pairs = pairs.union(_close_in_crowds(crowds, sets, threshold, nearest=True)).distinct()
+    links = links.union(_links(docs, sets, pairs, threshold))
+
+    # Then every pair that is still in different components.
+    crowds = _apart(shared, links).filter(F.col("members") > FEW)
+    pairs = _close_in_crowds(crowds, sets, threshold, nearest=False).distinct()
+    links = links.union(_links(docs, sets, pairs, threshold))
     return components(links).toDF("set_id", "component")
 
 
