@@ -256,3 +256,23 @@ def test_regional_load_writes_all_or_nothing(spark, tables):
     assert written.count() == R.regional_daily_rows(tables).count()
     assert R.regional_source_reconciliation(tables, written).filter(~F.col("ok")).count() == 0
     assert spark.read.parquet(f"{base}/audit/runs").count() == 1
+
+
+def test_load_stops_at_orders_without_sub_total(spark):
+    schema = "eligible_null_subtotal long, unexpected long"
+    with pytest.raises(DF.CriticalCheckFailure, match="2 order"):
+        DF.require_video_subtotals(spark.createDataFrame([(0, 1), (2, 0), (None, None)], schema))
+    with pytest.warns(UserWarning, match="3 order"):
+        assert DF.require_video_subtotals(spark.createDataFrame([(0, 1), (0, 2)], schema)) == 3
+    assert DF.require_video_subtotals(spark.createDataFrame([], schema)) == 0
+
+
+def test_growth_changes_follow_the_period(spark):
+    day = dt.date
+    f = spark.createDataFrame(
+        [("a", 1, day(2026, 3, 5), 20_000), ("a", 1, day(2026, 4, 5), 30_000),
+         ("a", 1, day(2026, 5, 5), 15_000)], "brand string, marketplace_id int, date date, gmv int") \
+        .withColumns({c: F.lit(0) for c in ("total_fees", "ad_revenue", "ad_spend")})
+    found = {month: [(r.direction, r.change_pct) for r in
+                     K.growth_changes(f, p=Period.month(2026, month)).collect()] for month in (4, 5)}
+    assert found == {4: [("growth", pytest.approx(50))], 5: [("fall", pytest.approx(-50))]}

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -182,6 +183,19 @@ class CriticalCheckFailure(RuntimeError):
     pass
 
 
+def require_video_subtotals(video: DataFrame) -> int:
+    """Stop a load when an order that counts towards channel-1 GMV has no sub_total; otherwise the
+    number of orders with an unexpected status, with a warning if there are any. ``video`` is as
+    from ``feeds.video_daily_gmv``."""
+    found = video.agg(F.sum("eligible_null_subtotal").alias("missing"),
+                      F.sum("unexpected").alias("unexpected")).first()
+    if found["missing"]:
+        raise CriticalCheckFailure(f"{found['missing']} order(s) without sub_total; nothing written")
+    if found["unexpected"]:
+        warnings.warn(f"{found['unexpected']} order(s) with an unexpected status", stacklevel=2)
+    return found["unexpected"] or 0
+
+
 def load_daily_fact(t: Tables, fact: VersionedTable, audit_root: str, d0: dt.date, d1: dt.date,
                     run_date: dt.date) -> dict:
     """Validate → check → upsert as a new version → audit. Returns the audit record."""
@@ -199,6 +213,7 @@ def load_daily_fact(t: Tables, fact: VersionedTable, audit_root: str, d0: dt.dat
         failed = checks.filter((F.col("severity") == "critical") & ~F.col("passed")).count()
         if failed:
             raise CriticalCheckFailure(f"{failed} critical check(s) failed; nothing written")
+        require_video_subtotals(FD.video_daily_gmv(t, d0, d1))
         new = daily_fact_rows(t).filter(in_window)
         stored = fact.read()
         merged = new if stored is None else upsert(stored, new, FACT_KEY, origin_col=None)

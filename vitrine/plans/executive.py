@@ -35,7 +35,7 @@ def insights(t: Tables, f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
         return df.select(rule.alias("rule"), subject.alias("subject"), severity.alias("severity"),
                          magnitude.cast("double").alias("magnitude"), F.lit(queue).alias("queue"))
 
-    growth = K.growth_changes(f)
+    growth = K.growth_changes(f, p=p)
     parts = [
         shape(growth, F.concat(F.lit("brand_"), F.col("direction")), F.col("brand"),
               F.when(F.col("severity") == "high", "high").otherwise(

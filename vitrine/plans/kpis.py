@@ -294,8 +294,9 @@ def brand_concentration(f: DataFrame) -> DataFrame:
 
 
 def growth_changes(f: DataFrame, min_prev: float = 10_000.0, k: int = 3,
-                   high_drop: float = -30.0) -> DataFrame:
-    b = brand_table(f).filter((F.col("gmv_prev") >= min_prev) & F.col("change_pct").isNotNull())
+                   high_drop: float = -30.0, p: Period = MARCH_2026) -> DataFrame:
+    """The brands that grew and fell most in ``p`` against the period before."""
+    b = brand_table(f, p).filter((F.col("gmv_prev") >= min_prev) & F.col("change_pct").isNotNull())
     growth = top_k(b.filter(F.col("change_pct") > 0).withColumn("direction", F.lit("growth")),
                    ["direction"], [F.col("change_pct").desc(), F.col("brand")], k)
     fall = top_k(b.filter(F.col("change_pct") < 0).withColumn("direction", F.lit("fall")),
