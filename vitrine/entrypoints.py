@@ -537,3 +537,49 @@ def goal_attainment(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans import executive as EX
     t = _t(spark, root)
     return EX.goal_attainment(_f(spark, root), EX.current_goals(t.goals))
+
+
+# ----------------------------------------------------------------------------- brand scopes and loads
+
+def brand_product_lists(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import products as M
+    return M.brand_product_lists(_t(spark, root))
+
+
+def product_class_cards(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import products as M
+    return M.product_class_cards(_t(spark, root))
+
+
+def top_products_month(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import products as M
+    return M.top_products_month(_t(spark, root))
+
+
+def creator_day_fact(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import content as M
+    return M.creator_days(_t(spark, root))
+
+
+def restatement_lag(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import monitoring as M
+    return M.restatement_lag(_t(spark, root))
+
+
+def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import monitoring as M
+    return M.calendar_coverage(_t(spark, root))
+
+
+def product_day_fact(spark: SparkSession, root: str) -> DataFrame:
+    from vitrine.plans import products as M
+    t = _t(spark, root)
+    return M.product_days(t.product_daily, t)
+
+
+def channel_trend(spark: SparkSession, root: str) -> DataFrame:
+    return K.channel_trend(_f(spark, root))
+
+
+def brand_window_summary(spark: SparkSession, root: str) -> DataFrame:
+    return K.brand_window_summary(_f(spark, root))

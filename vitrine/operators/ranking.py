@@ -1,7 +1,7 @@
 """Ranking operators: running share (Pareto classes), nearest-rank percentiles, top-k.
 
 Running share over a whole table is the one place where a plain window would run on a single
-partition (a window with no partition key). ``running_sum_before`` range-partitions the rows on the
+partition (a window with no partition key). ``running_sums`` range-partitions the rows on the
 full ordering key instead (value, then the tie-break columns), so every slice is a contiguous piece
 of the order and even a value shared by a third of the rows is split across slices. Slice totals
 are prefix-summed on a table with one row per slice; the running sum inside a slice is a window
@@ -21,38 +21,49 @@ from vitrine.session import checkpoint_root
 PARETO_BOUNDS = ((50.0, "A"), (80.0, "B"), (95.0, "C"))  # class by share before the row, strict <
 
 
-def running_sum_before(df: DataFrame, value: str, tiebreak: Sequence[Column],
-                       rows_per_partition: int = 500_000) -> DataFrame:
-    """Add ``sum_before`` (sum of ``value`` over all rows ordered before this one by ``value``
-    desc, then ``tiebreak``) and ``total`` (sum over all rows). ``value`` must not be null and
-    ``tiebreak`` must make the order total.
+def running_sums(df: DataFrame, value: str, order: Sequence[Column], by: Sequence[str] = (),
+                 rows_per_partition: int = 500_000) -> DataFrame:
+    """Add, within each group of ``by`` (the whole table without it): ``position`` (from 1),
+    ``sum_before`` (sum of ``value`` over the rows before this one) and ``total``. ``value`` must not
+    be null and ``order`` must be total within a group.
 
     The rows are range-partitioned on the whole ordering key (Spark samples it), so each partition
-    holds one contiguous slice of the order; ties on the value are split too, because the tie-break
-    columns are part of the key. Another run of that partitioning may cut elsewhere, so the rows
-    are written with their slice to the shared checkpoint folder, and the slice totals as well as
-    the running sums read that copy."""
+    holds one contiguous slice of the order; a group that holds most rows, or a value that many rows
+    share, is split too. Another run of that partitioning may cut elsewhere, so the rows are written
+    with their slice to the shared checkpoint folder, and the slice totals as well as the running
+    sums read that copy."""
     parts = max(1, -(-df.count() // rows_per_partition))
-    order = [F.col(value).desc(), *tiebreak]
     if parts == 1:
         ranged = df.withColumn("_slice", F.lit(0))
     else:
         path = f"{checkpoint_root(df.sparkSession)}/slices-{uuid.uuid4().hex}"
-        (df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+        (df.repartitionByRange(parts, *by, *order).withColumn("_slice", F.spark_partition_id())
          .write.parquet(path))
         ranged = df.sparkSession.read.parquet(path)
-    totals = ranged.groupBy("_slice").agg(F.sum(value).alias("_stotal"))
-    prefix_w = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_slice",
-        F.coalesce(F.sum("_stotal").over(prefix_w), F.lit(0)).alias("_offset"),
-        F.sum("_stotal").over(Window.partitionBy(F.lit(1))).alias("total"))
-    inner_w = (Window.partitionBy("_slice").orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    return (ranged.join(offsets, "_slice")
-            .withColumn("sum_before",
-                        F.col("_offset") + F.coalesce(F.sum(value).over(inner_w), F.lit(0)))
-            .drop("_slice", "_offset"))
+    group = Window.partitionBy(*(by or [F.lit(1)]))
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_slice", *by)
+               .agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+               .select(F.col("_slice").alias("_in"), *[F.col(c).alias(f"_of_{c}") for c in by],
+                       F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_sum_offset"),
+                       F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_row_offset"),
+                       F.sum("_sum").over(group).alias("total")))
+    same = F.col("_slice") == F.col("_in")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    inside = Window.partitionBy("_slice", *by).orderBy(*order)
+    before = F.sum(value).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged.join(offsets, same)
+            .withColumn("position", F.col("_row_offset") + F.row_number().over(inside))
+            .withColumn("sum_before", F.col("_sum_offset") + F.coalesce(before, F.lit(0)))
+            .drop("_slice", "_in", "_sum_offset", "_row_offset", *[f"_of_{c}" for c in by]))
+
+
+def running_sum_before(df: DataFrame, value: str, tiebreak: Sequence[Column],
+                       rows_per_partition: int = 500_000) -> DataFrame:
+    """Add ``sum_before`` and ``total`` of ``value`` over the whole table, largest value first."""
+    return running_sums(df, value, [F.col(value).desc(), *tiebreak],
+                        rows_per_partition=rows_per_partition).drop("position")
 
 
 def kth_smallest(df: DataFrame, value: str, k: int, buckets: int = 256):
@@ -93,11 +104,15 @@ def pareto_class(prev_share: str | Column) -> Column:
     return expr.otherwise(F.lit("D"))
 
 
+def share_before() -> Column:
+    """Percentage of the total that lies before a row of ``running_sums``."""
+    return F.col("sum_before").cast("double") * 100.0 / F.col("total").cast("double")
+
+
 def pareto(df: DataFrame, value: str, tiebreak: Sequence[Column], **kw) -> DataFrame:
     """Pareto class of each row (value > 0 rows only): share of the total before the row."""
     r = running_sum_before(df.filter(F.col(value) > 0), value, tiebreak, **kw)
-    prev_share = (F.col("sum_before").cast("double") * 100.0 / F.col("total").cast("double"))
-    return (r.withColumn("prev_share", prev_share)
+    return (r.withColumn("prev_share", share_before())
             .withColumn("class", pareto_class("prev_share")).drop("sum_before", "total"))
 
 

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.exprs import pct, ratio
+from vitrine.functions.exprs import pct, ratio, sum0
 from vitrine.operators.ranking import top_k
 from vitrine.plans import feeds as FD
 from vitrine.plans.period import MARCH_2026, Period
@@ -193,3 +193,33 @@ select gmv, orders, case when vv <> 0 then 100.0 * vo / vv end as conversion_pct
     as live_gmv_share
 from d, c
 """
+
+
+def creator_days(t: Tables, run_date: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """Channel-1 creator fact: sales, views and lives per closed day, active brand and creator
+    (handles exactly as written). All rows of a key add up; a missing measure counts as 0."""
+    rows = (t.creator_daily.filter(F.col("ref_date") < F.lit(run_date))
+            .join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi"))
+
+    def of(kind: str, measure: str) -> Column:
+        return sum0(F.when(F.col("content_type") == kind, F.col(measure)))
+
+    return rows.groupBy(F.col("ref_date").alias("date"), "brand",
+                        F.col("creator_handle").alias("creator")).agg(
+        sum0("gmv").cast("decimal(28,2)").alias("gmv_total"),
+        of("video", "gmv").cast("decimal(28,2)").alias("gmv_video"),
+        of("live", "gmv").cast("decimal(28,2)").alias("gmv_live"),
+        of("video", "views").alias("views_video"), sum0("orders").alias("orders"),
+        sum0("live_sessions").alias("live_sessions"))
+
+
+CREATOR_DAY_FACT_SQL = """
+select ref_date as date, brand, creator_handle as creator, coalesce(sum(gmv), 0),
+  coalesce(sum(gmv) filter (where content_type = 'video'), 0),
+  coalesce(sum(gmv) filter (where content_type = 'live'), 0),
+  coalesce(sum(views) filter (where content_type = 'video'), 0), coalesce(sum(orders), 0),
+  coalesce(sum(live_sessions), 0)
+from creator_daily
+where brand in (select brand_key from shops where active) and ref_date < date '2026-07-01'
+group by all
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.exprs import pct, ratio
+from vitrine.functions.exprs import change_pct, pct, ratio
 from vitrine.plans import feeds as FD
 from vitrine.plans import kpis as K
 from vitrine.plans.period import MARCH_2026, Period
@@ -44,15 +44,16 @@ def insights(t: Tables, f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
         shape(K.cancel_risks(f, p), F.lit("cancel_risk"), _subject("brand", "marketplace_id"),
               F.when(F.col("ratio") >= 2, "high").otherwise("medium"), F.col("ratio"),
               "commercial"),
-        shape(K.channel_signals(f, p).filter(F.col("signal") != "no_data"), F.col("signal"),
+        shape(signal_explanations(f, p).filter(F.col("signal") != "no_data"), F.col("signal"),
               _subject("brand", "marketplace_id"),
               F.when(F.col("signal").isin("high_cost", "high_shipping"), "medium")
-              .otherwise("low"), F.lit(1.0), "commercial"),
+              .otherwise("low"),
+              F.coalesce(F.abs(change_pct("value", "reference")), F.lit(0.0)), "commercial"),
         shape(K.ads_alerts(t, p.end), F.col("alert"), _subject("brand", "marketplace_id"),
               F.when(F.col("alert") == "spend_no_sales", "high").otherwise("medium"),
               F.col("spend"), "commercial"),
-        shape(M.data_risks(t), F.col("risk"), F.col("subject"),
-              F.when(F.col("risk") == "stale", "high").otherwise("medium"), F.lit(1.0),
+        shape(M.measured_data_risks(t, p=p), F.col("risk"), F.col("subject"),
+              F.when(F.col("risk") == "stale", "high").otherwise("medium"), F.col("magnitude"),
               "data_confidence"),
     ]
     out = parts[0]

@@ -128,6 +128,53 @@ def gmv_trend(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"),
             .select("series", "bucket", F.lit(gran).alias("granularity"), "gmv", "orders"))
 
 
+def channel_trend(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"),
+                  granularity: str = "auto", channels: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+    """GMV trend with one series per channel. The buckets of the comparison period stand beside
+    those of the period in date order. A missing value stays null, and so does its total."""
+    gran, c = resolve_granularity(p, granularity), p.comparison()
+    rows = f.filter((in_period(p) | in_period(c)) & F.col("marketplace_id").isin(*channels))
+    sums = rows.groupBy(
+        in_period(p).alias("current"),
+        F.to_date(F.date_trunc(gran, F.col("date").cast("timestamp"))).alias("bucket")).agg(
+        *[F.sum(_when(F.col("marketplace_id") == m, "gmv")).cast("decimal(28,2)").alias(f"ch{m}")
+          for m in (1, 2, 3)])
+    total = sum((F.col(f"ch{m}") for m in channels), F.lit(0)).cast("decimal(28,2)")
+    order = F.row_number().over(Window.partitionBy("current").orderBy("bucket"))
+    series = sums.withColumn("total", total).withColumn("_n", order)
+    names = ("ch1", "ch2", "ch3", "total")
+    now = series.filter("current").select("_n", "bucket",
+                                          *[F.col(x).alias(f"gmv_{x}") for x in names])
+    earlier = series.filter("not current").select(
+        "_n", F.col("bucket").alias("prev_bucket"), *[F.col(x).alias(f"prev_{x}") for x in names])
+    return now.join(earlier, "_n", "left").drop("_n")
+
+
+def brand_window_summary(f: DataFrame, run_date: dt.date = dt.date(2026, 7, 1),
+                         brands: tuple[str, ...] | None = None,
+                         channels: tuple[int, ...] = (1, 2, 3),
+                         windows: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
+    """Sales per brand over the last closed days before ``run_date``, one row per window length,
+    against as many days just before. Ad spend leaves out channel 1, which reports none of its own."""
+    first = run_date - dt.timedelta(days=2 * max(windows))
+    rows = f.filter(F.col("date").between(F.lit(first), F.lit(run_date - dt.timedelta(days=1)))
+                    & F.col("marketplace_id").isin(*channels))
+    if brands is not None:
+        rows = rows.filter(F.col("brand").isin(*brands))
+    ago = F.date_diff(F.lit(run_date), F.col("date"))
+    inside = ago <= F.col("days")
+    g = (rows.withColumn("days", F.explode(F.array(*[F.lit(d) for d in windows])))
+         .filter(ago <= 2 * F.col("days")).groupBy("brand", "days")
+         .agg(F.sum(_when(inside, "gmv")).cast("decimal(28,2)").alias("gmv"),
+              F.sum(_when(inside, "orders")).alias("orders"),
+              F.sum(_when(inside & (F.col("marketplace_id") != 1), "ad_spend"))
+              .cast("decimal(28,2)").alias("ad_spend"),
+              F.sum(_when(~inside, "gmv")).cast("decimal(28,2)").alias("gmv_prev")))
+    return g.select("brand", "days", "gmv", "orders", "ad_spend",
+                    ratio("gmv", "orders").alias("avg_ticket"), "gmv_prev",
+                    change_pct("gmv", "gmv_prev").alias("change_pct"))
+
+
 def brand_daily_rows(f: DataFrame, brand: str = "aurel", p: Period = MARCH_2026) -> DataFrame:
     """Daily rows of one brand with channels in columns."""
     mp = F.col("marketplace_id")
@@ -983,3 +1030,31 @@ select direction, rank, brand, change_pct, gmv_total,
   case when direction = 'fall' and change_pct <= -30 then 'high' else 'normal' end as severity
 from r where rank <= 3
 """
+
+
+CHANNEL_TREND_SQL = """
+with b as (
+  select date >= date '2026-04-01' as cur, date as bucket,
+    sum(gmv) filter (where marketplace_id = 1) as g1, sum(gmv) filter (where marketplace_id = 2) as g2,
+    sum(gmv) filter (where marketplace_id = 3) as g3
+  from daily_fact where date between date '2025-12-31' and date '2026-06-30' group by all
+), n as (select *, g1 + g2 + g3 as total, row_number() over (partition by cur order by bucket) as n
+         from b)
+select c.bucket, c.g1, c.g2, c.g3, c.total, p.bucket, p.g1, p.g2, p.g3, p.total
+from n c left join n p on p.n = c.n and not p.cur where c.cur
+"""
+
+BRAND_WINDOW_SUMMARY_SQL = """
+with r as (
+  select s.brand_key as brand, f.*, date_diff('day', f.date, date '2026-07-01') as ago
+  from daily_fact f join shops s on s.loja_id = f.loja_id
+), g as (
+  select brand, w.days, sum(gmv) filter (where ago <= w.days) as gmv,
+    sum(orders) filter (where ago <= w.days) as orders,
+    sum(ad_spend) filter (where ago <= w.days and marketplace_id <> 1) as ad_spend,
+    sum(gmv) filter (where ago > w.days) as gmv_prev
+  from r, (values (7), (14), (30)) as w(days) where ago between 1 and 2 * w.days group by all
+)
+select brand, days, gmv, orders, ad_spend, cast(gmv as double) / nullif(orders, 0), gmv_prev,
+  100.0 * cast(gmv - gmv_prev as double) / nullif(cast(gmv_prev as double), 0) from g
+"""

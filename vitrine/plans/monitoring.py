@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import count_if, pct, utc_ts
@@ -19,7 +19,7 @@ from vitrine.operators.diff import except_both, parity
 from vitrine.plans import bazaar as B
 from vitrine.plans import exports as X
 from vitrine.plans import feeds as FD
-from vitrine.plans.period import Period
+from vitrine.plans.period import MARCH_2026, Period, calendar_dimension
 from vitrine.sources.tables import Tables
 
 H1_2026 = Period.of("2026-01-01", "2026-06-30")
@@ -212,25 +212,34 @@ def freshness_health(t: Tables, now: str = "2026-07-01T12:00:00Z", max_hours: fl
     return rows.unionByName(overall).withColumn("ok", ~F.col("stale"))
 
 
-def data_risks(t: Tables, today: dt.date = RUN_DATE, max_age_days: int = 3) -> DataFrame:
+def data_risks(t: Tables, today: dt.date = RUN_DATE, max_age_days: int = 3,
+               p: Period = MARCH_2026) -> DataFrame:
     """Data-confidence risks: low regional coverage, stale sources, channels with no data."""
+    return measured_data_risks(t, today, max_age_days, p).drop("magnitude")
+
+
+def measured_data_risks(t: Tables, today: dt.date = RUN_DATE, max_age_days: int = 3,
+                        p: Period = MARCH_2026) -> DataFrame:
+    """Data risks with their distance from the limit: percentage points of coverage missing, or days
+    beyond the allowed age. A channel without data has no limit to measure from (0)."""
     from vitrine.plans import kpis as K
     from vitrine.plans import regional as R
-    from vitrine.plans.period import MARCH_2026
     r = R.regional_daily_rows(t)
     cov = None
     for mp in (2, 3):
-        s = R.region_summary(r, MARCH_2026, (mp,)).filter(F.col("level").isin("low", "partial"))
-        s = s.select(F.lit("low_coverage").alias("risk"), F.lit(str(mp)).alias("subject"))
+        s = R.region_summary(r, p, (mp,)).filter(F.col("level").isin("low", "partial"))
+        s = s.select(F.lit("low_coverage").alias("risk"), F.lit(str(mp)).alias("subject"),
+                     (F.lit(R.LEVEL_OK) - F.col("uf_fill_pct")).cast("double").alias("magnitude"))
         cov = s if cov is None else cov.unionByName(s)
     fresh = freshness_health(t).filter(F.col("source") != "overall")
     last_day = F.coalesce(F.col("max_data_date"), F.to_date("last_loaded"))
     stale = fresh.filter(last_day < F.lit(today - dt.timedelta(days=max_age_days))).select(
-        F.lit("stale").alias("risk"), F.col("source").alias("subject"))
-    no_data = (K.channel_signals(K.fact_with_brand(t)).filter(F.col("signal") == "no_data")
+        F.lit("stale").alias("risk"), F.col("source").alias("subject"),
+        (F.date_diff(F.lit(today), last_day) - max_age_days).cast("double").alias("magnitude"))
+    no_data = (K.channel_signals(K.fact_with_brand(t), p).filter(F.col("signal") == "no_data")
                .select(F.lit("no_data").alias("risk"),
                        F.concat_ws("/", "brand", F.col("marketplace_id").cast("string"))
-                       .alias("subject")))
+                       .alias("subject"), F.lit(0.0).alias("magnitude")))
     return cov.unionByName(stale).unionByName(no_data)
 
 
@@ -365,13 +374,14 @@ def brand_daily_profile(t: Tables) -> DataFrame:
                     "null_orders", "zero_visitor_days")
 
 
-def status_drift(t: Tables) -> DataFrame:
+def status_drift(t: Tables, stored: DataFrame | None = None) -> DataFrame:
     """Raw versus typed order status on shared (file, row) keys, per brand: lines whose typed status
-    differs from the trimmed raw text, and raw lines of typed files that have no typed row."""
+    differs from the trimmed raw text, and raw lines of typed files that have no typed row.
+    ``stored`` is the typed table that readers use; without it the lines are typed anew."""
     raw = t.order_export_lines.select("file_id", "source_row_number", "brand",
                                       F.trim("order_status").alias("raw_status"))
-    typed = X.typed_order_lines(t).select("file_id", "source_row_number",
-                                          F.col("order_status").alias("typed_status"))
+    typed = (X.typed_order_lines(t) if stored is None else stored).select(
+        "file_id", "source_row_number", F.col("order_status").alias("typed_status"))
     typed_files = typed.select("file_id").distinct()
     shared = raw.join(typed, ["file_id", "source_row_number"])
     drift = shared.filter(~F.col("raw_status").eqNullSafe(F.col("typed_status"))).groupBy(
@@ -461,3 +471,77 @@ from ch left join f using (marketplace_id) left join miss using (marketplace_id)
   (values ('required_null'), ('nan'), ('negative'), ('foreign_brand'), ('out_of_window'),
           ('missing_day')) k(name)
 """
+
+
+# ----------------------------------------------------------------------------- loads over time
+
+
+def restatement_lag(t: Tables) -> DataFrame:
+    """How late daily GMV still changes: restatements per channel by days between the day itself and
+    the load that changed it, with the share of all changes up to that lag. A missing GMV counts as
+    0 in the size of a change."""
+    loads = (t.brand_daily.select("ref_date", "marketplace_id", "brand", "gmv", "loaded_at")
+             .join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi"))
+    of_day = Window.partitionBy("ref_date", "marketplace_id", "brand").orderBy(
+        F.col("loaded_at").asc(), F.col("gmv").asc_nulls_first())
+    before = F.lag("gmv").over(of_day)
+    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    change = F.abs(F.coalesce("gmv", F.lit(0)) - F.coalesce("_before", F.lit(0)))
+    changed = (loads.withColumn("_before", before).withColumn("_n", F.row_number().over(of_day))
+               .filter((F.col("_n") > 1) & ~F.col("gmv").eqNullSafe(F.col("_before"))))
+    lags = changed.groupBy("marketplace_id",
+                           F.date_diff(loaded_on, F.col("ref_date")).alias("lag_days")).agg(
+        F.count(F.lit(1)).alias("restatements"), F.sum(change).alias("abs_change"))
+    channel = Window.partitionBy("marketplace_id")
+    upto = channel.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0)
+    return lags.select("marketplace_id", "lag_days", "restatements",
+                       F.col("abs_change").cast("decimal(28,2)").alias("abs_change"),
+                       pct(F.sum("abs_change").over(upto), F.sum("abs_change").over(channel))
+                       .alias("covered_pct"))
+
+
+def calendar_coverage(t: Tables, start: str = "2024-01-01", end: str = "2027-12-31") -> DataFrame:
+    """Every day from ``start`` to ``end`` with its week, month and quarter, and how many active
+    brands have a channel-1 and a channel-2 load for it (0 shows a gap)."""
+    loaded = (t.brand_daily.select("ref_date", "brand", "marketplace_id")
+              .join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi").distinct()
+              .groupBy(F.col("ref_date").alias("date"))
+              .agg(*[count_if(F.col("marketplace_id") == m).alias(f"_ch{m}") for m in (1, 2)]))
+    return calendar_dimension(t.spark, start, end).join(loaded, "date", "left").select(
+        "date", "iso_week", "quarter", (F.weekday("date") + 1).alias("weekday"), "week_start",
+        "month_start", "month_end", F.dayofmonth("month_end").alias("days_in_month"), "is_weekend",
+        *[F.coalesce(f"_ch{m}", F.lit(0)).cast("long").alias(f"brands_ch{m}") for m in (1, 2)])
+
+
+RESTATEMENT_LAG_SQL = """
+with r as (
+  select *, row_number() over w as n, lag(gmv) over w as before from brand_daily
+  where brand in (select brand_key from shops where active)
+  window w as (partition by ref_date, marketplace_id, brand
+               order by loaded_at nulls first, gmv nulls first)
+), g as (
+  select marketplace_id, date_diff('day', ref_date,
+      date '1970-01-01' + cast(floor(epoch(loaded_at) / 86400) as integer)) as lag_days,
+    count(*) as n, sum(abs(coalesce(gmv, 0) - coalesce(before, 0))) as change
+  from r where n > 1 and gmv is distinct from before group by all
+)
+select marketplace_id, lag_days, n, change,
+  100.0 * sum(change) over (partition by marketplace_id order by lag_days)
+    / nullif(sum(change) over (partition by marketplace_id), 0)
+from g
+"""
+
+CALENDAR_COVERAGE_SQL = """
+with d as (
+  select cast(d as date) as date
+  from generate_series(timestamp '2024-01-01', timestamp '2027-12-31', interval 1 day) as s(d)
+), b as (
+  select ref_date, count(distinct brand) filter (where marketplace_id = 1) as c1,
+         count(distinct brand) filter (where marketplace_id = 2) as c2
+  from brand_daily where brand in (select brand_key from shops where active) group by all
+)
+select date, weekofyear(date), quarter(date), isodow(date), cast(date_trunc('week', date) as date),
+  cast(date_trunc('month', date) as date), last_day(date), day(last_day(date)), isodow(date) > 5,
+  coalesce(c1, 0), coalesce(c2, 0)
+from d left join b on b.ref_date = d.date
+"""

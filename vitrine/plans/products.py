@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from vitrine.functions.exprs import count_if, pct, ratio
 from vitrine.functions.lookups import BAZAAR_CANCELED, BAZAAR_COMPLETED
 from vitrine.operators.dedup import latest_per_key, winning_file_lines
-from vitrine.operators.ranking import kth_smallest, pareto, top_k
+from vitrine.operators.ranking import (kth_smallest, pareto, pareto_class, running_sums,
+                                       share_before, top_k)
 from vitrine.plans import bazaar as B
 from vitrine.plans import exports as X
 from vitrine.plans.period import MARCH_2026, Period
@@ -61,6 +62,62 @@ def pareto_summary(t: Tables) -> DataFrame:
                     ratio("gmv", "units").alias("avg_price"))
 
 
+def _positive(value: str) -> Column:
+    return F.when(F.col(value) > 0, F.col(value)).otherwise(F.lit(0))
+
+
+def brand_product_lists(t: Tables) -> DataFrame:
+    """Every brand's own product list per month: position by GMV and Pareto class among the brand's
+    products of that month. Products without sales keep their position and have no class."""
+    rows = B.product_month_fact(t).select(
+        "ref_month", *PRODUCT_KEY, "gmv", "units_sold", "cancel_rate_pct",
+        _positive("gmv").alias("_sold"))
+    ranked = running_sums(rows, "_sold", [F.col("gmv").desc_nulls_last(), F.col("sku_ref_key").asc(),
+                                          F.col("product_name").asc()], by=("ref_month", "brand"))
+    sold = F.col("gmv") > 0
+    return ranked.select(
+        "ref_month", *PRODUCT_KEY, F.col("position").cast("int").alias("position"), "gmv",
+        "units_sold", "cancel_rate_pct", F.when(sold, share_before()).alias("prev_share"),
+        F.when(sold, pareto_class(share_before())).alias("class"))
+
+
+def product_class_cards(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+    """Pareto cards of channel 1 (products of one month) and channel 2 (current listings), for each
+    active brand and for all of them together ('ALL'); always four classes per scope."""
+    brands = F.broadcast(t.active_shops.select("brand").distinct())
+    daily = (_daily_products(t, p).join(brands, "brand").groupBy("brand", "product_id")
+             .agg(F.sum("gmv").alias("gmv"), F.sum("items_sold").alias("units"))
+             .select(F.lit(1).alias("marketplace_id"), "brand",
+                     F.col("product_id").cast("string").alias("product"), "gmv", "units"))
+    listed = active_listings(t).select(
+        F.lit(2).alias("marketplace_id"), "brand", F.col("item_id").alias("product"),
+        F.col("gross_revenue").alias("gmv"), F.col("units_sold").alias("units"))
+    scoped = (daily.unionByName(listed)
+              .withColumn("scope", F.explode(F.array("brand", F.lit("ALL"))))
+              .withColumn("_sold", _positive("gmv")))
+    ranked = running_sums(scoped, "_sold", [F.col("_sold").desc(), F.col("brand"), F.col("product")],
+                          by=("marketplace_id", "scope"))
+    classed = ranked.withColumn("class", F.when(F.col("gmv") > 0, pareto_class(share_before())))
+    in_class = {c: F.col("class") == c for c in PARETO_CLASSES}
+    per_scope = classed.groupBy("marketplace_id", F.col("scope").alias("brand")).agg(
+        *[count_if(x).alias(f"_n{c}") for c, x in in_class.items()],
+        *[F.sum(F.when(x, F.col("gmv"))).alias(f"_gmv{c}") for c, x in in_class.items()],
+        count_if(F.col("class").isNull()).alias("_excluded"), F.sum("_sold").alias("_total"),
+        F.sum(F.when(F.col("class").isNotNull(), F.col("units"))).alias("_units"))
+    scopes = (brands.union(t.spark.range(1).select(F.lit("ALL")))
+              .select(F.explode(F.array(F.lit(1), F.lit(2))).alias("marketplace_id"), "brand"))
+    cards = F.explode(F.array(*[F.struct(F.lit(c).alias("class"), F.col(f"_n{c}").alias("n"),
+                                         F.col(f"_gmv{c}").alias("gmv")) for c in PARETO_CLASSES]))
+    gmv = F.coalesce(F.col("card.gmv"), F.lit(0))
+    return (scopes.join(per_scope, ["marketplace_id", "brand"], "left").withColumn("card", cards)
+            .select("marketplace_id", "brand", "card.class",
+                    F.coalesce("card.n", F.lit(0)).cast("long").alias("products"),
+                    gmv.cast("decimal(28,2)").alias("gmv"),
+                    F.coalesce(pct(gmv, "_total"), F.lit(0.0)).alias("share_pct"),
+                    F.coalesce("_excluded", F.lit(0)).cast("long").alias("excluded_products"),
+                    F.when(F.col("_units") > 0, ratio("_total", "_units")).alias("avg_price")))
+
+
 def _page(df: DataFrame, order: list[Column], offset: int, limit: int) -> DataFrame:
     ranked = top_k(df, [], order, offset + limit, rank_col="position")
     return ranked.filter(F.col("position") > offset).withColumn(
@@ -100,6 +157,43 @@ def _daily_products(t: Tables, p: Period) -> DataFrame:
             .dropDuplicates())
 
 
+def product_days(rows: DataFrame, t: Tables) -> DataFrame:
+    """Channel-1 product fact: one row per day, active brand and product of the given
+    ``product_daily`` rows. Rows repeated in full count once; rates are weighted means."""
+    rating, problem = (F.when(~F.isnan(c), F.col(c)) for c in ("rating_avg", "problem_rate"))
+    newest = F.struct("loaded_at", "product_name")
+
+    def weighted(rate: Column, weight: str) -> Column:
+        return ratio(F.sum(rate * F.col(weight)), F.sum(F.when(rate.isNotNull(), F.col(weight))))
+
+    return (rows.join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi")
+            .dropDuplicates().groupBy(F.col("ref_date").alias("date"), "brand", "product_id")
+            .agg(F.trim(F.max_by("product_name", newest)).alias("product_name"),
+                 F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
+                 *[F.sum(c).alias(c) for c in ("orders", "items_sold")],
+                 *[F.sum(c).cast("decimal(28,2)").alias(c)
+                   for c in ("gmv_video", "gmv_live", "gmv_product_card")],
+                 F.sum("page_views").alias("page_views"),
+                 weighted(rating, "total_ratings").alias("rating"),
+                 weighted(problem, "orders").alias("problem_rate")))
+
+
+def top_products_month(t: Tables, k: int = 5) -> DataFrame:
+    """The ``k`` best-selling channel-1 products of every brand and month, under their newest name,
+    with their share of the brand's month."""
+    rows = t.product_daily.dropDuplicates().withColumn("month", F.trunc("ref_date", "month"))
+    newest = F.struct("ref_date", "loaded_at", "product_name")
+    sold = rows.groupBy("month", "brand", "product_id").agg(
+        F.trim(F.max_by("product_name", newest)).alias("product_name"),
+        F.sum("gmv").cast("decimal(28,2)").alias("gmv"), F.sum("orders").alias("orders"))
+    total = sold.groupBy("month", "brand").agg(F.sum("gmv").alias("_total"))
+    best = top_k(sold, ["month", "brand"],
+                 [F.col("gmv").desc_nulls_last(), F.col("product_id").asc()], k)
+    return best.join(total, ["month", "brand"]).select(
+        "month", "brand", "rank", "product_id", "product_name", "gmv", "orders",
+        pct("gmv", "_total").alias("share_pct"))
+
+
 def _latest_names(rows: DataFrame) -> DataFrame:
     named = rows.select("product_id", "brand", "ref_date", "loaded_at",
                         F.trim("product_name").alias("product_name"))
@@ -626,3 +720,89 @@ def over_both_facts_sql(statement: str) -> str:
     if body[:4].lower() == "with":
         return f"with {facts},{body[4:]}"
     return f"with {facts}\n{body}"
+
+
+BRAND_PRODUCT_LISTS_SQL = """
+with r as (
+  select *, case when gmv > 0 then gmv else 0 end as sold from product_month_fact
+), w as (
+  select *, row_number() over o as position, sum(sold) over (partition by ref_month, brand) as total,
+    coalesce(sum(sold) over (partition by ref_month, brand
+      order by gmv desc nulls last, sku_ref_key, product_name
+      rows between unbounded preceding and 1 preceding), 0) as before
+  from r window o as (partition by ref_month, brand
+                      order by gmv desc nulls last, sku_ref_key, product_name)
+), s as (select *, case when gmv > 0 then 100.0 * before / total end as prev_share from w)
+select ref_month, brand, sku_ref_key, product_name, position, gmv, units_sold, cancel_rate_pct,
+  prev_share, case when prev_share < 50 then 'A' when prev_share < 80 then 'B'
+                   when prev_share < 95 then 'C' when prev_share is not null then 'D' end as class
+from s
+"""
+
+PRODUCT_CLASS_CARDS_SQL = """
+with b as (select distinct brand_key as brand from shops where active),
+p as (
+  select 1 as mp, brand, cast(product_id as varchar) as product, sum(gmv) as gmv,
+         sum(items_sold) as units
+  from (select distinct * from product_daily
+        where ref_date between date '2026-03-01' and date '2026-03-31')
+  where brand in (from b) group by all
+  union all
+  select 2, brand, item_id, gross_revenue, units_sold from listing_snapshot where brand in (from b)
+), s as (select *, brand as scope from p union all select *, 'ALL' from p),
+w as (
+  select *, 100.0 * coalesce(sum(gmv) over (partition by mp, scope order by gmv desc, brand, product
+      rows between unbounded preceding and 1 preceding), 0)
+    / sum(gmv) over (partition by mp, scope) as share
+  from s where gmv > 0
+), c as (
+  select *, case when share < 50 then 'A' when share < 80 then 'B' when share < 95 then 'C'
+                 else 'D' end as class from w
+), t as (select mp, scope, sum(gmv) as gmv, sum(units) as units from c group by all),
+x as (select mp, scope, count(*) as n from s where gmv is null or gmv <= 0 group by all),
+g as (select mp, scope, class, count(*) as n, sum(gmv) as gmv from c group by all),
+k as (select m.mp, scopes.scope, cl.class
+      from (values (1), (2)) as m(mp), (from b union all select 'ALL') as scopes(scope),
+           (values ('A'), ('B'), ('C'), ('D')) as cl(class))
+select k.mp as marketplace_id, k.scope as brand, k.class, coalesce(g.n, 0) as products,
+  coalesce(g.gmv, 0) as gmv, coalesce(100.0 * g.gmv / t.gmv, 0) as share_pct,
+  coalesce(x.n, 0) as excluded_products,
+  case when t.units > 0 then cast(t.gmv as double) / t.units end as avg_price
+from k left join g on g.mp = k.mp and g.scope = k.scope and g.class = k.class
+left join t on t.mp = k.mp and t.scope = k.scope left join x on x.mp = k.mp and x.scope = k.scope
+"""
+
+PRODUCT_DAY_FACT_SQL = """
+with r as (
+  select distinct * from product_daily where brand in (select brand_key from shops where active)
+), n as (
+  select * replace (case when not isnan(rating_avg) then rating_avg end as rating_avg,
+                    case when not isnan(problem_rate) then problem_rate end as problem_rate) from r
+), name as (
+  select ref_date, brand, product_id, trim(product_name) as product_name from r
+  qualify row_number() over (partition by ref_date, brand, product_id
+                             order by loaded_at desc nulls last, product_name desc nulls last) = 1
+)
+select n.ref_date as date, n.brand, n.product_id, any_value(name.product_name), sum(gmv), sum(orders),
+  sum(items_sold), sum(gmv_video), sum(gmv_live), sum(gmv_product_card), sum(page_views),
+  sum(rating_avg * total_ratings)
+    / nullif(sum(total_ratings) filter (where rating_avg is not null), 0),
+  sum(problem_rate * orders) / nullif(sum(orders) filter (where problem_rate is not null), 0)
+from n join name using (ref_date, brand, product_id) group by n.ref_date, n.brand, n.product_id
+"""
+
+TOP_PRODUCTS_MONTH_SQL = """
+with r as (select distinct *, date_trunc('month', ref_date) as month from product_daily),
+name as (
+  select month, brand, product_id, trim(product_name) as product_name from r
+  qualify row_number() over (partition by month, brand, product_id
+    order by ref_date desc, loaded_at desc nulls last, product_name desc nulls last) = 1
+), p as (select month, brand, product_id, sum(gmv) as gmv, sum(orders) as orders from r group by all),
+k as (
+  select *, row_number() over (partition by month, brand order by gmv desc nulls last, product_id)
+    as rank, sum(gmv) over (partition by month, brand) as total from p
+)
+select cast(month as date), brand, rank, product_id, product_name, gmv, orders,
+  100.0 * gmv / nullif(total, 0) as share_pct
+from k join name using (month, brand, product_id) where rank <= 5
+"""

@@ -14,11 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.exprs import count_if
+from vitrine.functions.exprs import count_if, sum0
 from vitrine.functions.hashing import table_fingerprint
 from vitrine.operators.diff import key_diff, parity
-from vitrine.operators.publish import VersionedTable, append_rows, replace_window
+from vitrine.operators.publish import VersionedTable, append_rows, replace_window, upsert
+from vitrine.plans.content import creator_days
 from vitrine.plans.monitoring import BLOCKING_SOURCE_CHECKS
+from vitrine.plans.period import closed_window
+from vitrine.plans.products import product_days
+from vitrine.sources.tables import Tables
 
 
 # ----------------------------------------------------------------------------- incremental append
@@ -231,3 +235,58 @@ def window_replace_job(table: VersionedTable, recomputed: DataFrame, d0: dt.date
 
     return table.publish(replace_window(table.read(), recomputed, date_col, d0, d1, origin_col=None),
                          verify=verify)
+
+
+# ----------------------------------------------------------------------------- channel-1 daily facts
+
+
+def publish_creator_days(t: Tables, table: VersionedTable, run_date: dt.date, days: int = 90) -> str:
+    """Publish the creator fact: the whole history at first, later only the newest ``days`` closed
+    days. Readers see the new version once its row count and sums equal the source's."""
+    fresh, stored = creator_days(t, run_date), table.read()
+    newest = fresh.agg(F.max("date")).first()[0]
+    window = closed_window(run_date, days, newest)
+    replaced = F.lit(True) if stored is None else F.col("date").between(F.lit(window.start),
+                                                                        F.lit(window.end))
+    source = (t.creator_daily.withColumnRenamed("ref_date", "date")
+              .filter(F.col("date") < F.lit(run_date)).filter(replaced)
+              .join(F.broadcast(t.active_shops.select("brand")), "brand", "left_semi"))
+    expected = tuple(source.agg(
+        F.count_distinct(F.struct("date", "brand", "creator_handle")), sum0("gmv"), sum0("orders"),
+        sum0("live_sessions")).first())
+
+    def verify(written: DataFrame) -> None:
+        found = tuple(written.filter(replaced).agg(
+            F.count(F.lit(1)), sum0("gmv_total"), sum0("orders"), sum0("live_sessions")).first())
+        if found != expected:
+            raise RefreshVerificationError(f"creator fact has {found}, its source {expected}")
+
+    rows = fresh if stored is None else replace_window(stored, fresh, "date", window.start,
+                                                       window.end, origin_col=None)
+    return table.publish(rows, verify=verify)
+
+
+def load_product_days(t: Tables, table: VersionedTable, audit_root: str,
+                      lookback_days: int = 7) -> dict:
+    """Load the channel-1 product fact: every date at first, later those from the newest loaded one
+    less a lookback. Loaded keys are replaced, new ones added; each run leaves an audit row."""
+    record = {"job": "product_days", "status": "failed", "rows": 0, "min_date": None,
+              "max_date": None, "error": None}
+    try:
+        stored, source = table.read(), t.product_daily
+        if stored is not None:
+            source = scan_incremental(source, stored.withColumnRenamed("date", "ref_date"),
+                                      lookback_days=lookback_days)
+        fresh = product_days(source, t)
+        loaded = fresh.agg(F.count(F.lit(1)), F.min("date"), F.max("date")).first()
+        table.publish(fresh if stored is None else
+                      upsert(stored, fresh, ("date", "brand", "product_id"), origin_col=None))
+        record |= {"status": "ok", "rows": loaded[0], "min_date": loaded[1], "max_date": loaded[2]}
+    except Exception as exc:
+        record["error"] = f"{type(exc).__name__}: {exc}"
+        raise
+    finally:
+        append_rows(t.spark.createDataFrame(
+            [record], "job STRING, status STRING, rows BIGINT, min_date DATE, max_date DATE, "
+                      "error STRING"), f"{audit_root.rstrip('/')}/runs")
+    return record
