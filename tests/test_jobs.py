@@ -18,6 +18,7 @@ from vitrine.plans import daily_fact as DF
 from vitrine.plans import exports as X
 from vitrine.plans import feeds as FD
 from vitrine.plans import kpis as K
+from vitrine.plans import monitoring as M
 from vitrine.plans import products as P
 from vitrine.plans import regional as R
 from vitrine.plans.period import Period
@@ -146,21 +147,44 @@ def test_typing_stopped_before_a_write_and_run_again(spark, tables, monkeypatch,
 
 
 def test_daily_load_twice_gives_same_table(spark, tables):
+    clean = tables.derive(shop_orders=tables.shop_orders.filter("sub_total is not null"))
     base = _scratch(spark, "fact")
     fact = VersionedTable(spark, f"{base}/fact")
     d0, d1 = dt.date(2026, 1, 1), dt.date(2026, 6, 30)
-    try:
-        DF.load_daily_fact(tables, fact, f"{base}/audit", d0, d1, dt.date(2026, 7, 1))
-    except DF.CriticalCheckFailure:
-        runs = spark.read.parquet(f"{base}/audit/runs").collect()
-        assert runs[0].error and fact.read() is None
-        return
+    DF.load_daily_fact(clean, fact, f"{base}/audit", d0, d1, dt.date(2026, 7, 1))
+    want = DF.daily_fact(clean).filter(F.col("date").between(F.lit(d0), F.lit(d1)))
+    assert fact.read().count() == want.count() > 0
     once = sorted(map(tuple, fact.read().collect()), key=str)
-    DF.load_daily_fact(tables, fact, f"{base}/audit", d0, d1, dt.date(2026, 7, 1))
+    DF.load_daily_fact(clean, fact, f"{base}/audit", d0, d1, dt.date(2026, 7, 1))
     assert sorted(map(tuple, fact.read().collect()), key=str) == once
     assert spark.read.parquet(f"{base}/audit/runs").count() == 2
 
 
+def test_daily_load_with_unknown_shops_writes_nothing(spark, tables):
+    base = _scratch(spark, "fact")
+    fact = VersionedTable(spark, f"{base}/fact")
+    nameless = tables.derive(shops=tables.shops.withColumn("loja_id", F.lit(None).cast("int")))
+    with pytest.raises(DF.CriticalCheckFailure):
+        DF.load_daily_fact(nameless, fact, f"{base}/audit", dt.date(2026, 1, 1),
+                           dt.date(2026, 6, 30), dt.date(2026, 7, 1))
+    assert fact.read() is None
+    assert spark.read.parquet(f"{base}/audit/runs").first().error
+
+
+def test_status_drift_finds_changed_and_missing_lines(tables):
+    typed = X.typed_order_lines(tables).select("file_id", "source_row_number", "order_status")
+    first, second = typed.orderBy("file_id", "source_row_number").take(2)
+
+    def at(r):
+        return (F.col("file_id") == r.file_id) & (F.col("source_row_number") == r.source_row_number)
+
+    damaged = typed.filter(~at(first)).withColumn(
+        "order_status", F.when(at(second), "never exported").otherwise(F.col("order_status")))
+    before = M.status_drift(tables, typed).agg(F.sum("drifted"), F.sum("untyped")).first()
+    after = M.status_drift(tables, damaged).agg(F.sum("drifted"), F.sum("untyped")).first()
+    assert (after[0] - before[0], after[1] - before[1]) == (1, 1)
+
+
 def _replay(df, col, target, parts=3):
     lo, hi = df.agg(F.min(F.unix_micros(F.col(col).cast("timestamp"))),
                     F.max(F.unix_micros(F.col(col).cast("timestamp")))).first()

@@ -14,7 +14,7 @@ from vitrine.operators.dedup import (earliest_ts_nulls_last, latest_per_key, sma
 from vitrine.operators.diff import except_both, key_diff, parity
 from vitrine.operators.intervals import count_overlaps
 from vitrine.operators.publish import patch, replace_window, upsert
-from vitrine.operators.ranking import (kth_smallest, nearest_rank, pareto, running_sum_before,
+from vitrine.operators.ranking import (kth_smallest, nearest_rank, pareto, running_sum_before, running_sums,
                                        top_k)
 
 
@@ -181,3 +181,18 @@ def test_top_k_global_and_grouped(spark):
     assert sorted((r.g, r.rank) for r in grouped.collect()) == [("a", 1), ("a", 2), ("b", 1)]
     glob = top_k(df, [], [F.col("v").desc(), F.col("g")], 3)
     assert [(r.rank, r.v) for r in glob.orderBy("rank").collect()] == [(1, 3), (2, 3), (3, 2)]
+
+
+def test_running_sums_within_groups_over_many_slices(spark):
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).when(F.col("id") % 7 == 0, "small")
+        .otherwise("large").alias("g"), "id", (F.col("id") % 5).alias("v"), F.lit("x").alias("extra"))
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = running_sums(rows, "v", order, by=("g",), rows_per_partition=500)
+    w = Window.partitionBy("g").orderBy(*order)
+    want = rows.select(
+        "g", "id", F.row_number().over(w),
+        F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.sum("v").over(Window.partitionBy("g")))
+    assert (sorted(map(tuple, got.select("g", "id", "position", "sum_before", "total").collect()),
+                   key=str) == sorted(map(tuple, want.collect()), key=str))

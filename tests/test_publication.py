@@ -128,3 +128,45 @@ def test_a_file_that_arrives_between_two_reads_is_seen(spark):
     for n in (1, 2):
         row.write.mode("append").parquet(f"{root}/goals.parquet")
         assert tables.snapshot("brands", lambda: tables.goals.select("brand")).count() == n
+
+
+def _channel1(tables, spark, rows):
+    """Tables whose creator_daily holds the given (date, brand, creator, type, gmv, views) rows."""
+    made = spark.createDataFrame(rows, "ref_date DATE, brand STRING, creator_handle STRING, "
+                                       "content_type STRING, gmv DECIMAL(18,2), views BIGINT")
+    return tables.derive(creator_daily=made.withColumns({
+        "orders": F.lit(1).cast("long"), "live_sessions": F.lit(None).cast("int")}))
+
+
+def test_creator_fact_replaces_only_the_newest_closed_days(spark, tables):
+    brand = tables.active_shops.first().brand
+    table = _table(spark, "creators")
+    old, day, today = D(2026, 1, 5), D(2026, 6, 29), D(2026, 7, 1)
+    t = _channel1(tables, spark, [
+        (old, brand, "Ana", "video", Decimal(5), 3), (day, brand, "Ana", "video", Decimal(2), 1),
+        (day, brand, "Ana", "live", None, 9), (day, brand, "ana", "video", Decimal(4), None),
+        (today, brand, "Ana", "video", Decimal(8), 1), (day, "no such brand", "x", "live", None, 1)])
+    PB.publish_creator_days(t, table, today)
+    shown = ("date", "creator", "gmv_total", "gmv_live", "views_video", "orders", "live_sessions")
+    first = {tuple(r) for r in table.read().select(*shown).collect()}
+    assert first == {(old, "Ana", 5, 0, 3, 1, 0), (day, "Ana", 2, 0, 1, 2, 0),
+                     (day, "ana", 4, 0, 0, 1, 0)}
+    later = _channel1(tables, spark, [(old, brand, "Ana", "video", Decimal(50), 3),
+                                      (day, brand, "Ana", "live", Decimal(7), 1)])
+    for _ in range(2):
+        PB.publish_creator_days(later, table, today)
+        assert {tuple(r) for r in table.read().select(*shown).collect()} == {
+            (old, "Ana", 5, 0, 3, 1, 0), (day, "Ana", 7, 7, 0, 1, 0)}
+
+
+def test_product_load_repeats_without_change_and_keeps_older_days(spark, tables):
+    table, audit = _table(spark, "products"), _scratch(spark, "product-audit")
+    PB.load_product_days(tables, table, audit)
+    once = sorted(map(tuple, table.read().collect()), key=str)
+    assert once
+    doubled = tables.derive(product_daily=tables.product_daily.union(tables.product_daily))
+    PB.load_product_days(doubled, table, audit)
+    assert sorted(map(tuple, table.read().collect()), key=str) == once
+    runs = spark.read.parquet(f"{audit}/runs").collect()
+    assert [r.status for r in runs] == ["ok", "ok"]
+    assert sorted(r.rows for r in runs)[1] == len(once)

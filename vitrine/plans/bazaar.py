@@ -465,14 +465,15 @@ HOUR_HISTOGRAM_SQL = """
 with """ + TYPED_ORDERS_CTES + """,
 feed as (
   select marketplace_id, hour(created_at) as hour from shop_orders
-  where marketplace_id in (1, 2) and brand in (select brand_key from shops where active)
+  where marketplace_id in (1, 2)
   qualify row_number() over (partition by marketplace_id, brand, order_id
                              order by updated_at desc nulls last, row_id desc) = 1
 ), u as (select * from feed union all select 3, hour(created) from orders3),
 c as (select marketplace_id, hour, count(*) as n from u group by all),
-grid as (select distinct marketplace_id, h.hour from c, generate_series(0, 23) as h(hour))
+grid as (select m.marketplace_id, h.hour
+         from generate_series(1, 3) as m(marketplace_id), generate_series(0, 23) as h(hour))
 select g.marketplace_id, cast(g.hour as integer) as hour, coalesce(c.n, 0) as orders,
-  coalesce(c.n, 0) / sum(coalesce(c.n, 0)) over (partition by g.marketplace_id) as share
+  coalesce(c.n, 0) / nullif(sum(c.n) over (partition by g.marketplace_id), 0) as share
 from grid g left join c on c.marketplace_id = g.marketplace_id and c.hour = g.hour
 """
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import traceback
+import uuid
 import warnings
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from vitrine.functions.exprs import count_if, zero_or_nan_to_null, zero_to_null
 from vitrine.operators.publish import VersionedTable, append_rows, upsert
 from vitrine.plans import bazaar as B
 from vitrine.plans import feeds as FD
+from vitrine.session import checkpoint_root
 from vitrine.sources.tables import Tables
 
 FACT_KEY = ("date", "loja_id", "marketplace_id")
@@ -206,15 +208,17 @@ def load_daily_fact(t: Tables, fact: VersionedTable, audit_root: str, d0: dt.dat
     try:
         validate_window(d0, d1)
         in_window = (F.col("date") >= F.lit(d0)) & (F.col("date") <= F.lit(d1))
-        batch = daily_fact_rows(t, all_brands=True, all_versions=True).filter(in_window)
-        checks = fact_quality_checks_of(batch, t.read("shops").select("loja_id"), run_date)
+        # Written first, so that the checks see exactly the rows that are loaded.
+        staged = f"{checkpoint_root(spark)}/daily-load-{uuid.uuid4().hex}"
+        daily_fact_rows(t).filter(in_window).write.parquet(staged)
+        new = spark.read.parquet(staged)
+        checks = fact_quality_checks_of(new, t.read("shops").select("loja_id"), run_date)
         checks = checks.withColumn("run_started_at", F.lit(started)).cache()
         append_rows(checks, f"{audit_root}/quality_checks")
         failed = checks.filter((F.col("severity") == "critical") & ~F.col("passed")).count()
         if failed:
             raise CriticalCheckFailure(f"{failed} critical check(s) failed; nothing written")
         require_video_subtotals(FD.video_daily_gmv(t, d0, d1))
-        new = daily_fact_rows(t).filter(in_window)
         stored = fact.read()
         merged = new if stored is None else upsert(stored, new, FACT_KEY, origin_col=None)
         path = fact.publish(merged.repartition("date"))

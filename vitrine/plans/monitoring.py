@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.exprs import count_if, pct, utc_ts
+from vitrine.functions.exprs import count_if, pct, ratio, utc_ts
 from vitrine.functions.hashing import table_fingerprint as fingerprint_of
 from vitrine.functions.lookups import VIDEO_ELIGIBLE, canonical_status as canonical
 from vitrine.operators.diff import except_both, parity
@@ -266,22 +266,22 @@ def canonical_status(t: Tables) -> DataFrame:
 
 
 def hour_histogram(t: Tables) -> DataFrame:
-    """Orders per hour of creation (0–23, zeros included) per channel, with each hour's share."""
-    feed = FD.in_scope(FD.latest_order_versions(
-        t.shop_orders.filter(F.col("marketplace_id").isin(1, 2)), ("marketplace_id", "brand",
-                                                                   "order_id")), t)
+    """Orders of every brand per hour of creation (0–23) and channel, with each hour's share; hours
+    and channels without orders included."""
+    feed = FD.latest_order_versions(t.shop_orders.filter(F.col("marketplace_id").isin(1, 2)),
+                                    ("marketplace_id", "brand", "order_id"))
     a = feed.select("marketplace_id", F.hour("created_at").alias("hour"))
     b = B.orders_of(t).select(F.lit(3).alias("marketplace_id"),
                               F.hour("created_at").alias("hour"))
     counts = a.unionByName(b).groupBy("marketplace_id", "hour").agg(F.count(F.lit(1)).alias("n"))
-    grid = (counts.select("marketplace_id").distinct()
+    grid = (t.spark.range(1, 4).select(F.col("id").cast("int").alias("marketplace_id"))
             .select("marketplace_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
     j = grid.join(counts, ["marketplace_id", "hour"], "left").withColumn(
         "orders", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
     total = j.groupBy("marketplace_id").agg(F.sum("orders").alias("_t"))
     return j.join(total, "marketplace_id").select(
         "marketplace_id", F.col("hour").cast("int"), "orders",
-        (F.col("orders") / F.col("_t")).alias("share"))
+        ratio("orders", "_t").alias("share"))
 
 
 # ----------------------------------------------------------------------------- customers
