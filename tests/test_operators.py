@@ -14,8 +14,8 @@ from vitrine.operators.dedup import (earliest_ts_nulls_last, latest_per_key, sma
 from vitrine.operators.diff import except_both, key_diff, parity
 from vitrine.operators.intervals import count_overlaps
 from vitrine.operators.publish import patch, replace_window, upsert
-from vitrine.operators.ranking import (kth_smallest, nearest_rank, pareto, running_sum_before, running_sums,
-                                       top_k)
+from vitrine.operators.ranking import (kth_smallest, nearest_rank, pareto, running_sum_before,
+                                       running_sums, top_k)
 
 
 def test_latest_per_key_nulls_last_and_ties(spark):

@@ -129,8 +129,9 @@ def signal_explanations(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
                            F.col("signal"), metric, value, ref)
     return j.select("brand", "marketplace_id", "signal", metric.alias("metric"),
                     value.alias("value"), ref.alias("reference"), confirmed.alias("confirmed"),
-                    F.when(ref.isNull() & (F.col("signal") != "no_data"),
-                           F.lit("no channel reference"))
+                    F.when(sig_name == "no_data", F.format_string(
+                        "%s no_data: no ads figures in the period", F.col("brand")))
+                    .when(ref.isNull(), F.lit("no channel reference"))
                     .otherwise(text).alias("explanation"))
 
 
