@@ -138,6 +138,19 @@ def test_toxicity_on_held_out_rows(spark):
     assert all(r.predicted == (r.doc_id % 4 == 0 and r.doc_id < 400) for r in held_out)
 
 
+def test_toxicity_of_word_pairs_beside_a_much_copied_text(spark):
+    # Made up for the test: toxic texts have exactly one of two words, so no word tells alone.
+    texts = [" ".join([_text(i, 12), *["leftish"] * (i // 2 % 2), *["rightish"] * (i // 4 % 2)])
+             for i in range(1600)] + [_text(5000, 600)] * 800
+    docs = _docs(spark, texts)
+    toxic = [int(i < 1600 and i // 2 % 2 != i // 4 % 2) for i in range(len(texts))]
+    labels = spark.createDataFrame([*enumerate(toxic)], "doc_id long, toxic int")
+    scores = {0: [], 1: []}
+    for r in toxicity_fm.toxicity(docs, labels).filter("held_out").collect():
+        scores[toxic[r.doc_id]].append(r.score)
+    assert min(scores[1]) > max(scores[0])
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("http://A.Example.NET/en/x?q", "a.example.net", "/en/x", "example.net/en/", "allow"),
     ("https://b.net/x#y", "b.net", "/x", "net/", "block"),

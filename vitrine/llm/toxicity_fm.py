@@ -1,9 +1,10 @@
 """Toxicity by a factorisation machine over hashed terms.
 
 Terms are a text's distinct words and their first letters, hashed into a fixed number of cells. The
-machine learns a weight per term and a short vector per term whose products weigh pairs, so an
-insult next to a mention of people can count more than both alone. It is fitted in one task on a
-bounded sample of labelled rows; every whole text is then scored where it is read."""
+machine learns a weight per cell and a short vector per cell whose products weigh pairs, so an
+insult next to a mention of people can count more than both alone. Every cell that occurs in the
+sample is fitted; copies of a text count as one. It is fitted in one task on a bounded sample of
+distinct labelled texts; every whole text is then scored where it is read."""
 
 from __future__ import annotations
 
@@ -18,115 +19,131 @@ from pyspark.sql import functions as F
 from vitrine.llm.store import if_small, stored
 from vitrine.llm.words import PLAIN, blocks, prefix_codes, span_codes, words
 
-SAMPLE_ROWS = 20_000  # labelled texts that the fit sees at most
+SAMPLE_ROWS = 20_000  # distinct labelled texts that the fit sees at most
 CELLS = 1 << 20
-KEPT_TERMS = 512
 FACTORS = 4
 PREFIX_BYTES = 6
 DECISION = 0.3
-_STEPS = 150
-_RATE = 0.05
-_SHRINK = 1e-3
+_STEPS = 80
+_RATE = 0.3
+_CHANCE = 3  # standard deviations of a slope that count as chance
 
 
 @dataclass
 class Machine:
-    cells: np.ndarray  # the kept terms' cells
     bias: float
-    weights: np.ndarray  # one per term
-    factors: np.ndarray  # one row per term
+    weights: np.ndarray  # for every cell its weight and then its vector; zeros where none was seen
 
-    def scores(self, present: np.ndarray) -> np.ndarray:
-        """Probabilities from a matrix of which kept terms each text has."""
-        mixed = present @ self.factors
-        pairs = (mixed ** 2 - present @ self.factors ** 2).sum(axis=1) / 2
-        return 1 / (1 + np.exp(-np.clip(self.bias + present @ self.weights + pairs, -30, 30)))
+    def scores(self, before: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Probabilities of texts from their distinct cells and the number before each text."""
+        return _scores(self.bias, self.weights.T, cells, before)[0]
+
+
+def _sums(values: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Sums of the values between consecutive places of ``before``."""
+    sums = np.zeros(len(before) - 1)
+    some = np.flatnonzero(np.diff(before))
+    if len(some):
+        sums[some] = np.add.reduceat(values, before[some])
+    return sums
+
+
+def _scores(bias: float, weights: np.ndarray, cells: np.ndarray,
+            before: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Probabilities, and for every factor its sum over each text's cells."""
+    total, mixed = bias + _sums(weights[0][cells], before), []
+    for factor in weights[1:]:
+        held = factor[cells]
+        mixed.append(_sums(held, before))
+        total += (mixed[-1] ** 2 - _sums(held ** 2, before)) / 2
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30))), mixed
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(row, cell) of every word and word beginning; repeats are possible."""
+    """The distinct cells of every text's words and word beginnings, and the number before each."""
     w = words(column, PLAIN)
     sums = prefix_codes(w.data)
     begin = span_codes(sums, w.start, np.minimum(w.end, w.start + PREFIX_BYTES))
     codes = np.concatenate([w.code, begin + np.uint64(1)])
-    return np.concatenate([w.row, w.row]), (codes % np.uint64(CELLS)).astype(np.int64)
+    pairs = np.unique(np.concatenate([w.row, w.row]) * CELLS
+                      + (codes % np.uint64(CELLS)).astype(np.int64))
+    before = np.searchsorted(pairs, np.arange(len(column) + 1) * CELLS)
+    return before, (pairs % CELLS).astype(np.int32)
+
 
+def fitted(before: np.ndarray, cells: np.ndarray, toxic: np.ndarray) -> Machine:
+    """The machine for texts given by their distinct cells and labels.
 
-def fitted(rows: np.ndarray, cells: np.ndarray, toxic: np.ndarray) -> Machine:
-    """The machine for texts numbered from 0, given their distinct (row, cell) pairs and labels."""
+    All cells take part in every step; the first half of the steps moves only the weights, so that
+    pairs learn what single terms leave unexplained. What chance alone explains, given the texts that have the
+    cell, is taken off each slope, so cells without a bearing on the label end at zero."""
     n, positive = len(toxic), toxic.sum()
-    in_toxic = np.bincount(cells, weights=toxic[rows], minlength=CELLS)
-    in_all = np.bincount(cells, minlength=CELLS)
-    share = positive / max(n, 1)
-    unlike = np.abs(in_toxic - in_all * share) / np.sqrt(in_all * share * (1 - share) + 1)
-    unlike[in_all < 3] = 0
-    kept = np.argsort(-unlike, kind="stable")[:KEPT_TERMS]
-    kept = kept[unlike[kept] > 2]
-    machine = Machine(kept, float(np.log((positive + 1) / (n - positive + 1))),
-                      np.zeros(len(kept), np.float32), np.random.default_rng(0).normal(
-                          0, 0.05, (len(kept), FACTORS)).astype(np.float32))
-    if not len(kept) or positive in (0, n):
-        return machine
-    present = _present(rows, cells, n, kept)
-    state = [np.zeros(1), machine.weights, machine.factors]
-    state[0][0] = machine.bias
-    first, second = ([np.zeros_like(x) for x in state] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        machine.bias = float(state[0][0])
-        wrong = ((machine.scores(present) - toxic) / n).astype(np.float32)
-        mixed = present @ machine.factors
-        slopes = [np.array([wrong.sum()]),
-                  present.T @ wrong + _SHRINK * machine.weights / len(kept),
-                  present.T @ (wrong[:, None] * mixed)
-                  - (present.T @ wrong)[:, None] * machine.factors
-                  + _SHRINK * machine.factors / len(kept)]
-        for x, slope, m, v in zip(state, slopes, first, second, strict=True):
-            m += 0.1 * (slope - m)
-            v += 0.01 * (slope ** 2 - v)
-            x -= _RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    machine.bias = float(state[0][0])
-    return machine
-
-
-def _present(rows: np.ndarray, cells: np.ndarray, n: int, kept: np.ndarray) -> np.ndarray:
-    place = np.full(CELLS, -1, np.int32)
-    place[kept] = np.arange(len(kept))
-    known = place[cells] >= 0
-    present = np.zeros((n, len(kept)), np.float32)
-    present[rows[known], place[cells[known]]] = 1
-    return present
+    bias = float(np.log((positive + 1) / (n - positive + 1)))
+    weights = np.zeros((CELLS, 1 + FACTORS), np.float32)
+    if positive in (0, n):
+        return Machine(bias, weights)
+    seen, place = np.unique(cells, return_inverse=True)
+    text = np.repeat(np.arange(n, dtype=np.int32), np.diff(before))[np.argsort(place, kind="stable")]
+    starts = np.concatenate([[0], np.cumsum(np.bincount(place))])
+    spread = _CHANCE * np.sqrt(positive * (n - positive)) / n
+    w = np.random.default_rng(0).normal(0, 0.01, (1 + FACTORS, len(seen)))
+    w[0] = 0
+    moved, bias_moved = np.full_like(w, 1e-6), 1e-6
+    for step in range(_STEPS):
+        moving = w[:1] if step < _STEPS // 2 else w
+        p, mixed = _scores(bias, moving, place, before)
+        wrong = p - toxic
+        plain = _sums(wrong[text], starts)
+        slopes = [plain, *(_sums((wrong * m)[text], starts) - plain * v
+                           for m, v in zip(mixed, moving[1:], strict=True))]
+        chance = [np.sqrt(np.diff(starts)), *(np.sqrt(_sums((m ** 2)[text], starts)) for m in mixed)]
+        for x, slope, noise, past in zip(moving, slopes, chance, moved):
+            past += slope ** 2
+            rate = _RATE / np.sqrt(past)
+            x -= rate * slope
+            x[:] = np.sign(x) * np.maximum(np.abs(x) - rate * spread * noise, 0)
+        bias_moved += wrong.sum() ** 2
+        bias -= _RATE * wrong.sum() / bias_moved ** 0.5
+    weights[seen] = w.T
+    return Machine(float(bias), weights)
+
+
+def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """(text, toxic) of at most ``sample_rows`` distinct texts, chosen by a hash of the text; the
+    highest label of a text's copies counts."""
+    coded = labelled.filter("toxic is not null").withColumn("code", F.xxhash64("text"))
+    chosen = stored(coded.groupBy("code").agg(F.max("toxic").alias("toxic"))
+                    .orderBy("code").limit(sample_rows), "toxic-sample")
+    return (coded.select("code", "text").join(F.broadcast(chosen), "code")  # sample_rows at most
+            .groupBy("code").agg(F.min("text").alias("text"), F.max("toxic").alias("toxic")))
 
 
 def machine(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Machine:
-    """Fit on at most ``sample_rows`` rows of ``labelled`` (text, toxic), chosen by a hash of the
-    text, in a single task."""
-    sample = (labelled.filter("toxic is not null").orderBy(F.xxhash64("text"), "toxic")
-              .limit(sample_rows).coalesce(1))
-
+    """Fit on at most ``sample_rows`` distinct texts of ``labelled`` (text, toxic) in a single
+    task."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, found, toxic, n = [], [], [], 0
+        counts, found, toxic = ([np.empty(0, np.int64)] for _ in range(3))
         for block in blocks(batches):
-            row, cell = _terms(block.column("text"))
-            pairs = np.unique((row + n) * CELLS + cell)
-            at.append((pairs // CELLS).astype(np.int32))
-            found.append((pairs % CELLS).astype(np.int32))
-            toxic.append(block.column("toxic").to_numpy(zero_copy_only=False))
-            n += block.num_rows
-        none = [np.empty(0, np.int32)]
-        m = fitted(np.concatenate(at or none), np.concatenate(found or none),
-                   np.concatenate(toxic or none).astype(np.float64))
+            before, cells = _terms(block.column("text"))
+            counts.append(np.diff(before))
+            found.append(cells)
+            toxic.append(block.column("toxic").to_numpy())
+        before = np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        m = fitted(before, np.concatenate(found).astype(np.int32),
+                   np.concatenate(toxic).astype(np.float64))
+        seen = np.flatnonzero(m.weights.any(axis=1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([-1, *m.cells.tolist()], pa.int64()),
-             pa.array([m.bias, *m.weights.tolist()], pa.float64()),
-             pa.array([[0.0] * FACTORS, *m.factors.tolist()], pa.list_(pa.float64()))],
-            ["cell", "weight", "factors"])
+            [pa.array([m.bias]), pa.array([seen.tobytes()]), pa.array([m.weights[seen].tobytes()])],
+            ["bias", "cells", "weights"])
 
-    made = sample.mapInArrow(rows, "cell long, weight double, factors array<double>").toPandas()
-    if not len(made):
-        return Machine(np.empty(0, np.int64), -3.0, np.empty(0), np.empty((0, FACTORS)))
-    return Machine(made["cell"].to_numpy()[1:], float(made["weight"][0]),
-                   made["weight"].to_numpy()[1:],
-                   np.array(made["factors"].tolist()).reshape(-1, FACTORS)[1:])
+    made = (_sample(labelled, sample_rows).coalesce(1).sortWithinPartitions("code")
+            .mapInArrow(rows, "bias double, cells binary, weights binary").first())
+    weights = np.zeros((CELLS, 1 + FACTORS), np.float32)
+    if made is None:
+        return Machine(-3.0, weights)
+    weights[np.frombuffer(made.cells, np.int32)] = np.frombuffer(
+        made.weights, np.float32).reshape(-1, 1 + FACTORS)
+    return Machine(made.bias, weights)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -145,9 +162,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            present = _present(*_terms(block.column("text")), block.num_rows, sent.value.cells)
             yield pa.RecordBatch.from_arrays(
-                [block.column("doc_id"), pa.array(sent.value.scores(present).astype(np.float64))],
+                [block.column("doc_id"), pa.array(sent.value.scores(*_terms(block.column("text"))))],
                 ["doc_id", "score"])
 
     return (texts.mapInArrow(rows, "doc_id long, score double")
