@@ -114,6 +114,13 @@ def test_shared_lines_stay_in_one_document(spark):
     assert few.agg(F.sum("lines_removed")).first()[0] == 0
 
 
+def test_short_shared_lines_go_and_blank_ones_stay(spark):
+    texts = [f"{_text(i, 9)}\n\nShare\nRead more \n{_text(i + 99, 9)}" for i in range(12)]
+    out = {r.doc_id: r for r in line_dedup.without_shared_lines(_docs(spark, texts)).collect()}
+    assert out[0].text == texts[0]
+    assert all(out[i].text == f"{_text(i, 9)}\n\n{_text(i + 99, 9)}" for i in range(1, 12))
+
+
 def test_language_model_probabilities_sum_to_one_and_reject_noise(spark):
     texts = [_text(i, 60) for i in range(60)] + ["#$% @@ ## ** $$ %% && @@ !! ??" * 9, None, ""]
     docs = _docs(spark, texts)

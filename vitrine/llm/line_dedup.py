@@ -2,8 +2,9 @@
 
 For every distinct line a HyperLogLog sketch of the sites it occurs on is merged by aggregation, so
 a line on millions of pages costs one small sketch per task. Where the estimate is near the
-threshold, the sites are counted exactly. Shared lines go from every document but the one with the
-smallest doc_id among those that have them, so no text is lost altogether."""
+threshold, the sites are counted exactly. Lines of a few words count like all others. Shared lines
+go from every document but the one with the smallest doc_id among those that have them, so no text
+is lost altogether."""
 
 from __future__ import annotations
 
@@ -13,7 +14,6 @@ from pyspark.sql import functions as F
 from vitrine.llm.store import if_small, stored
 
 MIN_SITES = 5
-MIN_WORDS = 3
 SKETCH_BITS = 8
 _ERROR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)  # four standard errors of a sketch's estimate
 
@@ -22,19 +22,18 @@ def _code(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _lines(docs: DataFrame, site: str, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, site: str) -> DataFrame:
     line = F.trim("line")
     return (docs.select(F.col("doc_id").cast("long"), F.col(site).alias("site"),
                         F.explode(F.split("text", "\n")).alias("line"))
-            .filter(F.size(F.split(line, r"\s+", min_words)) >= min_words)
+            .filter(line != "")
             .select("doc_id", "site", _code(F.col("line")).alias("code")))
 
 
-def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
-                 site: str = "source") -> DataFrame:
+def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source") -> DataFrame:
     """(code, keeper) of every line on at least ``min_sites`` sites; keeper is the smallest doc_id
-    that has it. A null site is none; lines under ``min_words`` words are never shared lines."""
-    lines = _lines(docs, site, min_words)
+    that has it. A null site is none; blank lines are never shared lines."""
+    lines = _lines(docs, site)
     spread = stored(
         lines.groupBy("code").agg(F.hll_sketch_agg("site", SKETCH_BITS).alias("sites"),
                                   F.count("*").alias("places"), F.min("doc_id").alias("keeper"))
@@ -49,7 +48,7 @@ def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = M
             .union(spread.filter(~clear).join(exact, "code").select("code", "keeper")))
 
 
-def without_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS,
+def without_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES,
                          site: str = "source") -> DataFrame:
     """``docs`` (doc_id, text and the ``site`` column) with shared lines taken out of ``text``, and
     the number taken as lines_removed. Every row and column stays.
@@ -57,8 +56,8 @@ def without_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words:
     Lines are compared without surrounding blanks. Null and empty texts stay as they are; a text
     may become empty. Rows that repeat a doc_id keep the same lines. Rows without a doc_id lose
     nothing."""
-    shared = stored(shared_lines(docs, min_sites, min_words, site), "shared-lines")
-    drops = (_lines(docs, site, min_words).join(if_small(shared), "code")
+    shared = stored(shared_lines(docs, min_sites, site), "shared-lines")
+    drops = (_lines(docs, site).join(if_small(shared), "code")
              .filter("doc_id != keeper").groupBy("doc_id")
              .agg(F.collect_set("code").alias("_drops")))  # at most one document's own lines
     lines = F.split("text", "\n")
