@@ -179,6 +179,15 @@ def test_distrust_reaches_hosts_that_link_to_blocked_ones(spark):
     assert got == {1: "block", 2: "block", 3: "allow", 4: "allow"}
 
 
+def test_distrust_reaches_hosts_far_below_their_domain(spark):
+    pages = spark.createDataFrame([
+        (1, "http://a.b.c.d.e.shop.info/", ""), (2, "http://bad.net/", '<a href="//x.info/">'),
+        (3, "http://shop.info/", '<a href="http://bad.net/">')],
+        "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_trust.url_verdicts(pages).collect()}
+    assert got == {1: "block", 2: "block", 3: "block"}
+
+
 def test_license_phrases_and_templates(spark):
     texts = ["Released under the MIT License. Again: under the mit license", None, "",
              "x y\nlicensed, under the GNU General\nPublic License (version 3)", "the license of mit"]

@@ -18,6 +18,7 @@ from vitrine.llm.store import if_small, stored
 DAMPING = 0.85
 ROUNDS = 12
 DISTRUST_SHARE = 0.5
+LONGEST_HOST = 253  # DNS has no longer names
 _LINK = r"""(?i)href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
@@ -60,15 +61,15 @@ def host_links(pages: DataFrame) -> DataFrame:
         F.coalesce("html", F.lit("")), F.lit(_LINK), 1)).alias("target"))
         .select(F.col("host").alias("source"), _lower(F.col("target")).alias("target"),
                 F.lit(1).alias("weight")))
-    parent = F.regexp_extract("host", r"^[^.]+\.([^.]+\..+)$", 1)
-    steps, level = [], pages.select("host").distinct()
-    for _ in range(3):  # a.b.example.com, b.example.com, example.com
-        level = level.select(F.col("host").alias("child"), parent.alias("host")).filter("host != ''")
-        steps.append(level.select("child", "host", F.lit(1)))
-        steps.append(level.select("host", "child", F.lit(1)))
-        level = level.select("host").distinct()
-    for step in steps:
-        linked = linked.union(step.distinct())
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda first: F.array_join(
+        F.slice(labels, first, F.size(labels)), "."))  # a.b.example.com, b.example.com, ...
+    parent = F.regexp_extract("child", r"^[^.]+\.([^.]+\..+)$", 1)
+    member = (pages.select("host").distinct().filter(F.length("host") <= LONGEST_HOST)
+              .select(F.explode(domains).alias("child")).distinct()
+              .select("child", parent.alias("parent")).filter("parent != ''"))
+    linked = (linked.union(member.select("child", "parent", F.lit(1)))
+              .union(member.select("parent", "child", F.lit(1))))
     return (linked.filter("source != target and source != ''").groupBy("source", "target")
             .agg(F.sum("weight").alias("weight")))
 
