@@ -67,6 +67,15 @@ def test_crowded_words_lose_no_link(spark, monkeypatch):
     test_near_duplicate_groups_equal_brute_force(spark)
 
 
+def test_a_document_without_id_links_two_others(spark):
+    first = _text(7, 100).split()
+    middle = [*first[:20], "changed", *first[21:60], "changed", *first[61:]]
+    last = [*middle[:40], "changed", *middle[41:80], "changed", *middle[81:]]
+    docs = _docs(spark, [" ".join(t) for t in (first, middle, last)], [1, None, 3])
+    got = jaccard_links.near_duplicate_groups(docs).collect()
+    assert [r.component_id for r in got] == [1, 1, 1]
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark):
     items = [_text(500 + i, 8 + 9 * i) for i in range(6)]
     cut = " ".join(items[4].split()[:-6])

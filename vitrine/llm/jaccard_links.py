@@ -191,7 +191,8 @@ def _whole_sets(docs: DataFrame, sets: DataFrame, needed: DataFrame) -> DataFram
                  pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), signed(codes))],
                 ["set_id", "codes"])
 
-    one = _texts(docs).join(if_small(chosen.select("doc_id")), "doc_id", "left_semi")
+    one = (_texts(docs).join(if_small(chosen.select("doc_id")), "doc_id", "left_semi")
+           .union(_texts(docs).filter("doc_id is null")))  # some sets have no other documents
     return (one.mapInArrow(rows, "set_id long, codes array<long>")
             .join(if_small(chosen.select("set_id")), "set_id", "left_semi")
             .dropDuplicates(["set_id"]))
