@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm.decontamination import contaminated
 from vitrine.llm.embedding_dedup import near_duplicate_vectors
+from vitrine.llm.filter_audit import TEXT_FILTERS, document_failures, filter_interactions
+from vitrine.llm.importance_resampling import resampled
 from vitrine.llm.jaccard_links import near_duplicate_groups
 from vitrine.llm.license_scan import license_notices
 from vitrine.llm.line_dedup import without_shared_lines
+from vitrine.llm.packing import packed
 from vitrine.llm.quality_lm import judged
 from vitrine.llm.source_mix import mixed
 from vitrine.llm.toxicity_fm import toxicity
@@ -65,3 +72,23 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share most of their five-word shingles."""
     return near_duplicate_groups(table(spark, root, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes per source, in every order of applying them."""
+    failures = document_failures(table(spark, root, "documents"), table(spark, root, "labels"))
+    return filter_interactions(failures, TEXT_FILTERS)
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn in proportion to how much they resemble the benchmark's texts."""
+    return resampled(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Documents as pieces of training sequences, with a checksum of each piece's tokens. ``tokenizer`` is
+    the path of a tokenizer file, by default that of the word tokenizer in the folder ``TOKENIZER_DIR``."""
+    path = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = packed(table(spark, root, "documents"), path.read_text("utf-8"), end_id=2)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
