@@ -170,7 +170,7 @@ def _check_packing(spark, rows, window):
 
 def test_packing_keeps_every_token_once(spark, monkeypatch):
     rows = _odd_rows() + [(2000 + i, _text(i, 3 + i % 40), "s", "x", 1, 2) for i in range(500)]
-    rows += [(3000, "<|endoftext|> It's A.\u0085b, <|ENDOFTEXT|>\x1cC 's", "s", "x", 1, 2)]
+    rows += [(3000, "<|endoftext|> It's A.\u0085b, <|ENDOFTEXT|>\x1cC 's é, e\u0301. Σας, don't; ½. a»). x.) 'll. ß! ... .. (a).", "s", "x", 1, 2)]
     monkeypatch.setattr(packing, "_SLICE_ROWS", 100)
     pieces = _check_packing(spark, rows, 256)
     cut = sum(p.length < min(256, p.doc_tokens - p.start // 256 * 256) for p in pieces)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +28,35 @@ from vitrine.operators.ranking import running_sums
 
 WINDOW = 4096
 STEPS = 64
-KNOWN_WORDS = 400_000  # kept per worker
+KNOWN_WORDS = 1_000_000  # kept per worker: some 200 MB
 _BLANKS = re.compile(rb"[ \t-\r]+")
+_MARKS = b'.,;:!?)"'
 _SLICE_ROWS = 100_000
+#: Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from 256 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 class _WordIds(dict):
-    """The ids of words as little-endian 32-bit integers, remembered from one text to the next."""
+    """The ids of words as little-endian 32-bit integers, remembered from one text to the next.
+
+    New words are frequent in a large corpus, so the common kinds take a short way to the same ids:
+    marks after a letter are looked up apart, and words of small letters alone need no normalising."""
 
     def __init__(self, tokenizer: str) -> None:
-        self.encode = Tokenizer.from_str(tokenizer).encode
+        loaded = Tokenizer.from_str(tokenizer)
+        self.encode, self.split = loaded.encode, loaded.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        text, stem = word.decode(), word.rstrip(_MARKS)
+        if b"<|" not in word and len(stem) < len(word) and text[:len(stem) - len(word)][-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+                found = [token.id for token in self.split(word.decode("latin-1").translate(_LETTERS))]
+            else:
+                found = self.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, "<u4").tobytes()
         if len(self) >= KNOWN_WORDS:
             self.clear()
         if len(word) <= 64:
@@ -55,8 +72,8 @@ def _word_ids(tokenizer: str) -> _WordIds:
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """(doc_id, ids, doc_tokens): each whole text's ids, then ``end_id``, as little-endian 32-bit integers.
 
-    ``tokenizer`` is the JSON text of a tokenizer that drops white space and reads capitals like small
-    letters, so that a text's ids are those of its words in turn. Names of special tokens have a case of
+    ``tokenizer`` is the JSON text of a byte-level tokenizer that drops white space, reads capitals like
+    small letters and splits letters from marks, so that a text's ids are those of its words in turn. Names of special tokens have a case of
     their own, so texts with ``<|`` keep their capitals."""
     end = np.array([end_id], "<u4").tobytes()
 
