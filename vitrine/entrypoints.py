@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.plans import bazaar as B
+from vitrine.plans import buyers as BY
 from vitrine.plans import daily_fact as DF
 from vitrine.plans import exports as X
 from vitrine.plans import feeds as FD
@@ -583,3 +584,17 @@ def channel_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def brand_window_summary(spark: SparkSession, root: str) -> DataFrame:
     return K.brand_window_summary(_f(spark, root))
+
+
+def product_contribution(spark: SparkSession, root: str) -> DataFrame:
+    return B.product_contribution(_t(spark, root))
+
+
+def buyer_return_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return BY.buyer_return_cohorts(_t(spark, root))
+
+
+def buyers_any_span(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly, monthly and all-time buyers, from the stored table of hourly sketches."""
+    t = _t(spark, root)
+    return BY.buyers_any_span(t.snapshot("hourly_buyers", lambda: BY.hourly_buyers(t)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.exprs import count_if, is_canceled, money_ratio
+from vitrine.functions.exprs import count_if, is_canceled, money_ratio, pct
 from vitrine.functions.lookups import BAZAAR_CANCELED, BAZAAR_COMPLETED
 from vitrine.operators.dedup import latest_per_key, winning_file_lines
 from vitrine.plans import exports as X
@@ -182,6 +182,43 @@ def product_month_fact(t: Tables) -> DataFrame:
                       lambda: product_month_fact_from(X.typed_order_lines(t, keep_personal=True)))
 
 
+def product_contribution(t: Tables) -> DataFrame:
+    """What the completed lines of each product leave per month after marketplace fees, before product
+    cost, ads and affiliates. A missing fee isn't 0: lines without one count in ``gmv`` and
+    ``lines_without_fees``, and the other figures cover the rest."""
+    fees = F.col("commission_fee_net") + F.col("service_fee_net")  # null unless both are known
+    lines = (winning_file_lines(X.typed_order_lines(t))
+             .filter(F.trim("order_status") == BAZAAR_COMPLETED)
+             .withColumn("ref_month", F.trunc("order_created_at", "month"))
+             .withColumn("sku_ref_key", F.coalesce(F.col("sku_ref"), F.lit(""))))
+    g = lines.groupBy("ref_month", "brand", "sku_ref_key", "product_name").agg(
+        F.sum("product_subtotal").cast("decimal(28,2)").alias("gmv"),
+        count_if(fees.isNull()).cast("long").alias("lines_without_fees"),
+        F.sum(F.when(fees.isNotNull(), F.col("product_subtotal"))).cast("decimal(28,2)").alias("fee_gmv"),
+        F.sum(fees).cast("decimal(28,2)").alias("fees"))
+    g = g.withColumn("contribution", (F.col("fee_gmv") - F.col("fees")).cast("decimal(28,2)"))
+    return g.withColumn("contribution_pct", pct("contribution", "fee_gmv"))
+
+
+# DuckDB statement of what products leave after fees; a test compares it with product_contribution.
+PRODUCT_CONTRIBUTION_SQL = f"""
+with typed as ({X.TYPED_ORDER_LINES_SQL.rstrip().rstrip(";")}), w as (
+  select *, max(file_id) over (partition by brand, order_id) as win,
+    commission_fee_net + service_fee_net as both_fees
+  from typed
+), g as (
+  select cast(date_trunc('month', order_created_at) as date) as ref_month, brand,
+    coalesce(sku_ref, '') as sku_ref_key, product_name, sum(product_subtotal) as gmv,
+    count(*) filter (where both_fees is null) as lines_without_fees,
+    sum(product_subtotal) filter (where both_fees is not null) as fee_gmv, sum(both_fees) as fees
+  from w where file_id = win and order_status = 'Concluído' group by all
+)
+select *, fee_gmv - fees as contribution,
+  100.0 * cast(fee_gmv - fees as double) / nullif(cast(fee_gmv as double), 0) as contribution_pct
+from g
+"""
+
+
 # ----------------------------------------------------------------------------- snapshot audits
 
 

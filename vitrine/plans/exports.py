@@ -290,11 +290,11 @@ def shop_stats_quarantine(t: Tables) -> DataFrame:
 # ----------------------------------------------------------------------------- ads
 
 
-def ads_report_period(t: Tables) -> DataFrame:
-    """Report period of each ads file, read from the metadata lines above its header."""
-    f = t.export_files.filter(F.col("source_type") == "ads")
-    line = F.try_element_at(F.filter("meta_lines",
-                                 lambda x: F.trim(F.substring_index(x, ",", 1)) == "Período"), F.lit(1))
+def report_period(lines: Column) -> dict[str, Column]:
+    """Period of a report from the lines above its header: the first line that starts with 'Período,'
+    holds two dates. ``status`` says why there is none; the dates are null then."""
+    line = F.try_element_at(F.filter(lines, lambda x: F.trim(F.substring_index(x, ",", 1)) == "Período"),
+                            F.lit(1))
     value = F.trim(F.substr(line, F.instr(line, ",") + 1))
     pat = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) *- *([0-9]{2})/([0-9]{2})/([0-9]{4})$"
 
@@ -308,10 +308,14 @@ def ads_report_period(t: Tables) -> DataFrame:
               .when(d0.isNull() | d1.isNull(), F.lit("bad_date"))
               .when(d0 > d1, F.lit("reversed")).otherwise(F.lit("ok")))
     ok = status == "ok"
-    return f.select("file_id", "brand",
-                    F.when(ok, d0).alias("period_start"), F.when(ok, d1).alias("period_end"),
-                    F.when(ok, F.datediff(d1, d0) + 1).cast("int").alias("days"),
-                    status.alias("status"))
+    return {"period_start": F.when(ok, d0), "period_end": F.when(ok, d1),
+            "days": F.when(ok, F.datediff(d1, d0) + 1).cast("int"), "status": status}
+
+
+def ads_report_period(t: Tables) -> DataFrame:
+    """Report period of each ads file, read from the metadata lines above its header."""
+    return (t.export_files.filter(F.col("source_type") == "ads")
+            .select("file_id", "brand", *[c.alias(name) for name, c in report_period(F.col("meta_lines")).items()]))
 
 
 def ads_checked(t: Tables) -> DataFrame:
