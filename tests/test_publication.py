@@ -70,14 +70,62 @@ def test_refresh_then_restore(spark):
     assert PB.restore_window_job(table, before, after, *MARCH, scope=scope) is None
 
 
+def _replace(table, rows, spark, **kw):
+    shops = spark.createDataFrame([(1,)], "loja_id int")
+    return PB.window_replace_job(table, rows, *MARCH, ["gmv", "orders"], ["gmv", "orders", "uf"], shops, **kw)
+
+
 def test_window_replace_job_verifies(spark):
     table = _table(spark, "served")
     table.publish(_rows(spark, STORED))
-    PB.window_replace_job(table, _rows(spark, RECOMPUTED), *MARCH, ["gmv", "orders"])
+    _replace(table, _rows(spark, RECOMPUTED[:2]), spark)
     got = sorted(map(tuple, table.read().collect()))
     assert got == sorted([STORED[0], STORED[4], RECOMPUTED[0], RECOMPUTED[1]])
 
 
+@pytest.mark.parametrize(("check", "row"), [
+    ("required_null", (D(2026, 3, 5), 3, 1, None, Decimal("1.00"), 1)),
+    ("required_null", (D(2026, 3, 5), 3, 1, "SP", None, 1)),
+    ("negative", (D(2026, 3, 5), 3, 1, "SP", Decimal("-1.00"), 1)),
+    ("foreign", (D(2026, 3, 5), 3, 2, "SP", Decimal("1.00"), 1)),
+    ("foreign", (D(2026, 3, 5), 3, None, "SP", Decimal("1.00"), 1)),
+    ("out_of_window", RECOMPUTED[2]), ("out_of_window", (None, 3, 1, "SP", Decimal("1.00"), 1)),
+    ("nan", None)])
+def test_a_bad_row_blocks_the_window(spark, check, row):
+    table = _table(spark, "blocked")
+    table.publish(_rows(spark, STORED))
+    rows = _rows(spark, [*RECOMPUTED[:2], *([row] if row else [])])
+    if not row:
+        rows = rows.withColumn("gmv", F.lit(float("nan")))
+    with pytest.raises(PB.SourceCheckFailure, match=check):
+        _replace(table, rows, spark)
+    assert sorted(map(tuple, table.read().collect())) == sorted(STORED)
+    assert len(table.committed_versions()) == 1
+
+
+def test_a_blocking_source_check_stops_the_window(spark):
+    table = _table(spark, "blocked-source")
+    table.publish(_rows(spark, STORED))
+    checks = spark.createDataFrame([(1, "missing_day", 9), (1, "nan", 0), (2, "nan", 2)],
+                                   "marketplace_id int, check string, count long")
+    with pytest.raises(PB.SourceCheckFailure, match="nan: 2"):
+        _replace(table, _rows(spark, RECOMPUTED[:2]), spark, checks=checks)
+    _replace(table, _rows(spark, RECOMPUTED[:2]), spark, checks=checks.filter("marketplace_id = 1"))
+    assert len(table.committed_versions()) == 2
+
+
+def test_restore_keeps_rows_without_a_scope_value(spark):
+    table = _table(spark, "restored")
+    outside = (D(2026, 3, 5), None, 1, "SP", Decimal("3.00"), 1)
+    after = [r for r in STORED if r[1] == 3 and r[0].month == 3]
+    table.publish(_rows(spark, [*STORED, outside]))
+    before = [(*after[0][:4], Decimal("1.00"), 1)]
+    scope = F.col("marketplace_id") == 3
+    assert PB.restore_window_job(table, _rows(spark, before), _rows(spark, after), *MARCH, scope=scope)
+    want = [r for r in STORED if r not in after] + before + [outside]
+    assert sorted(map(str, map(tuple, table.read().collect()))) == sorted(map(str, want))
+
+
 def test_snapshot_guard_and_publish(spark):
     table = _table(spark, "snapshot")
     audit = f"{table.base}-audit"
@@ -170,3 +218,13 @@ def test_product_load_repeats_without_change_and_keeps_older_days(spark, tables)
     runs = spark.read.parquet(f"{audit}/runs").collect()
     assert [r.status for r in runs] == ["ok", "ok"]
     assert sorted(r.rows for r in runs)[1] == len(once)
+
+
+def test_csv_export_gives_back_quotes_and_line_ends(spark, tmp_path, monkeypatch):
+    from vitrine.plans import products
+    names = ['Kit "big", red', "two\nlines", " padded ", 'back\\"slash', "plain"]
+    rows = [("aurel", f"S{i}", name, None, Decimal("1.00"), 1, 1, 0, 0.0, 1, 1.0) for i, name in enumerate(names)]
+    made = spark.createDataFrame(rows, products.EXPORT_SCHEMA)
+    monkeypatch.setattr(products, "product_export_rows", lambda t, p: made)
+    back = products.product_csv_export(Tables(spark, str(tmp_path)), str(tmp_path))
+    assert sorted(r.product_name for r in back.collect()) == sorted(names)

@@ -429,9 +429,10 @@ def product_csv_export(t: Tables, out_dir: str, p: Period = MARCH_2026) -> DataF
     """Write the month's product list as one UTF-8 CSV file with a header, in the fixed column order,
     and return the rows read back from that file."""
     path = f"{out_dir.rstrip('/')}/product_export_{p.start:%Y%m}_{uuid.uuid4().hex[:12]}"
-    (product_export_rows(t, p).coalesce(1).write.option("header", True).option("encoding", "UTF-8")
-     .csv(path))
-    return t.spark.read.schema(EXPORT_SCHEMA).option("header", True).csv(path)
+    text = {"header": "true", "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+            "ignoreTrailingWhiteSpace": "false"}  # a quote inside a value is doubled
+    product_export_rows(t, p).coalesce(1).write.options(**text).csv(path)
+    return t.spark.read.schema(EXPORT_SCHEMA).options(**text, multiLine="true").csv(path)
 
 
 # DuckDB statements of listing queries (same tables as views); tests compare them with the queries.

@@ -128,7 +128,7 @@ def restore_window_job(table: VersionedTable, before_image: DataFrame, after_ima
     decision = restore_decision(current.filter(scope & inside), after_image, before_image).first()
     if not decision["proceeds"]:
         return None
-    untouched = current.filter(~scope | ~inside | F.col(date_col).isNull())
+    untouched = current.filter(~F.coalesce(scope & inside, F.lit(False)))
     return table.publish(untouched.unionByName(before_image.select(*current.columns)))
 
 
@@ -214,16 +214,36 @@ class SourceCheckFailure(RuntimeError):
     pass
 
 
+def window_checks(rows: DataFrame, d0: dt.date, d1: dt.date, money: Sequence[str],
+                  required: Sequence[str], in_scope: DataFrame, date_col: str = "date") -> DataFrame:
+    """(check, count) over the rows meant for a window: a required column is null, a number is NaN or
+    negative, the key of ``in_scope`` (such as an active shop's id) is unknown, the date lies outside."""
+    key = in_scope.columns[0]
+    known = F.broadcast(in_scope.select(F.col(key).alias("_known")).distinct())  # one row per shop
+    j = rows.join(known, F.col(key) == F.col("_known"), "left")
+    amounts = [F.col(m).cast("double") for m in money]
+    flags = {
+        "required_null": F.greatest(*[F.col(c).isNull() for c in required], F.lit(False)),
+        "nan": F.greatest(*[F.coalesce(F.isnan(m), F.lit(False)) for m in amounts], F.lit(False)),
+        "negative": F.greatest(*[F.coalesce(m < 0, F.lit(False)) for m in amounts], F.lit(False)),
+        "foreign": F.col("_known").isNull(),
+        "out_of_window": ~F.coalesce(F.col(date_col).between(F.lit(d0), F.lit(d1)), F.lit(False)),
+    }
+    return j.agg(*[count_if(f).alias(c) for c, f in flags.items()]).select(F.inline(F.array(
+        *[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("count")) for c in flags])))
+
+
 def window_replace_job(table: VersionedTable, recomputed: DataFrame, d0: dt.date, d1: dt.date,
-                       money: Sequence[str], date_col: str = "date",
-                       checks: DataFrame | None = None) -> str:
-    """Replace [d0, d1] of a served table. ``checks`` are the window's source checks: nothing is
-    written while a blocking one counts rows. Readers see the new version only after the count and
-    sums of its window equal the recomputed ones."""
+                       money: Sequence[str], required: Sequence[str], in_scope: DataFrame,
+                       date_col: str = "date", checks: DataFrame | None = None) -> str:
+    """Replace [d0, d1] of a served table. Nothing is written while :func:`window_checks` finds a bad row
+    among the recomputed ones, or a blocking check of the daily source, given as ``checks``, counts any.
+    Readers see the new version only after the count and sums of its window equal the recomputed ones."""
+    found = window_checks(recomputed, d0, d1, money, required, in_scope, date_col)
     if checks is not None:
-        blocking = checks.filter(F.col("check").isin(*BLOCKING_SOURCE_CHECKS) & (F.col("count") > 0))
-        if found := [f"{r['check']}: {r['count']}" for r in blocking.collect()]:
-            raise SourceCheckFailure("; ".join(found))
+        found = found.union(checks.filter(F.col("check").isin(*BLOCKING_SOURCE_CHECKS)).select("check", "count"))
+    if bad := [f"{r['check']}: {r['count']}" for r in found.filter(F.col("count") > 0).collect()]:
+        raise SourceCheckFailure("; ".join(bad))
     inside = F.col(date_col).between(F.lit(d0), F.lit(d1))
 
     def measured(rows: DataFrame) -> tuple:
