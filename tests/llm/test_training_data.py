@@ -62,11 +62,28 @@ def test_near_duplicate_groups_equal_brute_force(spark):
 
 
 def test_crowded_words_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_links, "FEW", 1)
     monkeypatch.setattr(jaccard_links, "TILE_ROWS", 4)
     test_near_duplicate_groups_equal_brute_force(spark)
 
 
+def test_links_missed_by_the_closest_pairs_are_found(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_links, "_closest_in_crowds",
+                        lambda crowds, threshold: crowds.selectExpr("set_id a", "set_id b").limit(0))
+    monkeypatch.setattr(jaccard_links, "TILE_ROWS", 4)
+    test_near_duplicate_groups_equal_brute_force(spark)
+
+
+def test_a_chain_of_near_copies_is_one_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_links, "_closest_in_crowds",
+                        lambda crowds, threshold: crowds.selectExpr("set_id a", "set_id b").limit(0))
+    words, texts = _text(7, 200).split(), []
+    for i in range(24):  # each has one more word changed; only neighbours are alike
+        words[i * 8 + 3] = f"changed{i}"
+        texts.append(" ".join(words))
+    got = jaccard_links.near_duplicate_groups(_docs(spark, texts)).collect()
+    assert {r.component_id for r in got} == {0}
+
+
 def test_a_document_without_id_links_two_others(spark):
     first = _text(7, 100).split()
     middle = [*first[:20], "changed", *first[21:60], "changed", *first[61:]]

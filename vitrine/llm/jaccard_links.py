@@ -19,8 +19,9 @@ words finds them.
 
 Candidates are first compared on one-bit-per-shingle parity sketches, whose Hamming distance is a
 lower bound of the symmetric difference too, and the rest on their whole sets. Documents with equal
-sets are one node throughout. Within a group that agrees on a word, all are first compared with one
-member, then each with its closest ones, and last all that are still in different components.
+sets are one node throughout. Sets that agree on a word are all first compared with one of them, then
+each with its closest ones, and last all that are still in different components; only links that join
+components leave that last comparison.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -42,7 +43,6 @@ THRESHOLD = 75  # percent
 BAND_RATIO = 1.6
 SKETCHED_SHINGLES = 1024
 WORDS_PER_DIFFERENCE = 1.8  # more words can be left, and more are stored
-FEW = 8  # members of a word whose pairs are simply listed
 TILE_ROWS = 1024
 _TAG_BITS = 10  # of a word's code: size band and refinement
 
@@ -248,67 +248,97 @@ def _folded(parities: list[bytes]) -> np.ndarray:
                      for p in parities]).view(np.uint64)
 
 
-def _close_in_crowds(crowds: DataFrame, sets: DataFrame, threshold: int,
-                     nearest: bool) -> DataFrame:
-    """Pairs (a, b) of one word's members in different components whose parity sketches are close
-    enough; with ``nearest`` only each member's closest one of every tile. Members are dealt into
-    tiles, and each pair of tiles is compared within one task, so that only close pairs become rows."""
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        ids, component, size, side = (table.column(c).to_numpy() for c in
-                                      ("set_id", "component", "n_shingles", "side"))
-        bits = _folded(table.column("parity").to_pylist())
-        others = np.flatnonzero(side == (1 if side.any() else 0))
-        least = np.full(len(others), np.inf)  # share of differing bits with the closest so far
-        closest = np.zeros(len(others), np.int64)
-        a, b = [], []
-        for i in np.flatnonzero(side == 0).tolist():
-            differing = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            both = size[others] + size[i]
-            close = np.flatnonzero((differing * (100 + threshold) <= both * (100 - threshold))
-                                   & (component[others] != component[i]))
-            if nearest and len(close):
-                share = differing[close] / both[close]
-                better = close[share < least[close]]
-                least[better], closest[better] = differing[better] / both[better], ids[i]
-                close = close[[share.argmin()]]
-            b.append(ids[others[close]])
-            a.append(np.full(len(close), ids[i]))
-        if nearest:
-            found = np.isfinite(least)
-            a.append(closest[found])
-            b.append(ids[others[found]])
-        a, b = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (a, b))
-        pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    one = (sets.filter("set_id is not null").select("set_id", "n_shingles", "parity")
-           .dropDuplicates(["set_id"]))
+def _tiles(crowds: DataFrame) -> GroupedData:
+    """Each crowd's members dealt into tiles, and the tiles into pairs: ``side`` tells the two apart, and is
+    0 throughout where a tile meets itself. No task holds more than two tiles of a crowd."""
     tiles = F.ceil(F.col("members") / TILE_ROWS).cast("int")
-    return (crowds.join(one, "set_id").withColumn("tiles", tiles)
+    return (crowds.withColumn("tiles", tiles)
             .withColumn("tile", F.pmod(F.xxhash64("set_id"), "tiles").cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .withColumn("first", F.least("tile", "other"))
             .withColumn("second", F.greatest("tile", "other"))
             .withColumn("side", (F.col("tile") > F.col("other")).cast("int"))
-            .select("word", "first", "second", "side", "set_id", "component", "n_shingles", "parity")
-            .groupBy("word", "first", "second").applyInArrow(compare, "a long, b long"))
+            .drop("members", "tiles", "tile", "other").groupBy("crowd", "first", "second"))
+
+
+class _Tile:
+    """Members of two tiles, and which of them may be alike by their parity sketches."""
+
+    def __init__(self, table: pa.Table, threshold: int) -> None:
+        self.ids, self.component, self.size, side = (
+            table.column(c).to_numpy().copy() for c in ("set_id", "component", "n_shingles", "side"))
+        self.bits, self.threshold = _folded(table.column("parity").to_pylist()), threshold
+        self.ours = np.flatnonzero(side == 0).tolist()
+        self.others = np.flatnonzero(side == (1 if side.any() else 0))
+
+    def close(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the others close to member ``i`` in another component, and their shares of
+        differing bits."""
+        differing = np.bitwise_count(self.bits[self.others] ^ self.bits[i]).sum(axis=1, dtype=np.int64)
+        both = self.size[self.others] + self.size[i]
+        near = ((differing * (100 + self.threshold) <= both * (100 - self.threshold))
+                & (self.component[self.others] != self.component[i]))
+        return self.others[near], differing[near] / both[near]
 
 
-def _apart(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """(word, set_id, component, members) of words whose members are not all in one component yet,
-    without the member that the others have been compared with."""
-    of_word = Window.partitionBy("word")
+def _pairs_table(pairs: list[tuple[int, int]]) -> pa.Table:
+    unique = np.unique(np.sort(np.array(pairs, np.int64).reshape(-1, 2), axis=1), axis=0)
+    return pa.table({"a": unique[:, 0], "b": unique[:, 1]})
+
+
+def _closest_in_crowds(crowds: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) of each member with the closest one of every tile, in another component."""
+    def compare(table: pa.Table) -> pa.Table:
+        tile = _Tile(table.combine_chunks(), threshold)
+        least, closest, pairs = np.full(len(tile.ids), np.inf), np.zeros(len(tile.ids), np.int64), []
+        for i in tile.ours:
+            near, share = tile.close(i)
+            if len(near):
+                pairs.append((tile.ids[i], tile.ids[near[share.argmin()]]))
+                better = share < least[near]
+                least[near[better]], closest[near[better]] = share[better], tile.ids[i]
+        found = np.isfinite(least)
+        return _pairs_table([*pairs, *zip(closest[found], tile.ids[found], strict=True)])
+
+    return _tiles(crowds).applyInArrow(compare, "a long, b long")
+
+
+def _links_in_crowds(crowds: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) that join the components of each pair of tiles, one fewer than members at most: whole
+    sets are compared here, and members already joined are not compared again."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        tile, codes, links = _Tile(table, threshold), table.column("codes").combine_chunks(), []
+        for i in tile.ours:
+            for j in tile.close(i)[0].tolist():
+                if tile.component[i] == tile.component[j]:
+                    continue  # joined a moment ago
+                common = len(np.intersect1d(codes[i].values.to_numpy(), codes[j].values.to_numpy(), True))
+                if common * 100 >= (tile.size[i] + tile.size[j] - common) * threshold:
+                    links.append((tile.ids[i], tile.ids[j]))
+                    tile.component[tile.component == tile.component[j]] = tile.component[i]
+        return _pairs_table(links)
+
+    return _tiles(crowds).applyInArrow(compare, "a long, b long")
+
+
+def _apart(shared: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Crowds that are not all in one component yet: (crowd, set_id, component, members, n_shingles, parity).
+
+    Sets that agree on one word mostly agree on many, so words are taken together by their smallest
+    member, with which all others have been compared: a crowd is all sets that share a word with it."""
+    of_word, of_crowd = Window.partitionBy("word"), Window.partitionBy("crowd")
     groups = stored(components(links).toDF("set_id", "component"), "groups")
-    return stored(
-        shared.join(groups, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-        .withColumn("first", F.min("set_id").over(of_word))
-        .withColumn("low", F.min("component").over(of_word))
-        .withColumn("high", F.max("component").over(of_word))
-        .withColumn("members", F.count("set_id").over(of_word))
-        .filter("low != high and set_id != first")
-        .select("word", "set_id", "component", "members"), "apart")
+    one = (sets.filter("set_id is not null").select("set_id", "n_shingles", "parity")
+           .dropDuplicates(["set_id"]))
+    crowds = (shared.withColumn("crowd", F.min("set_id").over(of_word)).filter("set_id != crowd")
+              .select("crowd", "set_id").distinct().join(groups, "set_id", "left")
+              .withColumn("component", F.coalesce("component", "set_id"))
+              .withColumn("low", F.min("component").over(of_crowd))
+              .withColumn("high", F.max("component").over(of_crowd))
+              .withColumn("members", F.count("set_id").over(of_crowd))
+              .filter("low != high").drop("low", "high"))
+    return stored(crowds.join(one, "set_id"), "apart")
 
 
 def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
@@ -321,19 +351,13 @@ def linked_sets(docs: DataFrame, sets: DataFrame, threshold: int = THRESHOLD) ->
     links = _links(docs, sets, stars, threshold)
 
     # The closest ones first: they join most of a crowd with as many pairs as it has members.
-    apart = _apart(shared, links)
-    few = apart.filter(F.col("members") <= FEW)
-    pairs = (few.join(few.select("word", F.col("set_id").alias("b"), F.col("component").alias("other")),
-                      "word")
-             .filter("set_id < b and component != other").select(F.col("set_id").alias("a"), "b"))
-    crowds = apart.filter(F.col("members") > FEW)
-    pairs = pairs.union(_close_in_crowds(crowds, sets, threshold, nearest=True)).distinct()
+    pairs = _closest_in_crowds(_apart(shared, sets, links), threshold).distinct()
     links = links.union(_links(docs, sets, pairs, threshold))
 
-    # Then every pair that is still in different components.
-    crowds = _apart(shared, links).filter(F.col("members") > FEW)
-    pairs = _close_in_crowds(crowds, sets, threshold, nearest=False).distinct()
-    links = links.union(_links(docs, sets, pairs, threshold))
+    # Then whole sets of all that are still apart.
+    crowds = _apart(shared, sets, links)
+    whole = stored(_whole_sets(docs, sets, crowds.select("set_id").distinct()), "whole-sets")
+    links = links.union(stored(_links_in_crowds(crowds.join(whole, "set_id"), threshold), "links"))
     return components(links).toDF("set_id", "component")
 
 
