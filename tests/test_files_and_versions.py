@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine import entrypoints as E
 from vitrine.operators.publish import DayVersionedTable
-from vitrine.plans import buyers, day_versions, file_intake
+from vitrine.plans import bazaar, buyers, daily_fact, day_versions, exports, file_intake
 from vitrine.sources.tables import Tables
 
 
@@ -139,3 +139,40 @@ def test_buyers_of_any_span_are_close_to_exact(spark, data_root):
         assert exact > 100 or found[1] == exact
         off.append(abs(found[1] - exact) / max(exact, 1))
     assert max(off) <= 0.15 and sum(x <= 0.05 for x in off) >= 0.95 * len(off)
+
+
+def test_snapshot_differences_equal_comparing_all_files(spark, small):
+    lines = defaultdict(lambda: defaultdict(list))
+    for r in exports.typed_order_lines(Tables(spark, small)).collect():
+        lines[r.brand, r.order_id][r.file_id].append(r)
+
+    def largest(rows, name):
+        return max((r[name] for r in rows if r[name] is not None), default=None)
+
+    want = {}
+    for order, files in lines.items():
+        views = [(sorted(str((r.sku_ref, r.variation_name, r.quantity)) for r in rows),
+                  (largest(rows, "order_amount"), sum(r.product_subtotal for r in rows)),
+                  (largest(rows, "order_status"), largest(rows, "return_status")),
+                  largest(rows, "order_created_at"), largest(rows, "delivery_state"))
+                 for rows in files.values()]
+        if len(files) > 1:
+            want[order] = (len(files), *[any(v[i] != views[0][i] for v in views) for i in range(5)])
+    got = bazaar.order_snapshot_diff(Tables(spark, small)).select(
+        "brand", "order_id", "files", "items_differ", "money_differs", "status_differs", "dates_differ",
+        "place_differs").collect()
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == want and any(True in v for v in want.values())
+
+
+def test_batch_checks_count_rows_of_every_kind(spark):
+    day, shops = dt.date(2026, 3, 1), spark.createDataFrame([(1,), (2,)], "loja_id int")
+    rows = [(day, 1, 1, 5.0, 1), (day, 1, 1, -1.0, -2), (day, 1, 1, None, None), (day, 3, 2, 1.0, 1),
+            (day, None, 2, 1.0, 1), (None, 2, 9, 1.0, -1), (dt.date(2027, 1, 1), 2, 3, 1.0, 1)]
+    made = spark.createDataFrame(rows, "date date, loja_id int, marketplace_id int, gmv double, orders long")
+    got = {r.check: (r.failed, r.passed) for r in
+           daily_fact.fact_quality_checks_of(made, shops, dt.date(2026, 7, 1)).collect()}
+    want = {"gmv_non_negative": 1, "date_range": 2, "key_not_null": 2, "known_shop": 2, "known_channel": 1,
+            "orders_non_negative": 2, "duplicate_key": 3}
+    assert got == {check: (n, n == 0) for check, n in want.items()}
+    empty = daily_fact.fact_quality_checks_of(made.limit(0), shops, dt.date(2026, 7, 1)).collect()
+    assert len(empty) == 7 and all(r.failed == 0 and r.passed for r in empty)

@@ -251,7 +251,7 @@ def order_snapshot_diff(t: Tables) -> DataFrame:
         F.struct(F.max("delivery_state").alias("p")).alias("place"))
     g = per_file.groupBy("brand", "order_id").agg(
         F.count(F.lit(1)).cast("long").alias("files"),
-        *[(F.count_distinct(c) > 1).alias(n) for c, n in [
+        *[(~F.min(c).eqNullSafe(F.max(c))).alias(n) for c, n in [
             ("items", "items_differ"), ("money", "money_differs"), ("status", "status_differs"),
             ("dates", "dates_differ"), ("place", "place_differs")]])
     return g.filter(F.col("files") >= 2)

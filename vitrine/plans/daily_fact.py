@@ -16,7 +16,7 @@ import traceback
 import uuid
 import warnings
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import count_if, zero_or_nan_to_null, zero_to_null
@@ -141,30 +141,31 @@ def daily_fact(t: Tables) -> DataFrame:
 def fact_quality_checks_of(rows: DataFrame, shop_ids: DataFrame, run_date: dt.date,
                            min_date: dt.date = dt.date(2024, 1, 1),
                            max_date: dt.date = dt.date(2027, 12, 31)) -> DataFrame:
-    """The seven batch checks over ``rows`` in one aggregate pass plus one grouped duplicate count."""
+    """The seven batch checks over ``rows``, which are counted once per key; all checks then add up keys."""
+    keys = rows.groupBy(*FACT_KEY).agg(
+        F.count(F.lit(1)).alias("n"), count_if(F.col("gmv") < 0).alias("negative_gmv"),
+        count_if(F.col("orders") < 0).alias("negative_orders"))
     known = shop_ids.select(F.col("loja_id").alias("_known_id")).distinct()
-    r = rows.join(F.broadcast(known), rows.loja_id == known._known_id, "left")
-    d = F.col("date")
-    flags = r.agg(
-        count_if(F.col("gmv") < 0).alias("gmv_non_negative"),
-        count_if(d.isNull() | (d < F.lit(min_date)) | (d > F.lit(max_date)) | (d > F.lit(run_date)))
+    keys = keys.join(F.broadcast(known), F.col("loja_id") == F.col("_known_id"), "left")
+    d, channel = F.col("date"), F.col("marketplace_id")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    flags = keys.agg(
+        F.coalesce(F.sum("negative_gmv"), F.lit(0)).alias("gmv_non_negative"),
+        rows_where(d.isNull() | (d < F.lit(min_date)) | (d > F.lit(max_date)) | (d > F.lit(run_date)))
         .alias("date_range"),
-        count_if(d.isNull() | F.col("loja_id").isNull() | F.col("marketplace_id").isNull())
-        .alias("key_not_null"),
-        count_if(F.col("_known_id").isNull()).alias("known_shop"),
-        count_if(F.col("marketplace_id").isNull() | ~F.col("marketplace_id").isin(1, 2, 3))
-        .alias("known_channel"),
-        count_if(F.col("orders") < 0).alias("orders_non_negative"))
-    dup = (rows.groupBy(*FACT_KEY).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-           .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("duplicate_key")))
+        rows_where(d.isNull() | F.col("loja_id").isNull() | channel.isNull()).alias("key_not_null"),
+        rows_where(F.col("_known_id").isNull()).alias("known_shop"),
+        rows_where(channel.isNull() | ~channel.isin(1, 2, 3)).alias("known_channel"),
+        F.coalesce(F.sum("negative_orders"), F.lit(0)).alias("orders_non_negative"),
+        rows_where(F.col("n") > 1).alias("duplicate_key"))
     names = list(CHECK_SEVERITY)
-    long_flags = flags.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("failed"))
-        for n in names if n != "duplicate_key"])).alias("c")).select("c.*")
-    long_dup = dup.select(F.lit("duplicate_key").alias("check"),
-                          F.col("duplicate_key").cast("long").alias("failed"))
+    long_flags = flags.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("check"), F.col(n).cast("long").alias("failed")) for n in names])))
     sev = F.create_map(*[F.lit(x) for kv in CHECK_SEVERITY.items() for x in kv])
-    return long_flags.unionByName(long_dup).select(
+    return long_flags.select(
         "check", F.try_element_at(sev, F.col("check")).alias("severity"), "failed",
         (F.col("failed") == 0).alias("passed"))
 
