@@ -6,12 +6,13 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from vitrine.operators.dedup import (earliest_ts_nulls_last, latest_per_key, smallest,
                                      winning_file_lines)
-from vitrine.operators.diff import except_both, key_diff, parity
+from vitrine.operators.diff import except_both, key_diff, parity, to_scales
 from vitrine.operators.intervals import count_overlaps
 from vitrine.operators.publish import patch, replace_window, upsert
 from vitrine.operators.ranking import (kth_smallest, nearest_rank, pareto, running_sum_before,
@@ -51,6 +52,16 @@ def test_except_both_distinct_rows(spark):
     assert got == [("a_only", 2, 3), ("b_only", 2, 4)]
 
 
+def test_decimals_take_the_scale_they_are_compared_at(spark):
+    rows = [(Decimal("0.00005"), 7), (Decimal("-0.00005"), None), (None, 1), (Decimal("999.99999"), 2)]
+    df = spark.createDataFrame(rows, "rate DECIMAL(8,5), n INT")
+    got = to_scales(df, {"rate": 4, "n": 2, "other": 1}).collect()
+    assert [r.rate for r in got] == [Decimal("0.0001"), Decimal("-0.0001"), None, Decimal("1000.0000")]
+    assert [r.n for r in got] == [7, None, 1, 2]
+    with pytest.raises(TypeError):
+        to_scales(df.withColumn("rate", F.col("rate").cast("double")), {"rate": 4})
+
+
 def test_parity_exact_text(spark):
     a = spark.createDataFrame([(1, Decimal("1.10")), (1, None)], "c INT, g DECIMAL(10,2)")
     b = spark.createDataFrame([(1, Decimal("1.10"))], "c INT, g DECIMAL(10,2)")

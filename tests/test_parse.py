@@ -37,6 +37,32 @@ def test_whole_number_quantity(spark):
                    (None, False), (None, False), (None, True)]
 
 
+def test_signed_whole_numbers(spark):
+    got = _eval(spark, ["-3", " 12 ", "1e2", "+1", "1.0", "-", "", None, "99999999999999999999"],
+                P.signed_whole)
+    assert got == [(-3, False), (12, False), (None, True), (None, True), (None, True),
+                   (None, False), (None, False), (None, False), (None, True)]
+
+
+def test_decimals_with_a_dot(spark):
+    got = _eval(spark, ["12.5", "-7", "1,5", "1.234,56", "NaN", "Infinity", "1e2", ".5", "-", None],
+                P.decimal_dot)
+    assert got == [(Decimal("12.500000"), False), (Decimal("-7.000000"), False), *[(None, True)] * 6,
+                   (None, False), (None, False)]
+
+
+def test_either_of_two_words(spark):
+    got = _eval(spark, ["Yes", " No ", "yes", "Sim", "", None], lambda c: P.either(c, "Yes", "No"))
+    assert got == [(True, False), (False, False), (None, True), (None, True), (None, False),
+                   (None, False)]
+
+
+def test_iso_dates(spark):
+    got = _eval(spark, ["2026-02-28", "2026-02-30", "2026-2-28", "28/02/2026", "2026-02-28 10:00", "-"],
+                P.date_iso)
+    assert got == [(dt.date(2026, 2, 28), False), *[(None, True)] * 4, (None, False)]
+
+
 def test_counts_with_thousands(spark):
     got = _eval(spark, ["1.234", "87", "1.23", "-", "12,0"], P.count_br)
     assert got == [(1234, False), (87, False), (None, True), (None, False), (None, True)]

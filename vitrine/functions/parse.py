@@ -20,6 +20,9 @@ from vitrine.functions.exprs import col
 RE_MONEY_BR = r"^-?[0-9]+(\.[0-9]{3})*(,[0-9]{1,2})?$"    # 1.234,56  -12,5  300
 RE_COUNT_BR = r"^[0-9]+(\.[0-9]{3})*$"                   # 1.234  87
 RE_WHOLE = r"^[0-9]+$"                                    # 0  12
+RE_SIGNED = r"^-?[0-9]+$"                                 # -3  12
+RE_DECIMAL_DOT = r"^-?[0-9]+(\.[0-9]+)?$"                 # 12.5  -7
+RE_DATE_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"             # 2026-03-01
 RE_PERCENT = r"^-?[0-9]+([.,][0-9]+)?%?$"                 # 3,25%  12.50%  4
 RE_TS_ISO_MINUTE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
 RE_DATE_BR = r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$"
@@ -77,6 +80,28 @@ def whole_number(c: str | Column, out: str = "int") -> tuple[Column, Column]:
     return value, F.coalesce(invalid, F.lit(False))
 
 
+def signed_whole(c: str | Column, out: str = "bigint") -> tuple[Column, Column]:
+    """Whole number with an optional minus sign; '1e2', '+1' and '1.0' are invalid."""
+    t = _text(c)
+    value = F.when(t.rlike(RE_SIGNED), t.try_cast(out))
+    return value, t.isNotNull() & value.isNull()
+
+
+def decimal_dot(c: str | Column, out: str = "decimal(38,6)") -> tuple[Column, Column]:
+    """Number with '.' before its decimals and no thousands groups; 'NaN', '1e2' and '1,5' are
+    invalid."""
+    t = _text(c)
+    value = F.when(t.rlike(RE_DECIMAL_DOT), t.try_cast(out))
+    return value, t.isNotNull() & value.isNull()
+
+
+def either(c: str | Column, true: str, false: str) -> tuple[Column, Column]:
+    """Boolean from the two words that a field uses, e.g. 'Yes' and 'No'; any other text is invalid."""
+    t = _text(c)
+    value = F.when(t == true, F.lit(True)).when(t == false, F.lit(False))
+    return value, t.isNotNull() & value.isNull()
+
+
 def percent(c: str | Column, out: str = "decimal(8,2)") -> tuple[Column, Column]:
     """Percent with ',' or '.' decimals and an optional '%' sign ('3,25%' -> 3.25)."""
     t = _text(c)
@@ -113,6 +138,13 @@ def date_from_parts(y: Column, m: Column, d: Column) -> Column:
     return F.to_date(F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
 
 
+def date_iso(c: str | Column) -> tuple[Column, Column]:
+    """'YYYY-MM-DD' date with a calendar check."""
+    t = _text(c)
+    value = F.when(t.rlike(RE_DATE_ISO), F.try_to_date(t, "yyyy-MM-dd"))
+    return value, t.isNotNull() & value.isNull()
+
+
 def date_br(c: str | Column) -> tuple[Column, Column]:
     """'DD/MM/YYYY' date with a calendar check."""
     t = _text(c)

@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 
 def key_diff(a: DataFrame, b: DataFrame, keys: Sequence[str], cols: Sequence[str],
@@ -45,6 +46,21 @@ def except_both(a: DataFrame, b: DataFrame, cols: Sequence[str],
             .select(side_col, *cols))
 
 
+def to_scales(df: DataFrame, scales: dict[str, int]) -> DataFrame:
+    """``df`` with decimals rounded to the scales of the table they are compared with, halves away from
+    zero, as a database rounds them on writing. Integers and columns that ``df`` lacks are left alone;
+    binary floats raise TypeError, because their rounding is not exact."""
+    rounded = {}
+    for name in scales.keys() & set(df.columns):
+        kind = df.schema[name].dataType
+        if isinstance(kind, (FloatType, DoubleType)):
+            raise TypeError(f"{name} is a binary float; read it as a decimal")
+        if isinstance(kind, DecimalType):
+            digits = min(kind.precision - kind.scale + 1 + scales[name], 38)
+            rounded[name] = F.col(name).cast(DecimalType(digits, scales[name]))
+    return df.withColumns(rounded) if rounded else df
+
+
 def exact_text(c: Column) -> Column:
     """Exact value as text for cross-type comparison (decimals keep their scale)."""
     return c.cast("string")

@@ -16,7 +16,7 @@ import traceback
 import uuid
 import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vitrine.functions.exprs import count_if, zero_or_nan_to_null, zero_to_null
@@ -222,12 +222,13 @@ def load_daily_fact(t: Tables, fact: VersionedTable, audit_root: str, d0: dt.dat
         require_video_subtotals(FD.video_daily_gmv(t, d0, d1))
         stored = fact.read()
         merged = new if stored is None else upsert(stored, new, FACT_KEY, origin_col=None)
-        path = fact.publish(merged.repartition("date"))
-        stats = spark.read.parquet(path).filter(in_window).agg(
-            F.count(F.lit(1)).alias("rows"), F.min("date").alias("min_date"),
-            F.max("date").alias("max_date")).first()
-        record.update(rows=int(stats["rows"]), min_date=stats["min_date"],
-                      max_date=stats["max_date"])
+        # Counted while the rows are written, after the shuffle, so that no row counts twice.
+        written = Observation("daily-load")
+        loaded = F.when(in_window, F.col("date"))
+        fact.publish(merged.repartition("date").observe(
+            written, F.count(loaded).alias("rows"), F.min(loaded).alias("min_date"),
+            F.max(loaded).alias("max_date")))
+        record.update(written.get)
     except Exception as exc:
         record["error"] = "".join(traceback.format_exception_only(type(exc), exc)).strip()
         raise

@@ -4,11 +4,16 @@ Every ratio is recomputed from sums, never averaged across brands; a zero or nul
 null. Current and comparison periods are read in one scan and split with conditional sums.
 Brand-level tables (channels × brands) are small and bounded by the shop dimension, so windows over
 them (shares of a channel total, ranks) run on those aggregates, never on fact rows.
+
+Every query takes ``brands``. Totals, ranks and counts then cover the chosen brands only. What a brand
+is measured against (its channel's total, median or 75th percentile) still comes from all brands, so a
+brand's row is the same whichever others are chosen.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,6 +39,29 @@ def in_period(p: Period, c: str = "date") -> Column:
     return F.col(c).between(F.lit(p.start), F.lit(p.end))
 
 
+Brands = Collection[str] | None  # None: every brand
+
+
+def parse_brands(t: Tables, text: str | None) -> list[str] | None:
+    """Brands from a comma-separated choice, sorted; nothing chosen means every brand. Raises
+    ValueError for an empty list or a brand that is not in the shop dimension."""
+    if not text:
+        return None
+    chosen = sorted({part.strip() for part in text.split(",")} - {""})
+    if not chosen:
+        raise ValueError("no brand chosen")
+    rows = t.read("shops").filter(F.col("brand_key").isin(*chosen)).select("brand_key").distinct()
+    unknown = set(chosen) - {row[0] for row in rows.collect()}
+    if unknown:
+        raise ValueError(f"unknown brands: {sorted(unknown)}")
+    return chosen
+
+
+def of_brands(df: DataFrame, brands: Brands) -> DataFrame:
+    """Rows of the given brands."""
+    return df if brands is None else df.filter(F.col("brand").isin(*brands))
+
+
 def _when(cond: Column, c: str) -> Column:
     return F.when(cond, F.col(c))
 
@@ -41,9 +69,9 @@ def _when(cond: Column, c: str) -> Column:
 # ----------------------------------------------------------------------------- channel totals
 
 
-def channel_kpis(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def channel_kpis(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Commercial sums per channel; a sum with no value, or equal to 0, is null."""
-    return f.filter(in_period(p)).groupBy("marketplace_id").agg(
+    return of_brands(f, brands).filter(in_period(p)).groupBy("marketplace_id").agg(
         sum_or_null("gmv").cast("decimal(28,2)").alias("gmv"),
         sum_or_null("orders").cast("long").alias("orders"),
         sum_or_null("units_sold").cast("long").alias("units_sold"),
@@ -54,11 +82,11 @@ def channel_kpis(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
 
 
 def overview(f: DataFrame, p: Period = MARCH_2026,
-             channels: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+             channels: tuple[int, ...] = (1, 2, 3), brands: Brands = None) -> DataFrame:
     """One row: totals of the chosen channels with change against the comparison period."""
     c = p.comparison()
     cur, prev = in_period(p), in_period(c)
-    rows = f.filter(F.col("marketplace_id").isin(*channels) & (cur | prev))
+    rows = of_brands(f, brands).filter(F.col("marketplace_id").isin(*channels) & (cur | prev))
 
     def s(cond: Column, name: str) -> Column:
         return F.sum(_when(cond, name))
@@ -82,12 +110,12 @@ def overview(f: DataFrame, p: Period = MARCH_2026,
         change_pct(orders, orders_prev).alias("orders_change_pct"))
 
 
-def brand_table(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def brand_table(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Per brand: GMV per channel, total, previous total, change, fee share and ROAS."""
     c = p.comparison()
     cur, prev = in_period(p), in_period(c)
     mp = F.col("marketplace_id")
-    g = f.filter(cur | prev).groupBy("brand").agg(
+    g = of_brands(f, brands).filter(cur | prev).groupBy("brand").agg(
         *[F.sum(F.when(cur & (mp == m), F.col("gmv"))).alias(f"gmv_ch{m}") for m in (1, 2, 3)],
         F.sum(_when(prev, "gmv")).alias("_prev"),
         F.sum(F.when(cur, F.abs(F.col("total_fees")))).alias("_fees"),
@@ -104,24 +132,24 @@ def brand_table(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
 
 
 def monthly_brand_gmv(f: DataFrame, last_month: dt.date = dt.date(2026, 6, 1),
-                      months: int = 6) -> DataFrame:
+                      months: int = 6, brands: Brands = None) -> DataFrame:
     """GMV per (month, brand) for the ``months`` calendar months ending at ``last_month``."""
     first = F.add_months(F.lit(last_month), -(months - 1))
     m = F.trunc("date", "month")
-    return (f.filter((m >= first) & (m <= F.lit(last_month)))
+    return (of_brands(f, brands).filter((m >= first) & (m <= F.lit(last_month)))
             .groupBy(m.alias("month"), "brand")
             .agg(F.sum("gmv").cast("decimal(28,2)").alias("gmv")))
 
 
 def gmv_trend(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"),
-              granularity: str = "auto") -> DataFrame:
+              granularity: str = "auto", brands: Brands = None) -> DataFrame:
     """GMV and orders per bucket (day / ISO week from Monday / month) for the period and its
     comparison period."""
     gran = resolve_granularity(p, granularity)
     c = p.comparison()
     series = F.when(in_period(p), F.lit("current")).when(in_period(c), F.lit("comparison"))
     bucket = F.to_date(F.date_trunc(gran, F.col("date").cast("timestamp")))
-    return (f.withColumn("series", series).filter(F.col("series").isNotNull())
+    return (of_brands(f, brands).withColumn("series", series).filter(F.col("series").isNotNull())
             .groupBy("series", bucket.alias("bucket"))
             .agg(F.sum("gmv").cast("decimal(28,2)").alias("gmv"),
                  F.sum("orders").cast("long").alias("orders"))
@@ -129,11 +157,13 @@ def gmv_trend(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"),
 
 
 def channel_trend(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"),
-                  granularity: str = "auto", channels: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+                  granularity: str = "auto", channels: tuple[int, ...] = (1, 2, 3),
+                  brands: Brands = None) -> DataFrame:
     """GMV trend with one series per channel. The buckets of the comparison period stand beside
     those of the period in date order. A missing value stays null, and so does its total."""
     gran, c = resolve_granularity(p, granularity), p.comparison()
-    rows = f.filter((in_period(p) | in_period(c)) & F.col("marketplace_id").isin(*channels))
+    rows = of_brands(f, brands).filter((in_period(p) | in_period(c))
+                                       & F.col("marketplace_id").isin(*channels))
     sums = rows.groupBy(
         in_period(p).alias("current"),
         F.to_date(F.date_trunc(gran, F.col("date").cast("timestamp"))).alias("bucket")).agg(
@@ -151,16 +181,15 @@ def channel_trend(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"
 
 
 def brand_window_summary(f: DataFrame, run_date: dt.date = dt.date(2026, 7, 1),
-                         brands: tuple[str, ...] | None = None,
+                         brands: Brands = None,
                          channels: tuple[int, ...] = (1, 2, 3),
                          windows: tuple[int, ...] = (7, 14, 30)) -> DataFrame:
     """Sales per brand over the last closed days before ``run_date``, one row per window length,
     against as many days just before. Ad spend leaves out channel 1, which reports none of its own."""
     first = run_date - dt.timedelta(days=2 * max(windows))
-    rows = f.filter(F.col("date").between(F.lit(first), F.lit(run_date - dt.timedelta(days=1)))
-                    & F.col("marketplace_id").isin(*channels))
-    if brands is not None:
-        rows = rows.filter(F.col("brand").isin(*brands))
+    last = run_date - dt.timedelta(days=1)
+    rows = of_brands(f, brands).filter(F.col("date").between(F.lit(first), F.lit(last))
+                                       & F.col("marketplace_id").isin(*channels))
     ago = F.date_diff(F.lit(run_date), F.col("date"))
     inside = ago <= F.col("days")
     g = (rows.withColumn("days", F.explode(F.array(*[F.lit(d) for d in windows])))
@@ -189,9 +218,9 @@ def brand_daily_rows(f: DataFrame, brand: str = "aurel", p: Period = MARCH_2026)
                     total.cast("decimal(28,2)").alias("gmv_total"))
 
 
-def channel_view(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def channel_view(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Per channel and brand (plus a TOTAL row per channel): content mix, funnel and buyers."""
-    rows = f.filter(in_period(p))
+    rows = of_brands(f, brands).filter(in_period(p))
     aggs = [F.sum("gmv").alias("gmv"), F.sum("visitors").alias("visitors"),
             F.sum("unique_buyers").alias("unique_buyers"),
             F.sum("gmv_video").alias("_v"), F.sum("gmv_live").alias("_l"),
@@ -221,21 +250,21 @@ def channel_view(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
         F.when(ch1, F.col("gmv") - base).cast("decimal(28,2)").alias("content_gap"))
 
 
-def kpi_drilldown(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def kpi_drilldown(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """GMV by channel and brand with each cell's share of the total, orders, ticket and ROAS."""
     cells = f.filter(in_period(p)).groupBy("marketplace_id", "brand").agg(
         F.sum("gmv").alias("gmv"), F.sum("orders").alias("orders"),
         F.sum("ad_revenue").alias("_rv"), F.sum("ad_spend").alias("_sp"))
     total = F.sum("gmv").over(Window.partitionBy(F.lit(1)))
-    return cells.select(
+    return of_brands(cells.select(
         "marketplace_id", "brand", F.col("gmv").cast("decimal(28,2)"), F.col("orders").cast("long"),
         pct("gmv", total).alias("share_pct"), ratio("gmv", "orders").alias("avg_ticket"),
-        ratio("_rv", "_sp").alias("roas"))
+        ratio("_rv", "_sp").alias("roas")), brands)
 
 
-def orders_view(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def orders_view(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Orders of channels 1–2 in three groupings in one pass (grouping sets)."""
-    rows = f.filter(in_period(p) & F.col("marketplace_id").isin(1, 2))
+    rows = of_brands(f, brands).filter(in_period(p) & F.col("marketplace_id").isin(1, 2))
     g = rows.groupingSets(
         [["marketplace_id"], ["date", "marketplace_id"], ["brand", "marketplace_id"]],
         "marketplace_id", "date", "brand").agg(
@@ -253,13 +282,13 @@ def orders_view(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
                     rate.cast("double").alias("cancel_rate_pct"))
 
 
-def trend_reconciliation(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30")
-                         ) -> DataFrame:
+def trend_reconciliation(f: DataFrame, p: Period = Period.of("2026-04-01", "2026-06-30"),
+                         brands: Brands = None) -> DataFrame:
     """Does the trend series add up to the overview total? GMV within tolerance, orders exactly."""
-    s = gmv_trend(f, p).filter(F.col("series") == "current").agg(
+    s = gmv_trend(f, p, brands=brands).filter(F.col("series") == "current").agg(
         F.sum("gmv").alias("series_gmv"), F.sum("orders").alias("series_orders"),
         F.count(F.lit(1)).alias("buckets"), F.lit(1).alias("_k"))
-    o = overview(f, p).select(F.col("gmv").alias("overview_gmv"),
+    o = overview(f, p, brands=brands).select(F.col("gmv").alias("overview_gmv"),
                               F.col("orders").alias("overview_orders"), F.lit(1).alias("_k"))
     j = s.join(o, "_k")
     tol = F.greatest(F.lit(0.05), F.col("buckets") * F.lit(0.01))
@@ -277,10 +306,11 @@ def trend_reconciliation(f: DataFrame, p: Period = Period.of("2026-04-01", "2026
 # ----------------------------------------------------------------------------- brand matrix
 
 
-def brand_velocity_7d(f: DataFrame, end: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+def brand_velocity_7d(f: DataFrame, end: dt.date = dt.date(2026, 6, 30),
+                      brands: Brands = None) -> DataFrame:
     cur = Period(end - dt.timedelta(days=6), end)
     prev = Period(end - dt.timedelta(days=13), end - dt.timedelta(days=7))
-    g = f.filter(in_period(cur) | in_period(prev)).groupBy("brand").agg(
+    g = of_brands(f, brands).filter(in_period(cur) | in_period(prev)).groupBy("brand").agg(
         F.sum(_when(in_period(cur), "gmv")).alias("gmv_7d"),
         F.sum(_when(in_period(cur), "orders")).alias("orders_7d"),
         F.sum(_when(in_period(prev), "gmv")).alias("_prev"))
@@ -290,7 +320,8 @@ def brand_velocity_7d(f: DataFrame, end: dt.date = dt.date(2026, 6, 30)) -> Data
                     change_pct("gmv_7d", "_prev").alias("change_pct"))
 
 
-def brand_matrix(f: DataFrame, p: Period = MARCH_2026, prev: Period = FEBRUARY_2026) -> DataFrame:
+def brand_matrix(f: DataFrame, p: Period = MARCH_2026, prev: Period = FEBRUARY_2026,
+                 brands: Brands = None) -> DataFrame:
     """Share of each brand in its channel, change against the previous period, intensity."""
     cur_c, prev_c = in_period(p), in_period(prev)
     cells = f.filter(cur_c | prev_c).groupBy("brand", "marketplace_id").agg(
@@ -299,16 +330,16 @@ def brand_matrix(f: DataFrame, p: Period = MARCH_2026, prev: Period = FEBRUARY_2
         F.count("gmv").alias("_n"))
     cells = cells.filter(F.col("_n") > 0)
     w = Window.partitionBy("marketplace_id")
-    return cells.select(
+    return of_brands(cells.select(
         "brand", "marketplace_id", F.col("gmv").cast("decimal(28,2)"),
         F.col("gmv_prev").cast("decimal(28,2)"),
         pct("gmv", F.sum("gmv").over(w)).alias("share_pct"),
         change_pct("gmv", "gmv_prev").alias("change_pct"),
-        ratio("gmv", F.max("gmv").over(w)).alias("intensity"))
+        ratio("gmv", F.max("gmv").over(w)).alias("intensity")), brands)
 
 
-def brand_movements(f: DataFrame, floor: float = 1000.0, k: int = 5) -> DataFrame:
-    cells = brand_matrix(f)
+def brand_movements(f: DataFrame, floor: float = 1000.0, k: int = 5, brands: Brands = None) -> DataFrame:
+    cells = brand_matrix(f, brands=brands)
     excluded = cells.agg(count_if(F.col("gmv_prev") < floor).alias("excluded"),
                          F.lit(1).alias("_k"))
     eligible = cells.filter(F.col("gmv_prev") >= floor).withColumn(
@@ -324,8 +355,8 @@ def brand_movements(f: DataFrame, floor: float = 1000.0, k: int = 5) -> DataFram
                     F.col("excluded").cast("long")))
 
 
-def brand_concentration(f: DataFrame) -> DataFrame:
-    cells = brand_matrix(f)
+def brand_concentration(f: DataFrame, brands: Brands = None) -> DataFrame:
+    cells = brand_matrix(f, brands=brands)
     pos = cells.filter(F.col("gmv") > 0)
     ranked = pos.withColumn("_r", F.row_number().over(
         Window.partitionBy("marketplace_id").orderBy(F.col("gmv").desc(), F.col("brand"))))
@@ -341,9 +372,10 @@ def brand_concentration(f: DataFrame) -> DataFrame:
 
 
 def growth_changes(f: DataFrame, min_prev: float = 10_000.0, k: int = 3,
-                   high_drop: float = -30.0, p: Period = MARCH_2026) -> DataFrame:
+                   high_drop: float = -30.0, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """The brands that grew and fell most in ``p`` against the period before."""
-    b = brand_table(f, p).filter((F.col("gmv_prev") >= min_prev) & F.col("change_pct").isNotNull())
+    b = brand_table(f, p, brands).filter(
+        (F.col("gmv_prev") >= min_prev) & F.col("change_pct").isNotNull())
     growth = top_k(b.filter(F.col("change_pct") > 0).withColumn("direction", F.lit("growth")),
                    ["direction"], [F.col("change_pct").desc(), F.col("brand")], k)
     fall = top_k(b.filter(F.col("change_pct") < 0).withColumn("direction", F.lit("fall")),
@@ -395,7 +427,7 @@ def channel_cost_brand_rows(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
         mp.isin(*ADS_APPLICABLE).alias("_ads_applicable"), F.col("ad_spend").alias("_ad_spend"))
 
 
-def channel_cost_rows(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def channel_cost_rows(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Brand × channel cost rows plus MEDIAN and P75 reference rows per channel."""
     rows = channel_cost_brand_rows(f, p)
     refs = _median_and_p75(rows, COST_METRICS)
@@ -409,7 +441,7 @@ def channel_cost_rows(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
             *[F.lit(None).cast("boolean").alias(c) for c in
               ("ads_available", "cost_available", "shipping_available")],
             *[F.col(m).cast("double").alias(m) for m in COST_METRICS[1:]]))
-    out = rows.select(*out_cols)
+    out = of_brands(rows, brands).select(*out_cols)
     for r in ref_rows:
         out = out.unionByName(r)
     return out
@@ -423,7 +455,7 @@ def _with_refs(f: DataFrame, p: Period) -> DataFrame:
     return rows.join(wide, "marketplace_id", "left")
 
 
-def channel_signals(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def channel_signals(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Signals per brand and channel against the channel medians and 75th percentiles."""
     r = _with_refs(f, p)
 
@@ -452,10 +484,11 @@ def channel_signals(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
         F.when(strong, F.lit("strong_roas")), F.when(underused, F.lit("underused_ads")),
         F.when(no_data, F.lit("no_data")), F.when(high_cost, F.lit("high_cost")),
         F.when(high_ship, F.lit("high_shipping"))))
-    return r.select("brand", "marketplace_id", F.explode(signals).alias("signal"))
+    return of_brands(r, brands).select("brand", "marketplace_id", F.explode(signals).alias("signal"))
 
 
-def cancel_risks(f: DataFrame, p: Period = MARCH_2026, factor: float = 1.5) -> DataFrame:
+def cancel_risks(f: DataFrame, p: Period = MARCH_2026, factor: float = 1.5,
+                 brands: Brands = None) -> DataFrame:
     """Brands whose cancel rate is at least ``factor`` times their channel median."""
     g = f.filter(in_period(p)).groupBy("brand", "marketplace_id").agg(
         F.sum("orders").alias("o"), F.sum("canceled_orders").alias("k"))
@@ -465,16 +498,16 @@ def cancel_risks(f: DataFrame, p: Period = MARCH_2026, factor: float = 1.5) -> D
            .agg(F.count(F.lit(1)).alias("n"), F.median("rate").alias("median"))
            .filter((F.col("n") >= 2) & (F.col("median") > 0)))
     j = rates.join(med, "marketplace_id")
-    return (j.filter(F.col("rate") >= F.lit(factor) * F.col("median"))
+    return (of_brands(j, brands).filter(F.col("rate") >= F.lit(factor) * F.col("median"))
             .select("brand", "marketplace_id", "rate", "median",
                     (F.col("rate") / F.col("median")).alias("ratio")))
 
 
-def health_status(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def health_status(f: DataFrame, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """One executive status from GMV change and the count of commercial risks."""
-    change = overview(f, p).select("gmv_change_pct", F.lit(1).alias("_k"))
-    risks = (cancel_risks(f, p).select(F.lit(1).alias("_r"))
-             .unionByName(channel_signals(f, p).filter(F.col("signal") == "high_cost")
+    change = overview(f, p, brands=brands).select("gmv_change_pct", F.lit(1).alias("_k"))
+    risks = (cancel_risks(f, p, brands=brands).select(F.lit(1).alias("_r"))
+             .unionByName(channel_signals(f, p, brands).filter(F.col("signal") == "high_cost")
                           .select(F.lit(1).alias("_r")))
              .agg(F.count(F.lit(1)).alias("risks"), F.lit(1).alias("_k")))
     j = change.join(risks, "_k")
@@ -488,7 +521,7 @@ def health_status(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
 # ----------------------------------------------------------------------------- source-level views
 
 
-def finance_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+def finance_view(t: Tables, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Finance per channel and brand (plus TOTAL) from the latest daily loads of channels 1–2."""
     b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2), columns=(
         "total_settlement", "total_fees", "ad_spend", "ad_revenue", "ad_clicks", "ad_impressions",
@@ -499,8 +532,8 @@ def finance_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
             F.sum("ad_impressions").alias("imp"), F.sum("shipping_cost").alias("ship"),
             F.grouping("brand").alias("_total")]
     # Brand rows and each channel's TOTAL row in one pass over the loads.
-    g = b.groupingSets([["marketplace_id", "brand"], ["marketplace_id"]],
-                       "marketplace_id", "brand").agg(*aggs)
+    g = of_brands(b, brands).groupingSets([["marketplace_id", "brand"], ["marketplace_id"]],
+                                          "marketplace_id", "brand").agg(*aggs)
     u = g.withColumn("brand", F.when(F.col("_total") == 1, F.lit(TOTAL)).otherwise(F.col("brand")))
     fees = F.abs(F.col("fees"))
     cost = (F.coalesce(fees, F.lit(0)) + F.coalesce(F.col("sp"), F.lit(0))
@@ -513,7 +546,7 @@ def finance_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
         pct(cost, "gmv").alias("total_cost_pct"))
 
 
-def quality_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+def quality_view(t: Tables, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Operational quality per channel with order-weighted means and GMV change."""
     c = p.comparison()
     b = FD.latest_daily_loads(t, c.start, p.end, marketplaces=(1, 2), columns=(
@@ -525,7 +558,7 @@ def quality_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
         return F.when(~F.isnan(F.col(x)), F.col(x))
 
     both = F.col("orders").isNotNull() & F.col("delivered_orders").isNotNull()
-    g = b.groupBy("marketplace_id").agg(
+    g = of_brands(b, brands).groupBy("marketplace_id").agg(
         F.sum(F.when(cur, clean("avg_delivery_hours") * F.col("orders"))).alias("_adh"),
         F.sum(F.when(cur, clean("problem_rate") * F.col("orders"))).alias("_pr"),
         F.sum(_when(cur, "orders")).alias("o"), F.sum(_when(cur, "canceled_orders")).alias("k"),
@@ -542,11 +575,11 @@ def quality_view(t: Tables, p: Period = MARCH_2026) -> DataFrame:
         change_pct("g", "gp").alias("gmv_change_pct"))
 
 
-def content_mix(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+def content_mix(t: Tables, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Channel-1 content mix per brand: shares, dominant origin, gap to commercial GMV."""
     b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,),
                               columns=("gmv_video", "gmv_live", "gmv_card"))
-    g = b.groupBy("brand").agg(
+    g = of_brands(b, brands).groupBy("brand").agg(
         F.coalesce(F.sum("gmv_video"), F.lit(0)).alias("v"),
         F.coalesce(F.sum("gmv_live"), F.lit(0)).alias("l"),
         F.coalesce(F.sum("gmv_card"), F.lit(0)).alias("c"), F.sum("gmv").alias("gmv"))
@@ -559,7 +592,7 @@ def content_mix(t: Tables, p: Period = MARCH_2026) -> DataFrame:
                     pct(F.col("gmv") - base, "gmv").alias("divergence_pct"))
 
 
-def brand_shares(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+def brand_shares(t: Tables, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2),
                               columns=("new_buyers", "buyers", "ad_spend"))
     both = F.col("new_buyers").isNotNull() & F.col("buyers").isNotNull()
@@ -567,17 +600,18 @@ def brand_shares(t: Tables, p: Period = MARCH_2026) -> DataFrame:
         F.sum("gmv").alias("gmv"), F.sum(F.when(both, F.col("new_buyers"))).alias("nb"),
         F.sum(F.when(both, F.col("buyers"))).alias("bb"), F.sum("ad_spend").alias("sp"))
     w = Window.partitionBy("marketplace_id")
-    return g.select("marketplace_id", "brand", F.col("gmv").cast("decimal(28,2)"),
-                    pct("gmv", F.sum("gmv").over(w)).alias("share_pct"),
-                    pct("nb", "bb").alias("new_buyer_pct"), pct("sp", "gmv").alias("ads_pct"))
+    return of_brands(g.select(
+        "marketplace_id", "brand", F.col("gmv").cast("decimal(28,2)"),
+        pct("gmv", F.sum("gmv").over(w)).alias("share_pct"), pct("nb", "bb").alias("new_buyer_pct"),
+        pct("sp", "gmv").alias("ads_pct")), brands)
 
 
 def ads_alerts(t: Tables, end: dt.date = dt.date(2026, 6, 30), days: int = 7,
-               min_spend: float = 500.0, min_roas: float = 3.0) -> DataFrame:
+               min_spend: float = 500.0, min_roas: float = 3.0, brands: Brands = None) -> DataFrame:
     """Ads alerts over the last closed days: spend without sales, low ROAS on real spend."""
     b = FD.latest_daily_loads(t, end - dt.timedelta(days=days - 1), end,
                               columns=("ad_spend", "ad_revenue"))
-    g = b.groupBy("brand", "marketplace_id").agg(
+    g = of_brands(b, brands).groupBy("brand", "marketplace_id").agg(
         F.sum("ad_spend").alias("spend"), F.sum("ad_revenue").alias("revenue"),
         F.sum("gmv").alias("gmv"))
     roas = ratio("revenue", "spend")
@@ -645,13 +679,14 @@ from g
 """
 
 
-def gmv_per_mille(t: Tables, p: Period = MARCH_2026) -> DataFrame:
+def gmv_per_mille(t: Tables, p: Period = MARCH_2026, brands: Brands = None) -> DataFrame:
     """Channel-1 GMV per thousand page views and fee share of GMV per brand, from the latest daily
     loads (ratios of sums)."""
     b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1,),
                               columns=("page_views", "total_fees"))
-    g = b.groupBy("brand").agg(F.sum("gmv").alias("gmv"), F.sum("page_views").alias("views"),
-                               F.sum("total_fees").alias("fees"))
+    g = of_brands(b, brands).groupBy("brand").agg(
+        F.sum("gmv").alias("gmv"), F.sum("page_views").alias("views"),
+        F.sum("total_fees").alias("fees"))
     return g.select("brand", F.col("gmv").cast("decimal(28,2)"), F.col("views").cast("long"),
                     (ratio("gmv", "views") * F.lit(1000.0)).alias("gmv_per_mille"),
                     pct(F.abs(F.col("fees")), "gmv").alias("fee_pct"))

@@ -4,30 +4,34 @@ All three jobs read a folder of Parquet files as a stream with an explicit schem
 micro-batch in ``foreachBatch``:
 
 * ``run_intraday`` — hourly channel-1 GMV, orders and customers per brand from the order feed.
-  Each order counts once with its latest version; a later version moves the order's contribution to
-  wherever it now lands, so hours are recomputed only where a changed order was or is.
+  Each order counts once with its latest version, which Spark's state store keeps by order. A later
+  version moves the order's contribution to wherever it now lands, and only the days that a changed
+  order was or is in are written again.
 * ``run_late_rows`` — daily source loads rewrite the served daily keys they touch with the latest
   load seen so far (restated days converge to their latest load).
 * ``run_dedup_lines`` — raw export rows whose (content hash, sheet, row number) already arrived in an
   earlier upload are dropped; the seen-key state keeps a bounded horizon of uploads.
 
-Exactly-once output: every table a batch writes is a :class:`VersionedTable` version numbered by the
-batch id. After a stop, the stream restarts from its checkpoint; a batch whose output version is
-already committed is skipped, so nothing is counted twice.
+Exactly-once output: every table version a batch writes carries the batch id. After a stop, the
+stream restarts from its checkpoint; a batch whose output version is already committed is skipped, so
+nothing is counted twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from vitrine.functions.exprs import count_if
 from vitrine.functions.lookups import VIDEO_ELIGIBLE
 from vitrine.operators.dedup import latest_per_key
-from vitrine.operators.publish import VersionedTable
+from vitrine.operators.publish import DayVersionedTable, VersionedTable
 from vitrine.sources.tables import SCHEMAS
 
 ORDER_KEY = ["order_id"]
@@ -35,10 +39,11 @@ DAILY_KEY = ["ref_date", "marketplace_id", "brand"]
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         every: str | None = None):
+         every: str | None = None, output_mode: str = "append"):
     """Start the stream. By default it processes everything available and stops (``availableNow``,
     for scheduled runs); with ``every`` ('1 minute') it keeps running and the query is returned."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = (stream.writeStream.foreachBatch(handler).outputMode(output_mode)
+              .option("checkpointLocation", checkpoint))
     if every is None:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
@@ -74,48 +79,108 @@ def current_video_orders(orders: DataFrame, brands: DataFrame) -> DataFrame:
     return latest_per_key(o, ORDER_KEY, [F.col("updated_at"), F.col("row_id")])
 
 
-def intraday_batch(spark: SparkSession, state: VersionedTable, hourly: VersionedTable,
-                   brands: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    number = batch_id + 1
-    if hourly.has_version(number) and state.has_version(number):
+_HOUR_ROWS = ("brand string, hour timestamp_ntz, buyer_id bigint, orders bigint, sales bigint, "
+              "gmv decimal(24,2), date date")
+_HOURLY = ("brand string, hour timestamp_ntz, gmv decimal(24,2), orders bigint, customers bigint, "
+           "date date")
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class OrderMoves(StatefulProcessor):
+    """Keeps the latest version of each order. When a newer one arrives, the old version's share of its
+    hour is taken back and the new version's share is added."""
+
+    PLACE = ("brand", "hour", "buyer_id", "sales", "gmv")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState(
+            "latest", "updated bigint, row_id bigint, brand string, hour string, buyer_id bigint, "
+                      "sales bigint, gmv decimal(24,2)")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row],
+                        timerValues: TimerValues) -> Iterator[Row]:
+        def age(version) -> tuple:  # missing times and row numbers come first
+            return tuple((x is not None, x or 0) for x in version[:2])
+
+        old = self.latest.get() if self.latest.exists() else None
+        new = max(((r.updated, r.row_id, *(r[x] for x in self.PLACE)) for r in rows), key=age)
+        if old is not None and age(new) <= age(old):
+            return
+        self.latest.update(new)
+        for sign, version in ((-1, old), (1, new)):
+            if version is not None:
+                brand, hour, buyer, sales, gmv = version[2:]
+                yield Row(brand=brand, hour=hour, buyer_id=buyer, orders=sign, sales=sign * sales,
+                          gmv=sign * gmv)
+
+    def close(self) -> None:
+        pass
+
+
+def order_moves(orders: DataFrame, brands: DataFrame) -> DataFrame:
+    """What each batch of the order stream adds to and takes from (brand, hour, buyer)."""
+    counts = F.coalesce(F.col("order_status").isin(*VIDEO_ELIGIBLE), F.lit(False))
+    rows = orders.filter(F.col("marketplace_id") == 1).join(brands, "brand", "left_semi").select(
+        "order_id", F.unix_micros(F.col("updated_at").cast("timestamp")).alias("updated"),
+        "row_id", "brand",
+        F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz").cast("string").alias("hour"),
+        "buyer_id", counts.cast("bigint").alias("sales"),
+        F.coalesce(F.when(counts, F.col("sub_total")), F.lit(0)).cast("decimal(24,2)").alias("gmv"))
+    return rows.groupBy("order_id").transformWithState(
+        OrderMoves(), "brand string, hour string, buyer_id bigint, orders bigint, sales bigint, "
+                      "gmv decimal(24,2)", "update", "none")
+
+
+def _last_batch(table: DayVersionedTable) -> int:
+    entries = table.entries()
+    return -1 if entries is None else entries.agg(F.max("batch")).first()[0]
+
+
+def _of_days(table: DayVersionedTable, days: list[dt.date]) -> DataFrame:
+    return table.read().filter(F.col("date").isin(days))
+
+
+def intraday_batch(buyers: DayVersionedTable, hourly: DayVersionedTable, moves_root: str,
+                   batch: DataFrame, batch_id: int) -> None:
+    """Bring the days that a batch touches up to date, first per buyer, then per hour."""
+    if _last_batch(hourly) >= batch_id:
         return
-    arrived = current_video_orders(batch, brands)
-    previous = state.read(SCHEMAS["shop_orders"])
-    if previous is None:
-        merged = arrived
-        touched_old = arrived.limit(0)
-    else:
-        merged = latest_per_key(previous.unionByName(arrived), ORDER_KEY,
-                                [F.col("updated_at"), F.col("row_id")])
-        touched_old = previous.join(arrived.select(*ORDER_KEY), ORDER_KEY, "left_semi")
-    hour = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
-    affected = (touched_old.select("brand", hour.alias("hour"))
-                .unionByName(arrived.select("brand", hour.alias("hour"))).distinct())
-    merged = merged.cache()
-    recomputed = hourly_from_orders(
-        merged.withColumn("_h", hour).join(affected.withColumnRenamed("hour", "_h"),
-                                           ["brand", "_h"], "left_semi").drop("_h"))
-    old_hours = hourly.read()
-    if old_hours is None:
-        new_hours = recomputed
-    else:
-        new_hours = old_hours.join(affected, ["brand", "hour"], "left_anti").unionByName(recomputed)
-    if not hourly.has_version(number):
-        hourly.publish(new_hours, number=number)
-    if not state.has_version(number):
-        state.publish(merged, number=number)
-    merged.unpersist()
+    # Written once, so that reading the moves again does not run the stateful step again.
+    path = f"{moves_root}/{batch_id}-{uuid.uuid4().hex}"
+    hour = F.col("hour").cast("timestamp_ntz")
+    no_day = F.lit(dt.date(1970, 1, 1))  # orders without a creation time
+    (batch.withColumn("hour", hour).withColumn("date", F.coalesce(F.to_date("hour"), no_day))
+     .write.parquet(path))
+    moves = batch.sparkSession.read.schema(_HOUR_ROWS).parquet(path)
+    days = moves.select("date").distinct().withColumn("batch", F.lit(batch_id))
+    touched = [row["date"] for row in days.collect()]
+    if _last_batch(buyers) < batch_id:
+        place = ["brand", "hour", "buyer_id", "date"]
+        sums = [F.sum(x).alias(x) for x in ("orders", "sales")]
+        rows = (_of_days(buyers, touched).unionByName(moves).groupBy(*place)
+                .agg(*sums, F.sum("gmv").cast("decimal(24,2)").alias("gmv")).filter("orders > 0"))
+        buyers.publish(rows, days)
+    hours = _of_days(buyers, touched).groupBy("brand", "hour", "date").agg(
+        F.sum("gmv").cast("decimal(24,2)").alias("gmv"), F.sum("sales").alias("orders"),
+        F.count(F.when(F.col("sales") > 0, F.col("buyer_id"))).alias("customers"))
+    hourly.publish(hours, days)
 
 
 def run_intraday(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
                  brands: DataFrame, max_files_per_trigger: int | None = None,
-                 every: str | None = None) -> VersionedTable:
+                 every: str | None = None) -> DayVersionedTable:
     """Follow the order feed under ``source_dir``; returns the hourly result table."""
-    state = VersionedTable(spark, f"{out_root}/intraday_orders")
-    hourly = VersionedTable(spark, f"{out_root}/intraday_hourly")
-    stream = read_feed(spark, source_dir, "shop_orders", max_files_per_trigger)
-    _run(stream, lambda df, bid: intraday_batch(spark, state, hourly, brands, df, bid), checkpoint,
-         every)
+    buyers = DayVersionedTable(spark, f"{out_root}/intraday_buyers", _HOUR_ROWS)
+    hourly = DayVersionedTable(spark, f"{out_root}/intraday_hourly", _HOURLY)
+    moves = order_moves(read_feed(spark, source_dir, "shop_orders", max_files_per_trigger), brands)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, _ROCKSDB)  # the only store that keeps state of this kind
+    try:
+        _run(moves, lambda df, number: intraday_batch(buyers, hourly, f"{out_root}/intraday_moves", df,
+                                                      number), checkpoint, every, "update")
+    finally:
+        spark.conf.set(setting, before)
     return hourly
 
 
