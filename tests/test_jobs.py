@@ -204,10 +204,10 @@ def test_late_rows_stream_converges_and_restarts(spark, tables):
     got = S.served_daily_view(served.read(), tables.active_shops)
     want = FD.served_daily_rows(tables, d0, d1)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    versions = served.committed_versions()
+    versions = served.versions()
     S.run_late_rows(spark, f"{base}/src", f"{base}/out", f"{base}/cp", tables.active_shops, d0,
                     d1, max_files_per_trigger=1)
-    assert served.committed_versions() == versions
+    assert served.versions() == versions
 
 
 def test_intraday_stream_equals_batch(spark, tables):
@@ -251,6 +251,25 @@ def test_typed_lines_written_incrementally(spark, tables):
     assert "buyer_username" not in spark.read.parquet(f"{root}/typed_order_lines").columns
 
 
+def test_typing_reads_new_files_only(spark, tables):
+    root = _scratch(spark, "typed-new")
+    files, lines = tables.export_files, tables.order_export_lines
+    typed = X.typed_order_lines(tables).groupBy("file_id").count().orderBy("file_id").collect()
+    late = typed[-1].file_id
+    X.write_typed_lines_job(tables.derive(export_files=files.filter(F.col("file_id") != late)), root)
+    # The lines of files that are done are gone by now; an older upload of one of them turns up.
+    again = files.filter(F.col("file_id") == typed[0].file_id).select(
+        *[F.lit(-1).cast("bigint").alias("file_id") if c == "file_id" else
+          F.lit("2020-01-01").cast("timestamp").alias(c) if c == "uploaded_at" else F.col(c)
+          for c in files.columns])
+    copied = lines.filter(F.col("file_id") == typed[0].file_id).withColumn("file_id", F.lit(-1).cast("bigint"))
+    later = tables.derive(export_files=files.unionByName(again), order_export_lines=lines.filter(
+        F.col("file_id") == late).unionByName(copied))
+    assert X.write_typed_lines_job(later, root)["typed"] == typed[-1]["count"]
+    assert X.stored_typed_lines(spark, root).count() == sum(r["count"] for r in typed)
+    assert X.write_typed_lines_job(later, root)["typed"] == 0
+
+
 def test_product_publish_replaces_recent_months_only(spark, tables):
     table = VersionedTable(spark, _scratch(spark, "products"))
     today = dt.date(2026, 7, 1)

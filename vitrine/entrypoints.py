@@ -491,8 +491,7 @@ def intraday_pace(spark: SparkSession, root: str) -> DataFrame:
 
 def _insights(spark: SparkSession, root: str) -> DataFrame:
     from vitrine.plans import executive as EX
-    t = _t(spark, root)
-    return EX.insights(t, K.fact_with_brand(t))
+    return EX.insights(_t(spark, root))
 
 
 def insight_pulse(spark: SparkSession, root: str) -> DataFrame:

@@ -26,7 +26,7 @@ def _subject(brand: str, mp: str) -> Column:
     return F.concat_ws("/", F.col(brand), F.col(mp).cast("string"))
 
 
-def insights(t: Tables, f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
+def insights(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """All executive insights of the period as one small long table."""
     from vitrine.plans import monitoring as M
 
@@ -35,6 +35,7 @@ def insights(t: Tables, f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
         return df.select(rule.alias("rule"), subject.alias("subject"), severity.alias("severity"),
                          magnitude.cast("double").alias("magnitude"), F.lit(queue).alias("queue"))
 
+    f = K.period_totals(t, p)
     growth = K.growth_changes(f, p=p)
     parts = [
         shape(growth, F.concat(F.lit("brand_"), F.col("direction")), F.col("brand"),
@@ -93,7 +94,7 @@ def attention_queues(t: Tables, ins: DataFrame, p: Period = MARCH_2026) -> DataF
     loads = FD.latest_daily_loads(t, p.start, p.end, columns=())
     per_channel = loads.groupBy("marketplace_id").agg(F.count("gmv").alias("n"))
     channels = t.spark.createDataFrame([(1,), (2,), (3,)], "marketplace_id INT")
-    bazaar = K.fact_with_brand(t).filter(K.in_period(p) & (F.col("marketplace_id") == 3)).agg(
+    bazaar = K.period_totals(t, p).filter(K.in_period(p) & (F.col("marketplace_id") == 3)).agg(
         F.count("gmv").alias("n3"))
     strip = (channels.join(per_channel, "marketplace_id", "left")
              .join(bazaar.withColumn("marketplace_id", F.lit(3)), "marketplace_id", "left")
@@ -111,15 +112,19 @@ def signal_explanations(f: DataFrame, p: Period = MARCH_2026) -> DataFrame:
     rows = K._with_refs(f, p)
     sig = K.channel_signals(f, p)
     j = sig.join(rows, ["brand", "marketplace_id"])
-    metric = (F.when(F.col("signal").isin("strong_roas", "underused_ads"), F.lit("roas"))
+    # Ads can be underused without any return on them; the brand's sales then make the case.
+    no_return = (F.col("signal") == "underused_ads") & F.col("roas").isNull()
+    metric = (F.when(no_return, F.lit("gmv"))
+              .when(F.col("signal").isin("strong_roas", "underused_ads"), F.lit("roas"))
               .when(F.col("signal") == "high_cost", F.lit("cost_pct"))
               .when(F.col("signal") == "high_shipping", F.lit("shipping_pct"))
               .otherwise(F.lit("ads_gmv_pct")))
-    value = (F.when(metric == "roas", F.col("roas")).when(metric == "cost_pct", F.col("cost_pct"))
+    value = (F.when(metric == "gmv", F.col("gmv").cast("double"))
+             .when(metric == "roas", F.col("roas")).when(metric == "cost_pct", F.col("cost_pct"))
              .when(metric == "shipping_pct", F.col("shipping_pct"))
              .otherwise(F.col("ads_gmv_pct")))
-    ref = (F.when(metric == "roas", F.col("roas_med")).when(metric == "cost_pct",
-                                                              F.col("cost_pct_p75"))
+    ref = (F.when(metric == "gmv", F.col("gmv_med")).when(metric == "roas", F.col("roas_med"))
+           .when(metric == "cost_pct", F.col("cost_pct_p75"))
            .when(metric == "shipping_pct", F.col("shipping_pct_p75"))
            .otherwise(F.col("ads_gmv_pct_med")))
     sig_name = F.col("signal")
@@ -139,14 +144,15 @@ def volume_health(t: Tables, p: Period = MARCH_2026) -> DataFrame:
     """Operational volume metrics per channel with a reason whenever a metric is unavailable."""
     b = FD.latest_daily_loads(t, p.start, p.end, marketplaces=(1, 2), columns=(
         "delivered_orders", "canceled_orders", "returned_orders", "avg_delivery_hours", "visitors"))
+    hours = F.when(~F.isnan("avg_delivery_hours"), F.col("avg_delivery_hours"))  # of days that have one
     metrics = {
         "orders": F.sum("orders"), "gmv": F.sum("gmv"), "delivered_orders": F.sum("delivered_orders"),
         "canceled_orders": F.sum("canceled_orders"), "returned_orders": F.sum("returned_orders"),
-        "avg_delivery_hours": ratio(F.sum(F.col("avg_delivery_hours") * F.col("orders")),
-                                    F.sum("orders")),
+        "avg_delivery_hours": ratio(F.sum(hours * F.col("orders")),
+                                    F.sum(F.when(hours.isNotNull(), F.col("orders")))),
         "visitors": F.sum(F.nullif(F.col("visitors"), F.lit(0))),
     }
-    counts = {n: F.count(F.col(n)) for n in metrics}
+    counts = {n: F.count(hours if n == "avg_delivery_hours" else n) for n in metrics}
     g = b.groupBy("marketplace_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         *[m.cast("double").alias(n) for n, m in metrics.items()],

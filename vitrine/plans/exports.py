@@ -516,40 +516,53 @@ class PostLoadCheckFailed(RuntimeError):
     pass
 
 
+def _files_to_type(t: Tables, done_path: str) -> DataFrame:
+    """First uploads whose content no completed run has typed, under whatever file id."""
+    from vitrine.operators.publish import path_exists
+    content = ["file_sha256", F.coalesce("sheet_name", F.lit("")).alias("sheet")]
+    files = t.export_files.select("file_id", "source_type", *content)
+    waiting = files.join(new_file_ids(t), "file_id", "left_semi")
+    if path_exists(t.spark, done_path):
+        done = files.join(t.spark.read.parquet(done_path), "file_id", "left_semi")
+        waiting = waiting.join(done, ["file_sha256", "sheet"], "left_anti")
+    return waiting.select("file_id", "source_type")
+
+
 def write_typed_lines_job(t: Tables, target_root: str) -> dict[str, int]:
-    """Append the typed order lines and quarantine of files not typed yet (incremental on new files).
+    """Append the typed order lines and quarantine of files not typed yet. Only those files are read.
 
     Each run writes to folders of its own. Before it is entered in ``typed_runs`` with its files,
-    every accepted line of all files must have exactly one typed row, equal to it. A run that stops
-    earlier leaves no file marked as done, and the next one types the files again. Personal columns
-    (buyer username, city) never reach the typed table."""
-    from vitrine.operators.publish import path_exists
-    spark = t.spark
-    typed_path, quarantine_path = f"{target_root}/typed_order_lines", f"{target_root}/quarantine"
-    done_path, run = f"{target_root}/typed_runs", uuid.uuid4().hex
-    accepted, quarantine = order_lines_split(t)
+    every accepted line must have exactly one typed row, equal to it. A run that stops earlier leaves
+    no file marked as done, and the next one types the files again. Personal columns (buyer username,
+    city) never reach the typed table."""
+    spark, done_path, run = t.spark, f"{target_root}/typed_runs", uuid.uuid4().hex
+    typed_path = f"{target_root}/typed_order_lines/run={run}"
+    quarantine_path = f"{target_root}/quarantine/run={run}"
+    waiting = _files_to_type(t, done_path)
+    first, last = waiting.agg(F.min("file_id"), F.max("file_id")).first()
+    if first is None:
+        return {"typed": 0}
+    # The range lets the scan skip what lies before the new files; the join then picks exactly them.
+    lines = t.order_export_lines.filter(F.col("file_id").between(first, last))
+    accepted, refused = order_lines_split(t.derive(
+        order_export_lines=lines.join(waiting, "file_id", "left_semi")))
     accepted = accepted.select(*TYPED_ORDER_COLUMNS)
-    new, refused, runs = accepted, quarantine, [run]
-    if path_exists(spark, done_path):
-        done = spark.read.parquet(done_path)
-        new = accepted.join(done, "file_id", "left_anti")
-        refused = quarantine.join(done, "file_id", "left_anti")
-        runs += [r.run for r in done.select("run").distinct().collect()]  # one for each run
-    new.write.parquet(f"{typed_path}/run={run}")
-    refused.write.parquet(f"{quarantine_path}/run={run}")
-
-    stored = _with_run(spark, typed_path).filter(F.col("run").isin(*runs)).drop("run")
+    accepted.write.parquet(typed_path)
+    refused.write.parquet(quarantine_path)
+
+    written = spark.read.schema(accepted.schema).parquet(typed_path)
     key = ["file_id", "source_row_number"]
-    repeated = (stored.groupBy(*key).count().withColumnRenamed("count", "n")
+    repeated = (written.groupBy(*key).count().withColumnRenamed("count", "n")
                 .join(accepted.groupBy(*key).count(), key, "full")
                 .filter(~F.col("n").eqNullSafe(F.col("count"))).count())
-    missing = accepted.subtract(stored.select(*TYPED_ORDER_COLUMNS)).count()
+    missing = accepted.subtract(written).count()
     if repeated or missing:
         raise PostLoadCheckFailed(f"{repeated} keys not typed as often as accepted, "
                                   f"{missing} lines missing")
-    written = spark.read.parquet(f"{typed_path}/run={run}")
-    files = written.select("file_id").union(
-        spark.read.parquet(f"{quarantine_path}/run={run}").select("file_id")).distinct()
+    # An order file without lines stays open, as its lines may land after its manifest entry.
+    files = (written.select("file_id")
+             .union(spark.read.schema(refused.schema).parquet(quarantine_path).select("file_id"))
+             .union(waiting.filter("source_type <> 'orders'").select("file_id")).distinct())
     files.withColumn("run", F.lit(run)).write.mode("append").parquet(done_path)
     return {"typed": written.count()}
 

@@ -66,6 +66,18 @@ def _when(cond: Column, c: str) -> Column:
     return F.when(cond, F.col(c))
 
 
+def period_totals(t: Tables, p: Period) -> DataFrame:
+    """One fact row per brand, channel and period (``p`` and its comparison), dated at the period's
+    start and built once per session. Rules over whole periods read these few rows, not the fact."""
+    c = p.comparison()
+    start = F.when(in_period(p), F.lit(p.start)).when(in_period(c), F.lit(c.start)).alias("date")
+    summed = ("gmv", "orders", "canceled_orders", "ad_spend", "ad_revenue", "total_fees",
+              "seller_shipping_cost")
+    return t.snapshot(f"period_totals_{p.start}_{p.end}", lambda: (
+        fact_with_brand(t).filter(in_period(p) | in_period(c)).groupBy("brand", "marketplace_id", start)
+        .agg(*[F.sum(x).alias(x) for x in summed])))
+
+
 # ----------------------------------------------------------------------------- channel totals
 
 

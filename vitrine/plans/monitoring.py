@@ -236,7 +236,7 @@ def measured_data_risks(t: Tables, today: dt.date = RUN_DATE, max_age_days: int
     stale = fresh.filter(last_day < F.lit(today - dt.timedelta(days=max_age_days))).select(
         F.lit("stale").alias("risk"), F.col("source").alias("subject"),
         (F.date_diff(F.lit(today), last_day) - max_age_days).cast("double").alias("magnitude"))
-    no_data = (K.channel_signals(K.fact_with_brand(t), p).filter(F.col("signal") == "no_data")
+    no_data = (K.channel_signals(K.period_totals(t, p), p).filter(F.col("signal") == "no_data")
                .select(F.lit("no_data").alias("risk"),
                        F.concat_ws("/", "brand", F.col("marketplace_id").cast("string"))
                        .alias("subject"), F.lit(0.0).alias("magnitude")))

@@ -10,7 +10,7 @@ micro-batch in ``foreachBatch``:
 * ``run_late_rows`` — daily source loads rewrite the served daily keys they touch with the latest
   load seen so far (restated days converge to their latest load).
 * ``run_dedup_lines`` — raw export rows whose (content hash, sheet, row number) already arrived in an
-  earlier upload are dropped; the seen-key state keeps a bounded horizon of uploads.
+  earlier upload are dropped, looking back over a bounded horizon of uploads.
 
 Exactly-once output: every table version a batch writes carries the batch id. After a stop, the
 stream restarts from its checkpoint; a batch whose output version is already committed is skipped, so
@@ -137,7 +137,7 @@ def _last_batch(table: DayVersionedTable) -> int:
 
 
 def _of_days(table: DayVersionedTable, days: list[dt.date]) -> DataFrame:
-    return table.read().filter(F.col("date").isin(days))
+    return table.read().filter(F.col(table.parts[-1]).isin(days))
 
 
 def intraday_batch(buyers: DayVersionedTable, hourly: DayVersionedTable, moves_root: str,
@@ -225,29 +225,28 @@ def _latest_loads(df: DataFrame) -> DataFrame:
     return latest_per_key(df, DAILY_KEY, [F.col("loaded_at"), F.col("gmv"), F.col("orders")])
 
 
-def late_rows_batch(served: VersionedTable, shops: DataFrame, d0: dt.date, d1: dt.date,
+def late_rows_batch(served: DayVersionedTable, shops: DataFrame, d0: dt.date, d1: dt.date,
                     batch: DataFrame, batch_id: int) -> None:
-    number = batch_id + 1
-    if served.has_version(number):
+    if _last_batch(served) >= batch_id:
         return
     rows = (batch.filter(F.col("ref_date").between(F.lit(d0), F.lit(d1)))
-            .join(F.broadcast(shops.select("brand")), "brand", "left_semi")
+            .join(shops.select("brand"), "brand", "left_semi")
             .select(*DAILY_KEY, "gmv", "orders", "visitors", "ad_spend", "loaded_at"))
-    current = served.read()
-    if current is None:
-        merged = _latest_loads(rows)
-    else:
-        touched = current.join(rows.select(*DAILY_KEY).distinct(), DAILY_KEY, "left_semi")
-        untouched = current.join(rows.select(*DAILY_KEY).distinct(), DAILY_KEY, "left_anti")
-        merged = untouched.unionByName(_latest_loads(touched.unionByName(rows)))
-    served.publish(merged, number=number)
+    days = rows.select("ref_date").distinct().withColumn("batch", F.lit(batch_id))
+    earlier = _of_days(served, [row["ref_date"] for row in days.collect()])
+    served.publish(_latest_loads(earlier.unionByName(rows)), days)
 
 
 def run_late_rows(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
                   shops: DataFrame, d0: dt.date, d1: dt.date,
                   max_files_per_trigger: int | None = None,
-                  every: str | None = None) -> VersionedTable:
-    served = VersionedTable(spark, f"{out_root}/served_daily")
+                  every: str | None = None) -> DayVersionedTable:
+    """Follow the daily loads under ``source_dir``; returns the served table. A batch writes only the
+    days it has rows for."""
+    served = DayVersionedTable(
+        spark, f"{out_root}/served_daily",
+        "ref_date date, marketplace_id int, brand string, gmv decimal(18,2), orders bigint, "
+        "visitors bigint, ad_spend decimal(18,2), loaded_at timestamp", day="ref_date")
     stream = read_feed(spark, source_dir, "brand_daily", max_files_per_trigger)
     _run(stream, lambda df, bid: late_rows_batch(served, shops, d0, d1, df, bid), checkpoint, every)
     return served
@@ -265,32 +264,22 @@ def served_daily_view(served: DataFrame, shops: DataFrame) -> DataFrame:
 LINE_KEY = ["file_sha256", "sheet_name", "source_row_number"]
 
 
-def dedup_batch(seen: VersionedTable, kept: VersionedTable, files: DataFrame, horizon_days: int,
-                batch: DataFrame, batch_id: int) -> None:
+def dedup_batch(kept: VersionedTable, files: DataFrame, horizon_days: int, batch: DataFrame,
+                batch_id: int) -> None:
     number = batch_id + 1
-    if kept.has_version(number) and seen.has_version(number):
+    if kept.has_version(number):
         return
-    rows = batch.join(files, "file_id").select(
-        *LINE_KEY, "uploaded_at", "file_id", "order_id")
-    first = _first_upload(rows)
-    previous = seen.read()
-    if previous is None:
-        fresh = first
-        state = first.select(*LINE_KEY, "uploaded_at")
-    else:
-        cond = ((first.file_sha256 == previous.file_sha256)
-                & first.sheet_name.eqNullSafe(previous.sheet_name)
-                & (first.source_row_number == previous.source_row_number))
-        fresh = first.join(previous, cond, "left_anti")
-        state = previous.unionByName(fresh.select(*LINE_KEY, "uploaded_at"))
-    horizon = state.agg(F.max("uploaded_at")).first()[0]
-    if horizon is not None:
-        cutoff = horizon - dt.timedelta(days=horizon_days)
-        state = state.filter(F.col("uploaded_at") >= F.lit(cutoff))
-    if not kept.has_version(number):
-        kept.publish(fresh, number=number)
-    if not seen.has_version(number):
-        seen.publish(state, number=number)
+    fresh = _first_upload(batch.join(files, "file_id").select(
+        *LINE_KEY, "uploaded_at", "file_id", "order_id"))
+    earlier = all_batches(batch.sparkSession, kept)
+    newest = earlier.agg(F.max("uploaded_at")).first()[0] if earlier else None
+    if newest is not None:
+        # The rows kept so far are the keys seen so far: nothing else is stored.
+        seen = earlier.filter(F.col("uploaded_at") >= F.lit(newest - dt.timedelta(days=horizon_days)))
+        fresh = fresh.join(seen, (fresh.file_sha256 == seen.file_sha256)
+                           & fresh.sheet_name.eqNullSafe(seen.sheet_name)
+                           & (fresh.source_row_number == seen.source_row_number), "left_anti")
+    kept.publish(fresh, number=number)
 
 
 def _first_upload(rows: DataFrame) -> DataFrame:
@@ -306,10 +295,9 @@ def run_dedup_lines(spark: SparkSession, source_dir: str, out_root: str, checkpo
                     every: str | None = None) -> VersionedTable:
     """Follow the raw order-line feed; each batch keeps rows whose key was not seen in the horizon.
     ``files`` is the manifest (file_id, file_sha256, sheet_name, uploaded_at)."""
-    seen = VersionedTable(spark, f"{out_root}/seen_line_keys")
     kept = VersionedTable(spark, f"{out_root}/first_lines")
     stream = read_feed(spark, source_dir, "order_export_lines", max_files_per_trigger)
-    _run(stream, lambda df, bid: dedup_batch(seen, kept, files, horizon_days, df, bid), checkpoint,
+    _run(stream, lambda df, bid: dedup_batch(kept, files, horizon_days, df, bid), checkpoint,
          every)
     return kept
 
