@@ -147,6 +147,32 @@ def test_short_shared_lines_go_and_blank_ones_stay(spark):
     assert all(out[i].text == f"{_text(i, 9)}\n\n{_text(i + 99, 9)}" for i in range(1, 12))
 
 
+def test_shared_lines_equal_brute_force(spark):
+    dice = random.Random(5)
+    pool = [f"{word} {'again ' * (n % 3)}" for n, word in enumerate("home about é 7 legal terms help".split())]
+    rows = []
+    for i in range(90):
+        lines = [dice.choice(pool) + dice.choice(["", "\r", "\t "]) for _ in range(dice.randrange(3))]
+        lines += ["function f() {", "  }", "", f"own line {i}"]
+        dice.shuffle(lines)
+        rows.append((i, "\n".join(lines), None if i % 10 == 0 else f"site{dice.randrange(3 + i % 5)}"))
+    sites, keeper = {}, {}
+    for i, text, site in rows:
+        for line in {x.strip() for x in text.split("\n")}:
+            sites.setdefault(line, set()).update({site} - {None})
+            keeper.setdefault(line, i)
+
+    def stays(i, line):
+        return not any(map(str.isalnum, line)) or len(sites[line]) < 5 or keeper[line] == i
+    got = {r.doc_id: r for r in line_dedup.without_shared_lines(
+        spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING")).collect()}
+    for i, text, _ in rows:
+        lines = text.split("\n")
+        kept = [line for line in lines if stays(i, line.strip())]
+        assert (got[i].text, got[i].lines_removed) == ("\n".join(kept), len(lines) - len(kept))
+    assert sum(r.lines_removed for r in got.values()) > 90
+
+
 def test_language_model_probabilities_sum_to_one_and_reject_noise(spark):
     texts = [_text(i, 60) for i in range(60)] + ["#$% @@ ## ** $$ %% && @@ !! ??" * 9, None, ""]
     docs = _docs(spark, texts)
