@@ -177,13 +177,37 @@ def test_language_model_probabilities_sum_to_one_and_reject_noise(spark):
     texts = [_text(i, 60) for i in range(60)] + ["#$% @@ ## ** $$ %% && @@ !! ??" * 9, None, ""]
     docs = _docs(spark, texts)
     labels = spark.range(50).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
-    model = quality_lm.trained(docs.join(labels, "doc_id"))
-    p = np.exp(-model.surprise().astype(float)).reshape(-1, 64).sum(axis=1)
-    assert np.allclose(p, 1, atol=1e-3)
+    trusted = docs.join(labels, "doc_id")
+    model = quality_lm.trained(trusted.union(trusted.filter("doc_id < 30")))
+    words, pairs = model.words.toPandas().set_index("word"), model.pairs.toPandas()
+    own = words["p"].reindex(pairs["pair"] & 0xFFFFFFFF).to_numpy()
+    seen = pairs.assign(own=own).groupby(pairs["pair"].to_numpy(np.uint64) >> np.uint64(32))[["p", "own"]].sum()
+    seen = seen.reindex(words.index, fill_value=0)
+    p = seen["p"] + words["weight"] * (1 - seen["own"])  # of all words, after each word
+    assert len(pairs) > 100 and np.allclose(words["p"].sum(), 1, atol=1e-3) and np.allclose(p, 1, atol=1e-3)
     got = {r.doc_id: r.accepted for r in quality_lm.judged(docs, labels).collect()}
     assert all(got[i] for i in range(50)) and not any(got[i] for i in (60, 61, 62))
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    vocabulary = _text(5, 300).split()
+    vocabulary = [f"{word}{i}" for i, word in enumerate(vocabulary)]
+    texts = [" ".join((vocabulary * 2)[i * 5:i * 5 + 200]) for i in range(60)]
+    texts += [" ".join(vocabulary[i:i + 200]) for i in (3, 77)]
+    texts += [" ".join(vocabulary[i:i + 200][::-1]) for i in (3, 77)]
+    labels = spark.range(60).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    got = {r.doc_id: r.accepted for r in quality_lm.judged(_docs(spark, texts), labels).collect()}
+    assert all(got[i] for i in range(62)) and not got[62] and not got[63]
+
+
+def test_language_model_is_the_same_however_words_are_looked_up(spark):
+    docs = _docs(spark, [_text(i % 50, 60) for i in range(60)] + [None, "", "Once"])
+    model = quality_lm.trained(docs)
+    got = [{r.text_code: (round(r.surprise, 6), r.words) for r in
+            quality_lm.text_surprise(docs, model, common).collect()} for common in (0, 40, 500_000)]
+    assert len(got[0]) == 53 and got[0] == got[1] == got[2]
+
+
 def test_toxicity_on_held_out_rows(spark):
     # The insult is made up for the test.
     texts = [_text(i, 40) + (" blorkface " if i % 4 == 0 else " ") + _text(i + 999, 20)
