@@ -45,6 +45,16 @@ def test_benchmark_items_go_with_and_without_ids(spark, tmp_path):
     assert [r.text for r in kept] == [_text(6, 50)]
 
 
+def test_known_words_in_senseless_order_go(spark, tmp_path):
+    words = [f"{word}{i}" for i, word in enumerate(_text(5, 300).split())]
+    texts = [" ".join((words * 2)[i * 7:i * 7 + 200]) for i in range(41)]
+    senseless = " ".join(words[50:250][::-1])
+    rows = [_row(i, text) for i, text in enumerate([*texts, senseless])]
+    _tables(spark, tmp_path, rows)
+    kept = corpus_pipeline.accept_quality(spark, spark.createDataFrame(rows, DOCS), str(tmp_path))
+    assert {r.text for r in kept.collect()} == set(texts)
+
+
 def test_whole_pipeline(spark, tmp_path):
     rows = [_row(i, _text(10 + i, 60), f"s{i % 3}") for i in range(40)]
     rows += [rows[5], _row(5, _text(99, 60)), _row(None, _text(98, 60))]
