@@ -44,6 +44,17 @@ def test_manifest_of_odd_files(spark, tmp_path):
     assert [i for i, r in got.items() if r.error] == [i for i in got if i in (7, 8, 9)]
 
 
+def test_landed_rows_shorter_and_longer_than_their_header(spark, tmp_path):
+    folder, landing = tmp_path / "in", str(tmp_path / "landed")
+    _put(folder, "orders", 1, "order_id,product_name,order_status,order_status\nA,x\nB,y,,paid\nC,z,open,paid,more\n")
+    file_intake.land_files_job(spark, str(folder), landing)
+    rows = file_intake.landed_lines(spark, landing)
+    got = rows.select("order_id", "product_name", "order_status", "quantity").collect()
+    assert sorted(map(tuple, got)) == [("A", "x", None, None), ("B", "y", "paid", None), ("C", "z", "open", None)]
+    # Every column has the work of one row's headers behind it, so it must be done once for all of them.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("map_keys") == 1
+
+
 def test_landing_reads_a_column_under_any_of_its_headers(spark, tmp_path):
     folder, landing = tmp_path / "in", str(tmp_path / "landed")
     _put(folder, "orders", 1, 'source_row_number,order_id,order_status,product_name\n1,A,paid," a\nb "\n')

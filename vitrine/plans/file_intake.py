@@ -11,9 +11,12 @@ import csv
 import io
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,24 +117,37 @@ def _rows_with_headers(files: DataFrame) -> DataFrame:
     """(file_id, brand, row_number, headers, payload) of every row; payload maps the file's own headers to
     the row's text. Rows shorter than the header lack the last names; longer ones keep the rest as
     __colN."""
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["file_id", "brand", "row_number", "payload"]
+
+    def batch_of(file: dict, last: int, payloads: list[dict[str, str]]) -> pa.RecordBatch:
+        n = len(payloads)
+        ends = np.cumsum([0, *map(len, payloads)], dtype=np.int32)
+        flat = [pa.array(list(chain.from_iterable(part)), pa.string())
+                for part in (payloads, map(dict.values, payloads))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([file["file_id"]] * n, pa.int64()), pa.array([file["brand"]] * n, pa.string()),
+             pa.array(range(last - n + 1, last + 1), pa.int64()),
+             pa.MapArray.from_arrays(pa.array(ends), *flat)], names)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file in batch.itertuples(index=False):
+            for at in range(batch.num_rows):
+                file = batch.slice(at, 1).to_pylist()[0]
+                out, number = [], 0
                 try:
-                    _, headers, found = _sheet(file.content, file.source_type)
-                    names = unique_headers(headers)
-                    out = []
+                    _, headers, found = _sheet(file["content"], file["source_type"])
+                    known = unique_headers(headers)
                     for number, values in enumerate(found, 1):
-                        extra = [f"__col{at}" for at in range(len(names), len(values))]
-                        out.append((file.file_id, file.brand, number, dict(zip([*names, *extra], values))))
+                        extra = [f"__col{at}" for at in range(len(known), len(values))]
+                        out.append(dict(zip([*known, *extra] if extra else known, values)))
                         if len(out) == 10_000:
-                            yield pd.DataFrame(out, columns=["file_id", "brand", "row_number", "payload"])
+                            yield batch_of(file, number, out)
                             out = []
                 except (ValueError, csv.Error):
                     continue  # the manifest names the file and its error
-                yield pd.DataFrame(out, columns=["file_id", "brand", "row_number", "payload"])
+                yield batch_of(file, number, out)
 
-    return files.mapInPandas(rows, "file_id long, brand string, row_number long, payload map<string,string>")
+    return files.mapInArrow(rows, "file_id long, brand string, row_number long, payload map<string,string>")
 
 
 def land_files_job(spark: SparkSession, folder: str, landing_root: str, source_type: str = "orders"
@@ -159,22 +175,36 @@ def _plain(header: str) -> str:
     return re.sub(r"__col\d+$", "", header).strip()
 
 
-def header_value(payload: Column, name: str, headers: list[str]) -> Column:
-    """The first non-empty text under any header that is ``name`` but for outer white space and
-    repetition; null without one."""
-    same = [F.nullif(payload[h], F.lit("")) for h in headers if _plain(h) == name]
-    return F.coalesce(*same) if same else F.lit(None).cast("string")
+def header_values(payload: Column, names: list[str], forms: list[list[str]]) -> Column:
+    """For each of ``names`` the first non-empty text under any header that is the name but for outer
+    white space and repetition; null without one. ``forms`` are the header lines that files have: rows
+    with just these headers are read by position, others by header."""
+    def first_texts(places: list[list], kind: str, text_at: Callable[[Column], Column]) -> Column:
+        each = F.array(*[F.array(*map(F.lit, found)).cast(f"array<{kind}>") for found in places])
+        return F.transform(each, lambda found: F.get(
+            F.filter(F.transform(found, text_at), lambda text: text != ""), F.lit(0)))
+
+    def headers_of(known: list[str]) -> list[list[str]]:
+        return [[h for h in sorted(set(known)) if _plain(h) == name] for name in names]
+
+    texts = first_texts(headers_of([h for form in forms for h in form]), "string", lambda h: payload[h])
+    for form in forms:
+        places = [[form.index(h) for h in found] for found in headers_of(form)]
+        same = F.map_keys(payload) == F.array(*map(F.lit, form))
+        texts = F.when(same, first_texts(places, "int", lambda at: F.get(F.map_values(payload), at))).otherwise(texts)
+    return texts
 
 
 def landed_lines(spark: SparkSession, landing_root: str, source_type: str = "orders") -> DataFrame:
     """Landed rows with the columns of their raw row table, whatever headers their files had."""
     # A few names per export format, whatever the number of files.
     variants = spark.read.parquet(f"{landing_root}/manifest").select("headers").distinct().collect()
-    headers = sorted({h for row in variants for h in unique_headers(row.headers)})
+    forms = [unique_headers(row.headers) for row in variants]
     table = ROW_TABLE_OF_TYPE[source_type]
     columns = [part.strip().split(" ") for part in SCHEMAS[table].split(",")]
-    payload = F.col("payload")
-    return landed_rows(spark, landing_root, table).select(
-        "file_id", *[F.col(name) if name == "brand"
-                     else header_value(payload, name, headers).try_cast(kind).alias(name)
-                     for name, kind in columns if name != "file_id"])
+    texts = [name for name, _ in columns if name not in ("file_id", "brand")]
+    rows = landed_rows(spark, landing_root, table).select(
+        "file_id", "brand", header_values(F.col("payload"), texts, forms).alias("texts"))
+    return rows.select(*[F.col(name) if name in ("file_id", "brand")
+                         else F.col("texts")[texts.index(name)].try_cast(kind).alias(name)
+                         for name, kind in columns])
