@@ -146,6 +146,17 @@ def test_typing_stopped_before_a_write_and_run_again(spark, tables, monkeypatch,
     assert got.count() == want.count() and want.exceptAll(got).count() == 0
 
 
+def test_wide_order_lines_stay_where_they_are_read(spark, tables):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3kb")  # the export lines are larger than that, their few repeated keys are not
+    try:
+        plan = X.order_lines_split(tables)[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert not [x for x in plan.splitlines() if "SortMergeJoin" in x and "source_row_number" in x]
+
+
 def test_daily_load_twice_gives_same_table(spark, tables):
     clean = tables.derive(shop_orders=tables.shop_orders.filter("sub_total is not null"))
     base = _scratch(spark, "fact")

@@ -176,21 +176,33 @@ def order_lines_checked(t: Tables, include_repeats: bool = False,
     return cleaned.select(*cols)
 
 
+def repeated_row_keys(t: Tables) -> DataFrame:
+    """The (file_id, source_row_number) that occur more than once in new files. They are stored, so that
+    joins know their true size: as long as they are few, the wide lines stay where they are read."""
+    def keys() -> DataFrame:
+        return (t.order_export_lines.join(new_file_ids(t), "file_id", "left_semi")
+                .groupBy("file_id", "source_row_number").count()
+                .filter(F.col("count") > 1).select("file_id", "source_row_number"))
+    return t.snapshot("repeated_row_keys", keys)
+
+
+def new_order_lines_checked(t: Tables, keep_personal: bool = False) -> DataFrame:
+    """Order lines of non-repeat files with typed values and the ``rules`` they break, among them that
+    a line's (file_id, source_row_number) must occur once."""
+    repeated = repeated_row_keys(t).withColumn("_repeated", F.lit(True))
+    return (order_lines_checked(t, keep_personal=keep_personal)
+            .join(repeated, ["file_id", "source_row_number"], "left")
+            .withColumn("rules", F.when(F.col("_repeated").isNotNull(),
+                                        F.array_append(F.col("rules"), F.lit("duplicate_row_key")))
+                        .otherwise(F.col("rules"))).drop("_repeated"))
+
+
 def order_lines_split(t: Tables, keep_personal: bool = False) -> tuple[DataFrame, DataFrame]:
     """(accepted typed lines, quarantine) of non-repeat files.
 
-    A line is accepted when its (file_id, source_row_number) occurs once and it breaks no rule;
-    the quarantine keeps the line's key, brand, created time (when valid) and its rules."""
-    checked = order_lines_checked(t, keep_personal=keep_personal)
-    # Repeated (file, row) keys from a narrow count; joined back, the wide rows only move when the
-    # repeated keys are too many to broadcast (adaptive execution measures that at run time).
-    repeated = (checked.groupBy("file_id", "source_row_number").count()
-                .filter(F.col("count") > 1).select("file_id", "source_row_number",
-                                                   F.lit(True).alias("_repeated")))
-    checked = checked.join(repeated, ["file_id", "source_row_number"], "left").withColumn(
-        "rules", F.when(F.col("_repeated").isNotNull(),
-                        F.array_append(F.col("rules"), F.lit("duplicate_row_key")))
-        .otherwise(F.col("rules"))).drop("_repeated")
+    A line is accepted when it breaks no rule; the quarantine keeps the line's key, brand, created time
+    (when valid) and its rules."""
+    checked = new_order_lines_checked(t, keep_personal)
     ok = F.size("rules") == 0
     accepted = checked.filter(ok).drop("rules")
     quarantine = checked.filter(~ok).select("file_id", "source_row_number", "brand",
