@@ -235,21 +235,15 @@ def raw_rule_counts(t: Tables) -> DataFrame:
 
 def typed_preview(t: Tables) -> DataFrame:
     """Typed order lines by brand and month: raw, accepted and rejected rows, sums and date range."""
-    accepted, quarantine = order_lines_split(t)
-    a = accepted.select("brand", F.trunc("order_created_at", "month").alias("month"),
-                        F.lit(1).alias("acc"), "product_subtotal", "order_created_at")
-    r = quarantine.select("brand", F.trunc("order_created_at", "month").alias("month"),
-                          F.lit(0).alias("acc"),
-                          F.lit(None).cast("decimal(14,2)").alias("product_subtotal"),
-                          F.lit(None).cast("timestamp_ntz").alias("order_created_at"))
-    u = a.unionByName(r)
-    return u.groupBy("brand", "month").agg(
+    ok = F.size("rules") == 0
+    return new_order_lines_checked(t).groupBy(
+        "brand", F.trunc("order_created_at", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.sum("acc").cast("long").alias("accepted"),
-        count_if(F.col("acc") == 0).cast("long").alias("rejected"),
-        F.sum("product_subtotal").cast("decimal(24,2)").alias("subtotal_sum"),
-        F.min("order_created_at").alias("min_created"),
-        F.max("order_created_at").alias("max_created"))
+        count_if(ok).cast("long").alias("accepted"),
+        count_if(~ok).cast("long").alias("rejected"),
+        F.sum(F.when(ok, F.col("product_subtotal"))).cast("decimal(24,2)").alias("subtotal_sum"),
+        F.min(F.when(ok, F.col("order_created_at"))).alias("min_created"),
+        F.max(F.when(ok, F.col("order_created_at"))).alias("max_created"))
 
 
 # ----------------------------------------------------------------------------- typing: shop stats
