@@ -175,6 +175,11 @@ def test_snapshot_differences_equal_comparing_all_files(spark, small):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in got} == want and any(True in v for v in want.values())
 
 
+def test_snapshot_differences_deal_the_lines_once(spark, small):
+    plan = bazaar.order_snapshot_diff(Tables(spark, small))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_batch_checks_count_rows_of_every_kind(spark):
     day, shops = dt.date(2026, 3, 1), spark.createDataFrame([(1,), (2,)], "loja_id int")
     rows = [(day, 1, 1, 5.0, 1), (day, 1, 1, -1.0, -2), (day, 1, 1, None, None), (day, 3, 2, 1.0, 1),

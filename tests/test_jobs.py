@@ -157,6 +157,12 @@ def test_wide_order_lines_stay_where_they_are_read(spark, tables):
     assert not [x for x in plan.splitlines() if "SortMergeJoin" in x and "source_row_number" in x]
 
 
+def test_order_lines_are_converted_once(spark, tables):
+    checked = X.order_lines_checked(tables)
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == 1
+
+
 def test_daily_load_twice_gives_same_table(spark, tables):
     clean = tables.derive(shop_orders=tables.shop_orders.filter("sub_total is not null"))
     base = _scratch(spark, "fact")

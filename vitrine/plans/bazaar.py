@@ -238,9 +238,15 @@ def dedup_effect(t: Tables) -> DataFrame:
 
 
 def order_snapshot_diff(t: Tables) -> DataFrame:
-    """For orders in two or more files: which signature groups differ between the snapshots."""
-    typed = X.typed_order_lines(t)
-    per_file = typed.groupBy("brand", "order_id", "file_id").agg(
+    """For orders in two or more files: which signature groups differ between the snapshots.
+
+    The lines are dealt by order once. Those of orders in a single file go before any list of items is
+    made, and the groups of an order's files then lie where its lines are."""
+    order = Window.partitionBy("brand", "order_id")
+    repeated = (X.typed_order_lines(t)
+                .withColumn("_first", F.min("file_id").over(order))
+                .withColumn("_last", F.max("file_id").over(order)).filter("_first < _last"))
+    per_file = repeated.groupBy("brand", "order_id", "file_id").agg(
         F.array_sort(F.collect_list(F.struct("sku_ref", "variation_name", "quantity")))
         .alias("items"),
         F.struct(F.max("order_amount").alias("a"), F.sum("product_subtotal").alias("s"))

@@ -132,8 +132,8 @@ def order_lines_checked(t: Tables, include_repeats: bool = False,
                         keep_personal: bool = False) -> DataFrame:
     """Every raw order line with typed values and the list of rules it breaks (``rules``).
 
-    Each text field is cleaned once in a first projection; the rules then read the cleaned
-    columns, so no field is trimmed and compared again inside every rule that uses it."""
+    Each text field is cleaned once in a first projection and typed once in a second; the list of rules
+    then reads the typed columns, so no field is matched and converted again for it."""
     lines = t.order_export_lines
     if not include_repeats:
         lines = lines.join(new_file_ids(t), "file_id", "left_semi")
@@ -149,31 +149,35 @@ def order_lines_checked(t: Tables, include_repeats: bool = False,
     qty, _ = P.whole_number(c("quantity"))
     subtotal, _ = P.money_br(c("product_subtotal"))
     money = {m: P.money_br(c(m)) for m in ORDER_MONEY_OPTIONAL}
-    order_id, status, product = F.col("_order_id"), F.col("_order_status"), F.col("_product_name")
-    rules = F.array_compact(F.array(
-        F.when(order_id.isNull(), F.lit("order_id_missing")),
-        F.when(status.isNull(), F.lit("status_missing")),
-        F.when(created.isNull(), F.lit("created_invalid")),
-        F.when(qty.isNull(), F.lit("quantity_invalid")),
-        F.when(subtotal.isNull(), F.lit("subtotal_invalid")),
-        F.when(F.greatest(*[bad for _, bad in money.values()]), F.lit("money_invalid")),
-        F.when(product.isNull(), F.lit("product_missing")),
-    ))
     cols: list[Column] = [
         F.col("file_id"), F.col("source_row_number"), F.col("brand"),
-        order_id.alias("order_id"), status.alias("order_status"),
+        F.col("_order_id").alias("order_id"), F.col("_order_status").alias("order_status"),
         F.col("_return_status").alias("return_status"),
         created.alias("order_created_at"), qty.alias("quantity"),
         subtotal.alias("product_subtotal"),
         *[v.alias(m) for m, (v, _) in money.items()],
-        F.col("_sku_ref").alias("sku_ref"), product.alias("product_name"),
+        F.col("_sku_ref").alias("sku_ref"), F.col("_product_name").alias("product_name"),
         F.col("_variation_name").alias("variation_name"),
         F.col("_delivery_state").alias("delivery_state"),
     ]
     if keep_personal:
         cols.append(F.col("_buyer_username").alias("buyer_username"))
-    cols.append(rules.alias("rules"))
-    return cleaned.select(*cols)
+    # Money that is there as text but has no value is invalid.
+    money_invalid = F.greatest(*[F.col(f"_{m}").isNotNull() & F.col(m).isNull() for m in money])
+    broken = {"order_id_missing": F.col("order_id").isNull(),
+              "status_missing": F.col("order_status").isNull(),
+              "created_invalid": F.col("order_created_at").isNull(),
+              "quantity_invalid": F.col("quantity").isNull(),
+              "subtotal_invalid": F.col("product_subtotal").isNull(),
+              "money_invalid": money_invalid,
+              "product_missing": F.col("product_name").isNull()}
+    # Most lines break no rule, and for them no list is put together.
+    rules = F.when(F.greatest(*broken.values()), F.array_compact(F.array(
+        *[F.when(bad, F.lit(name)) for name, bad in broken.items()]))).otherwise(
+        F.array().cast("array<string>"))
+    texts = [F.col(f"_{m}") for m in money]
+    return (cleaned.select(*cols, *texts).withColumn("rules", rules)
+            .drop(*[f"_{m}" for m in money]))
 
 
 def repeated_row_keys(t: Tables) -> DataFrame:
